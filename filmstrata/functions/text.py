@@ -1,5 +1,6 @@
 """Rules for free text: titles, codes, identifiers and lists written as text."""
 
+import unicodedata
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ JUNK_TEXTS = ("", "[]")
 _LIST_NUMBER = r"\A\s*\d+\.\s*"
 _LIST_ITEM = "'([^']*)'"
 
+# The Latin, Greek and Cyrillic blocks of Unicode, with their extensions.
+_ALPHABET_BLOCKS = (range(0x00C0, 0x0500), range(0x1E00, 0x2000))
+
 
 @built_once
 def trimmed_or_null(text: Column | str) -> Column:
@@ -73,3 +77,12 @@ def words(text: Column | str) -> Column:
     """All runs of letters and digits in the text, in lower case. Never null."""
     lowered = match_key(F.coalesce(text, F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def bare_letters(text: Column | str) -> Column:
+    """Only the letters and digits of the text, without their accents."""
+    letters = (chr(point) for block in _ALPHABET_BLOCKS for point in block)
+    accented = [letter for letter in letters if not unicodedata.is_normalized("NFD", letter)]
+    plain = (unicodedata.normalize("NFD", letter)[0] for letter in accented)
+    unaccented = F.translate(text, "".join(accented), "".join(plain))
+    return F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", "")

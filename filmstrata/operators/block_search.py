@@ -1,0 +1,45 @@
+"""The executor side of the neighbour search: exact nearest neighbours within one small block.
+
+This module is sent to the executors whole, so it imports nothing else from the package.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+_FEATURES_PER_STEP = 4096
+_SIMILARITY_DECIMALS = 6
+
+
+def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
+    """For each (id, entries) row, the `count` other rows with the largest dot product."""
+    block = block.sort_by("id")
+    ids = block["id"].to_numpy()
+    similarity = _dot_products(block["entries"].combine_chunks()).round(_SIMILARITY_DECIMALS)
+    np.fill_diagonal(similarity, -np.inf)
+    count = min(count, len(ids) - 1)
+    nearest = np.argpartition(-similarity, count, axis=1)[:, :count]
+    return pa.table(
+        {
+            "id": np.repeat(ids, count),
+            "neighbour": ids[nearest].ravel(),
+            "similarity": np.take_along_axis(similarity, nearest, axis=1).ravel(),
+        }
+    )
+
+
+def _dot_products(vectors: pa.ListArray) -> np.ndarray:
+    """All dot products of sparse vectors, making only a bounded slice of them dense at a time."""
+    rows = vectors.value_parent_indices().to_numpy()
+    features, weights = (field.to_numpy() for field in vectors.flatten().flatten())
+    _, inverse, uses = np.unique(features, return_inverse=True, return_counts=True)
+    # A feature that only one vector has adds nothing to any product, and gets no column.
+    columns = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[inverse]
+    width = columns.max() + 1
+
+    products = np.zeros((len(vectors), len(vectors)))
+    for start in range(0, width, _FEATURES_PER_STEP):
+        dense = np.zeros((len(vectors), min(_FEATURES_PER_STEP, width - start)))
+        inside = (columns >= start) & (columns < start + _FEATURES_PER_STEP)
+        dense[rows[inside], columns[inside] - start] = weights[inside]
+        products += dense @ dense.T
+    return products

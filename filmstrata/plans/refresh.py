@@ -99,8 +99,8 @@ def refresh_models(
     layout: Layout = LAYOUT,
     strict: bool = False,
     refresh_id: str | None = None,
-) -> DataFrame:
-    """Rebuild silver and gold from the stored bronze layer, and count all nine tables.
+) -> None:
+    """Rebuild silver and gold from the stored bronze layer, or finish the refresh `refresh_id`.
 
     With `strict`, a malformed number stops the refresh before any table is touched.
     """
@@ -108,6 +108,10 @@ def refresh_models(
     if strict:
         silver.require_numbers(raw)
     ModelRefresh(warehouse, raw, refresh_id).run()
+
+
+def table_counts(warehouse: Warehouse, layout: Layout = LAYOUT) -> DataFrame:
+    """Count the nine stored bronze, silver and gold tables: (table_name, row_count)."""
     return warehouse.row_counts([*(family.table for family in layout), *MODEL_TABLES])
 
 
@@ -116,7 +120,8 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild all nine tables from the (path, content) rows of `files`, and count them."""
     bronze.load_deliveries(warehouse, files, layout)
-    return refresh_models(warehouse, layout, strict)
+    refresh_models(warehouse, layout, strict)
+    return table_counts(warehouse, layout)
 
 
 def store_reports(warehouse: Warehouse) -> None:
@@ -138,7 +143,8 @@ def refresh_from_archives(
     """
     landing.land_pending(archives)
     files = landing.files()
-    full_refresh(warehouse, files, layout, strict)
+    bronze.load_deliveries(warehouse, files, layout)
+    refresh_models(warehouse, layout, strict)
     checks = {
         ROW_COUNTS_TABLE: bronze.row_counts(warehouse, layout),
         RECONCILIATION_TABLE: bronze.reconcile(warehouse, files, layout.catalog),

@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,6 +18,18 @@ STAGING_FOLDER = "_staging"
 _MAX_BROADCAST_IDS = 5_000_000
 
 
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The ZIP files at `path`, each below 2 GiB, as (archive_id, received_at, content).
+
+    The id is derived from the file's name, so a new delivery needs a new name.
+    """
+    return spark.read.load(path, "binaryFile", pathGlobFilter="*.zip").selectExpr(
+        "shiftrightunsigned(xxhash64(_metadata.file_name), 1) AS archive_id",
+        "modificationTime AS received_at",
+        "content",
+    )
+
+
 def archive_extract(archives: DataFrame, destination: str) -> DataFrame:
     """Unpack each (archive_id, content) row into the folder `destination`/archive_id, now.
 

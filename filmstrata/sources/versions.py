@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata.folders import Folder
 
 _STARTED = "v[0-9]*"
-_FINISHED = f"{_STARTED}/_SUCCESS"
+FINISHED = f"{_STARTED}/_SUCCESS"
 _LABEL = r"[\w.-]*"
 _VERSION_PATH = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-?(?P<label>{_LABEL}))(?:/_SUCCESS)?")
 
@@ -39,11 +39,11 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """All finished versions, oldest first."""
-        return [_parse(marker) for marker in self._folder.glob(_FINISHED)]
+        return [_parse(marker) for marker in self._folder.glob(FINISHED)]
 
     def latest(self) -> Version | None:
         """The newest finished version."""
-        marker = self._folder.last_match(_FINISHED)
+        marker = self._folder.last_match(FINISHED)
         return _parse(marker) if marker else None
 
     def superseded(self) -> list[str]:

@@ -10,7 +10,7 @@ from filmstrata.folders import Folder
 from filmstrata.functions.names import quoted
 from filmstrata.operators.counts import table_row_counts
 from filmstrata.scratch import scratch_path
-from filmstrata.sources.versions import Version, VersionedFolder
+from filmstrata.sources.versions import FINISHED, Version, VersionedFolder
 
 
 class SchemaChangeError(ValueError):
@@ -65,6 +65,11 @@ class Warehouse:
         """The stored versions of the table."""
         return VersionedFolder(self.spark, self.path(table), self.file_format)
 
+    def tables(self) -> list[str]:
+        """The names of all tables of which a write has finished."""
+        markers = Folder(self.spark, self.root).glob(f"*/*/{FINISHED}")
+        return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
+
     def exists(self, table: str) -> bool:
         """Whether a write of the table has finished."""
         return self.folder(table).latest() is not None
