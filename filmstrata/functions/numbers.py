@@ -15,11 +15,6 @@ _DIGITS = r"\A\d+\z"
 _DURATION = r"\A(?:\d+m?|\d+h(?:\s*\d+m)?)\z"
 _COUNT = r"\A\d+(?:\.\d+)?[KkMm]?\z"
 
-# The power of ten that each count suffix stands for.
-_SUFFIX_EXPONENTS = {"K": 3, "M": 6}
-
-_BIGINT_LIMIT = float(2**63)
-
 
 def _if_matches(text: Column | str, pattern: str, value: Column) -> Column:
     return F.when(F.rlike(text, F.lit(pattern)), value)
@@ -46,12 +41,9 @@ def parse_digits(text: Column | str) -> Column:
 def parse_duration(text: Column | str) -> Column:
     """Read minutes from the forms '95', '95m', '2h' and '1h 35m'."""
     duration = F.trim(text)
-
-    def amount(pattern: str) -> Column:
-        # The leading zero makes an absent part count as 0.
-        return F.concat(F.lit("0"), F.regexp_extract(duration, pattern, 1)).try_cast("int")
-
-    hours, minutes = amount(r"\A(\d+)h"), amount(r"(?<!\d)(\d+)m?\z")
+    before_h, after_h = F.substring_index(duration, "h", 1), F.substring_index(duration, "h", -1)
+    hours = F.when(duration.contains("h"), before_h.try_cast("int")).otherwise(0)
+    minutes = F.when(after_h == "", 0).otherwise(F.rtrim(after_h, F.lit("m")).try_cast("int"))
     return _if_matches(duration, _DURATION, F.try_add(F.try_multiply(hours, F.lit(60)), minutes))
 
 
@@ -63,21 +55,21 @@ def parse_count(text: Column | str, exact: bool = False) -> Column:
     gives 4099999. With `exact`, the decimal point is moved instead, which gives 4100000.
     """
     count = F.replace(F.trim(text), F.lit(","))
-    number = F.rtrim(F.upper(count), F.lit("".join(_SUFFIX_EXPONENTS)))
-    exponents = F.create_map(*(F.lit(part) for pair in _SUFFIX_EXPONENTS.items() for part in pair))
-    exponent = F.coalesce(F.try_element_at(exponents, F.upper(F.substring(count, -1, 1))), F.lit(0))
-    scale = _move_point if exact else _multiply
-    return _if_matches(count, _COUNT, scale(number, exponent).try_cast("bigint"))
-
-
-def _multiply(number: Column, exponent: Column) -> Column:
-    product = number.try_cast("double") * F.pow(F.lit(10), exponent)
-    return F.when(product < _BIGINT_LIMIT, product)
-
-
-def _move_point(number: Column, exponent: Column) -> Column:
-    fraction = F.regexp_extract(number, r"\.(\d+)", 1)
-    return F.concat(F.substring_index(number, ".", 1), F.rpad(fraction, exponent, "0"))
+    number = F.rtrim(count, F.lit("KkMm"))
+    if exact:
+        decimals = F.rpad(F.regexp_extract(number, r"\.(\d+)", 1), _by_suffix(count, 0, 3, 6), "0")
+        scaled = F.concat(F.substring_index(number, ".", 1), decimals)
+    else:
+        product = number.try_cast("double") * _by_suffix(count, 1, 1_000, 1_000_000)
+        # The cast would let 2**63 itself pass as the largest bigint.
+        scaled = F.when(product < float(2**63), product)
+    return _if_matches(count, _COUNT, scaled.try_cast("bigint"))
+
+
+def _by_suffix(count: Column, plain: int, thousands: int, millions: int) -> Column:
+    suffix = F.substring(count, -1, 1)
+    suffixed = F.when(suffix.isin("K", "k"), thousands).when(suffix.isin("M", "m"), millions)
+    return suffixed.otherwise(plain)
 
 
 def bucket_label(

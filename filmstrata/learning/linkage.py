@@ -121,7 +121,7 @@ def _compare(seekers: DataFrame, offers: DataFrame) -> DataFrame:
     )
     own_key, offer_key = ["bareTitle", "releaseYear"], ["matchedTitle", "matchedYear"]
     near = near_titles(seekers.select(own_key), offers.select(offer_key), MAX_EDITS, MAX_YEAR_GAP)
-    near = near.where("editDistance > 0").drop("yearGap").toDF(*own_key, *offer_key, "editDistance")
+    near = near.where("editDistance > 0").toDF(*own_key, *offer_key, "editDistance")
     similar = splittable_join(splittable_join(seekers, near, own_key), offers, offer_key)
     return equal.unionByName(similar).selectExpr(
         *MOVIE_KEY,

@@ -16,6 +16,7 @@ from filmstrata.operators.joins import (
 )
 from filmstrata.operators.schema import union_labelled
 from filmstrata.plans.silver import MOVIE_KEY, MOVIE_LINK
+from filmstrata.scratch import materialize
 
 _MOST_VOTED = Preference(highest=("imdbVotes",), lowest=MOVIE_KEY)
 _CLOSEST = Preference(lowest=("editDistance", "yearGap", "matchedTitleNorm", "matchedYear"))
@@ -112,36 +113,27 @@ def source_disagreement(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 def near_titles(left: DataFrame, right: DataFrame, max_edits: int, max_year_gap: int) -> DataFrame:
     """All pairs of (title, year) rows, one from each side, that are close in both.
 
-    The result is (title, year, matchedTitle, matchedYear, editDistance, yearGap).
+    The result is (title, year, matchedTitle, matchedYear, editDistance).
     """
-    gaps = F.explode(F.sequence(F.lit(-max_year_gap), F.lit(max_year_gap)))
-    offered = (
-        filter_not_null(right.toDF("rightText", "matchedYear"), "matchedYear")
-        .withColumn("gap", gaps)
-        .withColumn("block", F.try_add("matchedYear", "gap"))
-    )
+    near_years = f"sequence(bigint(tag) - {max_year_gap}, bigint(tag) + {max_year_gap})"
     pairs = edit_distance_join(
-        left.toDF("text", "block").select("block", "text"),
-        offered.select("block", "rightText"),
+        left.toDF("text", "tag").selectExpr("*", "bigint(tag) AS block"),
+        right.toDF("text", "tag").selectExpr("*", f"explode({near_years}) AS block"),
         max_edits,
     )
-    return splittable_join(pairs, offered, ["block", "rightText"]).selectExpr(
-        "leftText AS title",
-        "block AS year",
-        "rightText AS matchedTitle",
-        "matchedYear",
-        "editDistance",
-        "abs(gap) AS yearGap",
-    )
+    return pairs.toDF("title", "year", "matchedTitle", "matchedYear", "editDistance")
 
 
 def fuzzy_title_links(
     catalog: DataFrame, ratings: DataFrame, max_edits: int = 2, max_year_gap: int = 1
 ) -> DataFrame:
     """For unlinked movies, the closest ratings row by title and year, and how many come close."""
-    unlinked = fallback_misses(catalog, ratings, MOVIE_LINK).select(*MOVIE_KEY)
-    pairs = near_titles(unlinked, ratings.select(*MOVIE_KEY), max_edits, max_year_gap).toDF(
-        *MOVIE_KEY, "matchedTitleNorm", "matchedYear", "editDistance", "yearGap"
+    rated = materialize(ratings.select(*MOVIE_KEY, "imdbId"))
+    unlinked = fallback_misses(catalog, rated, MOVIE_LINK).select(*MOVIE_KEY)
+    pairs = (
+        near_titles(unlinked, rated.select(*MOVIE_KEY), max_edits, max_year_gap)
+        .toDF(*MOVIE_KEY, "matchedTitleNorm", "matchedYear", "editDistance")
+        .withColumn("yearGap", F.expr("abs(releaseYear - matchedYear)"))
     )
     suggestion = F.struct("matchedTitleNorm", "matchedYear", "editDistance")
     return (

@@ -23,15 +23,15 @@ def edit_distance_join(
 ) -> DataFrame:
     """All pairs of texts in the same block that are at most `max_edits` edits apart.
 
-    Both inputs have two columns, a block and a text. The result has one row (block, leftText,
-    rightText, editDistance) per distinct pair. `comparisons_per_text` says when a bucket is
-    divided further; it changes the work and never the result.
+    Both inputs have the columns `block` and `text`, and a `tag` that is carried along. The result
+    is the distinct rows (leftText, leftTag, rightText, rightTag, editDistance).
+    `comparisons_per_text` says when a bucket is divided further; it never changes the result.
     """
     sides = [
-        side.toDF("block", "text").withColumn("isLeft", F.lit(is_left))
+        side.select("block", "text", "tag", F.lit(is_left).alias("isLeft"))
         for side, is_left in ((left, True), (right, False))
     ]
-    texts = union_drifting(sides).dropna().distinct()
+    texts = union_drifting(sides).dropna(subset=["block", "text"]).distinct()
     crowded = texts.selectExpr("*", "xxhash64(block) AS bucket", "text AS rest")
     settled = []
     while True:
@@ -70,6 +70,7 @@ def _divide(entries: DataFrame, max_edits: int) -> DataFrame:
         .selectExpr(
             "block",
             "text",
+            "tag",
             "isLeft",
             "xxhash64(bucket, rightLength, segment, substr(rest, start + 1, stop - start)) bucket",
             "concat(left(rest, start), substr(rest, stop + 1)) rest",
@@ -88,7 +89,8 @@ def _judge_buckets(entries: DataFrame, max_edits: int, comparisons_per_text: int
         f"lefts * rights > {comparisons_per_text} * (lefts + rights) AND undecided > {max_edits}"
     )
     useful = buckets.where("lefts > 0 AND rights > 0").select("bucket", crowded.alias("crowded"))
-    return splittable_join(entries, useful, ["bucket"])
+    # Spark underestimates the size of exploded rows, and must not be tempted to broadcast them.
+    return splittable_join(entries.hint("merge"), useful, ["bucket"])
 
 
 def _without_common_ends(entries: DataFrame) -> DataFrame:
@@ -111,12 +113,14 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    lefts = entries.where("isLeft").selectExpr("bucket", "block", "text AS leftText")
-    rights = entries.where("NOT isLeft").selectExpr("bucket", "block", "text AS rightText")
+    def side(condition: str, name: str) -> DataFrame:
+        rows = entries.where(condition)
+        return rows.selectExpr("bucket", "block", f"text AS {name}Text", f"tag AS {name}Tag")
+
     return (
-        splittable_join(lefts, rights, ["bucket", "block"])
+        splittable_join(side("isLeft", "left"), side("NOT isLeft", "right"), ["bucket", "block"])
         .withColumn("editDistance", F.levenshtein("leftText", "rightText", max_edits))
         .where("editDistance >= 0")
-        .drop("bucket")
+        .drop("bucket", "block")
         .distinct()
     )

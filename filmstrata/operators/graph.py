@@ -61,7 +61,7 @@ def membership_pagerank(memberships: DataFrame, iterations: int, damping: float)
     computes only the side that the members' final scores depend on, which halves the work.
     """
     sides = ("member", "group")
-    nodes = memberships.agg(F.count_distinct("member") + F.count_distinct("group")).first()[0]
+    nodes = memberships.agg(F.count_distinct("member") + F.count_distinct("group")).scalar()
     degree = row_count("degree")
     new_score = (F.sum(F.expr("score / degree")) * damping + (1 - damping)).alias("score")
 
@@ -71,7 +71,7 @@ def membership_pagerank(memberships: DataFrame, iterations: int, damping: float)
         senders, receivers = sides[(remaining + 1) % 2], sides[remaining % 2]
         flows = splittable_join(memberships, scores, [senders])
         scores = flows.groupBy(receivers).agg(degree, new_score)
-    return scores.withColumn("score", F.try_divide("score", F.lit(nodes)))
+    return scores.withColumn("score", F.try_divide("score", nodes))
 
 
 def membership_distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
