@@ -31,24 +31,26 @@ def _in_role(credits: DataFrame, role: str) -> DataFrame:
 def director_careers(catalog: DataFrame, credits: DataFrame) -> DataFrame:
     """Per director id, co-directors included: movies, active years, longest pause, mean score."""
     directed = _in_role(credits, "DIRECTOR").distinct().withColumnRenamed("id", "catalogId")
+    # Summing per id first keeps an id with many movies and many directors from multiplying them.
+    listed = catalog.groupBy("catalogId", "releaseYear").agg(
+        row_count("movies"),
+        F.sum("imdbScore").alias("scoreSum"),
+        F.count("imdbScore").alias("scored"),
+    )
     yearly = (
-        splittable_join(catalog, directed, ["catalogId"])
+        splittable_join(listed, directed, ["catalogId"])
         .groupBy("personId", "releaseYear")
-        .agg(
-            row_count("movies"),
-            F.sum("imdbScore").alias("scoreSum"),
-            F.count("imdbScore").alias("scored"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("movies", "scoreSum", "scored")))
     )
     year_before = F.lag("releaseYear").over(Window.partitionBy("personId").orderBy("releaseYear"))
     return (
-        yearly.withColumn("gap", F.try_subtract("releaseYear", year_before))
+        yearly.withColumn("gap", F.col("releaseYear").cast("bigint") - year_before)
         .groupBy("personId")
         .agg(
             F.sum("movies").alias("movies"),
             F.min("releaseYear").alias("firstYear"),
             F.max("releaseYear").alias("lastYear"),
-            F.max("gap").alias("longestGap"),
+            F.max("gap").try_cast("int").alias("longestGap"),
             F.try_divide(F.sum("scoreSum"), F.sum("scored")).alias("avgImdbScore"),
         )
     )

@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="for example 'SELECT count(*) FROM gold.movies'")
     sql.set_defaults(run=_sql)
 
-    rebuild = commands.add_parser("refresh", parents=[stored], help="rebuild all tables and reports")
+    rebuild = commands.add_parser("refresh", parents=[stored], help="rebuild tables and reports")
     source = rebuild.add_mutually_exclusive_group(required=True)
     source.add_argument("--archives", help="a ZIP file or a folder of them, one per delivery")
     source.add_argument("--delivery", help="folder of a single unpacked delivery")

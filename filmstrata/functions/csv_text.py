@@ -16,7 +16,7 @@ from filmstrata.functions.building import built_once
 # All repetition is possessive: it neither backtracks nor recurses, however long a field is.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 _ALL_REMAINING = 2**31 - 2
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every Unicode white space character.
-_SPACE = r"[\t-\r\x1c-\x20\x85\xa0  -     　]"
+_SPACE = r"[\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 # Substitutions that make a name a plain identifier. Python and Java read the patterns alike.
 _SAFE_NAME_RULES = (

@@ -50,8 +50,9 @@ def propose_links(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     ending = F.regexp_extract("titleNorm", _ENDING, 1).alias("ending")
     shared = (*MOVIE_KEY, ending, "runtimeMinutes", "imdbVotes")
     visible_id = F.expr(f"if({IS_TRAINING}, imdbId, NULL) AS imdbId")
+    split = with_split(catalog, F.isnotnull("imdbId"))
     sides = [
-        with_split(catalog, F.isnotnull("imdbId")).select(*shared, "imdbScore", "split", visible_id),
+        split.select(*shared, "imdbScore", "split", visible_id),
         ratings.select(*shared, "imdbRating", F.expr("nullif(imdbId, '') AS imdbId")),
     ]
     movies, rated = run_together(spark, [partial(materialize, side) for side in sides])
@@ -157,8 +158,8 @@ def _learn_log_odds(examples: DataFrame) -> Column:
         def share(is_match: bool, level: int) -> float:
             return (counts[is_match, name, level] + 1) / (totals[is_match] + level_count)
 
-        weights = [math.log(share(True, level) / share(False, level)) for level in range(level_count)]
-        return F.get(constant(weights, "array<double>"), name)
+        ratios = (share(True, level) / share(False, level) for level in range(level_count))
+        return F.get(constant(list(map(math.log, ratios)), "array<double>"), name)
 
     prior = F.lit(math.log((totals[True] + 1) / (totals[False] + 1)))
     level_counts = [len(edges) + 2 for _, edges in _DIFFERENCES.values()]

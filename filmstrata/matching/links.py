@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
-from filmstrata.operators.cleaning import filter_not_null
 from filmstrata.operators.dedup import Preference, best_per_key
 from filmstrata.operators.edit_join import edit_distance_join
-from filmstrata.operators.joins import (
-    LINK,
-    fallback_matches,
-    fallback_misses,
-    left_enrich,
-    splittable_join,
-)
+from filmstrata.operators.joins import LINK, fallback_matches, fallback_misses, left_enrich
 from filmstrata.operators.schema import union_labelled
 from filmstrata.plans.silver import MOVIE_KEY, MOVIE_LINK
 from filmstrata.scratch import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
 from filmstrata.operators.cleaning import filter_not_null
-from filmstrata.operators.schema import union_drifting, union_labelled
+from filmstrata.operators.schema import union_labelled
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -17,14 +17,12 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "table_name")
 
 
-def reconcile_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Compare each dataset's (raw, stored) tables: (dataset, rawRows, storedRows, removedRows)."""
-    raw = table_row_counts({dataset: pair[0] for dataset, pair in pairs.items()})
-    stored = table_row_counts({dataset: pair[1] for dataset, pair in pairs.items()})
+def reconcile_counts(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare two tables of (dataset, count): (dataset, rawRows, storedRows, removedRows)."""
     return (
-        union_drifting([raw.toDF("dataset", "rawRows"), stored.toDF("dataset", "storedRows")])
-        .groupBy("dataset")
-        .agg(F.sum("rawRows").alias("rawRows"), F.sum("storedRows").alias("storedRows"))
+        raw.toDF("dataset", "rawRows")
+        .join(stored.toDF("dataset", "storedRows"), "dataset", "full")
+        .fillna(0)
         .withColumn("removedRows", F.expr("rawRows - storedRows"))
     )
 

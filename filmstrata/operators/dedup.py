@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_STREAM_SALTS = 128
+
 
 @dataclass(frozen=True)
 class Preference:
@@ -57,3 +59,13 @@ def first_per_group(df: DataFrame, keys: Sequence[str], preference: Preference)
     others = [column for column in df.columns if column not in keys]
     best = F.min_by(F.struct(*others), preference.rank_key()).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row of a stream for each key, when the key first occurs.
+
+    Deduplicating a stream has no step before its shuffle. So a salted pass thins out the copies
+    of a hot key in many tasks, and the pass by key alone sees a bounded number of them.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")

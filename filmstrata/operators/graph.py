@@ -24,9 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     around its smallest node; a chain of n nodes takes in the order of log n iterations.
     """
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
-    links, changes = materialize_counting(
-        ordered.where("node > lower").distinct(), F.count("node")
-    )
+    links, changes = materialize_counting(ordered.where("node > lower").distinct(), F.count("node"))
     while changes:
         links, changes = materialize_counting(_small_star(_large_star(links)), F.count_if("moved"))
     return links.selectExpr("node", "lower AS component")

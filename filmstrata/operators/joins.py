@@ -22,7 +22,10 @@ def splittable_join(
     the join, silently rules that out. Joining on the key's hash as well gives the join shuffles
     of its own. Inner joins are split on both sides, left joins of all kinds on the left.
     """
-    key_hash = F.xxhash64(*on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [name for name in on if left_types[name] != right_types[name]]:
+        raise TypeError(f"Join keys need one type to hash alike, but these have two: {unlike}")
+    key_hash = F.hash(*on)
     left, right = left.withColumn("_hash", key_hash), right.withColumn("_hash", key_hash)
     return left.join(right, ["_hash", *on], how).drop("_hash")
 
@@ -33,10 +36,13 @@ def left_enrich(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left `splittable_join` in which null keys are equal."""
-    key = F.struct(*on)
-    left, right = left.withColumn("_key", key), right.withColumn("_key", key).drop(*on)
-    return splittable_join(left, right, ["_key"], how).drop("_key")
+    """An inner or left join in which null keys are equal.
+
+    Spark derives keys of its own for such a join, so it is splittable as it is.
+    """
+    renamed = {name: f"_right_{name}" for name in on}
+    equal = " AND ".join(f"{quoted(own)} <=> {quoted(other)}" for own, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
 @dataclass(frozen=True)
@@ -52,29 +58,30 @@ class FallbackKey:
 
     def by_identifier(self) -> Column:
         """The link value that stands for a row's identifier; null if it has none."""
-        return F.expr(f"if({self._has(self.identifier)}, {self._value('true')}, NULL)")
+        return _link_value("id", [self.identifier])
 
     def by_fallback(self) -> Column:
         """The link value that stands for a row's fallback columns; null if any of them is."""
-        return F.expr(f"if({self._has(*self.fallback)}, {self._value('false')}, NULL)")
+        return _link_value("or", self.fallback)
 
     def sought(self, df: DataFrame) -> DataFrame:
-        """Add to each row, as column `LINK`, the link value that it looks for."""
-        return df.withColumn(LINK, F.expr(self._value(self._has(self.identifier))))
+        """Add to each row, as column `LINK`, the link value that it looks for, or else ''.
+
+        The value is never null, so inner and outer joins on it can share one shuffle.
+        """
+        return df.withColumn(LINK, F.coalesce(self.by_identifier(), self.by_fallback(), F.lit("")))
 
     def offered(self, df: DataFrame) -> DataFrame:
         """Repeat each row for every link value, in column `LINK`, under which it can be found."""
         values = F.array(self.by_identifier(), self.by_fallback())
         return df.withColumn(LINK, F.explode(values)).where(F.isnotnull(LINK))
 
-    @staticmethod
-    def _has(*columns: str) -> str:
-        return " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
 
-    def _value(self, use_identifier: str) -> str:
-        parts = [f"if({use_identifier}, {quoted(self.identifier)}, NULL)"]
-        parts += [f"if({use_identifier}, NULL, {quoted(column)})" for column in self.fallback]
-        return f"struct({', '.join(parts)})"
+def _link_value(kind: str, columns: Sequence[str]) -> Column:
+    """The columns as one text. Each is preceded by its length, so different values never meet."""
+    texts = [f"string({quoted(column)})" for column in columns]
+    parts = ", ".join(f"octet_length({text}), ':', {text}" for text in texts)
+    return F.expr(f"concat('{kind}', {parts})")
 
 
 def fallback_matches(left: DataFrame, right: DataFrame, key: FallbackKey) -> DataFrame:

@@ -29,7 +29,8 @@ def jaccard_pairs(memberships: DataFrame, threshold: Fraction, min_size: int = 1
     ids = members.where("isFirst").select("id", "fingerprint", "size")
 
     different = _overlaps(_candidates(shareable, threshold), shareable)
-    equal = ids.distinct().drop("id").distinct().selectExpr(
+    repeated = ids.groupBy("fingerprint", "size").count().where("count > 1")
+    equal = repeated.selectExpr(
         "fingerprint AS setA", "fingerprint AS setB", "2 * size AS sizes", "size AS shared"
     )
     similar = different.where(_reaches("shared", "sizes", threshold)).unionByName(equal)
@@ -88,7 +89,9 @@ def _candidates(shareable: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = prefixes.where(_reaches("reach", "2 * size", threshold)).selectExpr(
         "member", "fingerprint AS setA", "size AS sizeA", "reach AS reachA"
     )
-    larger = prefixes.selectExpr("member", "fingerprint AS setB", "size AS sizeB", "reach AS reachB")
+    larger = prefixes.selectExpr(
+        "member", "fingerprint AS setB", "size AS sizeB", "reach AS reachB"
+    )
     return (
         splittable_join(smaller, larger, ["member"])
         .where("sizeA < sizeB OR (sizeA = sizeB AND setA < setB)")

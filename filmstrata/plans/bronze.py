@@ -11,11 +11,10 @@ from filmstrata.functions.building import constant
 from filmstrata.functions.csv_text import data_records
 from filmstrata.functions.names import camel_name
 from filmstrata.operators.counts import reconcile_counts, table_row_counts
-from filmstrata.operators.joins import splittable_join
 from filmstrata.operators.schema import add_lineage, conform_columns
 from filmstrata.plans.layout import LAYOUT, FileFamily, Layout, files_of
 from filmstrata.plans.silver import RawTables
-from filmstrata.scratch import materialize_counting
+from filmstrata.scratch import materialize, materialize_counting
 from filmstrata.session import run_together
 from filmstrata.sources import csv_files
 from filmstrata.sources.warehouse import Warehouse, compact_files
@@ -34,13 +33,17 @@ def load_deliveries(
 ) -> DataFrame:
     """Replace the raw tables of `families` with the records of all deliveries in `files`.
 
-    `files` holds one (path, content) row per file. A first scan checks the headers and a second
-    reads the records, matching columns by name. A delivery loads no file of a family if one of
-    them is missing or has clashing headers. These rejections are stored and returned as
-    (family, delivery, fileName, reason, clashingHeaders), the headers as a JSON list.
+    `files` holds one (path, content) row per file, and columns are matched by name. A delivery
+    loads no file of a family if one of them is missing or has clashing headers. These rejections
+    are stored and returned as (family, delivery, fileName, reason, clashingHeaders), the headers
+    as a JSON list.
     """
+    headed = csv_files.with_header(files_of(files, families))
+    if len(families) > 1:
+        # One pass sorts the files by family; otherwise every table would scan them all.
+        headed = materialize(headed, partition_by="family")
     checks, rejected_count = materialize_counting(
-        _check_deliveries(files, families), F.expr("count_if(NOT accepted)")
+        _check_deliveries(headed, families), F.expr("count_if(NOT accepted)")
     )
     if rejected_count:
         logger.warning("Rejected %d file sets; see %s.", rejected_count, REJECTIONS_TABLE)
@@ -51,8 +54,8 @@ def load_deliveries(
         return warehouse.replace(_problems(rejected), REJECTIONS_TABLE)
 
     def load(family: FileFamily) -> DataFrame:
-        refused = rejected.where(F.col("family") == family.name).select("delivery")
-        accepted = splittable_join(files_of(files, [family]), refused, ["delivery"], "left_anti")
+        own = F.col("family") == family.name
+        accepted = headed.where(own).join(rejected.where(own), "delivery", "left_anti")
         return warehouse.replace(_raw_rows(accepted, family, columns[family.name]), family.table)
 
     return run_together(warehouse.spark, [report, *(partial(load, each) for each in families)])[0]
@@ -60,28 +63,25 @@ def load_deliveries(
 
 def find_rejections(files: DataFrame, families: Sequence[FileFamily] = LAYOUT) -> DataFrame:
     """The rejections that `load_deliveries` would report, found without loading anything."""
-    return _problems(_check_deliveries(files, families))
+    headed = csv_files.with_header(files_of(files, families))
+    return _problems(_check_deliveries(headed, families))
 
 
 def _problems(checks: DataFrame) -> DataFrame:
     return checks.select("family", "delivery", F.inline("problems"))
 
 
-def _check_deliveries(files: DataFrame, families: Sequence[FileFamily]) -> DataFrame:
+def _check_deliveries(headed: DataFrame, families: Sequence[FileFamily]) -> DataFrame:
     """Per family and delivery, which has a file a year at most: its column names and problems."""
     clash = F.struct(
         F.col("path").alias("fileName"),
         F.lit("clashing_headers").alias("reason"),
         F.to_json(csv_files.clashing_headers()).alias("clashingHeaders"),
     )
-    deliveries = (
-        csv_files.with_header(files_of(files, families))
-        .groupBy("family", "delivery")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"),
-            F.collect_set("relativePath").alias("present"),
-            F.collect_list(F.when(csv_files.has_clash(), clash)).alias("clashes"),
-        )
+    deliveries = headed.groupBy("family", "delivery").agg(
+        F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"),
+        F.collect_set("relativePath").alias("present"),
+        F.collect_list(F.when(csv_files.has_clash(), clash)).alias("clashes"),
     )
     paths = {family.name: list(family.files) for family in families}
     expected = F.try_element_at(constant(paths, "map<string, array<string>>"), "family")
@@ -116,8 +116,8 @@ def _table_columns(accepted: DataFrame, families: Sequence[FileFamily]) -> dict[
     return {family: list(spellings.values()) for family, spellings in columns.items()}
 
 
-def _raw_rows(files: DataFrame, family: FileFamily, columns: list[str]) -> DataFrame:
-    records = csv_files.with_records(csv_files.with_header(files), columns)
+def _raw_rows(headed: DataFrame, family: FileFamily, columns: list[str]) -> DataFrame:
+    records = csv_files.with_records(headed, columns)
     # Evening out before the fields are split also spreads the work of one very large file.
     fields = csv_files.with_fields(compact_files(records))
     # No safe name has two underscores in a row, so this prefix cannot cause a new clash.
@@ -190,9 +190,7 @@ def reconcile(
     warehouse: Warehouse, files: DataFrame, families: Sequence[FileFamily] = LAYOUT.catalog
 ) -> DataFrame:
     """Count the files' records anew, rejected files included, and compare the stored tables."""
-
-    def records(family: FileFamily) -> DataFrame:
-        return files_of(files, [family]).select(F.explode(data_records("content")))
-
-    pairs = {family.name: (records(family), warehouse.read(family.table)) for family in families}
-    return reconcile_counts(pairs)
+    records = F.sum(F.size(data_records("content")))
+    raw = files_of(files, families).groupBy("family").agg(records)
+    stored = table_row_counts({family.name: warehouse.read(family.table) for family in families})
+    return reconcile_counts(raw, stored)

@@ -94,7 +94,7 @@ def tidy(raw: DataFrame) -> DataFrame:
 
 
 def require_numbers(raw: RawTables) -> None:
-    """Raise `BadNumberError` if any numeric column holds a value that would silently become null."""
+    """Raise `BadNumberError` if a numeric column holds a value that would silently become null."""
     for table, types in zip(raw, (TITLE_NUMBERS, CREDIT_NUMBERS, RATING_NUMBERS), strict=True):
         rows = camel_case_names(table)
         cast_columns(rows, _present(types, rows), strict=True)

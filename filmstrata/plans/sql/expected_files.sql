@@ -1,5 +1,6 @@
 -- The files of a complete delivery.
-SELECT 'catalog' AS origin, family, NULL::INTEGER AS fileYear, 'catalog/' || family || '.csv' AS file
+SELECT
+    'catalog' AS origin, family, NULL::INTEGER AS fileYear, 'catalog/' || family || '.csv' AS file
 FROM (VALUES ('titles'), ('credits')) families(family)
 UNION ALL
 SELECT 'ratings', family, y::INTEGER, 'ratings/' || y || '/' || stem || '_' || y || '.csv'

@@ -7,7 +7,8 @@ SELECT
     path AS fileName
 FROM ${delivered_files} delivered
 ANTI JOIN ${bronze_rejections} rejected USING (family, delivery)
-JOIN (SELECT path, list(lower(safeName) ORDER BY position) AS names FROM ${csv_headers} GROUP BY path)
-    USING (path)
+JOIN (
+    SELECT path, list(lower(safeName) ORDER BY position) AS names FROM ${csv_headers} GROUP BY path
+) USING (path)
 JOIN ${csv_records} USING (path)
 WHERE number > 1

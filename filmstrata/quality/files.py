@@ -88,7 +88,9 @@ def header_drift(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
         .withColumn("now", F.expr("array_position(keys, columnName)"))
         .withColumn("before", F.expr("array_position(previousKeys, columnName)"))
     )
-    change = F.expr("CASE WHEN before = 0 THEN 'added' WHEN now = 0 THEN 'dropped' ELSE 'moved' END")
+    change = F.expr(
+        "CASE WHEN before = 0 THEN 'added' WHEN now = 0 THEN 'dropped' ELSE 'moved' END"
+    )
     return (
         columns.where("now <> before")
         .groupBy("family", "fileYear", "columnName", change.alias("change"))

@@ -1,13 +1,13 @@
 """Audits of whole raw tables: what cleaning removes, and whether the tables fit together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.text import is_category, trimmed_or_null
-from filmstrata.operators.cleaning import filter_category, filter_not_null
-from filmstrata.operators.counts import heavy_hitters, table_row_counts
-from filmstrata.operators.schema import union_labelled
+from filmstrata.operators.cleaning import filter_not_null
+from filmstrata.operators.counts import heavy_hitters
+from filmstrata.operators.schema import union_drifting, union_labelled
 from filmstrata.plans import silver
 from filmstrata.plans.silver import MOVIE_KEY
 from filmstrata.session import run_together
@@ -16,27 +16,25 @@ from filmstrata.session import run_together
 def silver_row_funnel(titles: DataFrame, merged: DataFrame) -> DataFrame:
     """Per source, the raw rows lost to each cleaning rule in turn, and those kept."""
 
-    def survivors(raw: DataFrame, movies: DataFrame, candidates: DataFrame) -> DataFrame:
-        keys = candidates.select(*MOVIE_KEY).distinct()
-        return table_row_counts({"raw": raw, "movies": movies, "titled": candidates, "kept": keys})
+    def tallies(raw: DataFrame, is_movie: Column, candidates: DataFrame) -> DataFrame:
+        rows = raw.agg(row_count("raw"), F.count_if(is_movie).alias("movies"))
+        keys = candidates.groupBy(*MOVIE_KEY).agg(row_count("candidates"))
+        return union_drifting([rows, keys])
 
-    movies = filter_category(silver.tidy(titles), "type", "MOVIE")
+    is_movie = is_category("type", "MOVIE")
     sources = {
-        "catalog": survivors(titles, movies, silver.catalog_candidates(titles)),
-        "ratings": survivors(merged, merged, silver.ratings_candidates(merged)),
+        "catalog": tallies(silver.tidy(titles), is_movie, silver.catalog_candidates(titles)),
+        "ratings": tallies(merged, F.lit(True), silver.ratings_candidates(merged)),
     }
     return (
         union_labelled(sources, "source")
         .groupBy("source")
-        .pivot("table_name", ["raw", "movies", "titled", "kept"])
-        .sum("row_count")
-        .selectExpr(
-            "source",
-            "raw AS rawRows",
-            "raw - movies AS notMovie",
-            "movies - titled AS junkTitle",
-            "titled - kept AS duplicates",
-            "kept",
+        .agg(
+            F.expr("sum(raw) AS rawRows"),
+            F.expr("sum(raw - movies) AS notMovie"),
+            F.expr("sum(movies) - coalesce(sum(candidates), 0) AS junkTitle"),
+            F.expr("coalesce(sum(candidates - 1), 0) AS duplicates"),
+            F.expr("count(candidates) AS kept"),
         )
     )
 
@@ -83,7 +81,9 @@ def credit_integrity(titles: DataFrame, credits: DataFrame) -> DataFrame:
     return filter_not_null(ids.select("id", problem, "titleRows", "creditRows"), "problem")
 
 
-def ratings_family_reconcile(listing: DataFrame, details: DataFrame, merged: DataFrame) -> DataFrame:
+def ratings_family_reconcile(
+    listing: DataFrame, details: DataFrame, merged: DataFrame
+) -> DataFrame:
     """Per year folder, whether the merged ratings hold the movies of the other two families."""
     movie_id = trimmed_or_null(silver.ratings_id("movie_link"))
     families = {

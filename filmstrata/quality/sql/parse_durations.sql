@@ -11,7 +11,8 @@ SELECT
         CASE
             WHEN regexp_full_match(bare, '[0-9]+m?') THEN numbers[1]
             WHEN regexp_full_match(bare, '[0-9]+h') THEN 60 * numbers[1]
-            WHEN regexp_full_match(bare, '[0-9]+h[\t-\r ]*[0-9]+m') THEN 60 * numbers[1] + numbers[2]
+            WHEN regexp_full_match(bare, '[0-9]+h[\t-\r ]*[0-9]+m')
+                THEN 60 * numbers[1] + numbers[2]
         END AS INTEGER
     ) AS runtimeMinutes,
     count(*) AS rowCount

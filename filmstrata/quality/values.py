@@ -41,8 +41,8 @@ def _cells(table: DataFrame) -> DataFrame:
     """One row per text cell, and a placeholder per column so that an empty table shows too."""
     names = text_columns(table)
     cells = table.unpivot([], list(map(quoted, names)), "columnName", "value")
-    placeholders = table.sparkSession.tvf.explode(constant(names, "array<string>"))
-    return union_drifting([cells.withColumn("isCell", F.lit(True)), placeholders.toDF("columnName")])
+    columns = table.sparkSession.tvf.explode(constant(names, "array<string>"))
+    return union_drifting([cells.withColumn("isCell", F.lit(True)), columns.toDF("columnName")])
 
 
 def typed_numbers(titles: DataFrame) -> DataFrame:

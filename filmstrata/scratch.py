@@ -33,13 +33,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/filmstrata-{purpose}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once and return a scan of the result, which lasts until the application ends.
 
     This cuts the lineage, and later plans see the result's true size when they choose a join.
+    A filter on the column `partition_by` reads only its part of the result.
     """
     spark = df.sparkSession
-    return _write_and_scan(df, f"{_results(spark, shared_folder(spark))}/{uuid4().hex}", spark)
+    path = f"{_results(spark, shared_folder(spark))}/{uuid4().hex}"
+    df.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_counting(df: DataFrame, counter: Column) -> tuple[DataFrame, int]:
@@ -53,7 +56,8 @@ def materialize_counting(df: DataFrame, counter: Column) -> tuple[DataFrame, int
 def staged(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Compute `df` once for the length of a block, and scan it from the session `spark`."""
     with Folder(spark, shared_folder(spark)).temporary_child() as path:
-        yield _write_and_scan(df, path, spark)
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
 
 
 def freeze_partitions(df: DataFrame) -> DataFrame:
@@ -67,8 +71,3 @@ def freeze_partitions(df: DataFrame) -> DataFrame:
 @lru_cache(maxsize=8)
 def _results(spark: SparkSession, shared: str) -> str:
     return Folder(spark, shared).child_until_exit()
-
-
-def _write_and_scan(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -113,11 +113,14 @@ class Warehouse:
     def _publish(self, table: str, version: Version, schema: StructType) -> None:
         name, catalog = self.sql_name(table), self.spark.catalog
         self.create_layer(table.split(".")[0])
-        known = catalog.tableExists(name)
-        if known and self.spark.table(name).schema.simpleString() == schema.simpleString():
+        if not catalog.tableExists(name):
+            catalog.createTable(name, version.path, self.file_format, schema)
+        elif catalog.getTable(name).tableType != "EXTERNAL":
+            # Dropping a managed table would delete files that the warehouse did not write.
+            raise ValueError(f"The catalog has another table named {name}; choose a prefix.")
+        elif self.spark.table(name).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": version.path})
         else:
-            if known:
-                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"DROP TABLE {name}")
             catalog.createTable(name, version.path, self.file_format, schema)
         self._published[table] = version.number

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.text import match_key
 from filmstrata.operators.cleaning import filter_not_null
-from filmstrata.operators.dedup import first_per_group
+from filmstrata.operators.dedup import first_per_group, first_sightings
 from filmstrata.operators.schema import add_lineage, conform_columns, union_drifting
 from filmstrata.plans import silver
 from filmstrata.plans.gold import GOLD_TABLE, gold_movies
@@ -104,7 +104,8 @@ def track_load_activity(
     """Keep the number of distinct load log entries per UTC day, in all and by status."""
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(logged_at) / 86400))) AS logDate")
     by_status = [F.expr(f"count_if(status = '{name}') AS {name}") for name in _LOAD_STATUSES]
-    days = log.dropDuplicates(["entry_id"]).groupBy(utc_day).agg(row_count("entries"), *by_status)
+    entries = first_sightings(log, ["entry_id"])
+    days = entries.groupBy(utc_day).agg(row_count("entries"), *by_status)
     table = UpsertTable(warehouse, "audit.load_activity", ["logDate"])
     return StreamingJob(table, [table.follow(days, interval)])
 
@@ -151,7 +152,7 @@ def count_titles_per_year(
     events = union_drifting(
         [
             listings.withColumn("listing", F.lit(True)),
-            listings.dropDuplicates(list(MOVIE_KEY)).withColumn("newTitle", F.lit(True)),
+            first_sightings(listings, MOVIE_KEY).withColumn("newTitle", F.lit(True)),
         ]
     )
     years = events.groupBy("releaseYear").agg(

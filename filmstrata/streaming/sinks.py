@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmstrata.folders import Folder
-from filmstrata.operators.joins import splittable_join
+from filmstrata.operators.joins import null_safe_join
 from filmstrata.operators.schema import union_drifting
 from filmstrata.sources.versions import Version, VersionedFolder
 from filmstrata.sources.warehouse import Warehouse
@@ -21,7 +21,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 def _writer(stream: DataFrame, table_folder: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{table_folder}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval)
 
 
 class AppendTable:
@@ -68,7 +70,10 @@ class UpsertTable:
     ):
         self._warehouse = warehouse
         self._table = table
-        self._key = F.struct(*keys)
+        self._keys = {
+            f"_key{nth}": F.col(key) if isinstance(key, str) else key
+            for nth, key in enumerate(keys)
+        }
         self._live = live
         self._fold_share = fold_share
         self._max_pending = max_pending
@@ -112,10 +117,11 @@ class UpsertTable:
         ]
         if not change_sets:
             return stored
-        changes = union_drifting(change_sets).withColumn("_key", self._key)
-        newest = changes.groupBy("_key").agg(F.max("_version").alias("_version"))
-        kept = splittable_join(stored.withColumn("_key", self._key), newest, ["_key"], "left_anti")
-        current = splittable_join(changes, newest, ["_key", "_version"], "left_semi")
+        keys = list(self._keys)
+        changes = union_drifting(change_sets).withColumns(self._keys)
+        newest = changes.groupBy(keys).agg(F.max("_version").alias("_version"))
+        kept = null_safe_join(stored.withColumns(self._keys), newest, keys, "left_anti")
+        current = null_safe_join(changes, newest, [*keys, "_version"], "left_semi")
         return union_drifting([kept, current.where(self._live)]).select(*stored.columns)
 
     def _base(self) -> Version | None:
