@@ -1,9 +1,14 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
+import csv
+import io
 import math
 import os
+import warnings
+import zipfile
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from filmstrata import crosscheck
 from filmstrata.session import build_session
@@ -22,12 +28,13 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE
 
 def local_session() -> SparkSession:
     """A small local session."""
-    settings = {
+    small = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*]", small)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -55,11 +62,67 @@ def _arrow_rows(table: str, rows: Iterable[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A small table. Going through Arrow spares every test the start of Python workers."""
-    struct = spark._parse_ddl(schema)
+    struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def files_frame(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Landed files, from their contents by path."""
+    return frame(spark, "path string, content string", files.items())
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> None:
+    """Create text files, from their contents by relative path."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(content, encoding="utf-8")
+
+
+def csv_text(*records: Sequence[str | None], ending: str = "\n") -> str:
+    """The records as a CSV file."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator=ending).writerows(records)
+    return text.getvalue()
+
+
+def zip_bytes(members: Iterable[tuple[str, str | bytes]]) -> bytes:
+    """An uncompressed ZIP archive of (name, content) members, whose names may repeat."""
+    content = io.BytesIO()
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(content, "w") as archive:
+        for name, data in members:
+            archive.writestr(name, data)
+    return content.getvalue()
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """`df`, but every job that reads its rows fails."""
+    return df.where("assert_true(spark_partition_id() < 0, 'made-up failure') IS NULL")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; the one that ran, if `df` has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def tuples(df: DataFrame) -> list[tuple]:
     """The rows of `df`, in its order."""
     return [tuple(row) for row in df.collect()]
