@@ -9,11 +9,10 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.plans import bronze, refresh
-from filmstrata.plans.landing import LandingArea
 from filmstrata.plans.layout import YEARS, delivery_layout
 from filmstrata.session import build_session
 from filmstrata.sources.archives import read_archives
-from filmstrata.sources.warehouse import Warehouse
+from filmstrata.sources.warehouse import PREFIX_SETTING, ROOT_SETTING, Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -41,7 +40,11 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    _deliver(named_queries()[arguments.name](build_session(), arguments.data_dir), arguments)
+    spark = build_session()
+    if arguments.warehouse:
+        spark.conf.set(ROOT_SETTING, arguments.warehouse)
+        spark.conf.set(PREFIX_SETTING, arguments.prefix)
+    _deliver(named_queries()[arguments.name](spark, arguments.data_dir), arguments)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
@@ -58,9 +61,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
         arguments.catalog_folder, arguments.ratings_folder, arguments.listing_name, years
     )
     if arguments.archives:
-        landing = LandingArea(warehouse.spark, f"{warehouse.root}/landing")
         archives = read_archives(warehouse.spark, arguments.archives)
-        refresh.refresh_from_archives(warehouse, archives, landing, layout, arguments.strict)
+        refresh.refresh_from_archives(warehouse, archives, layout, arguments.strict)
     else:
         bronze.load_folder(warehouse, arguments.delivery, layout)
         refresh.refresh_models(warehouse, layout, arguments.strict)
@@ -83,17 +85,19 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the whole result, as Parquet")
     result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
-    stored = argparse.ArgumentParser(add_help=False)
+    naming = argparse.ArgumentParser(add_help=False)
+    naming.add_argument("--prefix", default="", help="put before the layers' database names")
+    stored = argparse.ArgumentParser(add_help=False, parents=[naming])
     stored.add_argument("warehouse", help="shared folder that holds the tables")
-    stored.add_argument("--prefix", default="", help="put before the layers' database names")
 
     parser = argparse.ArgumentParser(prog="filmstrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe the named queries").set_defaults(run=_list)
 
-    query = commands.add_parser("query", parents=[result], help="run a named query")
+    query = commands.add_parser("query", parents=[naming, result], help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
     query.add_argument("data_dir", help="folder of the input tables")
+    query.add_argument("--warehouse", help="store tables here instead of in a scratch folder")
     query.set_defaults(run=_query)
 
     sql = commands.add_parser("sql", parents=[stored, result], help="run SQL on a warehouse")

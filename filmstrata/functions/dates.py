@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.building import built_once
 
+# How the ratings site writes a release date.
 _WRITTEN_DATE_FORMAT = "MMMM d, yyyy"
 
 # Checking the shape first keeps the result independent of the session's date parser policy.

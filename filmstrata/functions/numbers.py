@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.building import built_once
 
-# Spark's casts accept more than these forms ('NaN', '7.5d', control characters), and they
-# reject a value by raising internally, which is far slower than a failed match.
+# The accepted spellings of each kind of number. Spark's casts accept more ('NaN', '7.5d', control
+# characters), and they reject a value by raising internally, which is slower than a failed match.
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _DECIMAL = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _DIGITS = r"\A\d+\z"

@@ -11,6 +11,7 @@ from filmstrata.functions.building import built_once
 # What exports write in place of a missing text.
 JUNK_TEXTS = ("", "[]")
 
+# A title's place in a ranked list, such as '7. ', and one quoted item of a list written as text.
 _LIST_NUMBER = r"\A\s*\d+\.\s*"
 _LIST_ITEM = "'([^']*)'"
 

@@ -9,6 +9,7 @@ from filmstrata.sources.archives import archive_extract, skip_loaded
 from filmstrata.sources.csv_files import read_csv_folder
 from filmstrata.sources.tables import SCHEMAS
 from filmstrata.sources.versions import VersionedFolder
+from filmstrata.sources.warehouse import Warehouse
 
 
 class LandingArea:
@@ -20,6 +21,18 @@ class LandingArea:
         self._manifests = VersionedFolder(spark, f"{root}/_manifests")
         self._log = VersionedFolder(spark, f"{root}/_log")
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "LandingArea":
+        """The landing area that lies beside a warehouse's layers."""
+        return cls(warehouse.spark, f"{warehouse.root}/landing")
+
+    def land(self, archives: DataFrame) -> DataFrame:
+        """Unpack the archives, landed before or not, and store and return their manifest."""
+        manifest = archive_extract(archives, self.root)
+        self._manifests.write(manifest)
+        self._record(_outcomes(manifest), "archiveId", F.col("outcome"))
+        return manifest
+
     def land_pending(self, archives: DataFrame, earlier_log: DataFrame | None = None) -> DataFrame:
         """Unpack afresh the archives that neither this area's log nor `earlier_log` calls loaded.
 
@@ -30,11 +43,7 @@ class LandingArea:
         history = self.log() if earlier_log is None else self.log().unionByName(earlier_log)
         pending = skip_loaded(archives, history)
         self._record(pending, "archive_id", F.lit("started"))
-        manifest = archive_extract(pending, self.root)
-        self._manifests.write(manifest)
-        outcomes = _outcomes(manifest)
-        self._record(outcomes, "archiveId", F.col("outcome"))
-
+        outcomes = _outcomes(self.land(pending))
         starts = (
             history.where("status = 'started'")
             .groupBy(F.col("archive_id").alias("archiveId"))

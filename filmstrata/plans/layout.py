@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.building import constant
 from filmstrata.sources.tables import CREDIT_COLUMNS, TITLE_COLUMNS
 
+# The year folders that are loaded.
 YEARS = range(2010, 2026)
 
 

@@ -1,6 +1,6 @@
 """The warehouse jobs, each run from a folder of input tables.
 
-A job that stores tables gets a new warehouse in the shared folder, so runs never interfere.
+The jobs store into the session's warehouse, which is a new one for every run unless one is set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +13,25 @@ from filmstrata.plans.layout import LAYOUT, FileFamily
 from filmstrata.plans.refresh import ModelRefresh
 from filmstrata.plans.views import catalog_view, gold_view, raw_view
 from filmstrata.scratch import scratch_path
-from filmstrata.sources.archives import archive_extract
 from filmstrata.sources.tables import read_table, table_path
 from filmstrata.sources.warehouse import Warehouse
 
 
 def land_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all delivered archives and tell what became of each member."""
-    archives = read_table(spark, data_dir, "landing_archives")
-    return archive_extract(archives, scratch_path(spark, "landing"))
+    landing = LandingArea.of(Warehouse.for_session(spark))
+    return landing.land(read_table(spark, data_dir, "landing_archives"))
 
 
 def land_archives_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archives that the load log does not show as loaded, and give their outcomes."""
-    landing = LandingArea(spark, scratch_path(spark, "landing"))
+    landing = LandingArea.of(Warehouse.for_session(spark))
     archives = read_table(spark, data_dir, "landing_archives")
     return landing.land_pending(archives, read_table(spark, data_dir, "load_log"))
 
 
 def _load_family(spark: SparkSession, data_dir: str, family: FileFamily) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.for_session(spark)
     bronze.load_deliveries(warehouse, read_table(spark, data_dir, "landing_files"), [family])
     stored = warehouse.read(family.table)
     return stored.select(*family.columns, *family.year_column, "source", "fileName")
@@ -65,14 +64,14 @@ def bronze_ratings_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole bronze layer and count its five tables."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.for_session(spark)
     bronze.load_deliveries(warehouse, read_table(spark, data_dir, "landing_files"))
     return bronze.row_counts(warehouse)
 
 
 def bronze_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog files and show how many of their records did not reach the raw tables."""
-    warehouse, files = Warehouse.scratch(spark), read_table(spark, data_dir, "landing_files")
+    warehouse, files = Warehouse.for_session(spark), read_table(spark, data_dir, "landing_files")
     bronze.load_deliveries(warehouse, files, LAYOUT.catalog)
     return bronze.reconcile(warehouse, files)
 
@@ -91,25 +90,25 @@ def silver_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog's movies, typed, one per title and year, with their director."""
     titles = read_table(spark, data_dir, "catalog_titles")
     credits = read_table(spark, data_dir, "catalog_credits")
-    return refresh.store_catalog(Warehouse.scratch(spark), titles, credits)
+    return refresh.store_catalog(Warehouse.for_session(spark), titles, credits)
 
 
 def silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rated movies, typed, one per title and year, with the id from their link."""
     merged = read_table(spark, data_dir, "ratings_merged")
-    return refresh.store_ratings(Warehouse.scratch(spark), merged)
+    return refresh.store_ratings(Warehouse.for_session(spark), merged)
 
 
 def silver_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both clean sources, then the catalog's movies linked to their ratings."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.for_session(spark)
     ModelRefresh(warehouse, raw_view(spark, data_dir)).run(last_stage="linked")
     return warehouse.read(silver.MOVIES_TABLE)
 
 
 def gold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver layer, then the fact table with its decade and runtime bucket."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.for_session(spark)
     ModelRefresh(warehouse, raw_view(spark, data_dir)).run()
     return warehouse.read(gold.GOLD_TABLE)
 
@@ -137,21 +136,21 @@ def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine tables from the landed files and count their rows."""
     files = read_table(spark, data_dir, "landing_files")
-    return refresh.full_refresh(Warehouse.scratch(spark), files)
+    return refresh.full_refresh(Warehouse.for_session(spark), files)
 
 
 def archive_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered archives to the stored fact table, its checks and its reports."""
-    landing = LandingArea(spark, scratch_path(spark, "landing"))
     archives = read_table(spark, data_dir, "landing_archives")
-    return refresh.refresh_from_archives(Warehouse.scratch(spark), archives, landing)
+    return refresh.refresh_from_archives(Warehouse.for_session(spark), archives)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh in two runs, the first ending after the clean sources, and show who built what."""
-    warehouse, raw = Warehouse.scratch(spark), raw_view(spark, data_dir)
-    ModelRefresh(warehouse, raw, "staged").run(last_stage="sources")
-    resumed = ModelRefresh(warehouse, raw, "staged")
+    warehouse, raw = Warehouse.for_session(spark), raw_view(spark, data_dir)
+    stopped = ModelRefresh(warehouse, raw)
+    stopped.run(last_stage="sources")
+    resumed = ModelRefresh(warehouse, raw, stopped.refresh_id)
     resumed.run()
     return resumed.status()
 
@@ -161,7 +160,7 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     size = Folder(spark, table_path(data_dir, "catalog_credits")).size_in_bytes()
     credits = read_table(spark, data_dir, "catalog_credits")
     return storage.compact_table(
-        Warehouse.scratch(spark), credits, LAYOUT.credits.table, storage.file_budget(size)
+        Warehouse.for_session(spark), credits, LAYOUT.credits.table, storage.file_budget(size)
     )
 
 
@@ -172,7 +171,7 @@ def gold_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings of the earlier year folders, then merge the newest folder into them."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.for_session(spark)
     earlier, newest = maintenance.split_newest_folder(read_table(spark, data_dir, "ratings_merged"))
     refresh.store_ratings(warehouse, earlier)
     return maintenance.upsert_ratings(warehouse, newest)
@@ -182,7 +181,7 @@ def ratings_folder_retraction(
     spark: SparkSession, data_dir: str, file_year: int = 2020
 ) -> DataFrame:
     """Store the ratings of all year folders, withdraw one, and list the rows that changed."""
-    warehouse, merged = Warehouse.scratch(spark), read_table(spark, data_dir, "ratings_merged")
+    warehouse, merged = Warehouse.for_session(spark), read_table(spark, data_dir, "ratings_merged")
     refresh.store_ratings(warehouse, merged)
     return maintenance.retract_folder(warehouse, merged, file_year)
 

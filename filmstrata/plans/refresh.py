@@ -59,8 +59,9 @@ class ModelRefresh:
     """
 
     def __init__(self, warehouse: Warehouse, raw: RawTables, refresh_id: str | None = None):
+        self.refresh_id = refresh_id or uuid4().hex
         self._warehouse = warehouse
-        self._label = f"{refresh_id or uuid4().hex}.run"
+        self._label = f"{self.refresh_id}.run"
         self._steps = {
             CATALOG_TABLE: partial(store_catalog, warehouse, raw.titles, raw.credits),
             RATINGS_TABLE: partial(store_ratings, warehouse, raw.ratings),
@@ -131,16 +132,13 @@ def store_reports(warehouse: Warehouse) -> None:
 
 
 def refresh_from_archives(
-    warehouse: Warehouse,
-    archives: DataFrame,
-    landing: LandingArea,
-    layout: Layout = LAYOUT,
-    strict: bool = False,
+    warehouse: Warehouse, archives: DataFrame, layout: Layout = LAYOUT, strict: bool = False
 ) -> DataFrame:
     """Run everything: land new archives, rebuild all layers, store the checks and the reports.
 
     Returns the stored fact table.
     """
+    landing = LandingArea.of(warehouse)
     landing.land_pending(archives)
     files = landing.files()
     bronze.load_deliveries(warehouse, files, layout)

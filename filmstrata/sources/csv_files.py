@@ -18,6 +18,7 @@ from filmstrata.functions.names import safe_name_of
 from filmstrata.operators.schema import sanitize_names, union_drifting
 from filmstrata.session import run_together
 
+# The CSV dialect of deliveries, as options of Spark's reader.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "mode": "PERMISSIVE"}
 
 

@@ -12,6 +12,9 @@ from filmstrata.operators.counts import table_row_counts
 from filmstrata.scratch import scratch_path
 from filmstrata.sources.versions import FINISHED, Version, VersionedFolder
 
+ROOT_SETTING = "spark.filmstrata.warehouse.root"
+PREFIX_SETTING = "spark.filmstrata.warehouse.prefix"
+
 
 class SchemaChangeError(ValueError):
     """An overwrite would change a table's column names or types."""
@@ -52,6 +55,12 @@ class Warehouse:
         """A new, empty warehouse in the shared folder, whose names collide with no other."""
         return cls(spark, scratch_path(spark, "warehouse"), prefix=f"run_{uuid4().hex[:12]}_")
 
+    @classmethod
+    def for_session(cls, spark: SparkSession) -> "Warehouse":
+        """The warehouse that the session's settings name, or else a scratch one."""
+        root = spark.conf.get(ROOT_SETTING, None)
+        return cls(spark, root, spark.conf.get(PREFIX_SETTING, "")) if root else cls.scratch(spark)
+
     def sql_name(self, table: str) -> str:
         """The name under which SQL finds the table."""
         return ".".join(map(quoted, (self._prefix + table).split(".")))

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run into a new warehouse until a folder of input tables is used up."""
+"""The streaming jobs, each run until a folder of input tables is used up.
+
+If the session has a warehouse set, a further run takes in only the files that have arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,31 +17,31 @@ from filmstrata.streaming import jobs
 def stream_bronze_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving catalog title file to the raw table, once."""
     files, family = stream_table(spark, data_dir, "landing_files"), LAYOUT.titles
-    stored = jobs.ingest_catalog_files(Warehouse.scratch(spark), files, family).result()
+    stored = jobs.ingest_catalog_files(Warehouse.for_session(spark), files, family).result()
     return stored.select(*family.columns, "source", "fileName")
 
 
 def stream_delivery_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch files arrive and mark when a delivery has every year of a ratings family."""
     files = stream_table(spark, data_dir, "landing_files")
-    return jobs.track_deliveries(Warehouse.scratch(spark), files).result()
+    return jobs.track_deliveries(Warehouse.for_session(spark), files).result()
 
 
 def stream_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count landing attempts per day, unaffected by repeated or late log entries."""
     log = stream_table(spark, data_dir, "load_log")
-    return jobs.track_load_activity(Warehouse.scratch(spark), log).result()
+    return jobs.track_load_activity(Warehouse.for_session(spark), log).result()
 
 
 def stream_silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the clean ratings table as raw ratings rows arrive."""
     merged = stream_table(spark, data_dir, "ratings_merged")
-    return jobs.maintain_ratings(Warehouse.scratch(spark), merged).result()
+    return jobs.maintain_ratings(Warehouse.for_session(spark), merged).result()
 
 
 def stream_gold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store directors and ratings, then maintain the fact table as catalog titles arrive."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.for_session(spark)
     credits, merged = read_tables(spark, data_dir, "catalog_credits", "ratings_merged")
     lookups = [
         lambda: warehouse.overwrite(silver.first_directors(credits), silver.DIRECTORS_TABLE),
@@ -52,10 +55,10 @@ def stream_gold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count listings and different movies per release year as catalog titles arrive."""
     titles = stream_table(spark, data_dir, "catalog_titles")
-    return jobs.count_titles_per_year(Warehouse.scratch(spark), titles).result()
+    return jobs.count_titles_per_year(Warehouse.for_session(spark), titles).result()
 
 
 def stream_director_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each director's titles as credits arrive and titles change hands."""
     credits = stream_table(spark, data_dir, "catalog_credits")
-    return jobs.count_director_titles(Warehouse.scratch(spark), credits).result()
+    return jobs.count_director_titles(Warehouse.for_session(spark), credits).result()

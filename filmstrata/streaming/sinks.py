@@ -18,6 +18,12 @@ from filmstrata.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_BATCH = "batch."
+
+
+def _label(batch_id: int) -> str:
+    return f"{_BATCH}{batch_id}"
+
 
 def _writer(stream: DataFrame, table_folder: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{table_folder}/checkpoint")
@@ -86,25 +92,29 @@ class UpsertTable:
         return writer.outputMode("update").foreachBatch(handler or self.upsert).start()
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch, all or nothing. Applying it again after a stop changes nothing."""
-        base = self._base()
-        if base is None:
-            self._warehouse.overwrite(rows.where(self._live), self._table, str(batch_id))
+        """Apply one batch, all or nothing. Applying it again after a stop changes nothing.
+
+        Batch 0 starts the table afresh, just as it starts the stream's state.
+        """
+        if batch_id == 0:
+            self._warehouse.overwrite(rows.where(self._live), self._table, _label(batch_id))
             return
-        spark, changes = self._warehouse.spark, self._changes(base)
-        pending = changes.write(rows, str(batch_id)).number
+        spark, base = self._warehouse.spark, self._base()
+        changes = self._changes(base)
+        pending = changes.write(rows, _label(batch_id)).number
         allowance = self._fold_share * Folder(spark, base.path).size_in_bytes()
         if pending >= self._max_pending or Folder(spark, changes.path).size_in_bytes() >= allowance:
             self.fold()
 
     def fold(self) -> None:
         """Write the current rows as a new version of the warehouse table."""
-        self._warehouse.overwrite(self.read(), self._table, str(self.last_batch()))
+        self._warehouse.overwrite(self.read(), self._table, _label(self.last_batch()))
 
     def last_batch(self) -> int:
         """The id of the batch that was applied last; -1 before the first."""
         base = self._base()
-        return int((self._changes(base).latest() or base).label) if base else -1
+        label = (self._changes(base).latest() or base).label if base else ""
+        return int(label.removeprefix(_BATCH)) if label.startswith(_BATCH) else -1
 
     def read(self) -> DataFrame:
         """The current rows."""

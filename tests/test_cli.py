@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from filmstrata.cli import main, named_queries
-from tests.support import sample_dir, tuples, write_files, zip_bytes
+from filmstrata.sources.warehouse import PREFIX_SETTING, ROOT_SETTING
+from tests.support import sample_dir, settings, tuples, write_files, zip_bytes
 
 DELIVERY = {
     "shop/titles.csv": (
@@ -52,3 +53,14 @@ def test_queries_are_listed_and_run_by_name(spark, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     main(["query", "certification_codes", sample_dir("sf0.001"), "--rows", "99"])
     assert "PG-13" in capsys.readouterr().out
+
+
+def test_a_query_on_a_lasting_warehouse_carries_on_from_its_last_run(spark, tmp_path):
+    command = ["query", "land_archives_resume", sample_dir("sf0.01"), "--prefix", "lasting_"]
+    command += ["--warehouse", str(tmp_path / "warehouse")]
+    outcomes = []
+    with settings(spark, {ROOT_SETTING: "", PREFIX_SETTING: ""}):
+        for run in ("first", "second"):
+            main([*command, "--output", str(tmp_path / run)])
+            outcomes.append(set(tuples(spark.read.parquet(str(tmp_path / run)).select("outcome"))))
+    assert outcomes == [{("loaded",), ("failed",)}, {("failed",)}]

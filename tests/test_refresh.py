@@ -7,7 +7,6 @@ import pytest
 from filmstrata.operators.schema import BadNumberError
 from filmstrata.plans import bronze, maintenance, refresh
 from filmstrata.plans.gold import GOLD_TABLE
-from filmstrata.plans.landing import LandingArea
 from filmstrata.plans.layout import delivery_layout
 from filmstrata.plans.silver import CATALOG_TABLE, MOVIES_TABLE, RATINGS_TABLE
 from filmstrata.plans.views import raw_view
@@ -48,8 +47,7 @@ def test_from_archives_to_reports(spark, warehouse, tmp_path, data_dir):
     files = [file for row in archives.collect() for file in unpacked(row.archive_id, row.content)]
     add_input_file(tmp_path, "landing_files", files)
 
-    landing = LandingArea(spark, str(tmp_path / "landing"))
-    gold = refresh.refresh_from_archives(warehouse, archives, landing)
+    gold = refresh.refresh_from_archives(warehouse, archives)
 
     assert gold.count() > 50
     statements = {
