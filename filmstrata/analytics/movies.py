@@ -13,7 +13,7 @@ from filmstrata.operators.dedup import Preference, best_per_key, top_per_key
 from filmstrata.operators.ordering import exact_medians
 from filmstrata.operators.schema import union_drifting
 from filmstrata.plans.gold import RUNTIME_BUCKETS, UNKNOWN_RUNTIME
-from filmstrata.scratch import materialize, materialize_counting
+from filmstrata.scratch import materialize_counting
 
 _BUCKET_COLUMNS = ("unknownRuntime", "under60", "from60", "from90", "from120")
 _BEST_MOVIE = Preference(highest=("imdbRating", "imdbVotes"), lowest=("title",))
@@ -38,22 +38,27 @@ def decade_runtime_cube(gold: DataFrame) -> DataFrame:
 
 def yearly_trend(gold: DataFrame) -> DataFrame:
     """Per known release year: its movies, the running total, the change and two exact medians."""
-    movies = materialize(
-        filter_not_null(gold, "releaseYear").select("releaseYear", "imdbRating", "runtimeMinutes")
-    )
+    measures = ["imdbRating", "runtimeMinutes"]
+    values = gold.unpivot("releaseYear", measures, "measure", "value")
     medians = exact_medians(
-        movies, ["releaseYear"], {"medianRating": "imdbRating", "medianRuntime": "runtimeMinutes"}
+        filter_not_null(values, "releaseYear"), ["releaseYear", "measure"], "value"
+    )
+    # A movie has one row for each of the two measures.
+    years = medians.groupBy("releaseYear").agg(
+        F.expr("max(rows) AS titleCount"),
+        F.expr("max(rowsUpTo) DIV 2 AS cumulativeCount"),
+        F.expr("max(median) FILTER (WHERE measure = 'imdbRating') AS medianRating"),
+        F.expr("max(median) FILTER (WHERE measure = 'runtimeMinutes') AS medianRuntime"),
     )
-    # This window sees one row per year, never the movies.
-    years = Window.orderBy(F.col("releaseYear").cast("bigint"))
-    year_before = F.coalesce(F.sum("titleCount").over(years.rangeBetween(-1, -1)), F.lit(0))
-    growth = (
-        movies.groupBy("releaseYear")
-        .agg(row_count("titleCount"))
-        .withColumn("cumulativeCount", F.sum("titleCount").over(years))
-        .withColumn("changeFromPrevious", F.col("titleCount") - year_before)
+    earlier = years.selectExpr("try_add(releaseYear, 1) AS releaseYear", "titleCount AS previous")
+    return years.join(earlier, "releaseYear", "left").selectExpr(
+        "releaseYear",
+        "titleCount",
+        "cumulativeCount",
+        "titleCount - coalesce(previous, 0) AS changeFromPrevious",
+        "medianRating",
+        "medianRuntime",
     )
-    return growth.join(medians, "releaseYear")
 
 
 def genre_trends(gold: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
@@ -38,7 +38,12 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     nominees = values.freqItems(["value"], 1 / ceil(2 / share)).first()[0]
     nominee = F.when(F.col("value").isin(nominees), F.col("value"))
     counts = values.groupBy(nominee.alias("value")).agg(row_count("occurrences"))
-    total = F.sum("occurrences").over(Window.partitionBy())
-    return counts.select("value", total.alias("total"), "occurrences").where(
-        F.isnotnull("value") & (F.col("occurrences") / F.col("total") >= share)
+    summary = counts.agg(
+        F.sum("occurrences").alias("total"),
+        F.collect_list(F.struct("value", "occurrences")).alias("nominees"),
+    )
+    return (
+        summary.select("total", F.inline("nominees"))
+        .where(F.isnotnull("value") & (F.col("occurrences") / F.col("total") >= share))
+        .select("value", "total", "occurrences")
     )

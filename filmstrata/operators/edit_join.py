@@ -113,14 +113,18 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Pair the two sides of each bucket. Whole texts are compared only if their remainders pass."""
+
     def side(condition: str, name: str) -> DataFrame:
-        rows = entries.where(condition)
-        return rows.selectExpr("bucket", "block", f"text AS {name}Text", f"tag AS {name}Tag")
+        own = (f"{column} AS {name}{column.title()}" for column in ("text", "tag", "rest"))
+        return entries.where(condition).selectExpr("bucket", "block", *own)
 
-    return (
+    pairs = (
         splittable_join(side("isLeft", "left"), side("NOT isLeft", "right"), ["bucket", "block"])
-        .withColumn("editDistance", F.levenshtein("leftText", "rightText", max_edits))
-        .where("editDistance >= 0")
-        .drop("bucket", "block")
+        .where(F.levenshtein("leftRest", "rightRest", max_edits) >= 0)
+        .select("leftText", "leftTag", "rightText", "rightTag")
         .distinct()
     )
+    # A filter on the distance would be pushed down, and computed anew for every copy of a pair.
+    if_close = F.array_remove(F.array(F.levenshtein("leftText", "rightText", max_edits)), -1)
+    return pairs.withColumn("editDistance", F.explode(if_close))

@@ -1,11 +1,12 @@
-"""Global order: sorting, top rows, positions and medians."""
+"""Global order: sorting, top rows, positions, running totals and medians."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.building import constant
 from filmstrata.operators.joins import null_safe_join
 from filmstrata.scratch import freeze_partitions, materialize
@@ -16,10 +17,6 @@ _ROW_INDEX_MASK = 2**33 - 1
 # Spark numbers output files with five digits; with more, name order is not partition order.
 _MAX_ORDERED_PARTITIONS = 100_000
 
-# The sketch misplaces a quantile by at most 1 / accuracy, a fifth of this bracket's half width.
-_SKETCH_ACCURACY = 50_000
-_MEDIAN_BRACKET = (0.4999, 0.5001)
-
 
 def sort_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort globally. Nulls come first in ascending keys and last in descending ones."""
@@ -42,6 +39,23 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
     Every partition of the sorted table numbers its own rows, starting after the row counts of
     the partitions before it. The result keeps these partitions, so it is written in order.
     """
+    rows = _sorted_partitions(df, order)
+    position = _total_of_earlier_partitions(rows, F.lit(1)) + F.col("_index") + 1
+    return rows.select(position.alias(name), *df.columns)
+
+
+def with_running_total(
+    df: DataFrame, order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
+    """Append the sum of the integer column `amount` over each row and all before it in `order`."""
+    rows = _sorted_partitions(df, order)
+    within = F.sum(amount).over(Window.partitionBy("_part").orderBy("_index"))
+    total = _total_of_earlier_partitions(rows, amount) + within
+    return rows.select(*df.columns, total.alias(name))
+
+
+def _sorted_partitions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The sorted rows, each fixed to its partition (`_part`) and its place there (`_index`)."""
     # A stored tie-breaker lets a long run of equal rows span partitions.
     rows = materialize(df.withColumn("_tie", F.monotonically_increasing_id()))
     keys = [*order, "_tie"]
@@ -50,31 +64,34 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
     else:
         rows = sort_rows(rows, keys)
     index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
-    rows = freeze_partitions(rows.withColumns({"_part": F.spark_partition_id(), "_index": index}))
+    return freeze_partitions(rows.withColumns({"_part": F.spark_partition_id(), "_index": index}))
+
 
-    sizes = dict(rows.groupBy("_part").count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
-    first_position = F.get(constant(list(starts), "array<bigint>"), "_part")
-    return rows.select((first_position + F.col("_index")).alias(name), *df.columns)
+def _total_of_earlier_partitions(rows: DataFrame, amount: Column | str) -> Column:
+    totals = dict(rows.groupBy("_part").agg(F.sum(amount)).collect())
+    starts = accumulate((totals.get(part, 0) for part in range(max(totals, default=0))), initial=0)
+    return F.get(constant(list(starts), "array<bigint>"), "_part")
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
-    """Per key, the exact median of numeric columns; `medians` maps output names to them.
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, the exact `median` of the non-null values, with no group held by a single task.
 
-    An exact median holds all distinct values of its group in one task. So a sketch first
-    brackets each median, and values outside the bracket are moved onto its ends. That leaves the
-    median as it is and only a few in ten thousand of the values distinct. `df` is read twice.
+    The distinct values are counted and put in one global order, where a running total locates
+    each group's middle. That also yields the group's number of `rows`, and in `rowsUpTo` the
+    number of rows up to and including the group.
     """
-    brackets = df.groupBy(*keys).agg(
-        *(
-            F.percentile_approx(column, _MEDIAN_BRACKET, _SKETCH_ACCURACY).alias(f"_{name}")
-            for name, column in medians.items()
+    counts = df.groupBy(*keys, value).agg(row_count("rows"))
+    ranked = with_running_total(counts, [*keys, value], "rows", "upTo")
+    known = F.sum(F.when(F.isnotnull(value), F.col("rows")))
+    # Nulls sort first, so the known values end the group. Their middle may lie between two.
+    middles = ranked.groupBy(*keys).agg((2 * F.max("upTo") - known + 1).alias("twiceMiddle"))
+    at_middle = F.expr("twiceMiddle BETWEEN 2 * (upTo - rows) + 1 AND 2 * upTo + 1")
+    return (
+        null_safe_join(ranked, middles, keys, "inner")
+        .groupBy(*keys)
+        .agg(
+            F.avg(F.when(at_middle, F.col(value))).alias("median"),
+            F.sum("rows").alias("rows"),
+            F.max("upTo").alias("rowsUpTo"),
         )
     )
-
-    def median(name: str, column: str) -> Column:
-        clamped = F.least(F.greatest(column, F.get(f"_{name}", 0)), F.get(f"_{name}", 1))
-        return F.median(F.when(F.isnotnull(column), clamped)).alias(name)
-
-    bracketed = null_safe_join(df, brackets, keys, "inner")
-    return bracketed.groupBy(*keys).agg(*(median(*entry) for entry in medians.items()))

@@ -39,11 +39,10 @@ def load_deliveries(
     as a JSON list.
     """
     headed = csv_files.with_header(files_of(files, families))
-    if len(families) > 1:
-        # One pass sorts the files by family; otherwise every table would scan them all.
-        headed = materialize(headed, partition_by="family")
+    # The files are read once. Each later step scans only its family, or only the headers.
+    pieces = materialize(csv_files.in_pieces(headed), partition_by="family")
     checks, rejected_count = materialize_counting(
-        _check_deliveries(headed, families), F.expr("count_if(NOT accepted)")
+        _check_deliveries(pieces, families), F.expr("count_if(NOT accepted)")
     )
     if rejected_count:
         logger.warning("Rejected %d file sets; see %s.", rejected_count, REJECTIONS_TABLE)
@@ -55,7 +54,7 @@ def load_deliveries(
 
     def load(family: FileFamily) -> DataFrame:
         own = F.col("family") == family.name
-        accepted = headed.where(own).join(rejected.where(own), "delivery", "left_anti")
+        accepted = pieces.where(own).join(rejected.where(own), "delivery", "left_anti")
         return warehouse.replace(_raw_rows(accepted, family, columns[family.name]), family.table)
 
     return run_together(warehouse.spark, [report, *(partial(load, each) for each in families)])[0]
@@ -81,7 +80,7 @@ def _check_deliveries(headed: DataFrame, families: Sequence[FileFamily]) -> Data
     deliveries = headed.groupBy("family", "delivery").agg(
         F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"),
         F.collect_set("relativePath").alias("present"),
-        F.collect_list(F.when(csv_files.has_clash(), clash)).alias("clashes"),
+        F.collect_set(F.when(csv_files.has_clash(), clash)).alias("clashes"),
     )
     paths = {family.name: list(family.files) for family in families}
     expected = F.try_element_at(constant(paths, "map<string, array<string>>"), "family")
@@ -116,10 +115,9 @@ def _table_columns(accepted: DataFrame, families: Sequence[FileFamily]) -> dict[
     return {family: list(spellings.values()) for family, spellings in columns.items()}
 
 
-def _raw_rows(headed: DataFrame, family: FileFamily, columns: list[str]) -> DataFrame:
-    records = csv_files.with_records(headed, columns)
+def _raw_rows(pieces: DataFrame, family: FileFamily, columns: list[str]) -> DataFrame:
     # Evening out before the fields are split also spreads the work of one very large file.
-    fields = csv_files.with_fields(compact_files(records))
+    fields = csv_files.with_fields(compact_files(pieces), columns)
     # No safe name has two underscores in a row, so this prefix cannot cause a new clash.
     values = {
         f"file__{name}" if name.lower() in _LINEAGE_KEYS else name: value

@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.sources.archives import archive_extract, skip_loaded
+from filmstrata.sources.archives import archive_extract, read_manifests, skip_loaded
 from filmstrata.sources.csv_files import read_csv_folder
 from filmstrata.sources.tables import SCHEMAS
 from filmstrata.sources.versions import VersionedFolder
@@ -18,7 +18,6 @@ class LandingArea:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._manifests = VersionedFolder(spark, f"{root}/_manifests")
         self._log = VersionedFolder(spark, f"{root}/_log")
 
     @classmethod
@@ -27,9 +26,8 @@ class LandingArea:
         return cls(warehouse.spark, f"{warehouse.root}/landing")
 
     def land(self, archives: DataFrame) -> DataFrame:
-        """Unpack the archives, landed before or not, and store and return their manifest."""
+        """Unpack the archives, landed before or not, log the outcomes and return the manifest."""
         manifest = archive_extract(archives, self.root)
-        self._manifests.write(manifest)
         self._record(_outcomes(manifest), "archiveId", F.col("outcome"))
         return manifest
 
@@ -53,16 +51,13 @@ class LandingArea:
 
     def log(self) -> DataFrame:
         """Every entry that `land_pending` has logged: (entry_id, archive_id, status, logged_at)."""
-        paths = [version.path for version in self._log.versions()]
-        return self.spark.read.schema(SCHEMAS["load_log"]).parquet(*paths)
+        return self._log.read(self._log.versions(), SCHEMAS["load_log"])
 
     def files(self) -> DataFrame:
         """The landed CSV files as (path, content), each path starting with its archive's id."""
-        paths = [version.path for version in self._manifests.versions()]
-        reader = self.spark.read.schema("archiveId bigint, path string, bytes bigint")
         # Spark's file scan skips empty files, but an empty file is not a missing one.
         empty = (
-            reader.parquet(*paths)
+            read_manifests(self.spark, self.root)
             .where("bytes = 0 AND endswith(path, '.csv')")
             .selectExpr("concat(archiveId, '/', path) AS path", "'' AS content")
             .distinct()

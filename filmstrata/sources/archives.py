@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmstrata.folders import Folder
-from filmstrata.scratch import materialize, materialize_counting
+from filmstrata.scratch import materialize_counting
 from filmstrata.sources import unzip
+from filmstrata.sources.versions import VersionedFolder
 
 cloudpickle.register_pickle_by_value(unzip)
 
 STAGING_FOLDER = "_staging"
+MANIFESTS_FOLDER = "_manifests"
 
+_MANIFEST_SCHEMA = from_arrow_schema(unzip.MANIFEST_SCHEMA)
 _MAX_BROADCAST_IDS = 5_000_000
 
 
@@ -33,10 +36,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archive_extract(archives: DataFrame, destination: str) -> DataFrame:
     """Unpack each (archive_id, content) row into the folder `destination`/archive_id, now.
 
-    Returns the manifest (archiveId, member, status, path, bytes, sha256). A member is 'ok',
-    'corrupt', or 'unsafe' if its name leads outside the folder or cannot be a file in it. An
-    archive without any gives one row, 'unreadable' or 'empty'. Only ok members land, without the
-    top folder if the archive has just one. Whatever an earlier attempt left in an archive's
+    Stores and returns the manifest (archiveId, member, status, path, bytes, sha256). A member is
+    'ok', 'corrupt', or 'unsafe' if its name leads outside the folder or cannot be a file in it.
+    An archive without any gives one row, 'unreadable' or 'empty'. Only ok members land, without
+    the top folder if the archive has just one. Whatever an earlier attempt left in an archive's
     folder is set aside under `_abandoned`, where no job reads it.
 
     `destination` must be shared by the executors and able to rename folders.
@@ -44,10 +47,16 @@ def archive_extract(archives: DataFrame, destination: str) -> DataFrame:
     spark = archives.sparkSession
     with Folder(spark, f"{destination}/{STAGING_FOLDER}").temporary_child() as staging:
         uris = Folder(spark, destination).uri, Folder(spark, staging).uri
-        manifest = archives.select("archive_id", "content").mapInArrow(
-            partial(unzip.unpack_batches, *uris), from_arrow_schema(unzip.MANIFEST_SCHEMA)
-        )
-        return materialize(manifest)
+        unpack = partial(unzip.unpack_batches, *uris)
+        manifest = archives.select("archive_id", "content").mapInArrow(unpack, _MANIFEST_SCHEMA)
+        stored = VersionedFolder(spark, f"{destination}/{MANIFESTS_FOLDER}")
+        return stored.read([stored.write(manifest)], _MANIFEST_SCHEMA)
+
+
+def read_manifests(spark: SparkSession, destination: str) -> DataFrame:
+    """The manifests of all finished runs of `archive_extract` into `destination`."""
+    stored = VersionedFolder(spark, f"{destination}/{MANIFESTS_FOLDER}")
+    return stored.read(stored.versions(), _MANIFEST_SCHEMA)
 
 
 def skip_loaded(archives: DataFrame, log: DataFrame) -> DataFrame:

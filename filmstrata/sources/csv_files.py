@@ -2,7 +2,7 @@
 
 There are two ways in. `csv_scan` streams one file of any size through Spark's CSV reader, which
 suits a delivery of a few large files. A table of (path, content) rows suits any number of files,
-each below 2 GiB: `with_header` and `with_records` read them all in a single scan.
+each below 2 GiB: the functions from `with_header` on read them all in a single scan.
 """
 
 from collections.abc import Iterable, Sequence
@@ -21,6 +21,8 @@ from filmstrata.session import run_together
 # The CSV dialect of deliveries, as options of Spark's reader.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "mode": "PERMISSIVE"}
 
+_RECORDS_PER_PIECE = 64
+
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file as text columns under identifier-safe names."""
@@ -79,21 +81,28 @@ def clashing_headers() -> Column:
     return F.filter("header", is_shared)
 
 
-def with_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """After `with_header`: one row per record, still as text, that knows where `columns` lie."""
+def in_pieces(files: DataFrame) -> DataFrame:
+    """Replace `content` by `records`, a short list of record texts, repeating the file's row.
+
+    After this no row is large, and a shuffle can spread a large file over many tasks. A file
+    without records keeps one row.
+    """
+    starts = f"sequence(1, greatest(size(records), 1), {_RECORDS_PER_PIECE})"
+    pieces = f"transform({starts}, start -> slice(records, start, {_RECORDS_PER_PIECE}))"
+    listed = files.withColumn("records", data_records("content")).drop("content")
+    return listed.withColumn("records", F.explode(F.expr(pieces)))
+
+
+def with_fields(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """After `with_header` and `in_pieces`: each record's `fields`, and where `columns` lie."""
     positions = F.array(*(F.array_position("keys", column.lower()) for column in columns))
     return (
-        files.withColumn("indexes", F.transform(positions, lambda at: (at - 1).cast("int")))
-        .withColumn("record", F.explode(data_records("content")))
-        .drop("content")
+        pieces.withColumn("indexes", F.transform(positions, lambda at: (at - 1).cast("int")))
+        .withColumn("record", F.explode("records"))
+        .withColumn("fields", record_fields("record"))
     )
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """After `with_records`: add the record's `fields` in the order of its file."""
-    return records.withColumn("fields", record_fields("record"))
-
-
 def field_values(columns: Sequence[str]) -> dict[str, Column]:
     """After `with_fields`: the value of each of `columns`; null if it is empty or absent."""
     return {

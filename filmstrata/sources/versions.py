@@ -1,9 +1,11 @@
 """Folders of numbered Spark outputs, of which only the finished ones count."""
 
 import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from filmstrata.folders import Folder
 
@@ -34,6 +36,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.path = path
+        self._spark = spark
         self._folder = Folder(spark, path)
         self._file_format = file_format
 
@@ -52,6 +55,11 @@ class VersionedFolder:
         started = map(_parse, self._folder.glob(_STARTED)) if latest else ()
         return [version.path for version in started if version.number < latest.number]
 
+    def read(self, versions: Iterable[Version], schema: StructType) -> DataFrame:
+        """Scan the rows of any number of versions."""
+        reader = self._spark.read.format(self._file_format).schema(schema)
+        return reader.load([version.path for version in versions])
+
     def write(self, df: DataFrame, label: str = "") -> Version:
         """Store `df` as the next version."""
         if not re.fullmatch(_LABEL, label):

@@ -23,7 +23,7 @@ from filmstrata.plans.layout import LAYOUT, FileFamily, Layout, files_of
 from filmstrata.plans.silver import MOVIE_KEY
 from filmstrata.scratch import staged
 from filmstrata.sources import csv_files
-from filmstrata.sources.warehouse import Warehouse
+from filmstrata.sources.warehouse import Warehouse, compact_files
 from filmstrata.streaming.sinks import AppendTable, UpsertTable
 
 _LOAD_STATUSES = ("started", "loaded", "failed")
@@ -67,9 +67,9 @@ def ingest_catalog_files(
         headed.where(csv_files.has_clash()),
         {"fileName": "path", "clashingHeaders": F.to_json(csv_files.clashing_headers())},
     )
-    records = csv_files.with_records(headed.where(~csv_files.has_clash()), family.columns)
+    pieces = compact_files(csv_files.in_pieces(headed.where(~csv_files.has_clash())))
     rows = conform_columns(
-        add_lineage(csv_files.with_fields(records), family.source, F.col("path")),
+        add_lineage(csv_files.with_fields(pieces, family.columns), family.source, F.col("path")),
         csv_files.field_values(family.columns)
         | {"furtherColumns": csv_files.further_values()}
         | {name: name for name in ("ingestionDate", "source", "fileName")},

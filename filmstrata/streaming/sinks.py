@@ -118,12 +118,10 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        warehouse = self._warehouse
-        stored = warehouse.read(self._table)
+        stored, pending = self._warehouse.read(self._table), self._changes(self._base())
         change_sets = [
-            warehouse.spark.read.load(version.path, warehouse.file_format, stored.schema)
-            .withColumn("_version", F.lit(version.number))
-            for version in self._changes(self._base()).versions()
+            pending.read([version], stored.schema).withColumn("_version", F.lit(version.number))
+            for version in pending.versions()
         ]
         if not change_sets:
             return stored

@@ -55,8 +55,8 @@ def test_queries_are_listed_and_run_by_name(spark, capsys):
     assert "PG-13" in capsys.readouterr().out
 
 
-def test_a_query_on_a_lasting_warehouse_carries_on_from_its_last_run(spark, tmp_path):
-    command = ["query", "land_archives_resume", sample_dir("sf0.01"), "--prefix", "lasting_"]
+def test_a_query_on_a_lasting_warehouse_carries_on_from_its_last_run(spark, tmp_path, awkward_dir):
+    command = ["query", "land_archives_resume", awkward_dir, "--prefix", "lasting_"]
     command += ["--warehouse", str(tmp_path / "warehouse")]
     outcomes = []
     with settings(spark, {ROOT_SETTING: "", PREFIX_SETTING: ""}):

@@ -19,8 +19,8 @@ def archives(spark, *contents):
 
 
 def files_under(folder):
-    paths = (path for path in folder.rglob("*") if path.is_file())
-    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+    paths = (path for path in folder.rglob("*") if "_manifests" not in path.parts)
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths if path.is_file()}
 
 
 def landed(archive_id, member, path, data):

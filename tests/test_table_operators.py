@@ -2,6 +2,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import UTC, datetime
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -93,10 +94,14 @@ def test_medians_are_exact_for_large_and_tiny_groups(spark):
     rng = random.Random(1)
     sizes = {"large": 120_000, "odd": 1001, None: 2, "one": 1}
     groups = {key: [rng.expovariate(1) for _ in range(size)] for key, size in sizes.items()}
+    groups |= {"tied": [1.0, 2.0, 2.0, 2.0], "split": [1.0, 1.0, 4.0, 4.0]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     table = frame(spark, "key string, value double", [*rows, ("none", None)])
     expected = {key: statistics.median(values) for key, values in groups.items()} | {"none": None}
-    assert dict(tuples(ordering.exact_medians(table, ["key"], {"median": "value"}))) == expected
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        medians = ordering.exact_medians(table, ["key"], "value").orderBy("key").collect()
+    assert {row.key: row.median for row in medians} == expected
+    assert [row.rowsUpTo for row in medians] == list(accumulate(row.rows for row in medians))
 
 
 def test_heavy_hitters_are_found_in_a_long_tail(spark):
