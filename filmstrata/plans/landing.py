@@ -50,7 +50,7 @@ class LandingArea:
         return starts.join(outcomes, "archiveId", "right").fillna({"earlierStarts": 0})
 
     def log(self) -> DataFrame:
-        """Every entry that `land_pending` has logged: (entry_id, archive_id, status, logged_at)."""
+        """The area's own load log: (entry_id, archive_id, status, logged_at)."""
         return self._log.read(self._log.versions(), SCHEMAS["load_log"])
 
     def files(self) -> DataFrame:
@@ -62,8 +62,7 @@ class LandingArea:
             .selectExpr("concat(archiveId, '/', path) AS path", "'' AS content")
             .distinct()
         )
-        landed = read_csv_folder(self.spark, self.root)
-        return landed if empty.isEmpty() else landed.unionByName(empty)
+        return read_csv_folder(self.spark, self.root).unionByName(empty)
 
     def _record(self, archives: DataFrame, id_column: str, status: Column) -> None:
         entries = archives.select(

@@ -1,14 +1,12 @@
 """Unpacking ZIP archives in parallel, and leaving out those that are done."""
 
-from functools import partial
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filmstrata.folders import Folder
-from filmstrata.scratch import materialize_counting
+from filmstrata.scratch import materialize, materialize_counting
 from filmstrata.sources import unzip
 from filmstrata.sources.versions import VersionedFolder
 
@@ -18,6 +16,7 @@ STAGING_FOLDER = "_staging"
 MANIFESTS_FOLDER = "_manifests"
 
 _MANIFEST_SCHEMA = from_arrow_schema(unzip.MANIFEST_SCHEMA)
+_PROGRESS_SCHEMA = from_arrow_schema(unzip.PROGRESS_SCHEMA)
 _MAX_BROADCAST_IDS = 5_000_000
 
 
@@ -33,7 +32,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def archive_extract(archives: DataFrame, destination: str) -> DataFrame:
+def archive_extract(
+    archives: DataFrame, destination: str, bytes_per_task: int = 128 * 2**20
+) -> DataFrame:
     """Unpack each (archive_id, content) row into the folder `destination`/archive_id, now.
 
     Stores and returns the manifest (archiveId, member, status, path, bytes, sha256). A member is
@@ -42,15 +43,35 @@ def archive_extract(archives: DataFrame, destination: str) -> DataFrame:
     the top folder if the archive has just one. Whatever an earlier attempt left in an archive's
     folder is set aside under `_abandoned`, where no job reads it.
 
+    The members of an archive that unpacks to more than `bytes_per_task` are spread over tasks.
     `destination` must be shared by the executors and able to rename folders.
     """
     spark = archives.sparkSession
     with Folder(spark, f"{destination}/{STAGING_FOLDER}").temporary_child() as staging:
         uris = Folder(spark, destination).uri, Folder(spark, staging).uri
-        unpack = partial(unzip.unpack_batches, *uris)
-        manifest = archives.select("archive_id", "content").mapInArrow(unpack, _MANIFEST_SCHEMA)
+        unpacker = unzip.Unpacker(*uris, bytes_per_task)
+        progress, parts = materialize_counting(
+            archives.select("archive_id", "content").mapInArrow(unpacker.start, _PROGRESS_SCHEMA),
+            F.approx_count_distinct(F.concat("tree", "part")),
+        )
+        if parts:
+            progress = _finish_large_archives(progress, unpacker, parts)
         stored = VersionedFolder(spark, f"{destination}/{MANIFESTS_FOLDER}")
-        return stored.read([stored.write(manifest)], _MANIFEST_SCHEMA)
+        manifest = stored.write(progress.select(_MANIFEST_SCHEMA.names))
+        return stored.read([manifest], _MANIFEST_SCHEMA)
+
+
+def _finish_large_archives(progress: DataFrame, unpacker: unzip.Unpacker, tasks: int) -> DataFrame:
+    """Unpack the parts that are left, then publish their archives."""
+    parts = progress.where("part IS NOT NULL").repartition(tasks, "tree", "part")
+    unpacked = materialize(
+        parts.groupBy("tree", "part").applyInArrow(
+            lambda part: unpacker.unpack_part(part), _PROGRESS_SCHEMA
+        )
+    )
+    archives = unpacked.groupBy("archiveId", "tree").agg(F.expr("bool_or(status = 'ok')"))
+    archives.foreach(lambda archive: unpacker.publish(*archive))
+    return progress.where("part IS NULL").unionByName(unpacked)
 
 
 def read_manifests(spark: SparkSession, destination: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The executor side of landing: unpacking single ZIP archives onto shared storage.
+"""The executor side of landing: unpacking ZIP archives onto shared storage.
 
 This module is sent to the executors whole, so it imports nothing else from the package.
 """
@@ -8,7 +8,6 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,12 +15,6 @@ from pyarrow import fs
 
 ABANDONED_FOLDER = "_abandoned"
 
-_CHUNK_BYTES = 2**20
-
-# The longest file name, and a path length, that common file systems are sure to accept.
-_MAX_NAME_BYTES = 255
-_MAX_PATH_BYTES = 3000
-
 MANIFEST_SCHEMA = pa.schema(
     {
         "archiveId": pa.int64(),
@@ -33,73 +26,115 @@ MANIFEST_SCHEMA = pa.schema(
     }
 )
 
+# The manifest while work goes on: a member with a `part` has yet to be unpacked into `tree`.
+PROGRESS_SCHEMA = pa.schema([*MANIFEST_SCHEMA, ("tree", pa.string()), ("part", pa.int64())])
 
-class _Entry(NamedTuple):
-    member: str | None
-    status: str
-    path: str | None = None
-    bytes: int | None = None
-    sha256: str | None = None
+_CHUNK_BYTES = 2**20
+
+# Creating a file takes about as long as writing this many bytes.
+_BYTES_PER_FILE = 2**16
+
+# The longest file name, and a path length, that common file systems are sure to accept.
+_MAX_NAME_BYTES = 255
+_MAX_PATH_BYTES = 3000
 
 
 class _CorruptMemberError(Exception):
     """A member's data cannot be read. Unlike a storage error, trying again would not help."""
 
 
-def unpack_batches(
-    destination_uri: str, staging_uri: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Land every (archive_id, content) row and yield its manifest.
+class Unpacker:
+    """Assembles each archive as a tree in a staging folder, and publishes it with one rename.
 
-    An archive is assembled in the staging folder and appears in the destination by one rename,
-    so a task that is lost or repeated never leaves part of an archive there.
+    A task that is lost or repeated therefore never leaves part of an archive in the destination.
     """
-    storage, destination = fs.FileSystem.from_uri(destination_uri)
-    _, staging = fs.FileSystem.from_uri(staging_uri)
-    for batch in batches:
-        for archive_id, content in zip(batch[0].to_pylist(), batch[1], strict=True):
-            attempt = f"{archive_id}-{uuid4().hex}"
-            assembled, target = f"{staging}/{attempt}", f"{destination}/{archive_id}"
-            storage.create_dir(assembled)
-            entries = _unpack(content.as_py(), storage, assembled)
-
-            if storage.get_file_info(target).type != fs.FileType.NotFound:
-                storage.create_dir(f"{destination}/{ABANDONED_FOLDER}")
-                storage.move(target, f"{destination}/{ABANDONED_FOLDER}/{attempt}")
-            if any(entry.status == "ok" for entry in entries):
-                storage.move(assembled, target)
-
-            rows = [{"archiveId": archive_id, **entry._asdict()} for entry in entries]
-            yield pa.RecordBatch.from_pylist(rows, MANIFEST_SCHEMA)
-
-
-def _unpack(content: bytes, storage: fs.FileSystem, folder: str) -> list[_Entry]:
-    # Damaged archives make zipfile and its codecs raise errors of many unrelated types.
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except Exception:
-        return [_Entry(None, "unreadable")]
 
+    def __init__(self, destination_uri: str, staging_uri: str, bytes_per_task: int):
+        self._storage, self._destination = fs.FileSystem.from_uri(destination_uri)
+        _, self._staging = fs.FileSystem.from_uri(staging_uri)
+        self._bytes_per_task = bytes_per_task
+
+    def start(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Land the (archive_id, content) rows that suit one task, and divide the rest in parts."""
+        for batch in batches:
+            for archive_id, content in zip(batch[0].to_pylist(), batch[1], strict=True):
+                rows = self._start(archive_id, content.as_py())
+                yield pa.RecordBatch.from_pylist(rows, PROGRESS_SCHEMA)
+
+    def unpack_part(self, part: pa.Table) -> pa.Table:
+        """Unpack one part of a large archive, from the copy that `start` has put in staging."""
+        rows = part.to_pylist()
+        with self._storage.open_input_file(f"{rows[0]['tree']}.zip") as copy:
+            archive = zipfile.ZipFile(copy)
+            return pa.Table.from_pylist([self._unpack(archive, row) for row in rows], part.schema)
+
+    def publish(self, archive_id: int, tree: str, has_files: bool) -> None:
+        """Make `tree` the archive's folder, setting aside whatever was there."""
+        if has_files and not self._exists(tree):
+            return  # An earlier attempt of this task has published it.
+        target = f"{self._destination}/{archive_id}"
+        if self._exists(target):
+            abandoned = f"{self._destination}/{ABANDONED_FOLDER}"
+            self._storage.create_dir(abandoned)
+            self._storage.move(target, f"{abandoned}/{archive_id}-{uuid4().hex}")
+        if has_files:
+            self._storage.move(tree, target)
+
+    def _start(self, archive_id: int, content: bytes) -> list[dict]:
+        tree = f"{self._staging}/{uuid4().hex}"
+        # Damaged archives make zipfile and its codecs raise errors of many unrelated types.
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+        except Exception:
+            self.publish(archive_id, tree, has_files=False)
+            return [{"archiveId": archive_id, "status": "unreadable"}]
+
+        self._storage.create_dir(tree)
+        members = list(_plan(archive, self._bytes_per_task)) or [{"status": "empty"}]
+        rows = [{"archiveId": archive_id, "tree": tree} | member for member in members]
+        if any(row.get("part") for row in rows):
+            self._write([content], f"{tree}.zip")
+            return rows
+        rows = [self._unpack(archive, row) if "part" in row else row for row in rows]
+        self.publish(archive_id, tree, any(row["status"] == "ok" for row in rows))
+        return rows
+
+    def _unpack(self, archive: zipfile.ZipFile, row: dict) -> dict:
+        partial = f"{self._staging}/{uuid4().hex}.partial"
+        try:
+            size, digest = self._write(_chunks(archive, row["member"]), partial)
+        except _CorruptMemberError:
+            return row | {"status": "corrupt", "path": None, "part": None}
+        place = "/".join([row["tree"], *_segments(row["path"])])
+        self._storage.create_dir(posixpath.dirname(place))
+        self._storage.move(partial, place)
+        return row | {"status": "ok", "bytes": size, "sha256": digest, "part": None}
+
+    def _write(self, chunks: Iterable[bytes], path: str) -> tuple[int, str]:
+        size, digest = 0, hashlib.sha256()
+        with self._storage.open_output_stream(path, compression=None) as output:
+            for chunk in chunks:
+                size += output.write(chunk)
+                digest.update(chunk)
+        return size, digest.hexdigest()
+
+    def _exists(self, path: str) -> bool:
+        return self._storage.get_file_info(path).type != fs.FileType.NotFound
+
+
+def _plan(archive: zipfile.ZipFile, bytes_per_part: int) -> Iterator[dict]:
+    """Give each file of the archive its path and part, or else the status 'unsafe'."""
     members = {info.filename: info for info in archive.infolist() if not info.is_dir()}
-    safe = [name for name in members if not _escapes(name)]
-    top_folder = _common_top_folder(safe)
-    entries = [_Entry(name, "unsafe") for name in members if _escapes(name)]
+    top_folder = _common_top_folder([name for name in members if not _escapes(name)])
     is_file: dict[str, bool] = {}
-    for name in safe:
+    work = 0
+    for name, info in members.items():
         path = name.removeprefix(top_folder)
-        place = _claim(path, is_file)
-        if place is None:
-            entries.append(_Entry(name, "unsafe"))
-            continue
-        try:
-            size, digest = _copy(_chunks(archive, members[name]), storage, f"{folder}.partial")
-        except _CorruptMemberError:
-            entries.append(_Entry(name, "corrupt"))
-            continue
-        storage.create_dir(posixpath.dirname(f"{folder}/{place}"))
-        storage.move(f"{folder}.partial", f"{folder}/{place}")
-        entries.append(_Entry(name, "ok", path, size, digest))
-    return entries or [_Entry(None, "empty")]
+        if _escapes(name) or not _claim(path, is_file):
+            yield {"member": name, "status": "unsafe"}
+        else:
+            yield {"member": name, "path": path, "part": work // bytes_per_part}
+            work += min(info.file_size + _BYTES_PER_FILE, bytes_per_part)
 
 
 def _escapes(name: str) -> bool:
@@ -112,36 +147,34 @@ def _common_top_folder(names: list[str]) -> str:
     return tops.pop() if len(tops) == 1 else ""
 
 
-def _claim(path: str, is_file: dict[str, bool]) -> str | None:
-    """Reserve a place for a file, or return None if no file can be created there.
+def _segments(path: str) -> list[str]:
+    return [segment for segment in path.split("/") if segment not in ("", ".")]
+
+
+def _claim(path: str, is_file: dict[str, bool]) -> bool:
+    """Reserve `path` for a file, if a file can be created there.
 
     `is_file` records which places earlier members have made files and which folders.
     """
-    segments = [segment for segment in path.split("/") if segment not in ("", ".")]
+    segments = _segments(path)
     if not segments or len(path.encode()) > _MAX_PATH_BYTES:
-        return None
+        return False
     if any(len(segment.encode()) > _MAX_NAME_BYTES for segment in segments):
-        return None
+        return False
     *folders, place = ("/".join(segments[: depth + 1]) for depth in range(len(segments)))
     if place in is_file or any(is_file.get(folder) for folder in folders):
-        return None
+        return False
     is_file.update(dict.fromkeys(folders, False) | {place: True})
-    return place
+    return True
 
 
-def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+def _chunks(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
     try:
         with archive.open(member) as data:
             while chunk := data.read(_CHUNK_BYTES):
                 yield chunk
     except Exception as error:
-        raise _CorruptMemberError(member.filename) from error
-
-
-def _copy(chunks: Iterable[bytes], storage: fs.FileSystem, path: str) -> tuple[int, str]:
-    size, digest = 0, hashlib.sha256()
-    with storage.open_output_stream(path, compression=None) as output:
-        for chunk in chunks:
-            size += output.write(chunk)
-            digest.update(chunk)
-    return size, digest.hexdigest()
+        # Trouble with storage or memory is not the member's fault and must fail the task.
+        if isinstance(error, MemoryError) or getattr(error, "errno", None):
+            raise
+        raise _CorruptMemberError(member) from error

@@ -58,9 +58,10 @@ def catalog_file_rejections(warehouse: Warehouse, family: FileFamily) -> AppendT
 def ingest_catalog_files(
     warehouse: Warehouse, files: DataFrame, family: FileFamily, interval: str | None = None
 ) -> StreamingJob:
-    """Append the records of arriving (path, content) rows to the raw table of a catalog family.
+    """Append the records of arriving (path, content) rows of a catalog family to a raw table.
 
-    A stream's schema is fixed, so columns beyond the usual ones go into the map `furtherColumns`.
+    The table is named like the batch load's, plus '_stream'. A stream's schema is fixed, so
+    columns beyond the usual ones go into the map `furtherColumns`.
     """
     headed = csv_files.with_header(files_of(files, [family]))
     rejected = conform_columns(
@@ -74,7 +75,8 @@ def ingest_catalog_files(
         | {"furtherColumns": csv_files.further_values()}
         | {name: name for name in ("ingestionDate", "source", "fileName")},
     )
-    table, report = AppendTable(warehouse, family.table), catalog_file_rejections(warehouse, family)
+    table = AppendTable(warehouse, f"{family.table}_stream")
+    report = catalog_file_rejections(warehouse, family)
     return StreamingJob(table, [table.follow(rows, interval), report.follow(rejected, interval)])
 
 

@@ -5,12 +5,14 @@ import io
 import zipfile
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from filmstrata.plans import queries
 from filmstrata.plans.landing import LandingArea
 from filmstrata.sources.archives import archive_extract
 from filmstrata.sources.tables import read_table
+from filmstrata.sources.unzip import Unpacker
 from tests.support import bag, duck, frame, input_rows, sample_dir, tuples, zip_bytes
 
 
@@ -31,7 +33,8 @@ def refused(archive_id, member, status):
     return archive_id, member, status, None, None, None
 
 
-def test_only_sound_members_land_and_nothing_else_is_left(spark, tmp_path):
+@pytest.mark.parametrize("bytes_per_task", [2**30, 1], ids=["whole", "in parts"])
+def test_only_sound_members_land_and_nothing_else_is_left(spark, tmp_path, bytes_per_task):
     mixed = [("top/", ""), ("top/a", "old"), ("top/a", "new")]
     mixed += [("top/x/bad", "GOOD"), ("top/0.gz", "")]
     hostile = [("../up", "!"), ("/etc/up", "!"), ("top/../../up", "!")]
@@ -42,7 +45,7 @@ def test_only_sound_members_land_and_nothing_else_is_left(spark, tmp_path):
         zip_bytes([("folder/", "")]),
         b"not an archive",
     ]
-    manifest = archive_extract(archives(spark, *contents), str(tmp_path / "in box"))
+    manifest = archive_extract(archives(spark, *contents), str(tmp_path / "in box"), bytes_per_task)
 
     assert bag(manifest) == Counter(
         [
@@ -62,6 +65,23 @@ def test_only_sound_members_land_and_nothing_else_is_left(spark, tmp_path):
     assert files_under(tmp_path) == {f"in box/{path}": data for path, data in expected.items()}
 
 
+def test_repeating_any_task_leaves_the_same_files(tmp_path):
+    content = zip_bytes([("a", "1"), ("b", "2")])
+    batches = [pa.record_batch({"archive_id": [1], "content": [content]})]
+    folders = (tmp_path.as_uri(), (tmp_path / "_staging").as_uri())
+    whole, in_parts = Unpacker(*folders, 2**30), Unpacker(*folders, 1)
+    for _ in range(2):
+        list(whole.start(batches))
+    assert files_under(tmp_path / "1") == {"a": b"1", "b": b"2"}
+
+    plan = pa.Table.from_batches(in_parts.start(batches))
+    for part in (0, 1, 0):
+        in_parts.unpack_part(plan.slice(part, 1))
+    for _ in range(2):
+        in_parts.publish(1, plan["tree"][0].as_py(), has_files=True)
+    assert files_under(tmp_path / "1") == {"a": b"1", "b": b"2"}
+
+
 def test_the_sample_archives_land_byte_for_byte(spark, tmp_path):
     table = read_table(spark, sample_dir("sf0.01"), "landing_archives")
     contents = dict(tuples(table.select("archive_id", "content")))
