@@ -64,8 +64,9 @@ def _refresh(arguments: argparse.Namespace) -> None:
         archives = read_archives(warehouse.spark, arguments.archives)
         refresh.refresh_from_archives(warehouse, archives, layout, arguments.strict)
     else:
-        bronze.load_folder(warehouse, arguments.delivery, layout)
-        refresh.refresh_models(warehouse, layout, arguments.strict)
+        if arguments.delivery:
+            bronze.load_folder(warehouse, arguments.delivery, layout)
+        refresh.refresh_models(warehouse, layout, arguments.strict, arguments.resume)
         refresh.store_reports(warehouse)
     refresh.table_counts(warehouse, layout).show(truncate=False)
 
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     source = rebuild.add_mutually_exclusive_group(required=True)
     source.add_argument("--archives", help="a ZIP file or a folder of them, one per delivery")
     source.add_argument("--delivery", help="folder of a single unpacked delivery")
+    source.add_argument("--resume", action="store_true", help="finish from the stored bronze layer")
     rebuild.add_argument("--strict", action="store_true", help="stop at malformed numbers")
     rebuild.add_argument("--catalog-folder", default="catalog")
     rebuild.add_argument("--ratings-folder", default="ratings")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
+from filmstrata.functions.text import words
 from filmstrata.operators.dedup import Preference, best_per_key
 from filmstrata.operators.edit_join import edit_distance_join
 from filmstrata.operators.joins import LINK, fallback_matches, fallback_misses, left_enrich
@@ -103,6 +104,30 @@ def source_disagreement(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_id_links(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The links that probably give a movie another movie's rating, because an id is wrong.
+
+    Such a pair's titles differ and share no word of four letters or more, and its runtimes differ
+    or its years are more than one apart.
+    """
+    shared_words = F.array_intersect(words("titleNorm"), words("matched_titleNorm"))
+    return (
+        fallback_matches(catalog, ratings, MOVIE_LINK)
+        .where("titleNorm <> matched_titleNorm")
+        .where(
+            "runtimeMinutes <> matched_runtimeMinutes "
+            "OR abs(bigint(releaseYear) - matched_releaseYear) > 1"
+        )
+        .where(~F.exists(shared_words, lambda word: F.length(word) >= 4))
+        .selectExpr(
+            *MOVIE_KEY,
+            "imdbId",
+            "matched_titleNorm AS matchedTitleNorm",
+            "matched_releaseYear AS matchedYear",
+        )
+    )
+
+
 def near_titles(left: DataFrame, right: DataFrame, max_edits: int, max_year_gap: int) -> DataFrame:
     """All pairs of (title, year) rows, one from each side, that are close in both.
 

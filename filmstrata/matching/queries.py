@@ -41,6 +41,11 @@ def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.source_disagreement(*_sources(spark, data_dir))
 
 
+def doubtful_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the id links whose two sides look like different movies."""
+    return links.doubtful_id_links(*_sources(spark, data_dir))
+
+
 def movie_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the titles and years that shared ids show to be one movie."""
     titles, merged = read_tables(spark, data_dir, "catalog_titles", "ratings_merged")

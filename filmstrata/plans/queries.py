@@ -10,7 +10,6 @@ from filmstrata.operators.ordering import preview
 from filmstrata.plans import bronze, gold, maintenance, refresh, reports, silver, storage
 from filmstrata.plans.landing import LandingArea
 from filmstrata.plans.layout import LAYOUT, FileFamily
-from filmstrata.plans.refresh import ModelRefresh
 from filmstrata.plans.views import catalog_view, gold_view, raw_view
 from filmstrata.scratch import scratch_path
 from filmstrata.sources.tables import read_table, table_path
@@ -102,14 +101,14 @@ def silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both clean sources, then the catalog's movies linked to their ratings."""
     warehouse = Warehouse.for_session(spark)
-    ModelRefresh(warehouse, raw_view(spark, data_dir)).run(last_stage="linked")
+    refresh.build_models(warehouse, raw_view(spark, data_dir), last_stage="linked")
     return warehouse.read(silver.MOVIES_TABLE)
 
 
 def gold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver layer, then the fact table with its decade and runtime bucket."""
     warehouse = Warehouse.for_session(spark)
-    ModelRefresh(warehouse, raw_view(spark, data_dir)).run()
+    refresh.build_models(warehouse, raw_view(spark, data_dir))
     return warehouse.read(gold.GOLD_TABLE)
 
 
@@ -148,11 +147,9 @@ def archive_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh in two runs, the first ending after the clean sources, and show who built what."""
     warehouse, raw = Warehouse.for_session(spark), raw_view(spark, data_dir)
-    stopped = ModelRefresh(warehouse, raw)
-    stopped.run(last_stage="sources")
-    resumed = ModelRefresh(warehouse, raw, stopped.refresh_id)
-    resumed.run()
-    return resumed.status()
+    refresh.build_models(warehouse, raw, last_stage="sources")
+    refresh.build_models(warehouse, raw, resume=True)
+    return refresh.model_status(warehouse)
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Refreshing the warehouse, each layer from the stored tables of the one before."""
 
+import re
 from functools import partial
-from uuid import uuid4
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,22 @@ ROW_COUNTS_TABLE = "audit.bronze_row_counts"
 RECONCILIATION_TABLE = "audit.catalog_reconciliation"
 
 
+class _Stamp(NamedTuple):
+    """Which run of which refresh wrote a table. It is kept in the label of the table's version."""
+
+    refresh: int
+    run: int
+
+    @property
+    def label(self) -> str:
+        return f"refresh.{self.refresh}.run.{self.run}"
+
+    @classmethod
+    def parse(cls, label: str) -> "_Stamp | None":
+        match = re.fullmatch(r"refresh\.(\d+)\.run\.(\d+)", label)
+        return cls(*map(int, match.groups())) if match else None
+
+
 def store_catalog(
     warehouse: Warehouse, titles: DataFrame, credits: DataFrame, label: str = ""
 ) -> DataFrame:
@@ -51,64 +68,59 @@ def store_facts(warehouse: Warehouse, label: str = "") -> DataFrame:
     return warehouse.overwrite(gold_movies(warehouse.read(MOVIES_TABLE)), GOLD_TABLE, label)
 
 
-class ModelRefresh:
-    """One rebuild of the silver and gold tables, which may take several runs.
+def build_models(
+    warehouse: Warehouse, raw: RawTables, last_stage: str = "facts", resume: bool = False
+) -> None:
+    """Build the silver and gold tables of all stages up to `last_stage`.
 
-    Every table is stored with the refresh's id and the number of the run that wrote it. A run
-    under the same id, in any session, leaves those tables alone and builds the rest.
+    Every table is stored with the numbers of its refresh and of the run within that refresh. With
+    `resume`, a run that finds the newest refresh unfinished builds only the tables it lacks.
     """
+    steps = {
+        CATALOG_TABLE: partial(store_catalog, warehouse, raw.titles, raw.credits),
+        RATINGS_TABLE: partial(store_ratings, warehouse, raw.ratings),
+        MOVIES_TABLE: partial(store_linked_movies, warehouse),
+        GOLD_TABLE: partial(store_facts, warehouse),
+    }
+    stamps = _stamps(warehouse)
+    newest = max(stamps.values(), default=_Stamp(0, 0))
+    finished = {table for table, stamp in stamps.items() if stamp.refresh == newest.refresh}
+    if resume and GOLD_TABLE not in finished:
+        stamp = _Stamp(newest.refresh, newest.run + 1)
+    else:
+        stamp, finished = _Stamp(newest.refresh + 1, 1), set()
+
+    for stage, tables in STAGES.items():
+        jobs = [partial(steps[table], stamp.label) for table in tables if table not in finished]
+        run_together(warehouse.spark, jobs)
+        if stage == last_stage:
+            break
+
+
+def model_status(warehouse: Warehouse) -> DataFrame:
+    """(table_name, built_in_run, row_count) for the tables that `build_models` has stored."""
+    runs = {table: stamp.run for table, stamp in _stamps(warehouse).items()}
+    run = F.try_element_at(constant(runs, "map<string, int>"), "table_name")
+    return warehouse.row_counts(runs).select("table_name", run.alias("built_in_run"), "row_count")
+
 
-    def __init__(self, warehouse: Warehouse, raw: RawTables, refresh_id: str | None = None):
-        self.refresh_id = refresh_id or uuid4().hex
-        self._warehouse = warehouse
-        self._label = f"{self.refresh_id}.run"
-        self._steps = {
-            CATALOG_TABLE: partial(store_catalog, warehouse, raw.titles, raw.credits),
-            RATINGS_TABLE: partial(store_ratings, warehouse, raw.ratings),
-            MOVIES_TABLE: partial(store_linked_movies, warehouse),
-            GOLD_TABLE: partial(store_facts, warehouse),
-        }
-
-    def run(self, last_stage: str = "facts") -> None:
-        """Build the unfinished tables of all stages up to `last_stage`."""
-        stages = list(STAGES.values())[: list(STAGES).index(last_stage) + 1]
-        finished = self.finished()
-        label = f"{self._label}{max(finished.values(), default=0) + 1}"
-        for tables in stages:
-            steps = [self._steps[table] for table in tables if table not in finished]
-            run_together(self._warehouse.spark, [partial(step, label) for step in steps])
-
-    def finished(self) -> dict[str, int]:
-        """The tables that this refresh has completed, each with the run that wrote it."""
-        versions = {table: self._warehouse.folder(table).latest() for table in MODEL_TABLES}
-        return {
-            table: int(version.label.removeprefix(self._label))
-            for table, version in versions.items()
-            if version and version.label.startswith(self._label)
-        }
-
-    def status(self) -> DataFrame:
-        """(table_name, built_in_run, row_count) for the completed tables, after the first run."""
-        finished = self.finished()
-        run = F.try_element_at(constant(finished, "map<string, int>"), "table_name")
-        counts = self._warehouse.row_counts(finished)
-        return counts.select("table_name", run.alias("built_in_run"), "row_count")
+def _stamps(warehouse: Warehouse) -> dict[str, _Stamp]:
+    versions = {table: warehouse.folder(table).latest() for table in MODEL_TABLES}
+    stamps = {table: _Stamp.parse(version.label) for table, version in versions.items() if version}
+    return {table: stamp for table, stamp in stamps.items() if stamp}
 
 
 def refresh_models(
-    warehouse: Warehouse,
-    layout: Layout = LAYOUT,
-    strict: bool = False,
-    refresh_id: str | None = None,
+    warehouse: Warehouse, layout: Layout = LAYOUT, strict: bool = False, resume: bool = False
 ) -> None:
-    """Rebuild silver and gold from the stored bronze layer, or finish the refresh `refresh_id`.
+    """Run `build_models` on the stored bronze layer.
 
     With `strict`, a malformed number stops the refresh before any table is touched.
     """
     raw = bronze.raw_tables(warehouse, layout)
     if strict:
         silver.require_numbers(raw)
-    ModelRefresh(warehouse, raw, refresh_id).run()
+    build_models(warehouse, raw, resume=resume)
 
 
 def table_counts(warehouse: Warehouse, layout: Layout = LAYOUT) -> DataFrame:

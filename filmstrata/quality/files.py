@@ -1,4 +1,4 @@
-"""Audits of the landed files, given as (path, content) rows, to run before or beside a load."""
+"""Audits of deliveries, to run before or beside a load. `files` holds (path, content) rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,9 @@ from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.building import constant
 from filmstrata.functions.csv_text import data_records, header_fields, record_fields
 from filmstrata.functions.names import camel_name_of, safe_name_of
+from filmstrata.operators.joins import left_enrich
 from filmstrata.plans.layout import LAYOUT, Layout, files_of, with_family
+from filmstrata.scratch import materialize
 from filmstrata.sources.csv_files import clashing_headers, with_header
 
 
@@ -96,3 +98,24 @@ def header_drift(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
         .groupBy("family", "fileYear", "columnName", change.alias("change"))
         .agg(row_count("deliveries"))
     )
+
+
+def resent_archives(archives: DataFrame) -> DataFrame:
+    """The archives that repeat an earlier one byte for byte: (archiveId, firstArchiveId, bytes).
+
+    Their rows reach bronze twice. Only digests are shuffled, and the contents are read once.
+    """
+    digests = materialize(
+        archives.selectExpr(
+            "archive_id AS archiveId",
+            "received_at",
+            "sha2(content, 256) AS digest",
+            "bigint(length(content)) AS bytes",
+        )
+    )
+    first = F.min_by("archiveId", F.struct("received_at", "archiveId")).alias("firstArchiveId")
+    return (
+        left_enrich(digests, digests.groupBy("digest").agg(first), ["digest"])
+        .where("archiveId <> firstArchiveId")
+        .select("archiveId", "firstArchiveId", "bytes")
+    )

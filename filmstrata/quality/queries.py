@@ -31,6 +31,11 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_drift(read_table(spark, data_dir, "landing_files"))
 
 
+def resent_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archives that are copies of one received earlier."""
+    return files.resent_archives(read_table(spark, data_dir, "landing_archives"))
+
+
 def blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, blank, padded and distinct values of every raw text column."""
     names = _CATALOG + _RATINGS_FAMILIES

@@ -127,8 +127,7 @@ def test_nothing_is_logged_as_loaded_when_storage_fails(spark, tmp_path):
     assert tuples(area.log().select("archive_id", "status")) == [(1, "started")]
 
 
-def test_resuming_the_sample_agrees_with_its_log_and_manifest(spark):
-    data_dir = sample_dir("sf0.01")
+def test_resuming_agrees_with_the_log_and_the_manifest(spark, data_dir):
     pending = """
         SELECT archive_id, count(DISTINCT entry_id) FILTER (status = 'started')
         FROM landing_archives LEFT JOIN load_log USING (archive_id)

@@ -12,12 +12,20 @@ from filmstrata.learning import labels, linkage, queries, recommendations, score
 from filmstrata.plans import silver
 from filmstrata.plans.views import catalog_view, credits_view, ratings_view, raw_view
 from filmstrata.scratch import materialize
-from tests.support import assert_same_rows, bag, duck, sample_dir, tuples
-
-
-@pytest.fixture(scope="module")
-def sample():
-    return sample_dir("sf0.01")
+from tests.awkward_tables import awkward_tables
+from tests.learnable_tables import learnable_tables
+from tests.support import add_input_file, assert_same_rows, bag, duck, sample_dir, tuples
+
+
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def sample(request, tmp_path_factory):
+    """The sample tables, or learnable rows with the awkward ones mixed in."""
+    if request.param == "sample":
+        return sample_dir("sf0.01")
+    folder = tmp_path_factory.mktemp("learnable")
+    for table, rows in learnable_tables().items():
+        add_input_file(folder, table, rows + awkward_tables()[table][:150])
+    return str(folder)
 
 
 @pytest.fixture(scope="module")

@@ -20,6 +20,7 @@ from tests.support import (
     csv_text,
     failing,
     files_frame,
+    tuples,
     write_files,
 )
 
@@ -78,19 +79,18 @@ def test_a_second_refresh_gives_the_same_and_a_strict_one_stops(spark, warehouse
 
 def test_a_restart_keeps_finished_tables_and_distrusts_the_rest(spark, warehouse, awkward_dir):
     raw = raw_view(spark, awkward_dir)
-    refresh.ModelRefresh(warehouse, raw._replace(titles=raw.titles.limit(0)), "monday").run()
-    refresh.ModelRefresh(warehouse, raw, "tuesday").run(last_stage="sources")
+    refresh.build_models(warehouse, raw._replace(titles=raw.titles.limit(0)))
+    refresh.build_models(warehouse, raw, last_stage="sources", resume=True)
     table_folder = Path(warehouse.path(MOVIES_TABLE).removeprefix("file:"))
-    half_written = table_folder / "v000000002-tuesday.run1"
+    half_written = table_folder / "v000000002-refresh.2.run.1"
     half_written.mkdir()
     (half_written / "part-0.parquet").write_text("made up: cut off by a crash")
 
     reopened = Warehouse(spark, warehouse.root, prefix="reopened_")
-    resumed = refresh.ModelRefresh(reopened, type(raw)(*map(failing, raw)), "tuesday")
-    resumed.run()
+    refresh.build_models(reopened, raw._make(map(failing, raw)), resume=True)
 
     runs = {CATALOG_TABLE: 1, RATINGS_TABLE: 1, MOVIES_TABLE: 2, GOLD_TABLE: 2}
-    assert resumed.finished() == runs
+    assert dict(tuples(refresh.model_status(reopened).drop("row_count"))) == runs
     assert_matches_sql(reopened.read(GOLD_TABLE), awkward_dir, "FROM ${gold_movies}")
 
 
