@@ -14,7 +14,7 @@ from filmstrata.operators.counts import reconcile_counts, table_row_counts
 from filmstrata.operators.schema import add_lineage, conform_columns
 from filmstrata.plans.layout import LAYOUT, FileFamily, Layout, files_of
 from filmstrata.plans.silver import RawTables
-from filmstrata.scratch import materialize, materialize_counting
+from filmstrata.scratch import materialize_counting, staged
 from filmstrata.session import run_together
 from filmstrata.sources import csv_files
 from filmstrata.sources.warehouse import Warehouse, compact_files
@@ -40,7 +40,13 @@ def load_deliveries(
     """
     headed = csv_files.with_header(files_of(files, families))
     # The files are read once. Each later step scans only its family, or only the headers.
-    pieces = materialize(csv_files.in_pieces(headed), partition_by="family")
+    with staged(csv_files.in_pieces(headed), warehouse.spark, partition_by="family") as pieces:
+        return _load_pieces(warehouse, pieces, families)
+
+
+def _load_pieces(
+    warehouse: Warehouse, pieces: DataFrame, families: Sequence[FileFamily]
+) -> DataFrame:
     checks, rejected_count = materialize_counting(
         _check_deliveries(pieces, families), F.expr("count_if(NOT accepted)")
     )
@@ -130,7 +136,7 @@ def _raw_rows(pieces: DataFrame, family: FileFamily, columns: list[str]) -> Data
 
 
 def load_folder(warehouse: Warehouse, folder: str, families: Sequence[FileFamily] = LAYOUT) -> None:
-    """Replace the raw tables with a single delivery, whose files may be of any size.
+    """Replace the raw tables with the single delivery that lies unpacked in `folder`.
 
     With no other delivery to fall back on, a missing file or a clash of headers is an error, and
     it is raised before any table is touched.

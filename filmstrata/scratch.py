@@ -33,15 +33,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/filmstrata-{purpose}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return a scan of the result, which lasts until the application ends.
 
     This cuts the lineage, and later plans see the result's true size when they choose a join.
-    A filter on the column `partition_by` reads only its part of the result.
     """
     spark = df.sparkSession
     path = f"{_results(spark, shared_folder(spark))}/{uuid4().hex}"
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -53,10 +52,15 @@ def materialize_counting(df: DataFrame, counter: Column) -> tuple[DataFrame, int
 
 
 @contextmanager
-def staged(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Compute `df` once for the length of a block, and scan it from the session `spark`."""
+def staged(
+    df: DataFrame, spark: SparkSession, partition_by: str | None = None
+) -> Iterator[DataFrame]:
+    """Compute `df` once for the length of a block, and scan it from the session `spark`.
+
+    A filter on the column `partition_by` reads only its part of the result.
+    """
     with Folder(spark, shared_folder(spark)).temporary_child() as path:
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         yield spark.read.schema(df.schema).parquet(path)
 
 

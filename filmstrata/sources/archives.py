@@ -21,21 +21,21 @@ _MAX_BROADCAST_IDS = 5_000_000
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files at `path`, each below 2 GiB, as (archive_id, received_at, content).
+    """The ZIP files at `path`, of any size and not yet opened: (archive_id, received_at, uri).
 
     The id is derived from the file's name, so a new delivery needs a new name.
     """
     return spark.read.load(path, "binaryFile", pathGlobFilter="*.zip").selectExpr(
         "shiftrightunsigned(xxhash64(_metadata.file_name), 1) AS archive_id",
         "modificationTime AS received_at",
-        "content",
+        "_metadata.file_path AS uri",
     )
 
 
 def archive_extract(
     archives: DataFrame, destination: str, bytes_per_task: int = 128 * 2**20
 ) -> DataFrame:
-    """Unpack each (archive_id, content) row into the folder `destination`/archive_id, now.
+    """Unpack archives, given by `content` or `uri`, into the folders `destination`/`archive_id`.
 
     Stores and returns the manifest (archiveId, member, status, path, bytes, sha256). A member is
     'ok', 'corrupt', or 'unsafe' if its name leads outside the folder or cannot be a file in it.
@@ -46,12 +46,12 @@ def archive_extract(
     The members of an archive that unpacks to more than `bytes_per_task` are spread over tasks.
     `destination` must be shared by the executors and able to rename folders.
     """
-    spark = archives.sparkSession
+    spark, source = archives.sparkSession, "content" if "content" in archives.columns else "uri"
     with Folder(spark, f"{destination}/{STAGING_FOLDER}").temporary_child() as staging:
         uris = Folder(spark, destination).uri, Folder(spark, staging).uri
         unpacker = unzip.Unpacker(*uris, bytes_per_task)
         progress, parts = materialize_counting(
-            archives.select("archive_id", "content").mapInArrow(unpacker.start, _PROGRESS_SCHEMA),
+            archives.select("archive_id", source).mapInArrow(unpacker.start, _PROGRESS_SCHEMA),
             F.approx_count_distinct(F.concat("tree", "part")),
         )
         if parts:

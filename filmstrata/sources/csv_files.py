@@ -1,14 +1,15 @@
 """Reading CSV files, each by its own header.
 
-There are two ways in. `csv_scan` streams one file of any size through Spark's CSV reader, which
-suits a delivery of a few large files. A table of (path, content) rows suits any number of files,
-each below 2 GiB: the functions from `with_header` on read them all in a single scan.
+There are two ways in. `csv_scan` gives one file a scan of its own through Spark's CSV reader,
+which suits a single delivery. A table of (path, content) rows suits any number of files: the
+functions from `with_header` on read them all in one scan.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,14 @@ from filmstrata.functions.csv_text import data_records, header_fields, record_fi
 from filmstrata.functions.names import safe_name_of
 from filmstrata.operators.schema import sanitize_names, union_drifting
 from filmstrata.session import run_together
+from filmstrata.sources import sections
+
+cloudpickle.register_pickle_by_value(sections)
 
 # The CSV dialect of deliveries, as options of Spark's reader.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "mode": "PERMISSIVE"}
 
+_SECTION_BYTES = 32 * 2**20
 _RECORDS_PER_PIECE = 64
 
 
@@ -42,20 +47,28 @@ def csv_scan_by_year(spark: SparkSession, pattern: str, years: Iterable[int]) ->
     return union_drifting(run_together(spark, [partial(scan, year) for year in years]))
 
 
-def read_csv_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_csv_folder(
+    spark: SparkSession, root: str, section_bytes: int = _SECTION_BYTES
+) -> DataFrame:
     """The non-empty '.csv' files at any depth below `root`, as (path, content).
 
-    Paths are relative to `root`, and a filter on them keeps other files from being opened.
-    Content is read as UTF-8, with a replacement character for invalid bytes.
+    Paths are relative to `root`. Content is read as UTF-8, with a replacement character for
+    invalid bytes. A file above `section_bytes` gives several rows under its path, each with the
+    header and a share of the records. Loads are the same either way; audits that report per file
+    need a `section_bytes` above their largest file.
     """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", "")
+    uri, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > section_bytes
+    encoded = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     prefix = unquote(urlsplit(Folder(spark, root).uri).path).rstrip("/") + "/"
-    return files.select(
-        F.substr(absolute, F.lit(len(prefix) + 1)).alias("path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    path = F.substr(absolute, F.lit(len(prefix) + 1)).alias("path")
+
+    small = files.where(~is_large).select(path, "content")
+    large = files.where(is_large).select(path, uri.alias("uri"))
+    cut = large.mapInArrow(partial(sections.read_sections, size=section_bytes), small.schema)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return small.unionByName(cut).withColumn("content", text)
 
 
 def with_header(files: DataFrame) -> DataFrame:

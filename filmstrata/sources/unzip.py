@@ -8,6 +8,10 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from string import punctuation
+from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -26,8 +30,10 @@ MANIFEST_SCHEMA = pa.schema(
     }
 )
 
-# The manifest while work goes on: a member with a `part` has yet to be unpacked into `tree`.
-PROGRESS_SCHEMA = pa.schema([*MANIFEST_SCHEMA, ("tree", pa.string()), ("part", pa.int64())])
+# The manifest while work goes on: a member with a `part` has yet to go from `uri` into `tree`.
+PROGRESS_SCHEMA = pa.schema(
+    [*MANIFEST_SCHEMA, ("uri", pa.string()), ("tree", pa.string()), ("part", pa.int64())]
+)
 
 _CHUNK_BYTES = 2**20
 
@@ -39,8 +45,8 @@ _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 3000
 
 
-class _CorruptMemberError(Exception):
-    """A member's data cannot be read. Unlike a storage error, trying again would not help."""
+class _DamagedError(Exception):
+    """An archive or member cannot be read. Unlike after a storage error, a retry would not help."""
 
 
 class Unpacker:
@@ -52,20 +58,24 @@ class Unpacker:
     def __init__(self, destination_uri: str, staging_uri: str, bytes_per_task: int):
         self._storage, self._destination = fs.FileSystem.from_uri(destination_uri)
         _, self._staging = fs.FileSystem.from_uri(staging_uri)
+        self._staging_uri = staging_uri
         self._bytes_per_task = bytes_per_task
 
     def start(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Land the (archive_id, content) rows that suit one task, and divide the rest in parts."""
+        """Land the archives that suit one task, and divide the others into parts.
+
+        A row holds an archive's id and either its bytes or the URI of its file.
+        """
         for batch in batches:
-            for archive_id, content in zip(batch[0].to_pylist(), batch[1], strict=True):
-                rows = self._start(archive_id, content.as_py())
+            for archive_id, source in zip(batch[0].to_pylist(), batch[1], strict=True):
+                rows = self._start(archive_id, source.as_py())
                 yield pa.RecordBatch.from_pylist(rows, PROGRESS_SCHEMA)
 
     def unpack_part(self, part: pa.Table) -> pa.Table:
-        """Unpack one part of a large archive, from the copy that `start` has put in staging."""
+        """Unpack one part of a large archive."""
         rows = part.to_pylist()
-        with self._storage.open_input_file(f"{rows[0]['tree']}.zip") as copy:
-            archive = zipfile.ZipFile(copy)
+        with _open(rows[0]["uri"]) as file:
+            archive = zipfile.ZipFile(file)
             return pa.Table.from_pylist([self._unpack(archive, row) for row in rows], part.schema)
 
     def publish(self, archive_id: int, tree: str, has_files: bool) -> None:
@@ -80,30 +90,35 @@ class Unpacker:
         if has_files:
             self._storage.move(tree, target)
 
-    def _start(self, archive_id: int, content: bytes) -> list[dict]:
+    def _start(self, archive_id: int, source: bytes | str) -> list[dict]:
         tree = f"{self._staging}/{uuid4().hex}"
-        # Damaged archives make zipfile and its codecs raise errors of many unrelated types.
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-        except Exception:
-            self.publish(archive_id, tree, has_files=False)
-            return [{"archiveId": archive_id, "status": "unreadable"}]
-
         self._storage.create_dir(tree)
-        members = list(_plan(archive, self._bytes_per_task)) or [{"status": "empty"}]
-        rows = [{"archiveId": archive_id, "tree": tree} | member for member in members]
-        if any(row.get("part") for row in rows):
-            self._write([content], f"{tree}.zip")
-            return rows
-        rows = [self._unpack(archive, row) if "part" in row else row for row in rows]
+        with _open(source) as file:
+            try:
+                with _reading():
+                    archive = zipfile.ZipFile(file)
+                members = list(_plan(archive, self._bytes_per_task)) or [{"status": "empty"}]
+            except _DamagedError:
+                members = [{"status": "unreadable"}]
+            rows = [{"archiveId": archive_id, "tree": tree} | member for member in members]
+            if any(row.get("part") for row in rows):
+                uri = source if isinstance(source, str) else self._share(source)
+                return [row | {"uri": uri} for row in rows]
+            rows = [self._unpack(archive, row) if "part" in row else row for row in rows]
         self.publish(archive_id, tree, any(row["status"] == "ok" for row in rows))
         return rows
 
+    def _share(self, content: bytes) -> str:
+        """Put an archive where other tasks can read it, and return its URI."""
+        name = f"{uuid4().hex}.zip"
+        self._write([content], f"{self._staging}/{name}")
+        return f"{self._staging_uri}/{name}"
+
     def _unpack(self, archive: zipfile.ZipFile, row: dict) -> dict:
         partial = f"{self._staging}/{uuid4().hex}.partial"
         try:
             size, digest = self._write(_chunks(archive, row["member"]), partial)
-        except _CorruptMemberError:
+        except _DamagedError:
             return row | {"status": "corrupt", "path": None, "part": None}
         place = "/".join([row["tree"], *_segments(row["path"])])
         self._storage.create_dir(posixpath.dirname(place))
@@ -168,13 +183,26 @@ def _claim(path: str, is_file: dict[str, bool]) -> bool:
     return True
 
 
+def _open(source: bytes | str) -> BinaryIO:
+    if isinstance(source, bytes):
+        return io.BytesIO(source)
+    storage, path = fs.FileSystem.from_uri(quote(source, safe=punctuation))
+    return storage.open_input_file(path)
+
+
 def _chunks(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
+    with _reading(), archive.open(member) as data:
+        while chunk := data.read(_CHUNK_BYTES):
+            yield chunk
+
+
+@contextmanager
+def _reading() -> Iterator[None]:
+    """Turn the many unrelated errors of zipfile and its codecs into `_DamagedError`."""
     try:
-        with archive.open(member) as data:
-            while chunk := data.read(_CHUNK_BYTES):
-                yield chunk
+        yield
     except Exception as error:
-        # Trouble with storage or memory is not the member's fault and must fail the task.
+        # Trouble with storage or memory is not the archive's fault and must fail the task.
         if isinstance(error, MemoryError) or getattr(error, "errno", None):
             raise
-        raise _CorruptMemberError(member) from error
+        raise _DamagedError from error

@@ -76,7 +76,7 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of all tables of which a write has finished."""
-        markers = Folder(self.spark, self.root).glob(f"*/*/{FINISHED}")
+        markers = Folder(self.spark, self.root).glob(f"*/[A-Za-z]*/{FINISHED}")
         return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
 
     def exists(self, table: str) -> bool:

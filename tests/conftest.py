@@ -1,12 +1,19 @@
 from uuid import uuid4
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from filmstrata.sources.tables import SCHEMAS
 from filmstrata.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import add_input_file, local_session, sample_dir
 
+# Every example runs a Spark job, so examples are few, large and slow.
+settings.register_profile(
+    "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

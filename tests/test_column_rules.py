@@ -122,7 +122,7 @@ def test_naming_rules_for_schemas():
     assert names.camel_name(" Movie  link ") == "movieLink"
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(headers=strategies.sets(strategies.text("aB1_ -é\t\n\x1c ", max_size=6), min_size=30))
 def test_naming_rules_agree_for_schemas_and_data(spark, headers):
     safe = apply(spark, names.safe_name_of, headers)

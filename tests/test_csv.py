@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from filmstrata.functions.csv_text import data_records, header_fields, record_fields
 from filmstrata.operators.schema import ColumnClashError
 from filmstrata.sources.csv_files import csv_scan, csv_scan_by_year, read_csv_folder
-from tests.support import bag, files_frame, tuples
+from filmstrata.sources.sections import cut_sections
+from tests.support import bag, files_frame, tuples, write_files
 
 FIELDS = strategies.text('a ,"\\\n\r🎬', max_size=5)
 RECORDS = strategies.lists(strategies.lists(FIELDS, min_size=1, max_size=4), min_size=20)
@@ -20,7 +21,7 @@ def parse(spark, content):
     return tuples(files_frame(spark, {"": content}).select(header_fields("content"), records))[0]
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20)
 @given(records=RECORDS, quoting=strategies.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_whatever_a_csv_writer_wrote_is_read_back(spark, records, quoting):
     written = io.StringIO()
@@ -58,6 +59,29 @@ def test_a_folder_is_read_with_relative_paths(spark, tmp_path):
     assert tuples(read_csv_folder(spark, str(root))) == [("drop 1+%/catalog/é.csv", "a\n\ufffd")]
 
 
+@settings(max_examples=200)
+@given(records=RECORDS, size=strategies.integers(1, 40))
+def test_sections_hold_the_header_and_every_record_once(records, size):
+    written = io.StringIO()
+    csv.writer(written).writerows([["a\nb"], *records])
+    content = f"\ufeff\n{written.getvalue()}".encode()
+    sections = [text.decode("utf-8-sig") for text in cut_sections(io.BytesIO(content), size)]
+    parsed = [list(csv.reader(io.StringIO(text, newline=""))) for text in sections]
+    assert all(rows[:2] == [[], ["a\nb"]] for rows in parsed)
+    assert [row for rows in parsed for row in rows[2:]] == records
+
+
+def test_a_large_file_is_read_in_sections(spark, tmp_path):
+    write_files(tmp_path, {"é 1%/big.csv": "h\n" + '"a\nb"\n' * 100 + "end", "small.csv": "h\nx"})
+    files = read_csv_folder(spark, str(tmp_path), section_bytes=50)
+    assert max(len(content) for _, content in tuples(files)) < 60
+    assert bag(files.select("path", F.explode(data_records("content")))) == {
+        ("é 1%/big.csv", '"a\nb"'): 100,
+        ("é 1%/big.csv", "end"): 1,
+        ("small.csv", "x"): 1,
+    }
+
+
 def test_scanning_a_file_pads_and_cuts_records(spark, tmp_path):
     (tmp_path / "f.csv").write_text('Movie Link,2nd\n"a,""b""\nc", x \nshort\n"",2,3\n')
     scanned = csv_scan(spark, str(tmp_path / "f.csv"))

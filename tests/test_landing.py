@@ -8,9 +8,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from filmstrata.plans import queries
+from filmstrata.plans import bronze, queries
 from filmstrata.plans.landing import LandingArea
-from filmstrata.sources.archives import archive_extract
+from filmstrata.plans.layout import LAYOUT
+from filmstrata.sources.archives import archive_extract, read_archives
 from filmstrata.sources.tables import read_table
 from filmstrata.sources.unzip import Unpacker
 from tests.support import bag, duck, frame, input_rows, sample_dir, tuples, zip_bytes
@@ -65,6 +66,29 @@ def test_only_sound_members_land_and_nothing_else_is_left(spark, tmp_path, bytes
     assert files_under(tmp_path) == {f"in box/{path}": data for path, data in expected.items()}
 
 
+@pytest.mark.parametrize("bytes_per_task", [2**30, 1], ids=["whole", "in parts"])
+def test_archives_are_also_read_from_their_own_files(spark, tmp_path, bytes_per_task):
+    sound = zip_bytes([("a", "1"), ("b", "GOOD")])
+    contents = {"é 1%.zip": sound.replace(b"GOOD", b"EVIL"), "cut.zip": sound[:9], "a.txt": sound}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    delivered = read_archives(spark, str(tmp_path))
+    manifest = archive_extract(delivered, str(tmp_path / "landing"), bytes_per_task)
+    statuses = dict(tuples(manifest.select("member", "status")))
+    assert statuses == {"a": "ok", "b": "corrupt", None: "unreadable"}
+
+
+def test_strange_member_names_do_not_disturb_the_load(spark, warehouse):
+    names = ["a: b.csv", "c:d/e.csv", "[*]{.csv", "new\nline.csv", "a\\b.csv", "k=v/%zz.csv"]
+    names += ["_spark_metadata/0", "v1/_SUCCESS", "catalog/.titles.csv.crc"]
+    members = [("catalog/titles.csv", "id\ntm1"), *((name, "id\nx") for name in names)]
+    area = LandingArea.of(warehouse)
+    area.land(archives(spark, zip_bytes(members)))
+    bronze.load_deliveries(warehouse, area.files(), [LAYOUT.titles])
+    assert tuples(warehouse.read(LAYOUT.titles.table).select("id")) == [("tm1",)]
+    assert warehouse.tables() == [bronze.REJECTIONS_TABLE, LAYOUT.titles.table]
+
+
 def test_repeating_any_task_leaves_the_same_files(tmp_path):
     content = zip_bytes([("a", "1"), ("b", "2")])
     batches = [pa.record_batch({"archive_id": [1], "content": [content]})]

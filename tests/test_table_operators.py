@@ -59,7 +59,7 @@ def test_the_best_row_does_not_depend_on_row_order(spark, keep_best):
         assert bag(best) == Counter([("k", 7.0, 9, "b"), (None, 7.0, 9, "b")])
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(left_rows=LINK_ROWS, right_rows=LINK_ROWS)
 def test_the_fallback_join_equals_a_join_with_or(spark, left_rows, right_rows):
     left, right = (frame(spark, "id string, t string, y int", r) for r in (left_rows, right_rows))
