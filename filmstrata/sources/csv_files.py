@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sections)
 # The CSV dialect of deliveries, as options of Spark's reader.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "mode": "PERMISSIVE"}
 
-_SECTION_BYTES = 32 * 2**20
+_MAX_WHOLE_BYTES = 64 * 2**20
 _RECORDS_PER_PIECE = 64
 
 
@@ -48,17 +48,17 @@ def csv_scan_by_year(spark: SparkSession, pattern: str, years: Iterable[int]) ->
 
 
 def read_csv_folder(
-    spark: SparkSession, root: str, section_bytes: int = _SECTION_BYTES
+    spark: SparkSession, root: str, max_whole_bytes: int = _MAX_WHOLE_BYTES
 ) -> DataFrame:
     """The non-empty '.csv' files at any depth below `root`, as (path, content).
 
     Paths are relative to `root`. Content is read as UTF-8, with a replacement character for
-    invalid bytes. A file above `section_bytes` gives several rows under its path, each with the
+    invalid bytes. A file above `max_whole_bytes` gives several rows under its path, each with the
     header and a share of the records. Loads are the same either way; audits that report per file
-    need a `section_bytes` above their largest file.
+    need a limit above their largest file.
     """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    uri, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > section_bytes
+    uri, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > max_whole_bytes
     encoded = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     prefix = unquote(urlsplit(Folder(spark, root).uri).path).rstrip("/") + "/"
@@ -66,7 +66,9 @@ def read_csv_folder(
 
     small = files.where(~is_large).select(path, "content")
     large = files.where(is_large).select(path, uri.alias("uri"))
-    cut = large.mapInArrow(partial(sections.read_sections, size=section_bytes), small.schema)
+    # Only the cutting is sequential; the shuffle spreads a file's sections over many tasks.
+    read_sections = partial(sections.read_sections, size=max_whole_bytes // 8)
+    cut = large.mapInArrow(read_sections, small.schema).hint("rebalance")
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return small.unionByName(cut).withColumn("content", text)
 

@@ -4,6 +4,7 @@ This module is sent to the executors whole, so it imports nothing else from the
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from string import punctuation
 from typing import BinaryIO
@@ -12,11 +13,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
-# A record with its line feed. An open quote does not match, so no cut falls inside a field.
-_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
-_RECORD = rb"%b(?:,%b)*+\n" % (_FIELD, _FIELD)
-_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+" + _RECORD)
-_WHOLE_RECORDS = re.compile(rb'(?:[^"\n]*+\n|%b)*+' % _RECORD)
+# A record with its line feed: plain text, whole quoted fields, and quotes inside plain fields. An
+# open quote does not match, so no cut falls inside a field.
+_RECORD = rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
+_HEADER = re.compile(rb"(?:\r?\n)*+" + _RECORD)
+_WHOLE_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD)
 
 
 def read_sections(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -34,8 +35,8 @@ def cut_sections(stream: BinaryIO, size: int) -> Iterator[bytes]:
     header, pending = b"", b""
     while block := stream.read(size):
         pending += block
-        if not header and (found := _HEADER.match(pending)):
-            header, pending = found[0], pending[found.end() :]
+        if not header and (found := _HEADER.match(pending.removeprefix(BOM_UTF8))):
+            header, pending = found[0], found.string[found.end() :]
         if header and (end := _WHOLE_RECORDS.match(pending).end()):
             yield header + pending[:end]
             pending = pending[end:]

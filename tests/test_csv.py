@@ -73,7 +73,7 @@ def test_sections_hold_the_header_and_every_record_once(records, size):
 
 def test_a_large_file_is_read_in_sections(spark, tmp_path):
     write_files(tmp_path, {"é 1%/big.csv": "h\n" + '"a\nb"\n' * 100 + "end", "small.csv": "h\nx"})
-    files = read_csv_folder(spark, str(tmp_path), section_bytes=50)
+    files = read_csv_folder(spark, str(tmp_path), max_whole_bytes=400)
     assert max(len(content) for _, content in tuples(files)) < 60
     assert bag(files.select("path", F.explode(data_records("content")))) == {
         ("é 1%/big.csv", '"a\nb"'): 100,
