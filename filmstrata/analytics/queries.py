@@ -9,27 +9,28 @@ from filmstrata.sources.tables import read_table
 
 def decade_runtime_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the movies down by decade and runtime bucket, with subtotals."""
-    return movies.decade_runtime_cube(gold_view(spark, data_dir))
+    return movies.decade_runtime_cube(gold_view(spark, data_dir, "runtimeMinutes"))
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the catalog's size, median rating and median runtime through the years."""
-    return movies.yearly_trend(gold_view(spark, data_dir))
+    return movies.yearly_trend(gold_view(spark, data_dir, "runtimeMinutes"))
 
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each genre's share and mean rating through the decades."""
-    return movies.genre_trends(gold_view(spark, data_dir))
+    return movies.genre_trends(gold_view(spark, data_dir, "genres"))
 
 
 def country_coproductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the joint movies of every two countries."""
-    return movies.country_coproductions(gold_view(spark, data_dir))
+    return movies.country_coproductions(gold_view(spark, data_dir, "productionCountries"))
 
 
 def certification_runtime_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies of each age certification in each runtime bucket."""
-    return movies.certification_runtime_crosstab(gold_view(spark, data_dir))
+    gold = gold_view(spark, data_dir, "runtimeMinutes", "ageCertification")
+    return movies.certification_runtime_crosstab(gold)
 
 
 def top_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def top_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of rating, votes and runtime for each decade."""
-    return movies.measure_quantiles(gold_view(spark, data_dir))
+    return movies.measure_quantiles(gold_view(spark, data_dir, "runtimeMinutes"))
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:

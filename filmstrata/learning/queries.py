@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.learning import labels, linkage, recommendations, scores
-from filmstrata.plans.silver import first_directors
-from filmstrata.plans.views import catalog_view, credits_view, ratings_view
-from filmstrata.sources.tables import read_table
+from filmstrata.plans.silver import FACT_DETAILS
+from filmstrata.plans.views import catalog_view, credits_view, directors_view, ratings_view
 
 
 def predict_missing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the score of unscored movies, and of held-out ones next to their true score."""
-    directors = first_directors(read_table(spark, data_dir, "catalog_credits"))
-    return scores.predict_scores(catalog_view(spark, data_dir), directors)
+    catalog = catalog_view(spark, data_dir, *FACT_DETAILS)
+    return scores.predict_scores(catalog, directors_view(spark, data_dir))
 
 
 def predict_certifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the age certification of unrated movies, and of held-out ones next to their own."""
-    return labels.predict_certifications(catalog_view(spark, data_dir))
+    catalog = catalog_view(spark, data_dir, "ageCertification", "description")
+    return labels.predict_certifications(catalog)
 
 
 def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess a genre for movies that list none, and for held-out ones next to their own."""
-    return labels.predict_genres(catalog_view(spark, data_dir))
+    return labels.predict_genres(catalog_view(spark, data_dir, "genres", "description"))
 
 
 def learned_movie_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a ratings row for movies without an id, and for held-out ones as if they had none."""
-    return linkage.propose_links(catalog_view(spark, data_dir), ratings_view(spark, data_dir))
+    catalog = catalog_view(spark, data_dir, "runtimeMinutes")
+    return linkage.propose_links(catalog, ratings_view(spark, data_dir))
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each movie ten others with a similar plot, genres and people."""
-    catalog, credits = catalog_view(spark, data_dir), credits_view(spark, data_dir)
-    return recommendations.similar_movies(catalog, credits)
+    catalog = catalog_view(spark, data_dir, "genres", "description")
+    return recommendations.similar_movies(catalog, credits_view(spark, data_dir))

@@ -7,8 +7,8 @@ from filmstrata.plans.views import catalog_view, credits_view, ratings_view
 from filmstrata.sources.tables import read_tables
 
 
-def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return catalog_view(spark, data_dir), ratings_view(spark, data_dir)
+def _sources(spark: SparkSession, data_dir: str, *details: str) -> tuple[DataFrame, DataFrame]:
+    return catalog_view(spark, data_dir, *details), ratings_view(spark, data_dir)
 
 
 def link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def unlinked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per release year, what the two sources say about the same movies."""
-    return links.source_disagreement(*_sources(spark, data_dir))
+    return links.source_disagreement(*_sources(spark, data_dir, "runtimeMinutes"))
 
 
 def doubtful_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the id links whose two sides look like different movies."""
-    return links.doubtful_id_links(*_sources(spark, data_dir))
+    return links.doubtful_id_links(*_sources(spark, data_dir, "runtimeMinutes"))
 
 
 def movie_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

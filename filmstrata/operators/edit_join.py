@@ -96,7 +96,7 @@ def _judge_buckets(entries: DataFrame, max_edits: int, comparisons_per_text: int
 def _without_common_ends(entries: DataFrame) -> DataFrame:
     """Remove the start and the end that all remainders of a bucket share.
 
-    That changes no edit distance, and a long stock phrase goes at once instead of piece by piece.
+    That raises no edit distance, and a long stock phrase goes at once instead of piece by piece.
     """
 
     def shared_length(text: str) -> str:

@@ -124,12 +124,12 @@ def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies of each age certification."""
-    return reports.certification_counts(gold_view(spark, data_dir))
+    return reports.certification_counts(gold_view(spark, data_dir, "ageCertification"))
 
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show any hundred rows of the fact table."""
-    return preview(gold_view(spark, data_dir))
+    return preview(gold_view(spark, data_dir, *silver.FACT_DETAILS))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Every function is a lazy transformation of raw text tables. Those that return ca
 state, so the streaming jobs use them as they are.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +44,19 @@ DIRECTORS_TABLE = "silver.first_directors"
 MOVIE_KEY = ("titleNorm", "releaseYear")
 MOVIE_LINK = FallbackKey(identifier="imdbId", fallback=MOVIE_KEY)
 
-BEST_LISTING = Preference(
-    highest=("imdbScore", "imdbVotes"), lowest=("catalogId", "imdbId", "title")
+# A listing's descriptive columns, in the order in which they tell otherwise equal listings apart.
+DETAILS = (
+    "runtimeMinutes",
+    "ageCertification",
+    "genres",
+    "productionCountries",
+    "tmdbScore",
+    "tmdbPopularity",
+    "showType",
+    "description",
 )
+FACT_DETAILS = DETAILS[:-1]
+
 BEST_RATING = Preference(
     highest=("imdbRating", "imdbVotes"), lowest=("imdbId", "fileYear", "title", "runtimeMinutes")
 )
@@ -157,9 +168,21 @@ def catalog_candidates(titles: DataFrame) -> DataFrame:
     )
 
 
-def catalog_movies(titles: DataFrame) -> DataFrame:
-    """The best listing of each title and year: `silver_catalog` without the director."""
-    return best_per_key(catalog_candidates(titles), MOVIE_KEY, BEST_LISTING)
+def best_listing(details: Sequence[str]) -> Preference:
+    """Which listing of a movie is kept, spelled out far enough to settle the columns `details`.
+
+    The whole order leaves no ties, so results never depend on row order. Stopping after the last
+    detail that a job uses gives that job the same values, and the later columns are not read.
+    """
+    used = max((DETAILS.index(name) + 1 for name in details), default=0)
+    return Preference(
+        highest=("imdbScore", "imdbVotes"), lowest=("catalogId", "imdbId", "title", *DETAILS[:used])
+    )
+
+
+def catalog_movies(titles: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """The best listing of each title and year, for a job that uses the given `details`."""
+    return best_per_key(catalog_candidates(titles), MOVIE_KEY, best_listing(details))
 
 
 def with_director(movies: DataFrame, directors: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The model's tables as lazy plans over a folder of input tables.
 
-Nothing is stored, so a report on a view reads only the tables and columns that it needs.
+Nothing is stored, so a report on a view reads only the tables and columns that it needs. A
+caller names the `details` it uses, as explained at `silver.best_listing`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ def raw_view(spark: SparkSession, data_dir: str) -> silver.RawTables:
     return silver.RawTables(*read_tables(spark, data_dir, *names))
 
 
-def catalog_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_view(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The clean catalog movies, without their director."""
-    return silver.catalog_movies(read_table(spark, data_dir, "catalog_titles"))
+    return silver.catalog_movies(read_table(spark, data_dir, "catalog_titles"), details)
 
 
 def credits_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,13 @@ def ratings_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_ratings(read_table(spark, data_dir, "ratings_merged"))
 
 
-def gold_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def directors_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The director of each title."""
+    return silver.first_directors(read_table(spark, data_dir, "catalog_credits"))
+
+
+def gold_view(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The movie fact table."""
-    raw = raw_view(spark, data_dir)
-    catalog = silver.silver_catalog(raw.titles, raw.credits)
-    return gold_movies(silver.silver_movies(catalog, silver.silver_ratings(raw.ratings)))
+    movies = catalog_view(spark, data_dir, *details)
+    catalog = silver.with_director(movies, directors_view(spark, data_dir))
+    return gold_movies(silver.silver_movies(catalog, ratings_view(spark, data_dir)))

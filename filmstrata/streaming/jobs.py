@@ -134,7 +134,7 @@ def maintain_facts(
     Only the movies that a batch mentions are linked again.
     """
     candidates = silver.catalog_candidates(titles).drop("description")
-    best = first_per_group(candidates, MOVIE_KEY, silver.BEST_LISTING)
+    best = first_per_group(candidates, MOVIE_KEY, silver.best_listing(silver.FACT_DETAILS))
     table = UpsertTable(warehouse, GOLD_TABLE, [match_key("title"), "releaseYear"])
 
     def relink(batch: DataFrame, batch_id: int) -> None:

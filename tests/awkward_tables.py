@@ -77,8 +77,10 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
         f"{name}/{path}": text for name in deliveries for path, text in deliveries[name].items()
     }
     files |= {"loose.csv": "a,A,a\n1", "notes": "", "deep/er/catalog/titles.csv": "id\ntm1\n"}
+    titles = [_title(rng, number) for number in range(500)]
+    near_copies = [row | {rng.choice(TITLE_COLUMNS): rng.choice([None, "1"])} for row in titles]
     return {
-        "catalog_titles": _with_repeats(rng, [_title(rng, number) for number in range(500)]),
+        "catalog_titles": _with_repeats(rng, titles + near_copies),
         "catalog_credits": _with_repeats(rng, [_credit(rng) for _ in range(900)]),
         "ratings_merged": _with_repeats(rng, [_rating(rng) for _ in range(400)]),
         "ratings_listing": [_rating(rng) for _ in range(80)],
@@ -103,7 +105,6 @@ def _moment(rng: random.Random) -> datetime:
 
 
 def _title(rng: random.Random, number: int) -> dict:
-    # Listings that share an id differ in their votes, so that no choice among them is left open.
     shares_id = number % 2 == 0
     return {
         "id": rng.choice(TITLE_IDS) if shares_id else f"tm{1000 + number}",
