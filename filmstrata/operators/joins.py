@@ -94,6 +94,12 @@ def fallback_misses(left: DataFrame, right: DataFrame, key: FallbackKey) -> Data
     return _misses(key.sought(left), key.offered(right))
 
 
+def fallback_targets(left: DataFrame, right: DataFrame, key: FallbackKey) -> DataFrame:
+    """The distinct rows of `right` that some row of `left` links to."""
+    found = splittable_join(key.offered(right), key.sought(left).select(LINK).distinct(), [LINK])
+    return found.drop(LINK).distinct()
+
+
 def fallback_join(left: DataFrame, right: DataFrame, key: FallbackKey) -> DataFrame:
     """Left outer join under `key`: the matches, and the misses with nulls on the right.
 

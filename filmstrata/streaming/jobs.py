@@ -16,11 +16,12 @@ from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.text import match_key
 from filmstrata.operators.cleaning import filter_not_null
 from filmstrata.operators.dedup import first_per_group, first_sightings
+from filmstrata.operators.joins import fallback_targets
 from filmstrata.operators.schema import add_lineage, conform_columns, union_drifting
 from filmstrata.plans import silver
 from filmstrata.plans.gold import GOLD_TABLE, gold_movies
 from filmstrata.plans.layout import LAYOUT, FileFamily, Layout, files_of
-from filmstrata.plans.silver import MOVIE_KEY
+from filmstrata.plans.silver import MOVIE_KEY, MOVIE_LINK
 from filmstrata.scratch import staged
 from filmstrata.sources import csv_files
 from filmstrata.sources.warehouse import Warehouse, compact_files
@@ -140,7 +141,11 @@ def maintain_facts(
     def relink(batch: DataFrame, batch_id: int) -> None:
         # The stream's own session has adaptive execution off, and the joins need it.
         with staged(batch, warehouse.spark) as movies:
-            linked = silver.silver_movies(silver.with_director(movies, directors), ratings)
+            # An outer join would shuffle a whole lookup for every batch, however small. Cutting
+            # the lookups down first lets Spark broadcast a small batch's keys instead.
+            ids = movies.selectExpr("catalogId AS id").distinct()
+            directed = silver.with_director(movies, directors.join(ids, "id", "left_semi"))
+            linked = silver.silver_movies(directed, fallback_targets(movies, ratings, MOVIE_LINK))
             table.upsert(gold_movies(linked), batch_id)
 
     return StreamingJob(table, [table.follow(best, interval, relink)])
