@@ -28,8 +28,11 @@ class Preference:
         return [*map(F.desc_nulls_last, self.highest), *map(F.asc_nulls_last, self.lowest)]
 
     def rank_key(self) -> Column:
-        """A single value that is smallest for the best row, for use in aggregates."""
-        values = [*map(F.negative, self.highest), *self.lowest]
+        """A single value that is smallest for the best row, for use in aggregates.
+
+        It has a field for each of the columns, in which those of `highest` are negated.
+        """
+        values = [*(F.negative(name).alias(name) for name in self.highest), *self.lowest]
         return F.struct(*(part for value in values for part in (F.isnull(value), value)))
 
 
@@ -51,14 +54,16 @@ def best_per_key(df: DataFrame, keys: Sequence[str], preference: Preference) ->
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], preference: Preference) -> DataFrame:
-    """The rows of `best_per_key`, computed as an aggregate.
+    """Like `best_per_key`, but computed as an aggregate, with the other columns deciding ties.
 
     This form also runs on streams, and Spark knows that its result is unique by `keys`, so it
     skips a left join to the result when none of its columns is used.
     """
-    others = [column for column in df.columns if column not in keys]
-    best = F.min_by(F.struct(*others), preference.rank_key()).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+    settled = {*keys, *preference.highest, *preference.lowest}
+    whole_row = preference.then_lowest(*(name for name in df.columns if name not in settled))
+    best = df.groupBy(*keys).agg(F.min(whole_row.rank_key()).alias("_best"))
+    restored = {name: F.negative(name) for name in preference.highest}
+    return best.select(*keys, "_best.*").withColumns(restored).select(*df.columns)
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

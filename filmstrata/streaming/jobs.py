@@ -173,7 +173,7 @@ def count_director_titles(
     warehouse: Warehouse, credits: DataFrame, interval: str | None = None
 ) -> StreamingJob:
     """Keep each director's number of titles while late credits hand titles to other directors."""
-    chosen = UpsertTable(warehouse, silver.DIRECTORS_TABLE, ["id"])
+    chosen = UpsertTable(warehouse, "silver.counted_directors", ["id"])
     counts = UpsertTable(warehouse, "reports.director_counts", ["director"], live="titleCount > 0")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
