@@ -3,18 +3,20 @@
 import json
 from collections.abc import Callable, Hashable
 from functools import lru_cache, wraps
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
 
-def built_once(rule: Callable[..., Column]) -> Callable[..., Column]:
+
+def built_once(rule: Callable[..., Built]) -> Callable[..., Built]:
     """Decorate a rule so that its expression for a column given by name is built only once."""
     remembered = lru_cache(maxsize=256)(rule)
 
     @wraps(rule)
-    def build(*args: Any, **kwargs: Any) -> Column:
+    def build(*args: Any, **kwargs: Any) -> Built:
         by_name = all(isinstance(argument, Hashable) for argument in (*args, *kwargs.values()))
         return (remembered if by_name else rule)(*args, **kwargs)
 

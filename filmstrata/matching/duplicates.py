@@ -30,11 +30,11 @@ def identity_clusters(titles: DataFrame, merged: DataFrame) -> DataFrame:
     keys = ids.groupBy(*MOVIE_KEY).agg(F.min("imdbId").alias("node"))
     components = connected_components(left_enrich(ids, keys, MOVIE_KEY).select("imdbId", "node"))
 
-    cluster = F.coalesce("component", "node").alias("clusterId")
-    clustered = left_enrich(keys, components, ["node"]).select(*MOVIE_KEY, cluster)
-    sizes = clustered.groupBy("clusterId").agg(row_count("clusterSize"))
+    nodes = left_enrich(keys.groupBy("node").agg(row_count("keys")), components, ["node"])
+    clustered = nodes.selectExpr("node", "keys", "coalesce(component, node) AS clusterId")
+    sizes = clustered.groupBy("clusterId").agg(F.sum("keys").alias("clusterSize"))
     return (
-        left_enrich(clustered, sizes, ["clusterId"])
+        left_enrich(keys, left_enrich(clustered, sizes, ["clusterId"]), ["node"])
         .select(*MOVIE_KEY, "clusterId", "clusterSize")
         .fillna({"clusterSize": 1})
     )

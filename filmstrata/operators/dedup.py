@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.functions.building import built_once
+
 _STREAM_SALTS = 128
 
 
@@ -23,10 +25,12 @@ class Preference:
         """This preference, with `columns` deciding its ties."""
         return Preference(self.highest, self.lowest + columns)
 
-    def sort_order(self) -> list[Column]:
+    @built_once
+    def sort_order(self) -> tuple[Column, ...]:
         """Sort keys that put the best row first."""
-        return [*map(F.desc_nulls_last, self.highest), *map(F.asc_nulls_last, self.lowest)]
+        return (*map(F.desc_nulls_last, self.highest), *map(F.asc_nulls_last, self.lowest))
 
+    @built_once
     def rank_key(self) -> Column:
         """A single value that is smallest for the best row, for use in aggregates.
 
