@@ -33,37 +33,28 @@ def load_deliveries(
 ) -> DataFrame:
     """Replace the raw tables of `families` with the records of all deliveries in `files`.
 
-    `files` holds one (path, content) row per file, and columns are matched by name. A delivery
+    `files` holds the files as (path, content) rows, and columns are matched by name. A delivery
     loads no file of a family if one of them is missing or has clashing headers. These rejections
     are stored and returned as (family, delivery, fileName, reason, clashingHeaders), the headers
     as a JSON list.
     """
-    headed = csv_files.with_header(files_of(files, families))
+    spark, headed = warehouse.spark, csv_files.with_header(files_of(files, families))
     # The files are read once. Each later step scans only its family, or only the headers.
-    with staged(csv_files.in_pieces(headed), warehouse.spark, partition_by="family") as pieces:
-        return _load_pieces(warehouse, pieces, families)
-
+    with staged(csv_files.in_pieces(headed), spark, partition_by="family") as pieces:
+        checks = _check_deliveries(pieces, families)
+        report = partial(warehouse.replace, _problems(checks), REJECTIONS_TABLE)
+        find_columns = partial(_table_columns, checks.where("size(problems) = 0"), families)
+        rejections, columns = run_together(spark, [report, find_columns])
 
-def _load_pieces(
-    warehouse: Warehouse, pieces: DataFrame, families: Sequence[FileFamily]
-) -> DataFrame:
-    checks, rejected_count = materialize_counting(
-        _check_deliveries(pieces, families), F.expr("count_if(NOT accepted)")
-    )
-    if rejected_count:
-        logger.warning("Rejected %d file sets; see %s.", rejected_count, REJECTIONS_TABLE)
-    rejected = checks.where("NOT accepted")
-    columns = _table_columns(checks.where("accepted"), families)
+        def load(family: FileFamily) -> None:
+            own = F.col("family") == family.name
+            accepted = pieces.where(own).join(rejections.where(own), "delivery", "left_anti")
+            warehouse.replace(_raw_rows(accepted, family, columns[family.name]), family.table)
 
-    def report() -> DataFrame:
-        return warehouse.replace(_problems(rejected), REJECTIONS_TABLE)
-
-    def load(family: FileFamily) -> DataFrame:
-        own = F.col("family") == family.name
-        accepted = pieces.where(own).join(rejected.where(own), "delivery", "left_anti")
-        return warehouse.replace(_raw_rows(accepted, family, columns[family.name]), family.table)
-
-    return run_together(warehouse.spark, [report, *(partial(load, each) for each in families)])[0]
+        run_together(spark, [partial(load, family) for family in families])
+    if not rejections.isEmpty():
+        logger.warning("Some files were not loaded; see the table %s.", REJECTIONS_TABLE)
+    return rejections
 
 
 def find_rejections(files: DataFrame, families: Sequence[FileFamily] = LAYOUT) -> DataFrame:
@@ -99,9 +90,7 @@ def _check_deliveries(headed: DataFrame, families: Sequence[FileFamily]) -> Data
         ),
     )
     problems = F.concat(missing, "clashes").alias("problems")
-    return deliveries.select("family", "delivery", "names", problems).withColumn(
-        "accepted", F.expr("size(problems) = 0")
-    )
+    return deliveries.select("family", "delivery", "names", problems)
 
 
 def _table_columns(accepted: DataFrame, families: Sequence[FileFamily]) -> dict[str, list[str]]:
