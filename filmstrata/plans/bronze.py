@@ -14,7 +14,7 @@ from filmstrata.operators.counts import reconcile_counts, table_row_counts
 from filmstrata.operators.schema import add_lineage, conform_columns
 from filmstrata.plans.layout import LAYOUT, FileFamily, Layout, files_of
 from filmstrata.plans.silver import RawTables
-from filmstrata.scratch import materialize_counting, staged
+from filmstrata.scratch import materialize, staged
 from filmstrata.session import run_together
 from filmstrata.sources import csv_files
 from filmstrata.sources.warehouse import Warehouse, compact_files
@@ -42,21 +42,26 @@ def load_deliveries(
     # The files are read once. Each later step scans only its family, or only the headers.
     with staged(csv_files.in_pieces(headed), spark, partition_by="family") as pieces:
         checks = _check_deliveries(pieces, families)
-        report = partial(warehouse.replace, _problems(checks), REJECTIONS_TABLE)
+        find_problems = partial(materialize, _problems(checks))
         find_columns = partial(_table_columns, checks.where("size(problems) = 0"), families)
-        rejections, columns = run_together(spark, [report, find_columns])
+        problems, columns = run_together(spark, [find_problems, find_columns])
 
         def load(family: FileFamily) -> None:
             own = F.col("family") == family.name
-            accepted = pieces.where(own).join(rejections.where(own), "delivery", "left_anti")
+            accepted = pieces.where(own).join(problems.where(own), "delivery", "left_anti")
             warehouse.replace(_raw_rows(accepted, family, columns[family.name]), family.table)
 
-        run_together(spark, [partial(load, family) for family in families])
-    if not rejections.isEmpty():
-        logger.warning("Some files were not loaded; see the table %s.", REJECTIONS_TABLE)
+        loads = [partial(load, family) for family in families]
+        rejections, *_ = run_together(spark, [partial(_report, warehouse, problems), *loads])
     return rejections
 
 
+def _report(warehouse: Warehouse, problems: DataFrame) -> DataFrame:
+    if not problems.isEmpty():
+        logger.warning("Some files are not loaded; see the table %s.", REJECTIONS_TABLE)
+    return warehouse.replace(problems, REJECTIONS_TABLE)
+
+
 def find_rejections(files: DataFrame, families: Sequence[FileFamily] = LAYOUT) -> DataFrame:
     """The rejections that `load_deliveries` would report, found without loading anything."""
     headed = csv_files.with_header(files_of(files, families))
