@@ -1,4 +1,5 @@
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -64,3 +65,8 @@ def test_a_query_on_a_lasting_warehouse_carries_on_from_its_last_run(spark, tmp_
             main([*command, "--output", str(tmp_path / run)])
             outcomes.append(set(tuples(spark.read.parquet(str(tmp_path / run)).select("outcome"))))
     assert outcomes == [{("loaded",), ("failed",)}, {("failed",)}]
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in guide] == []
