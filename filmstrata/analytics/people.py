@@ -23,6 +23,9 @@ _USUAL_SPELLING = Preference(highest=("uses",), lowest=("name",))
 # Sketches of 2**14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# A stretch of a list of directors covers 2**16 consecutive person ids.
+_STRETCH_BITS = 16
+
 
 def _in_role(credits: DataFrame, role: str) -> DataFrame:
     return filter_category(credits, "role", role).select("id", "personId")
@@ -110,10 +113,18 @@ def movie_credit_summary(catalog: DataFrame, credits: DataFrame) -> DataFrame:
         F.bool_or(directs).alias("directs"),
         F.min(F.when(directs, F.col("name"))).alias("director"),
     )
-    titles = people.groupBy("catalogId").agg(
-        F.count_if("acts").alias("actorCount"),
-        F.count_if("directs").alias("directorCount"),
-        F.expr("listagg(director, '; ') WITHIN GROUP (ORDER BY personId) AS directors"),
+    # Names are sorted and joined per range of person ids, so a vast list is built by many tasks
+    # and its title only has to put the finished stretches together.
+    stretch = F.expr(f"if(director IS NULL, NULL, shiftright(personId, {_STRETCH_BITS})) stretch")
+    stretches = people.groupBy("catalogId", stretch).agg(
+        F.count_if("acts").alias("actors"),
+        F.count_if("directs").alias("directors"),
+        F.expr("listagg(director, '; ') WITHIN GROUP (ORDER BY personId) AS names"),
+    )
+    titles = stretches.groupBy("catalogId").agg(
+        F.sum("actors").alias("actorCount"),
+        F.sum("directors").alias("directorCount"),
+        F.expr("listagg(names, '; ') WITHIN GROUP (ORDER BY stretch) AS directors"),
     )
     return (
         left_enrich(catalog, titles, ["catalogId"])

@@ -57,7 +57,7 @@ RATINGS_IDS = [*(f"tt{number}" for number in range(60)), *["tt7"] * 8]
 TITLE_IDS = [*(f"tm{number}" for number in range(25)), *["tm3", " tm3 "] * 6, "TM3", *BLANKS]
 PERSON_IDS = [
     *BLANKS,
-    *["007", "17.0", "unknown", "9" * 20, "5000000000", "-4", *["9"] * 8],
+    *["007", "17.0", "unknown", "9" * 20, "5000000000", "65536", "-4", *["9"] * 8],
     *map(str, range(1, 14)),
 ]
 NAMES = [*BLANKS, "Ada", " Ada ", "ada", "Bo", "Émile", "Zed; Jr", "🎬", "～"]

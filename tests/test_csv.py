@@ -10,6 +10,7 @@ from filmstrata.functions.csv_text import data_records, header_fields, record_fi
 from filmstrata.operators.schema import ColumnClashError
 from filmstrata.sources.csv_files import csv_scan, csv_scan_by_year, read_csv_folder
 from filmstrata.sources.sections import cut_sections
+from tests import support
 from tests.support import bag, files_frame, tuples, write_files
 
 FIELDS = strategies.text('a ,"\\\n\r🎬', max_size=5)
@@ -74,7 +75,8 @@ def test_sections_hold_the_header_and_every_record_once(records, size):
 def test_a_large_file_is_read_in_sections(spark, tmp_path):
     write_files(tmp_path, {"é 1%/big.csv": "h\n" + '"a\nb"\n' * 100 + "end", "small.csv": "h\nx"})
     files = read_csv_folder(spark, str(tmp_path), max_whole_bytes=400)
-    assert max(len(content) for _, content in tuples(files)) < 60
+    with support.settings(spark, {"spark.sql.sources.binaryFile.maxLength": 400}):
+        assert max(len(content) for _, content in tuples(files)) < 60
     assert bag(files.select("path", F.explode(data_records("content")))) == {
         ("é 1%/big.csv", '"a\nb"'): 100,
         ("é 1%/big.csv", "end"): 1,
