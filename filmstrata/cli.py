@@ -50,7 +50,7 @@ def _query(arguments: argparse.Namespace) -> None:
 def _sql(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(arguments)
     for table in warehouse.tables():
-        warehouse.read(table)
+        warehouse.publish(table)
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 

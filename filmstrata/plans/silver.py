@@ -1,7 +1,7 @@
 """The silver layer: typed, deduplicated movies from each source, and the two linked.
 
-Every function is a lazy transformation of raw text tables. Those that return candidates hold no
-state, so the streaming jobs use them as they are.
+The steps are lazy transformations of raw text tables. Those that return candidates hold no state,
+so the streaming jobs use them as they are.
 """
 
 from collections.abc import Sequence

@@ -48,7 +48,7 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.file_format = file_format
         self._prefix = prefix
-        self._published: dict[str, int] = {}
+        self._schemas: dict[Version, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -85,18 +85,13 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """Scan the table's latest complete version, also if another session wrote it."""
-        version = self.folder(table).latest()
-        if version is None:
-            raise TableNotFoundError(f"There is no table {table} under {self.root}.")
-        if self._published.get(table) != version.number:
-            schema = self.spark.read.load(version.path, self.file_format).schema
-            self._publish(table, version, schema)
-        return self.spark.table(self.sql_name(table))
+        version = self._latest(table)
+        return self.spark.read.load(version.path, self.file_format, self._schemas.get(version))
 
     def replace(self, df: DataFrame, table: str, label: str = "") -> DataFrame:
         """Replace the table's rows and schema, and return the stored table."""
-        self._publish(table, self.folder(table).write(df, label), df.schema)
-        return self.spark.table(self.sql_name(table))
+        self._schemas[self.folder(table).write(df, label)] = df.schema
+        return self.publish(table)
 
     def overwrite(self, df: DataFrame, table: str, label: str = "") -> DataFrame:
         """Replace the table's rows, but refuse to change its column names or types."""
@@ -119,17 +114,25 @@ class Warehouse:
         statement = f"CREATE DATABASE IF NOT EXISTS {self.sql_name(layer)} LOCATION :path"
         self.spark.sql(statement, {"path": f"{self.root}/{layer}"})
 
-    def _publish(self, table: str, version: Version, schema: StructType) -> None:
-        name, catalog = self.sql_name(table), self.spark.catalog
+    def publish(self, table: str) -> DataFrame:
+        """Point the catalog at the table's latest version, as every write does, and return it."""
+        path, rows = self._latest(table).path, self.read(table)
+        name, catalog, schema = self.sql_name(table), self.spark.catalog, rows.schema
         self.create_layer(table.split(".")[0])
         if not catalog.tableExists(name):
-            catalog.createTable(name, version.path, self.file_format, schema)
+            catalog.createTable(name, path, self.file_format, schema)
         elif catalog.getTable(name).tableType != "EXTERNAL":
             # Dropping a managed table would delete files that the warehouse did not write.
             raise ValueError(f"The catalog has another table named {name}; choose a prefix.")
         elif self.spark.table(name).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": version.path})
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
         else:
             self.spark.sql(f"DROP TABLE {name}")
-            catalog.createTable(name, version.path, self.file_format, schema)
-        self._published[table] = version.number
+            catalog.createTable(name, path, self.file_format, schema)
+        return rows
+
+    def _latest(self, table: str) -> Version:
+        version = self.folder(table).latest()
+        if version is None:
+            raise TableNotFoundError(f"There is no table {table} under {self.root}.")
+        return version

@@ -32,6 +32,7 @@ def test_only_a_replace_may_change_the_schema(spark, warehouse, changed):
     assert tuples(warehouse.read(TABLE)) == [(1, "x")]
     new_rows = frame(spark, changed, [])
     assert warehouse.replace(new_rows, TABLE).dtypes == new_rows.dtypes
+    assert spark.table(warehouse.sql_name(TABLE)).dtypes == new_rows.dtypes
 
 
 def test_an_overwrite_ignores_nullability_and_column_order(spark, warehouse):
@@ -48,6 +49,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert warehouse.overwrite(stored.where("id > 0"), TABLE).count() == 2
 
 
+def test_warehouses_with_the_same_names_read_their_own_rows(spark, tmp_path):
+    warehouses = {size: Warehouse(spark, str(tmp_path / str(size)), "twin_") for size in (1, 2)}
+    for size, warehouse in warehouses.items():
+        warehouse.overwrite(spark.range(size), TABLE)
+    assert all(warehouse.read(TABLE).count() == size for size, warehouse in warehouses.items())
+
+
 def test_other_formats_and_awkward_folder_names(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's 100% é"), "orc_", file_format="orc")
     for size in (1, 2):
