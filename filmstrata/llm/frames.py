@@ -1,8 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import splittable_join
@@ -10,6 +11,7 @@ from filmstrata.scratch import materialize_counting
 
 BROADCAST_SETTING = "spark.filmstrata.corpus.maxBroadcastValues"
 _MAX_BROADCAST_VALUES = 1_000_000
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def or_empty(column: str) -> Column:
@@ -50,3 +52,14 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """
     rows = boxed(docs).withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
     return join_lookup(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a job's shuffle files as soon as its result is stored."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
