@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.llm import exact_dedup, secrets
+from filmstrata.llm import exact_dedup, jaccard, packing, pieces, repeats, secrets
 from filmstrata.llm.spans import listed
 from filmstrata.llm.tables import read_table
+from filmstrata.llm.words import tokenizer_file
+
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +26,35 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.near_duplicates(docs, words=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more from before, and a hash of the rest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to it again."""
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in sequences of 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
