@@ -5,7 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.llm import exact_dedup, jaccard, packing, pieces, repeats, secrets
+from filmstrata.llm import (
+    exact_dedup,
+    jaccard,
+    packing,
+    page_diff,
+    pieces,
+    pii,
+    range_join,
+    repeats,
+    secrets,
+    toxicity,
+)
+from filmstrata.llm.pii_labelers import BASE_KINDS
 from filmstrata.llm.spans import listed
 from filmstrata.llm.tables import read_table
 from filmstrata.llm.words import tokenizer_file
@@ -14,6 +26,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# A quarter of the documents, whose labels are kept back for measuring the toxicity model.
+_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens, and how many of the basic kinds."""
@@ -21,6 +36,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, [rule.kind for rule in secrets.BASE_RULES])
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how many addresses and numbers of each kind."""
+    return _span_report(pii.find_pii(read_table(spark, data_dir, "documents")), BASE_KINDS)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article as plain text, without the site's template."""
+    extracted = page_diff.extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_shared_lines")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the same text and which of them stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -32,6 +59,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicates(docs, words=4, threshold=0.85)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        F.expr(_HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.93 or more within its label, and its group of such links."""
+    return range_join.similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more from before, and a hash of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
@@ -55,6 +99,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but the held-out ones."""
+    return read_table(spark, data_dir, "labels").where(~F.expr(_HELD_OUT))
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
