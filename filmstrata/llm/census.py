@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.arrays import binary_rows, changes, flat_bytes, run_starts, stable_order
+from filmstrata.llm.arrays import binary_rows, changes, flat_bytes, stable_order
 
 _HASHES_PER_CHUNK = 2**19
 _HASHES_PER_SHARD = 2**20
