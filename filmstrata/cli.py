@@ -1,4 +1,4 @@
-"""The command line: refresh a warehouse, ask it in SQL, or run one of the named queries."""
+"""The command line: refresh, ask, report on or copy a warehouse, or run a named query."""
 
 import argparse
 import inspect
@@ -8,11 +8,18 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstrata.plans import bronze, refresh
+from filmstrata.plans import incremental, refresh, reports, storage
+from filmstrata.plans.landing import LandingArea
 from filmstrata.plans.layout import YEARS, delivery_layout
 from filmstrata.session import build_session
 from filmstrata.sources.archives import read_archives
-from filmstrata.sources.warehouse import PREFIX_SETTING, ROOT_SETTING, Warehouse
+from filmstrata.sources.warehouse import (
+    FORMAT_SETTING,
+    FORMATS,
+    PREFIX_SETTING,
+    ROOT_SETTING,
+    Warehouse,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -41,6 +48,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     spark = build_session()
+    spark.conf.set(FORMAT_SETTING, arguments.format)
     if arguments.warehouse:
         spark.conf.set(ROOT_SETTING, arguments.warehouse)
         spark.conf.set(PREFIX_SETTING, arguments.prefix)
@@ -54,6 +62,23 @@ def _sql(arguments: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    warehouse = _warehouse(arguments)
+    if arguments.name:
+        _deliver(reports.stored_report(warehouse, arguments.name), arguments)
+    else:
+        summary = reports.run_reports(warehouse, arguments.output)
+        summary.orderBy("place", "report").show(arguments.rows, truncate=60)
+
+
+def _copy(arguments: argparse.Namespace) -> None:
+    target = _warehouse(arguments)
+    source = Warehouse(target.spark, arguments.source)
+    storage.copy_tables(source, target, source.tables())
+    findings = storage.compare_tables(source, target, source.tables())
+    findings.show(2 * len(source.tables()), truncate=False)
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(arguments)
     years = range(arguments.first_year, arguments.last_year + 1)
@@ -63,16 +88,22 @@ def _refresh(arguments: argparse.Namespace) -> None:
     if arguments.archives:
         archives = read_archives(warehouse.spark, arguments.archives)
         refresh.refresh_from_archives(warehouse, archives, layout, arguments.strict)
+    elif arguments.delivery:
+        folder = arguments.delivery
+        refresh.refresh_from_folder(warehouse, folder, layout, arguments.strict, arguments.lenient)
+    elif arguments.add:
+        landing = LandingArea.of(warehouse)
+        landing.land_pending(read_archives(warehouse.spark, arguments.add))
+        incremental.refresh_incrementally(warehouse, landing.files(), layout, arguments.strict)
+        refresh.store_reports(warehouse)
     else:
-        if arguments.delivery:
-            bronze.load_folder(warehouse, arguments.delivery, layout)
-        refresh.refresh_models(warehouse, layout, arguments.strict, arguments.resume)
+        refresh.refresh_models(warehouse, layout, arguments.strict, resume=True)
         refresh.store_reports(warehouse)
     refresh.table_counts(warehouse, layout).show(truncate=False)
 
 
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), arguments.warehouse, arguments.prefix)
+    return Warehouse(build_session(), arguments.warehouse, arguments.prefix, arguments.format)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -88,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     naming = argparse.ArgumentParser(add_help=False)
     naming.add_argument("--prefix", default="", help="put before the layers' database names")
+    naming.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="of tables written")
     stored = argparse.ArgumentParser(add_help=False, parents=[naming])
     stored.add_argument("warehouse", help="shared folder that holds the tables")
 
@@ -105,12 +137,22 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="for example 'SELECT count(*) FROM gold.movies'")
     sql.set_defaults(run=_sql)
 
+    report = commands.add_parser("report", parents=[stored, result], help="report on stored facts")
+    report.add_argument("name", nargs="?", choices=reports.REPORTS, help="one report, not all")
+    report.set_defaults(run=_report)
+
+    copy = commands.add_parser("copy", parents=[stored], help="copy all tables and compare them")
+    copy.add_argument("--source", required=True, help="the warehouse to copy from")
+    copy.set_defaults(run=_copy)
+
     rebuild = commands.add_parser("refresh", parents=[stored], help="rebuild tables and reports")
     source = rebuild.add_mutually_exclusive_group(required=True)
     source.add_argument("--archives", help="a ZIP file or a folder of them, one per delivery")
+    source.add_argument("--add", help="like --archives, but update only what new files touch")
     source.add_argument("--delivery", help="folder of a single unpacked delivery")
     source.add_argument("--resume", action="store_true", help="finish from the stored bronze layer")
     rebuild.add_argument("--strict", action="store_true", help="stop at malformed numbers")
+    rebuild.add_argument("--lenient", action="store_true", help="load a --delivery that has gaps")
     rebuild.add_argument("--catalog-folder", default="catalog")
     rebuild.add_argument("--ratings-folder", default="ratings")
     rebuild.add_argument("--listing-name", default="movies", help="listing files are NAME_YEAR.csv")

@@ -1,7 +1,7 @@
 """Folder operations on whatever file system the Spark session can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -27,10 +27,22 @@ class Folder:
         """The absolute, percent-encoded address, with its scheme."""
         return self._path.toUri().toASCIIString()
 
-    def size_in_bytes(self) -> int:
-        """The total size of the files at or below this path."""
+    def size_in_bytes(self) -> int | None:
+        """The total size of the files at or below this path; None if there is no such path."""
+        if not self._file_system.exists(self._path):
+            return None
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Store a small text file in this folder."""
+        with closing(self._file_system.create(self._to_path(self._path, name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file in this folder."""
+        with closing(self._file_system.open(self._to_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match `pattern` below this folder, in name order."""
         return [status.getPath().toString() for status in self._matches(pattern)]

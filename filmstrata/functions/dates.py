@@ -16,11 +16,16 @@ _WRITTEN_DATE_SHAPE = (
 
 
 @built_once
+def written_date(text: Column | str) -> Column:
+    """A date written like 'July 16, 2019'; null for other texts and impossible days."""
+    trimmed = F.trim(text)
+    date = F.try_to_date(trimmed, _WRITTEN_DATE_FORMAT)
+    return F.when(F.rlike(trimmed, F.lit(_WRITTEN_DATE_SHAPE)), date)
+
+
 def written_year(text: Column | str) -> Column:
-    """The year of a date written like 'July 16, 2019'; null for other texts and impossible days."""
-    date = F.trim(text)
-    year = F.year(F.try_to_date(date, _WRITTEN_DATE_FORMAT))
-    return F.when(F.rlike(date, F.lit(_WRITTEN_DATE_SHAPE)), year)
+    """The year of the `written_date`."""
+    return F.year(written_date(text))
 
 
 def year_with_fallback(date_text: Column | str, year: Column | str) -> Column:

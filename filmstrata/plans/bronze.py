@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.folders import Folder
+from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.building import constant
-from filmstrata.functions.csv_text import data_records
 from filmstrata.functions.names import camel_name
-from filmstrata.operators.counts import reconcile_counts, table_row_counts
+from filmstrata.operators.counts import table_row_counts
 from filmstrata.operators.schema import add_lineage, conform_columns
 from filmstrata.plans.layout import LAYOUT, FileFamily, Layout, files_of
 from filmstrata.plans.silver import RawTables
-from filmstrata.scratch import materialize, staged
+from filmstrata.scratch import materialize, materialize_counting
 from filmstrata.session import run_together
 from filmstrata.sources import csv_files
 from filmstrata.sources.warehouse import Warehouse, compact_files
@@ -24,47 +26,136 @@ REJECTIONS_TABLE = "audit.rejected_files"
 MAX_COLUMNS = 10_000
 
 _LINEAGE_KEYS = {"fileyear", "ingestiondate", "source", "filename"}
+_LOAD = "load."
 
 logger = logging.getLogger(__name__)
 
 
+class UnusableDeliveryError(ValueError):
+    """A delivery that is loaded on its own lacks a file, or has one that cannot be loaded."""
+
+
+class UnfinishedLoadError(RuntimeError):
+    """A load stopped midway, so the raw tables do not belong together."""
+
+
+class Intake(NamedTuple):
+    """The raw rows of each family, yet to be parsed, and the files that are kept out."""
+
+    rows: dict[FileFamily, DataFrame]
+    rejections: DataFrame
+
+
+def take_in(
+    files: DataFrame, families: Sequence[FileFamily] = LAYOUT, own_spelling: bool = False
+) -> Intake:
+    """Check the header of each of the (path, content) rows in `files`, and plan the raw tables.
+
+    Columns are matched by name. A delivery loads no file of a family if one of them is missing or
+    has clashing headers. Nor does it if the tables would have over `MAX_COLUMNS` columns and it
+    brings the rarest of them. These rejections are (family, delivery, fileName, reason,
+    clashingHeaders), the headers as a JSON list.
+
+    With `own_spelling`, a column such as `personId` takes the place of the usual `person_id`.
+    """
+    headed = csv_files.with_header(files_of(csv_files.first_sections(files), families))
+    checks, troubled = materialize_counting(
+        _check_deliveries(headed, families), F.count_if(F.size("problems") > 0)
+    )
+    rejections, accepted = _problems(checks), checks.where("size(problems) = 0")
+    names = _commonest_names(accepted).take(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        too_wide, troubled = materialize(_too_wide(accepted)), True
+        rejections = rejections.unionByName(too_wide, allowMissingColumns=True)
+        names = _commonest_names(accepted.join(too_wide, ["family", "delivery"], "anti")).collect()
+    if troubled:
+        # Stored apart, the few rejected deliveries are seen to be small enough to broadcast.
+        rejections = materialize(rejections)
+        logger.warning("Some files are not loaded; see the table %s.", REJECTIONS_TABLE)
+
+    def rows(family: FileFamily) -> DataFrame:
+        own = files_of(files, [family])
+        own = own.join(rejections, ["family", "delivery"], "anti") if troubled else own
+        found = [row.spelling for row in names if row.family == family.name]
+        return _raw_rows(own, family, _table_columns(family, found, own_spelling))
+
+    planned = run_together(files.sparkSession, [partial(rows, family) for family in families])
+    return Intake(dict(zip(families, planned, strict=True)), rejections)
+
+
 def load_deliveries(
     warehouse: Warehouse, files: DataFrame, families: Sequence[FileFamily] = LAYOUT
 ) -> DataFrame:
-    """Replace the raw tables of `families` with the records of all deliveries in `files`.
+    """Replace the raw tables of `families` by `take_in`, and store and return the rejections."""
+    return _store(warehouse, take_in(files, families))
+
+
+def load_folder(
+    warehouse: Warehouse,
+    folder: str,
+    families: Sequence[FileFamily] = LAYOUT,
+    lenient: bool = False,
+) -> DataFrame:
+    """Replace the raw tables with the one delivery that lies in `folder`, and return its files.
 
-    `files` holds the files as (path, content) rows, and columns are matched by name. A delivery
-    loads no file of a family if one of them is missing or has clashing headers. These rejections
-    are stored and returned as (family, delivery, fileName, reason, clashingHeaders), the headers
-    as a JSON list.
+    With no other delivery to fall back on, a missing or rejected file is an error, raised before
+    any table is touched. If `lenient`, its family is left empty instead.
     """
-    spark, headed = warehouse.spark, csv_files.with_header(files_of(files, families))
-    # The files are read once. Each later step scans only its family, or only the headers.
-    with staged(csv_files.in_pieces(headed), spark, partition_by="family") as pieces:
-        checks = _check_deliveries(pieces, families)
-        find_problems = partial(materialize, _problems(checks))
-        find_columns = partial(_table_columns, checks.where("size(problems) = 0"), families)
-        problems, columns = run_together(spark, [find_problems, find_columns])
-
-        def load(family: FileFamily) -> None:
-            own = F.col("family") == family.name
-            accepted = pieces.where(own).join(problems.where(own), "delivery", "left_anti")
-            warehouse.replace(_raw_rows(accepted, family, columns[family.name]), family.table)
-
-        loads = [partial(load, family) for family in families]
-        rejections, *_ = run_together(spark, [partial(_report, warehouse, problems), *loads])
-    return rejections
-
-
-def _report(warehouse: Warehouse, problems: DataFrame) -> DataFrame:
-    if not problems.isEmpty():
-        logger.warning("Some files are not loaded; see the table %s.", REJECTIONS_TABLE)
-    return warehouse.replace(problems, REJECTIONS_TABLE)
+    spark, name = warehouse.spark, Folder(warehouse.spark, folder).path.rpartition("/")[2]
+    paths = [path for family in families for path in family.files]
+    sizes = {path: Folder(spark, f"{folder}/{path}").size_in_bytes() for path in paths}
+    if not lenient and (missing := [path for path, size in sizes.items() if size is None]):
+        raise UnusableDeliveryError(f"{folder} lacks {', '.join(missing)}.")
+    empty = constant([path for path, size in sizes.items() if size == 0], "array<string>")
+    files = csv_files.with_empty_files(
+        csv_files.read_csv_folder(spark, folder), spark.range(1).select(F.explode(empty))
+    ).withColumn("path", F.concat(F.lit(f"{name}/"), "path"))
+    intake = take_in(files, families, own_spelling=True)
+    if not lenient and (rejected := intake.rejections.collect()):
+        raise UnusableDeliveryError("; ".join(" ".join(filter(None, row[2:])) for row in rejected))
+    _store(warehouse, intake)
+    return files
+
+
+def _store(warehouse: Warehouse, intake: Intake) -> DataFrame:
+    """All tables get the load's number. The rejections go last, and so mark it as finished."""
+    tables = [REJECTIONS_TABLE, *(family.table for family in (*LAYOUT, *intake.rows))]
+    label = f"{_LOAD}{max(_load_number(warehouse.label(table)) for table in set(tables)) + 1}"
+    writes = [partial(warehouse.replace, rows, f.table, label) for f, rows in intake.rows.items()]
+    run_together(warehouse.spark, writes)
+    return warehouse.replace(intake.rejections, REJECTIONS_TABLE, label)
+
+
+def append_rows(warehouse: Warehouse, rows: DataFrame, family: FileFamily) -> None:
+    """Add rows from `take_in` to a raw table, with the columns that one load of all would give."""
+    stored, lineage = warehouse.read(family.table), _lineage_columns(family)
+    found = sorted({*stored.columns, *rows.columns}.difference(lineage))
+    names = [*_table_columns(family, found, own_spelling=False), *lineage]
+    both = rows.unionByName(stored.limit(0), allowMissingColumns=True)
+    warehouse.append(both.select(*names), family.table, warehouse.label(family.table))
+
+
+def _lineage_columns(family: FileFamily) -> tuple[str, ...]:
+    return *family.year_column, "ingestionDate", "source", "fileName"
+
+
+def _load_number(label: str) -> int:
+    return int(label.removeprefix(_LOAD)) if label.startswith(_LOAD) else 0
+
+
+def unfinished_tables(warehouse: Warehouse, layout: Layout = LAYOUT) -> list[str]:
+    """The raw tables that were last replaced by a load that did not reach its end."""
+    reports = warehouse.folder(REJECTIONS_TABLE).versions()
+    finished = {_load_number(report.label) for report in reports}
+    loads = {family.table: _load_number(warehouse.label(family.table)) for family in layout}
+    # The reports of old loads may have been cleared away.
+    oldest = min(finished, default=0)
+    return [table for table, load in loads.items() if load > oldest and load not in finished]
 
 
 def find_rejections(files: DataFrame, families: Sequence[FileFamily] = LAYOUT) -> DataFrame:
-    """The rejections that `load_deliveries` would report, found without loading anything."""
-    headed = csv_files.with_header(files_of(files, families))
+    """The missing files and header clashes that a load would report, without loading anything."""
+    headed = csv_files.with_header(files_of(csv_files.first_sections(files), families))
     return _problems(_check_deliveries(headed, families))
 
 
@@ -81,6 +172,7 @@ def _check_deliveries(headed: DataFrame, families: Sequence[FileFamily]) -> Data
     )
     deliveries = headed.groupBy("family", "delivery").agg(
         F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"),
+        F.max_by("path", F.struct(F.size("names"), "path")).alias("widest"),
         F.collect_set("relativePath").alias("present"),
         F.collect_set(F.when(csv_files.has_clash(), clash)).alias("clashes"),
     )
@@ -95,74 +187,62 @@ def _check_deliveries(headed: DataFrame, families: Sequence[FileFamily]) -> Data
         ),
     )
     problems = F.concat(missing, "clashes").alias("problems")
-    return deliveries.select("family", "delivery", "names", problems)
+    return deliveries.select("family", "delivery", "names", "widest", problems)
+
+
+def _listed_names(accepted: DataFrame) -> DataFrame:
+    return accepted.withColumn("name", F.explode("names")).withColumn("key", F.lower("name"))
+
+
+def _commonest_names(accepted: DataFrame) -> DataFrame:
+    """(family, key, spelling) for every column, those of many and of narrow deliveries first."""
+    return (
+        _listed_names(accepted.withColumn("width", F.size("names")))
+        .groupBy("family", "key")
+        .agg(F.min("name").alias("spelling"), row_count("uses"), F.min("width").alias("width"))
+        .orderBy(F.col("width") / F.col("uses"), "family", "key")
+        .select("family", "key", "spelling")
+    )
 
 
-def _table_columns(accepted: DataFrame, families: Sequence[FileFamily]) -> dict[str, list[str]]:
-    """Each family's usual columns, followed by the further ones that its files have."""
-    found = (
-        accepted.select("family", F.explode("names").alias("name"))
-        .groupBy("family", F.lower("name").alias("key"))
-        .agg(F.min("name"))
-        .orderBy("family", "key")
-        .take(MAX_COLUMNS + 1)
+def _too_wide(accepted: DataFrame) -> DataFrame:
+    admitted = _commonest_names(accepted).limit(MAX_COLUMNS)
+    return (
+        _listed_names(accepted)
+        .join(admitted, ["family", "key"], "anti")
+        .selectExpr("family", "delivery", "widest AS fileName", "'too_many_columns' AS reason")
+        .distinct()
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have over {MAX_COLUMNS} columns; do they lack their headers?")
-    columns = {family.name: {name.lower(): name for name in family.columns} for family in families}
-    for family, key, spelling in found:
-        columns[family].setdefault(key, spelling)
-    return {family: list(spellings.values()) for family, spellings in columns.items()}
 
 
-def _raw_rows(pieces: DataFrame, family: FileFamily, columns: list[str]) -> DataFrame:
+def _table_columns(family: FileFamily, found: list[str], own_spelling: bool) -> list[str]:
+    """The family's usual columns, followed by the further ones that its files have."""
+    respelled = {camel_name(name): name for name in found if own_spelling}
+    usual = (respelled.get(camel_name(name), name) for name in family.columns)
+    spellings = {}
+    for name in (*usual, *sorted(found, key=lambda name: name.removeprefix("file__").lower())):
+        spellings.setdefault(name.lower(), name)
+    return list(spellings.values())
+
+
+def _raw_rows(files: DataFrame, family: FileFamily, columns: list[str]) -> DataFrame:
+    indexed = csv_files.with_indexes(csv_files.with_header(files), columns)
+    pieces = csv_files.in_pieces(indexed.select("path", "fileYear", "indexes", "content"))
     # Evening out before the fields are split also spreads the work of one very large file.
-    fields = csv_files.with_fields(compact_files(pieces), columns)
+    fields = csv_files.with_fields(compact_files(pieces))
     # No safe name has two underscores in a row, so this prefix cannot cause a new clash.
     values = {
         f"file__{name}" if name.lower() in _LINEAGE_KEYS else name: value
         for name, value in csv_files.field_values(columns).items()
     }
-    lineage = (*family.year_column, "ingestionDate", "source", "fileName")
+    lineage = _lineage_columns(family)
     return conform_columns(
         add_lineage(fields, family.source, F.col("path")), values | {name: name for name in lineage}
     )
 
 
-def load_folder(warehouse: Warehouse, folder: str, families: Sequence[FileFamily] = LAYOUT) -> None:
-    """Replace the raw tables with the single delivery that lies unpacked in `folder`.
-
-    With no other delivery to fall back on, a missing file or a clash of headers is an error, and
-    it is raised before any table is touched.
-    """
-    spark = warehouse.spark
-    scans = [
-        (bronze_yearly if family.years else bronze_file)(spark, folder, family)
-        for family in families
-    ]
-    writes = [
-        partial(warehouse.replace, compact_files(rows), family.table)
-        for rows, family in zip(scans, families, strict=True)
-    ]
-    run_together(spark, writes)
-
-
-def bronze_file(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
-    """The raw rows, with lineage, of a family that is one file in the delivery `folder`."""
-    path = f"{folder}/{family.pattern}"
-    return add_lineage(csv_files.csv_scan(spark, path), family.source, F.lit(path))
-
-
-def bronze_yearly(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
-    """The raw rows, with lineage, of a family of yearly files in the delivery `folder`."""
-    pattern = f"{folder}/{family.pattern}"
-    rows = csv_files.csv_scan_by_year(spark, pattern, family.years)
-    path = F.replace(F.lit(pattern), F.lit("{year}"), F.col("fileYear").cast("string"))
-    return add_lineage(rows, family.source, path)
-
-
-def raw_tables(warehouse: Warehouse, layout: Layout = LAYOUT) -> RawTables:
-    """The stored inputs of the silver layer, without the further columns that files brought."""
+def raw_tables(warehouse: Warehouse, layout: Layout = LAYOUT, *carried: str) -> RawTables:
+    """The stored inputs of the silver layer: their usual columns, and any `carried` ones."""
 
     def usual_columns(family: FileFamily) -> DataFrame:
         table = warehouse.read(family.table)
@@ -173,7 +253,7 @@ def raw_tables(warehouse: Warehouse, layout: Layout = LAYOUT) -> RawTables:
             for name in family.columns
         }
         kept = {name: stored for name, stored in found.items() if stored}
-        return conform_columns(table, kept | {name: name for name in family.year_column})
+        return conform_columns(table, kept | {n: n for n in (*family.year_column, *carried)})
 
     return RawTables(*map(usual_columns, (layout.titles, layout.credits, layout.merged)))
 
@@ -182,13 +262,3 @@ def row_counts(warehouse: Warehouse, families: Sequence[FileFamily] = LAYOUT) ->
     """Count the stored raw tables: (table_name, row_count), the names without their layer."""
     tables = {family.table.split(".")[1]: warehouse.read(family.table) for family in families}
     return table_row_counts(tables)
-
-
-def reconcile(
-    warehouse: Warehouse, files: DataFrame, families: Sequence[FileFamily] = LAYOUT.catalog
-) -> DataFrame:
-    """Count the files' records anew, rejected files included, and compare the stored tables."""
-    records = F.sum(F.size(data_records("content")))
-    raw = files_of(files, families).groupBy("family").agg(records)
-    stored = table_row_counts({family.name: warehouse.read(family.table) for family in families})
-    return reconcile_counts(raw, stored)

@@ -8,6 +8,9 @@ from filmstrata.functions.numbers import bucket_label
 
 GOLD_TABLE = "gold.movies"
 
+# The movie that a linked or fact row belongs to: its `match_key` and year, as SQL.
+FACT_KEY = ("lower(title COLLATE UNICODE) COLLATE UTF8_BINARY", "releaseYear")
+
 # The runtime buckets and the minutes at which the next one starts. The dashes are en dashes.
 RUNTIME_EDGES = (60, 90, 120)
 RUNTIME_BUCKETS = ("Under 1h", "60–89 min", "90–119 min", "120+ min")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.sources.archives import archive_extract, read_manifests, skip_loaded
-from filmstrata.sources.csv_files import read_csv_folder
+from filmstrata.sources.csv_files import read_csv_folder, with_empty_files
 from filmstrata.sources.tables import SCHEMAS
 from filmstrata.sources.versions import VersionedFolder
 from filmstrata.sources.warehouse import Warehouse
@@ -55,14 +55,13 @@ class LandingArea:
 
     def files(self) -> DataFrame:
         """The landed CSV files as (path, content), each path starting with its archive's id."""
-        # Spark's file scan skips empty files, but an empty file is not a missing one.
         empty = (
             read_manifests(self.spark, self.root)
             .where("bytes = 0 AND endswith(path, '.csv')")
-            .selectExpr("concat(archiveId, '/', path) AS path", "'' AS content")
+            .selectExpr("concat(archiveId, '/', path) AS path")
             .distinct()
         )
-        return read_csv_folder(self.spark, self.root).unionByName(empty)
+        return with_empty_files(read_csv_folder(self.spark, self.root), empty)
 
     def _record(self, archives: DataFrame, id_column: str, status: Column) -> None:
         entries = archives.select(

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -76,7 +78,7 @@ def delivery_layout(
 
     def yearly(name: str, file_name: str, *columns: str) -> FileFamily:
         pattern = f"{ratings_folder}/{{year}}/{file_name}_{{year}}.csv"
-        return FileFamily("ratings", name, pattern, columns, years)
+        return FileFamily("ratings", name, pattern, columns, tuple(years))
 
     figures = ("Duration", "Rating", "Votes", "Movie_Link")
     return Layout(
@@ -113,6 +115,9 @@ def with_family(files: DataFrame, families: Iterable[FileFamily]) -> DataFrame:
     return located.select("*", "_role.*").drop("_role")
 
 
-def files_of(files: DataFrame, families: Iterable[FileFamily]) -> DataFrame:
+def files_of(files: DataFrame, families: Sequence[FileFamily]) -> DataFrame:
     """The rows of `with_family` that belong to one of `families`."""
-    return with_family(files, families).where(F.isnotnull("family"))
+    # Unlike the lookup of the family, this rough test is one that a scan can apply.
+    marks = (max(family.pattern.split("{year}"), key=len) for family in families)
+    likely = reduce(or_, (F.col("path").contains(mark) for mark in marks))
+    return with_family(files.where(likely), families).where(F.isnotnull("family"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.dates import written_date
 from filmstrata.operators.dedup import best_per_key
-from filmstrata.operators.joins import LINK, join_on_link, null_safe_join
+from filmstrata.operators.joins import LINK, join_on_link, left_enrich, null_safe_join
 from filmstrata.operators.schema import union_drifting
 from filmstrata.plans import silver
 from filmstrata.plans.silver import BEST_RATING, MOVIE_KEY, MOVIE_LINK, RATINGS_TABLE
@@ -16,6 +17,10 @@ _FIGURES = ("imdbId", "imdbRating", "imdbVotes")
 
 _FEED_COLUMNS = ("catalogId", "title", "releaseYear", "imdbRating", "imdbVotes", "hasImdbMatch")
 
+_ACTION = """CASE
+    WHEN before IS NULL THEN 'inserted' WHEN before = after THEN 'unchanged' ELSE 'updated'
+    END AS action"""
+
 
 def split_newest_folder(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw ratings into the rows of all earlier year folders and those of the newest."""
@@ -30,15 +35,48 @@ def upsert_ratings(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     A stored row gives way only to a strictly better one, so merging twice changes nothing.
     Returns the merged table with an `action`: 'inserted', 'updated' or 'unchanged'.
     """
-    stored = warehouse.read(RATINGS_TABLE)
-    states = _before_and_after(stored, silver.ratings_candidates(batch))
-    action = F.expr(
-        "CASE WHEN before IS NULL THEN 'inserted' WHEN before = after THEN 'unchanged' "
-        "ELSE 'updated' END AS action"
+    changes = merge_ratings(warehouse, materialize(silver.ratings_candidates(batch)))
+    merged = warehouse.read(RATINGS_TABLE)
+    marked = null_safe_join(merged, changes.select(*MOVIE_KEY, "action"), MOVIE_KEY, "left")
+    return marked.fillna({"action": "unchanged"})
+
+
+def merge_ratings(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
+    """Let stored clean `candidates` contest their keys, and store and return only the winners."""
+    rivals = rows_of_movies(warehouse.read(RATINGS_TABLE), candidates)
+    outcomes = _before_and_after(rivals, candidates).selectExpr("after.*", _ACTION)
+    changes = outcomes.where("action <> 'unchanged'")
+    warehouse.upsert(changes.drop("action"), RATINGS_TABLE, MOVIE_KEY)
+    return changes
+
+
+def rows_of_movies(table: DataFrame, movies: DataFrame) -> DataFrame:
+    """The rows of `table` with a title and year that `movies` has. Few of those need no shuffle."""
+    return null_safe_join(table, movies.select(*MOVIE_KEY), MOVIE_KEY, "left_semi")
+
+
+def backfill_ratings(merged: DataFrame, listing: DataFrame, details: DataFrame) -> DataFrame:
+    """The clean ratings as if the merged files had lost no row, with the `action` that makes.
+
+    A listed movie is recovered if the merged file of its year folder lacks its id. It takes the
+    earliest readable release date that the folder's details have for that id.
+    """
+    key = ["id", "file_year"]
+
+    def identified(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("id", silver.ratings_id("movie_link")).where("id <> ''")
+
+    sightings = union_drifting(
+        [
+            identified(merged).selectExpr(*key, "true AS present"),
+            identified(details).select(*key, "release_date"),
+        ]
     )
-    merged = materialize(states.select("after.*", action))
-    warehouse.overwrite(merged.drop("action"), RATINGS_TABLE)
-    return merged
+    earliest = F.min_by("release_date", written_date("release_date")).alias("release_date")
+    known = sightings.groupBy(*key).agg(F.bool_or("present").alias("present"), earliest)
+    recovered = left_enrich(identified(listing), known, key).where("present IS NULL")
+    states = _before_and_after(*map(silver.ratings_candidates, (merged, recovered)))
+    return states.selectExpr("after.*", _ACTION)
 
 
 def _before_and_after(earlier: DataFrame, batch: DataFrame) -> DataFrame:

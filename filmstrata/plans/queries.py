@@ -3,16 +3,29 @@
 The jobs store into the session's warehouse, which is a new one for every run unless one is set.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.folders import Folder
 from filmstrata.operators.ordering import preview
-from filmstrata.plans import bronze, gold, maintenance, refresh, reports, silver, storage
+from filmstrata.plans import (
+    bronze,
+    gold,
+    incremental,
+    lineage,
+    maintenance,
+    reconciliation,
+    refresh,
+    reports,
+    silver,
+    storage,
+)
 from filmstrata.plans.landing import LandingArea
 from filmstrata.plans.layout import LAYOUT, FileFamily
 from filmstrata.plans.views import catalog_view, gold_view, raw_view
 from filmstrata.scratch import scratch_path
-from filmstrata.sources.tables import read_table, table_path
+from filmstrata.sources.tables import read_table, read_tables, table_path
 from filmstrata.sources.warehouse import Warehouse
 
 
@@ -72,7 +85,15 @@ def bronze_reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog files and show how many of their records did not reach the raw tables."""
     warehouse, files = Warehouse.for_session(spark), read_table(spark, data_dir, "landing_files")
     bronze.load_deliveries(warehouse, files, LAYOUT.catalog)
-    return bronze.reconcile(warehouse, files)
+    return reconciliation.reconcile(warehouse, files)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files and store, per delivery and family, the records found, stored and lost."""
+    warehouse, files = Warehouse.for_session(spark), read_table(spark, data_dir, "landing_files")
+    bronze.load_deliveries(warehouse, files)
+    accounts = reconciliation.reconcile_deliveries(warehouse, files)
+    return warehouse.replace(accounts, reconciliation.DELIVERIES_TABLE)
 
 
 def bronze_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,24 +133,39 @@ def gold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(gold.GOLD_TABLE)
 
 
+def _facts(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """The fact table that the session's warehouse holds, or else one computed from the inputs."""
+    warehouse = Warehouse.for_session(spark)
+    if warehouse.exists(gold.GOLD_TABLE):
+        return warehouse.read(gold.GOLD_TABLE)
+    return gold_view(spark, data_dir, *details)
+
+
 def titles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies of each release year."""
-    return reports.titles_per_year(gold_view(spark, data_dir))
+    return reports.titles_per_year(_facts(spark, data_dir))
 
 
 def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twenty most productive directors and give their mean rating."""
-    return reports.top_directors(gold_view(spark, data_dir))
+    return reports.top_directors(_facts(spark, data_dir))
 
 
 def certification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the movies of each age certification."""
-    return reports.certification_counts(gold_view(spark, data_dir, "ageCertification"))
+    return reports.certification_counts(_facts(spark, data_dir, "ageCertification"))
 
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show any hundred rows of the fact table."""
-    return preview(gold_view(spark, data_dir, *silver.FACT_DETAILS))
+    return preview(_facts(spark, data_dir, *silver.FACT_DETAILS))
+
+
+def stored_gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table, then deliver all reports from it alone and list them side by side."""
+    warehouse = Warehouse.for_session(spark)
+    refresh.build_models(warehouse, raw_view(spark, data_dir))
+    return reports.run_reports(warehouse, scratch_path(spark, "reports"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +174,36 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(Warehouse.for_session(spark), files)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, cut: datetime | None = None
+) -> DataFrame:
+    """Build all tables from the files up to a time, add the later ones, and mark what changed."""
+    warehouse, files = Warehouse.for_session(spark), read_table(spark, data_dir, "landing_files")
+    earlier = files.where(files.modified_at <= cut) if cut else incremental.earlier_half(files)
+    incremental.refresh_incrementally(warehouse, earlier)
+    before = warehouse.read(gold.GOLD_TABLE)
+    incremental.refresh_incrementally(warehouse, files)
+    return incremental.with_fact_actions(before, warehouse.read(gold.GOLD_TABLE))
+
+
+def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, and name the files behind each fact row's title, director and rating."""
+    warehouse = Warehouse.for_session(spark)
+    refresh.full_refresh(warehouse, read_table(spark, data_dir, "landing_files"))
+    return lineage.fact_lineage(warehouse)
+
+
+def warehouse_format_migration(
+    spark: SparkSession, data_dir: str, formats: tuple[str, str] = ("orc", "parquet")
+) -> DataFrame:
+    """Build all tables in one format, copy them to a warehouse in another, and compare the two."""
+    first, second = (Warehouse.scratch(spark, file_format) for file_format in formats)
+    refresh.full_refresh(first, read_table(spark, data_dir, "landing_files"))
+    tables = [*(family.table for family in LAYOUT), *refresh.MODEL_TABLES]
+    storage.copy_tables(first, second, tables)
+    return storage.compare_tables(first, second, tables)
+
+
 def archive_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered archives to the stored fact table, its checks and its reports."""
     archives = read_table(spark, data_dir, "landing_archives")
@@ -156,9 +222,8 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw credits in as few files as their size calls for, and read them back."""
     size = Folder(spark, table_path(data_dir, "catalog_credits")).size_in_bytes()
     credits = read_table(spark, data_dir, "catalog_credits")
-    return storage.compact_table(
-        Warehouse.for_session(spark), credits, LAYOUT.credits.table, storage.file_budget(size)
-    )
+    table, budget = "bronze.catalog_credits_compact", storage.file_budget(size)
+    return storage.compact_table(Warehouse.for_session(spark), credits, table, budget)
 
 
 def gold_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +239,12 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.upsert_ratings(warehouse, newest)
 
 
+def ratings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the clean ratings from the listing and detail files, and mark what that changes."""
+    names = ("ratings_merged", "ratings_listing", "ratings_details")
+    return maintenance.backfill_ratings(*read_tables(spark, data_dir, *names))
+
+
 def ratings_folder_retraction(
     spark: SparkSession, data_dir: str, file_year: int = 2020
 ) -> DataFrame:

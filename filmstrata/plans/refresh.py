@@ -1,5 +1,6 @@
 """Refreshing the warehouse, each layer from the stored tables of the one before."""
 
+import hashlib
 import re
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from filmstrata.plans import bronze, silver
 from filmstrata.plans.gold import GOLD_TABLE, gold_movies
 from filmstrata.plans.landing import LandingArea
 from filmstrata.plans.layout import LAYOUT, Layout
+from filmstrata.plans.reconciliation import DELIVERIES_TABLE, reconcile, reconcile_deliveries
 from filmstrata.plans.reports import STANDARD_REPORTS
 from filmstrata.plans.silver import CATALOG_TABLE, MOVIES_TABLE, RATINGS_TABLE, RawTables
 from filmstrata.session import run_together
@@ -30,19 +32,20 @@ RECONCILIATION_TABLE = "audit.catalog_reconciliation"
 
 
 class _Stamp(NamedTuple):
-    """Which run of which refresh wrote a table. It is kept in the label of the table's version."""
+    """Which run of which refresh wrote a table, and from what. It is kept in the write's label."""
 
     refresh: int
     run: int
+    inputs: str
 
     @property
     def label(self) -> str:
-        return f"refresh.{self.refresh}.run.{self.run}"
+        return f"refresh.{self.refresh}.run.{self.run}.from{self.inputs}"
 
     @classmethod
     def parse(cls, label: str) -> "_Stamp | None":
-        match = re.fullmatch(r"refresh\.(\d+)\.run\.(\d+)", label)
-        return cls(*map(int, match.groups())) if match else None
+        match = re.fullmatch(r"refresh\.(\d+)\.run\.(\d+)\.from(\w*)", label)
+        return cls(int(match[1]), int(match[2]), match[3]) if match else None
 
 
 def store_catalog(
@@ -74,7 +77,8 @@ def build_models(
     """Build the silver and gold tables of all stages up to `last_stage`.
 
     Every table is stored with the numbers of its refresh and of the run within that refresh. With
-    `resume`, a run that finds the newest refresh unfinished builds only the tables it lacks.
+    `resume`, a run that finds the newest refresh unfinished builds only the tables it lacks,
+    provided that `raw` is still the same files. Otherwise it starts a new refresh.
     """
     steps = {
         CATALOG_TABLE: partial(store_catalog, warehouse, raw.titles, raw.credits),
@@ -82,21 +86,34 @@ def build_models(
         MOVIES_TABLE: partial(store_linked_movies, warehouse),
         GOLD_TABLE: partial(store_facts, warehouse),
     }
-    stamps = _stamps(warehouse)
-    newest = max(stamps.values(), default=_Stamp(0, 0))
-    finished = {table for table, stamp in stamps.items() if stamp.refresh == newest.refresh}
-    if resume and GOLD_TABLE not in finished:
-        stamp = _Stamp(newest.refresh, newest.run + 1)
+    stamps, inputs = _stamps(warehouse), _fingerprint(raw)
+    newest = max(stamps.values(), default=_Stamp(0, 0, inputs))
+    finished = {
+        table
+        for table, stamp in stamps.items()
+        if (stamp.refresh, stamp.inputs) == (newest.refresh, inputs)
+    }
+    if resume and newest.inputs == inputs and GOLD_TABLE not in finished:
+        stamp = _Stamp(newest.refresh, newest.run + 1, inputs)
     else:
-        stamp, finished = _Stamp(newest.refresh + 1, 1), set()
+        stamp, finished = _Stamp(newest.refresh + 1, 1, inputs), set()
 
     for stage, tables in STAGES.items():
         jobs = [partial(steps[table], stamp.label) for table in tables if table not in finished]
         run_together(warehouse.spark, jobs)
+        if jobs:
+            # What later stages hold was built from the tables that have just been replaced.
+            finished = set()
         if stage == last_stage:
             break
 
 
+def _fingerprint(raw: RawTables) -> str:
+    """Stored tables never reuse a file name, so the names tell their versions apart."""
+    files = sorted(path for table in raw for path in table.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
 def model_status(warehouse: Warehouse) -> DataFrame:
     """(table_name, built_in_run, row_count) for the tables that `build_models` has stored."""
     runs = {table: stamp.run for table, stamp in _stamps(warehouse).items()}
@@ -105,18 +122,19 @@ def model_status(warehouse: Warehouse) -> DataFrame:
 
 
 def _stamps(warehouse: Warehouse) -> dict[str, _Stamp]:
-    versions = {table: warehouse.folder(table).latest() for table in MODEL_TABLES}
-    stamps = {table: _Stamp.parse(version.label) for table, version in versions.items() if version}
+    stamps = {table: _Stamp.parse(warehouse.label(table)) for table in MODEL_TABLES}
     return {table: stamp for table, stamp in stamps.items() if stamp}
 
 
 def refresh_models(
     warehouse: Warehouse, layout: Layout = LAYOUT, strict: bool = False, resume: bool = False
 ) -> None:
-    """Run `build_models` on the stored bronze layer.
+    """Run `build_models` on the stored bronze layer, unless the load of that stopped midway.
 
     With `strict`, a malformed number stops the refresh before any table is touched.
     """
+    if unfinished := bronze.unfinished_tables(warehouse, layout):
+        raise bronze.UnfinishedLoadError(f"A load stopped after writing {unfinished}; repeat it.")
     raw = bronze.raw_tables(warehouse, layout)
     if strict:
         silver.require_numbers(raw)
@@ -140,7 +158,8 @@ def full_refresh(
 def store_reports(warehouse: Warehouse) -> None:
     """Store the standard reports on the stored fact table."""
     gold = warehouse.read(GOLD_TABLE)
-    _store_all(warehouse, {table: report(gold) for table, report in STANDARD_REPORTS.items()})
+    tables = {f"reports.{name}": report(gold) for name, report in STANDARD_REPORTS.items()}
+    _store_all(warehouse, tables)
 
 
 def refresh_from_archives(
@@ -154,13 +173,40 @@ def refresh_from_archives(
     landing.land_pending(archives)
     files = landing.files()
     bronze.load_deliveries(warehouse, files, layout)
-    refresh_models(warehouse, layout, strict)
-    checks = {
+    return _finish(warehouse, _checks(warehouse, files, layout), layout, strict)
+
+
+def refresh_from_folder(
+    warehouse: Warehouse,
+    folder: str,
+    layout: Layout = LAYOUT,
+    strict: bool = False,
+    lenient: bool = False,
+) -> DataFrame:
+    """The same for one unpacked delivery, which is also reconciled family by family.
+
+    `lenient` is as in `bronze.load_folder`.
+    """
+    files = bronze.load_folder(warehouse, folder, layout, lenient)
+    by_family = {DELIVERIES_TABLE: reconcile_deliveries(warehouse, files, layout)}
+    return _finish(warehouse, _checks(warehouse, files, layout) | by_family, layout, strict)
+
+
+def _checks(warehouse: Warehouse, files: DataFrame, layout: Layout) -> dict[str, DataFrame]:
+    return {
         ROW_COUNTS_TABLE: bronze.row_counts(warehouse, layout),
-        RECONCILIATION_TABLE: bronze.reconcile(warehouse, files, layout.catalog),
+        RECONCILIATION_TABLE: reconcile(warehouse, files, layout.catalog),
     }
-    jobs = [partial(_store_all, warehouse, checks), partial(store_reports, warehouse)]
-    run_together(warehouse.spark, jobs)
+
+
+def _finish(
+    warehouse: Warehouse, checks: dict[str, DataFrame], layout: Layout, strict: bool
+) -> DataFrame:
+    def models_and_reports() -> None:
+        refresh_models(warehouse, layout, strict)
+        store_reports(warehouse)
+
+    run_together(warehouse.spark, [models_and_reports, partial(_store_all, warehouse, checks)])
     return warehouse.read(GOLD_TABLE)
 
 

@@ -1,11 +1,17 @@
 """The standard reports. Each needs nothing but the fact table, stored or computed."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import mean_in_hundredths, row_count
 from filmstrata.operators.cleaning import filter_not_null
-from filmstrata.operators.ordering import sort_rows, top_k
+from filmstrata.operators.ordering import preview, sort_rows, top_k
+from filmstrata.operators.schema import union_labelled
+from filmstrata.plans.gold import GOLD_TABLE
+from filmstrata.session import run_together
+from filmstrata.sources.warehouse import Warehouse
 
 
 def titles_per_year(gold: DataFrame) -> DataFrame:
@@ -33,7 +39,39 @@ def certification_counts(gold: DataFrame) -> DataFrame:
 
 
 STANDARD_REPORTS = {
-    "reports.titles_per_year": titles_per_year,
-    "reports.top_directors": top_directors,
-    "reports.certification_counts": certification_counts,
+    "titles_per_year": titles_per_year,
+    "top_directors": top_directors,
+    "certification_counts": certification_counts,
 }
+REPORTS = STANDARD_REPORTS | {"preview": preview}
+
+
+def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of `REPORTS`, from the stored fact table and nothing else."""
+    return REPORTS[name](warehouse.read(GOLD_TABLE))
+
+
+def run_reports(warehouse: Warehouse, folder: str | None = None) -> DataFrame:
+    """Answer all `REPORTS` from one state of the stored fact table, and change no table.
+
+    With a `folder`, each is delivered there as Parquet under its name. Returns the standard ones
+    in one table: (report, label, place, titleCount, avgImdbRating). Tied rows share a place.
+    """
+    spark, gold = warehouse.spark, warehouse.read(GOLD_TABLE)
+    answers = {name: report(gold) for name, report in REPORTS.items()}
+    if folder:
+        paths = {name: f"{folder}/{name}" for name in answers}
+        run_together(spark, [partial(answers[n].write.parquet, path) for n, path in paths.items()])
+        answers = {n: spark.read.schema(answers[n].schema).parquet(paths[n]) for n in paths}
+    rows = union_labelled({name: answers[name] for name in STANDARD_REPORTS}, "report")
+    by_count = F.expr("if(report = 'titles_per_year', 0, titleCount)").desc()
+    order = Window.partitionBy("report").orderBy(
+        by_count, F.desc("avgImdbRating"), "director", "releaseYear"
+    )
+    return rows.select(
+        "report",
+        F.expr("coalesce(string(releaseYear), director, ageCertification) AS label"),
+        F.rank().over(order).cast("bigint").alias("place"),
+        "titleCount",
+        "avgImdbRating",
+    )

@@ -121,14 +121,15 @@ def with_title_key(df: DataFrame) -> DataFrame:
     return titled.withColumn("titleNorm", match_key("title"))
 
 
-def typed_credits(credits: DataFrame) -> DataFrame:
+def typed_credits(credits: DataFrame, *carried: str) -> DataFrame:
     """Every credit, tidied and typed: (id, personId, name, role)."""
-    return cast_columns(tidy(credits), CREDIT_NUMBERS).select("id", "personId", "name", "role")
+    typed = cast_columns(tidy(credits), CREDIT_NUMBERS)
+    return typed.select("id", "personId", "name", "role", *carried)
 
 
-def clean_credits(credits: DataFrame) -> DataFrame:
+def clean_credits(credits: DataFrame, *carried: str) -> DataFrame:
     """The typed credits that name a title."""
-    return filter_not_null(typed_credits(credits), "id")
+    return filter_not_null(typed_credits(credits, *carried), "id")
 
 
 def person_credits(credits: DataFrame) -> DataFrame:
@@ -136,14 +137,17 @@ def person_credits(credits: DataFrame) -> DataFrame:
     return filter_not_null(clean_credits(credits), "personId")
 
 
-def first_directors(credits: DataFrame) -> DataFrame:
-    """One director per title, the one with the smallest person id: (id, personId, director)."""
-    directors = filter_category(clean_credits(credits), "role", "DIRECTOR")
-    named = conform_columns(directors, {"id": "id", "personId": "personId", "director": "name"})
+def first_directors(credits: DataFrame, *carried: str) -> DataFrame:
+    """One director per title, the one with the smallest person id: (id, personId, director).
+
+    Here and below, `carried` names raw columns that are to stay on the rows.
+    """
+    directors = filter_category(clean_credits(credits, *carried), "role", "DIRECTOR")
+    named = directors.selectExpr("id", "personId", "name AS director", *carried)
     return first_per_group(named, ["id"], FIRST_DIRECTOR)
 
 
-def catalog_candidates(titles: DataFrame) -> DataFrame:
+def catalog_candidates(titles: DataFrame, *carried: str) -> DataFrame:
     """Every catalog listing of a movie with a usable title, cleaned and typed."""
     typed = cast_columns(tidy(titles), TITLE_NUMBERS)
     return conform_columns(
@@ -164,6 +168,7 @@ def catalog_candidates(titles: DataFrame) -> DataFrame:
             "imdbVotes": parse_count("imdbVotes"),
             "tmdbPopularity": "tmdbPopularity",
             "tmdbScore": "tmdbScore",
+            **{name: name for name in carried},
         },
     )
 
@@ -196,7 +201,7 @@ def silver_catalog(titles: DataFrame, credits: DataFrame) -> DataFrame:
     return with_director(catalog_movies(titles), first_directors(credits))
 
 
-def ratings_candidates(merged: DataFrame) -> DataFrame:
+def ratings_candidates(merged: DataFrame, *carried: str) -> DataFrame:
     """Every ratings row with a usable title, cleaned and typed.
 
     The source may lack its duration, rating, votes or link; what derives from them is then null.
@@ -213,6 +218,7 @@ def ratings_candidates(merged: DataFrame) -> DataFrame:
             "imdbVotes": optional_column(rows, "votes", parse_count, "bigint"),
             "imdbId": optional_column(rows, "movieLink", ratings_id, "string"),
             "fileYear": "fileYear",
+            **{name: name for name in carried},
         },
     )
 

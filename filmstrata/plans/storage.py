@@ -1,6 +1,7 @@
-"""Jobs about how tables lie in storage: compaction, guarded writes and ordered exports."""
+"""Jobs about how tables lie in storage: compaction, guarded writes, copies and ordered exports."""
 
 from collections.abc import Iterable
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.aggregates import row_count
 from filmstrata.operators.ordering import with_position
 from filmstrata.operators.schema import union_drifting
+from filmstrata.session import run_together
 from filmstrata.sources.warehouse import SchemaChangeError, Warehouse, compact_files
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -57,6 +59,38 @@ def apply_writes(warehouse: Warehouse, table: str, writes: Iterable[Write]) -> D
     return union_drifting(outcomes)
 
 
+def copy_tables(source: Warehouse, target: Warehouse, tables: Iterable[str]) -> None:
+    """Store tables of `source`, which stays as it is, in `target` and in that one's format."""
+    run_together(source.spark, [partial(target.replace, source.read(t), t) for t in tables])
+
+
+def compare_tables(one: Warehouse, other: Warehouse, tables: Iterable[str]) -> DataFrame:
+    """Per table and warehouse: (table_name, table_format, row_count, unmatched_rows).
+
+    Unmatched rows are those that the other warehouse lacks, repeats counted and nulls equal.
+    Tables with different columns or types raise `SchemaChangeError`.
+    """
+    findings = []
+    for table in tables:
+        sides = one.read(table), other.read(table)
+        if sides[0].dtypes != sides[1].dtypes:
+            raise SchemaChangeError(f"{table} has {sides[0].dtypes}, but also {sides[1].dtypes}.")
+        rows = (df.selectExpr("struct(*) AS row", f"{n} AS side") for n, df in enumerate(sides))
+        counts = (F.expr(f"count_if(side = {side}) AS n{side}") for side in (0, 1))
+        totals = (
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(warehouse.stored_format(table)).alias("table_format"),
+                F.expr(f"zeroifnull(sum(n{side})) AS row_count"),
+                F.expr(f"zeroifnull(sum(n{side} - least(n0, n1))) AS unmatched_rows"),
+            )
+            for side, warehouse in enumerate((one, other))
+        )
+        both = union_drifting(rows).groupBy("row").agg(*counts).agg(F.array(*totals).alias("both"))
+        findings.append(both.select(F.inline("both")))
+    return union_drifting(findings)
+
+
 def export_movie_list(gold: DataFrame, path: str) -> DataFrame:
     """Write all movies, numbered by year and from best to worst, to the new folder `path`.
 

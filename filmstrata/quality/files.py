@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.building import constant
-from filmstrata.functions.csv_text import data_records, header_fields, record_fields
+from filmstrata.functions.csv_text import header_fields
 from filmstrata.functions.names import camel_name_of, safe_name_of
 from filmstrata.operators.joins import left_enrich
 from filmstrata.plans.layout import LAYOUT, Layout, files_of, with_family
 from filmstrata.scratch import materialize
-from filmstrata.sources.csv_files import clashing_headers, with_header
+from filmstrata.sources.csv_files import (
+    clashing_headers,
+    first_sections,
+    in_pieces,
+    with_fields,
+    with_header,
+)
 
 
 def _csv_only(files: DataFrame) -> DataFrame:
@@ -20,7 +26,7 @@ def _csv_only(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Every header field with its two derived names, its files, and those where it clashes."""
     fields = (
-        with_header(_csv_only(files))
+        with_header(_csv_only(first_sections(files)))
         .withColumn("clashing", clashing_headers())
         .withColumn("rawName", F.explode(F.array_distinct("header")))
         .groupBy("rawName")
@@ -38,17 +44,18 @@ def header_names(files: DataFrame) -> DataFrame:
 
 def csv_record_audit(files: DataFrame) -> DataFrame:
     """Per file, how many records are shorter or longer than the header, or span lines."""
-    parsed = _csv_only(files).withColumns(
-        {"headerFields": F.size(header_fields("content")), "texts": data_records("content")}
-    )
-    widths = F.transform("texts", lambda record: F.size(record_fields(record)))
-    return parsed.withColumn("widths", widths).selectExpr(
-        "path",
-        "headerFields",
-        "bigint(size(texts)) AS records",
-        "bigint(size(filter(widths, width -> width < headerFields))) AS shortRecords",
-        "bigint(size(filter(widths, width -> width > headerFields))) AS longRecords",
-        "bigint(size(filter(texts, text -> contains(text, chr(10))))) AS multiLineRecords",
+    headed = _csv_only(files).withColumn("headerFields", F.size(header_fields("content")))
+    # Evening out before the fields are split spreads the work of one very large file.
+    records = with_fields(in_pieces(headed).hint("rebalance"), keep_empty=True)
+    return (
+        records.withColumn("width", F.array_size("fields"))
+        .groupBy("path", "headerFields")
+        .agg(
+            F.expr("count(record) AS records"),
+            F.expr("count_if(width < headerFields) AS shortRecords"),
+            F.expr("count_if(width > headerFields) AS longRecords"),
+            F.expr("count_if(contains(record, chr(10))) AS multiLineRecords"),
+        )
     )
 
 
@@ -57,7 +64,7 @@ def landing_completeness(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame
 
     The yearly files are expected only of deliveries that have anything in the ratings folder.
     """
-    located = with_family(files, layout)
+    located = with_family(first_sections(files), layout)
     ignored = located.where(F.isnull("family"))
 
     ratings_folder = layout.merged.pattern.partition("{year}")[0]
@@ -84,7 +91,7 @@ def header_drift(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     years = Window.partitionBy("delivery", "family").orderBy("fileYear")
     previous_keys = F.first("keys").over(years.rangeBetween(-1, -1))
     columns = (
-        with_header(files_of(files, layout.ratings))
+        with_header(files_of(first_sections(files), layout.ratings))
         .select("family", "fileYear", "keys", previous_keys.alias("previousKeys"))
         .withColumn("columnName", F.explode(F.array_union("keys", "previousKeys")))
         .withColumn("now", F.expr("array_position(keys, columnName)"))

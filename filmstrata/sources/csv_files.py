@@ -1,12 +1,13 @@
 """Reading CSV files, each by its own header.
 
-There are two ways in. `csv_scan` gives one file a scan of its own through Spark's CSV reader,
-which suits a single delivery. A table of (path, content) rows suits any number of files: the
-functions from `with_header` on read them all in one scan.
+A table of (path, content) rows suits any number of files: the functions from `with_header` on read
+them all in one scan, and all loads go that way. `csv_scan` is for a look at a single file, through
+Spark's CSV reader.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from math import ceil
 from urllib.parse import unquote, urlsplit
 
 from pyspark import cloudpickle
@@ -14,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.folders import Folder
+from filmstrata.functions.building import constant
 from filmstrata.functions.csv_text import data_records, header_fields, record_fields
 from filmstrata.functions.names import safe_name_of
 from filmstrata.operators.schema import sanitize_names, union_drifting
+from filmstrata.scratch import freeze_partitions, materialize_counting
 from filmstrata.session import run_together
 from filmstrata.sources import sections
 
@@ -27,6 +30,7 @@ _DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "mod
 
 _MAX_WHOLE_BYTES = 64 * 2**20
 _RECORDS_PER_PIECE = 64
+_SECTIONS_PER_TASK = 4
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -50,12 +54,11 @@ def csv_scan_by_year(spark: SparkSession, pattern: str, years: Iterable[int]) ->
 def read_csv_folder(
     spark: SparkSession, root: str, max_whole_bytes: int = _MAX_WHOLE_BYTES
 ) -> DataFrame:
-    """The non-empty '.csv' files at any depth below `root`, as (path, content).
+    """The non-empty '.csv' files at any depth below `root`, as (path, section, content).
 
     Paths are relative to `root`. Content is read as UTF-8, with a replacement character for
-    invalid bytes. A file above `max_whole_bytes` gives several rows under its path, each with the
-    header and a share of the records. Loads are the same either way; audits that report per file
-    need a limit above their largest file.
+    invalid bytes. A file above `max_whole_bytes` gives several sections, numbered from 0, each with
+    the header and a share of the records. No result depends on that.
     """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     uri, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > max_whole_bytes
@@ -64,13 +67,32 @@ def read_csv_folder(
     prefix = unquote(urlsplit(Folder(spark, root).uri).path).rstrip("/") + "/"
     path = F.substr(absolute, F.lit(len(prefix) + 1)).alias("path")
 
-    small = files.where(~is_large).select(path, "content")
+    rows = files.where(~is_large).select(path, F.expr("0L AS section"), "content")
     large = files.where(is_large).select(path, uri.alias("uri"))
-    # Only the cutting is sequential; the shuffle spreads a file's sections over many tasks.
-    read_sections = partial(sections.read_sections, size=max_whole_bytes // 8)
-    cut = large.mapInArrow(read_sections, small.schema).hint("rebalance")
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return small.unionByName(cut).withColumn("content", text)
+    if not large.isEmpty():
+        rows = rows.unionByName(_in_sections(large, max_whole_bytes // 8 + 1))
+    return rows.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def _in_sections(large: DataFrame, size: int) -> DataFrame:
+    """Only finding the cuts is sequential, and done once. Any task can then read a section."""
+    schema = "path string, uri string, section bigint, bounds array<bigint>"
+    planned, count = materialize_counting(
+        large.mapInArrow(partial(sections.plan_sections, size=size), schema), F.count("section")
+    )
+    spread = freeze_partitions(planned.repartition(ceil(count / _SECTIONS_PER_TASK)))
+    content = F.arrow_udf(sections.read_sections, "binary")("uri", "bounds")
+    return spread.select("path", "section", content.alias("content"))
+
+
+def with_empty_files(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add empty files at `paths`. Spark's scans skip them, but they are not missing."""
+    return files.union(paths.selectExpr("*", "0L", "''"))
+
+
+def first_sections(files: DataFrame) -> DataFrame:
+    """One row per file, with its header, for jobs that need no records."""
+    return files.where("section = 0") if "section" in files.columns else files
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -108,18 +130,21 @@ def in_pieces(files: DataFrame) -> DataFrame:
     return listed.withColumn("records", F.explode(F.expr(pieces)))
 
 
-def with_fields(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """After `with_header` and `in_pieces`: each record's `fields`, and where `columns` lie."""
-    positions = F.array(*(F.array_position("keys", column.lower()) for column in columns))
-    return (
-        pieces.withColumn("indexes", F.transform(positions, lambda at: (at - 1).cast("int")))
-        .withColumn("record", F.explode("records"))
-        .withColumn("fields", record_fields("record"))
-    )
+def with_indexes(headed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """After `with_header`: the `indexes` at which `columns` lie in each file; -1 if absent."""
+    wanted = constant([column.lower() for column in columns], "array<string>")
+    indexes = F.transform(wanted, lambda key: (F.array_position("keys", key) - 1).cast("int"))
+    return headed.withColumn("indexes", indexes)
+
+
+def with_fields(pieces: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """After `in_pieces`: each `record` and its `fields`; nulls for a file without, if kept."""
+    records = (F.explode_outer if keep_empty else F.explode)("records")
+    return pieces.withColumn("record", records).withColumn("fields", record_fields("record"))
 
 
 def field_values(columns: Sequence[str]) -> dict[str, Column]:
-    """After `with_fields`: the value of each of `columns`; null if it is empty or absent."""
+    """After `with_indexes` and `with_fields`: each value; null if it is empty or absent."""
     return {
         column: F.expr(f"nullif(get(fields, indexes[{position}]), '')")
         for position, column in enumerate(columns)
@@ -130,4 +155,4 @@ def further_values() -> Column:
     """After `with_fields`: the values that `field_values` leaves out, as a map by safe name."""
     entries = "transform(names, (name, at) -> struct(name, nullif(get(fields, at), '')))"
     further = f"filter({entries}, (entry, at) -> NOT array_contains(indexes, at))"
-    return F.expr(f"map_from_entries({further})")
+    return F.expr(f"if(fields IS NULL, NULL, map_from_entries({further}))")

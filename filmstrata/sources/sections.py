@@ -19,25 +19,48 @@ _RECORD = rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
 _HEADER = re.compile(rb"(?:\r?\n)*+" + _RECORD)
 _WHOLE_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD)
 
+# A quote that stays open for longer than this is taken to be a stray one.
+_MAX_RECORD_BYTES = 128 * 2**20
 
-def read_sections(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Stream the files of (path, uri) rows as (path, content) rows of about `size` bytes."""
+
+def _open(uri: str) -> pa.NativeFile:
+    storage, location = fs.FileSystem.from_uri(quote(uri, safe=punctuation))
+    return storage.open_input_file(location)
+
+
+def plan_sections(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Repeat each (path, uri) row for every section of its file, with `section` and `bounds`."""
     for batch in batches:
         for file in batch.to_pylist():
-            storage, location = fs.FileSystem.from_uri(quote(file["uri"], safe=punctuation))
-            with storage.open_input_stream(location, compression=None) as stream:
-                for section in cut_sections(stream, size):
-                    yield pa.record_batch({"path": [file["path"]], "content": [section]})
+            with _open(file["uri"]) as stream:
+                sections = enumerate(find_sections(stream, size))
+                rows = [file | {"section": nth, "bounds": bounds} for nth, bounds in sections]
+            yield pa.RecordBatch.from_pylist(rows)
 
 
-def cut_sections(stream: BinaryIO, size: int) -> Iterator[bytes]:
-    """Cut a CSV file between records into smaller CSV files that all start with its header."""
-    header, pending = b"", b""
+def find_sections(
+    stream: BinaryIO, size: int, max_record_bytes: int = _MAX_RECORD_BYTES
+) -> Iterator[tuple[int, int, int]]:
+    """Cut a CSV file between records, about every `size` bytes: (header length, start, end)."""
+    header, start, pending = 0, 0, b""
     while block := stream.read(size):
         pending += block
-        if not header and (found := _HEADER.match(pending.removeprefix(BOM_UTF8))):
-            header, pending = found[0], found.string[found.end() :]
-        if header and (end := _WHOLE_RECORDS.match(pending).end()):
-            yield header + pending[:end]
-            pending = pending[end:]
-    yield header + pending
+        if not start and (found := _HEADER.match(pending.removeprefix(BOM_UTF8))):
+            header = start = len(pending) - len(found.string) + found.end()
+            pending = pending[start:]
+        length = _WHOLE_RECORDS.match(pending).end() if start else 0
+        if not length and len(pending) > max_record_bytes:
+            length = pending.find(b"\n") + 1 or len(pending)
+        if length:
+            yield header, start, start + length
+            start, pending = start + length, pending[length:]
+    yield header, start, start + len(pending)
+
+
+def read_sections(uris: pa.Array, bounds: pa.Array) -> pa.Array:
+    """Each section as a CSV file of its own, which starts with the header."""
+    contents = []
+    for uri, (header, start, end) in zip(uris.to_pylist(), bounds.to_pylist(), strict=True):
+        with _open(uri) as file:
+            contents.append(file.read_at(header, 0) + file.read_at(end - start, start))
+    return pa.array(contents, pa.binary())

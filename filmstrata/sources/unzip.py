@@ -3,12 +3,14 @@
 This module is sent to the executors whole, so it imports nothing else from the package.
 """
 
+import errno
 import hashlib
 import io
 import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
@@ -40,9 +42,8 @@ _CHUNK_BYTES = 2**20
 # Creating a file takes about as long as writing this many bytes.
 _BYTES_PER_FILE = 2**16
 
-# The longest file name, and a path length, that common file systems are sure to accept.
-_MAX_NAME_BYTES = 255
-_MAX_PATH_BYTES = 3000
+# Every common file system takes a name of this length. About a longer one, it is asked.
+_SAFE_NAME_BYTES = 255
 
 
 class _DamagedError(Exception):
@@ -76,6 +77,8 @@ class Unpacker:
         rows = part.to_pylist()
         with _open(rows[0]["uri"]) as file:
             archive = zipfile.ZipFile(file)
+            places = {info.filename: place for place, info in enumerate(archive.infolist())}
+            rows.sort(key=lambda row: places[row["member"]])
             return pa.Table.from_pylist([self._unpack(archive, row) for row in rows], part.schema)
 
     def publish(self, archive_id: int, tree: str, has_files: bool) -> None:
@@ -97,7 +100,7 @@ class Unpacker:
             try:
                 with _reading():
                     archive = zipfile.ZipFile(file)
-                members = list(_plan(archive, self._bytes_per_task)) or [{"status": "empty"}]
+                members = list(self._plan(archive, tree)) or [{"status": "empty"}]
             except _DamagedError:
                 members = [{"status": "unreadable"}]
             rows = [{"archiveId": archive_id, "tree": tree} | member for member in members]
@@ -114,15 +117,51 @@ class Unpacker:
         self._write([content], f"{self._staging}/{name}")
         return f"{self._staging_uri}/{name}"
 
+    def _plan(self, archive: zipfile.ZipFile, tree: str) -> Iterator[dict]:
+        """Give each file of the archive its path and part, or else the status 'unsafe'.
+
+        A file and the members that need its name as a folder go to one part, where order decides.
+        """
+        members = _last_for_each_place(archive)
+        names = [info.filename for info in members]
+        safe = {name for name in names if not _escapes(name) and self._has_room(tree, name)}
+        top_folder, places = _common_top_folder(safe), {_segments(name) for name in safe}
+        parts, work = {}, 0
+        for name, info in zip(names, members, strict=True):
+            if name not in safe:
+                yield {"member": name, "status": "unsafe"}
+                continue
+            prefixes = accumulate((segment,) for segment in _segments(name))
+            outermost = min(places.intersection(prefixes))
+            part = parts.setdefault(outermost, work // self._bytes_per_task)
+            yield {"member": name, "path": name.removeprefix(top_folder), "part": part}
+            work += min(info.file_size + _BYTES_PER_FILE, self._bytes_per_task)
+
+    def _has_room(self, tree: str, name: str) -> bool:
+        """Whether the name has any segment, and the file system takes each and all of them."""
+        segments = _segments(name)
+        try:
+            if len(name.encode()) > _SAFE_NAME_BYTES:
+                for path in (*segments, "/".join(segments)):
+                    self._storage.get_file_info(f"{tree}/{path}")
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            return False
+        return bool(segments)
+
     def _unpack(self, archive: zipfile.ZipFile, row: dict) -> dict:
+        steps = list(accumulate([row["tree"], *_segments(row["path"])], posixpath.join))
+        *above, place = self._storage.get_file_info(steps)
+        if place.type == fs.FileType.Directory or any(step.is_file for step in above):
+            return row | {"status": "unsafe", "path": None, "part": None}
         partial = f"{self._staging}/{uuid4().hex}.partial"
         try:
             size, digest = self._write(_chunks(archive, row["member"]), partial)
         except _DamagedError:
             return row | {"status": "corrupt", "path": None, "part": None}
-        place = "/".join([row["tree"], *_segments(row["path"])])
-        self._storage.create_dir(posixpath.dirname(place))
-        self._storage.move(partial, place)
+        self._storage.create_dir(steps[-2])
+        self._storage.move(partial, steps[-1])
         return row | {"status": "ok", "bytes": size, "sha256": digest, "part": None}
 
     def _write(self, chunks: Iterable[bytes], path: str) -> tuple[int, str]:
@@ -137,50 +176,28 @@ class Unpacker:
         return self._storage.get_file_info(path).type != fs.FileType.NotFound
 
 
-def _plan(archive: zipfile.ZipFile, bytes_per_part: int) -> Iterator[dict]:
-    """Give each file of the archive its path and part, or else the status 'unsafe'."""
-    members = {info.filename: info for info in archive.infolist() if not info.is_dir()}
-    top_folder = _common_top_folder([name for name in members if not _escapes(name)])
-    is_file: dict[str, bool] = {}
-    work = 0
-    for name, info in members.items():
-        path = name.removeprefix(top_folder)
-        if _escapes(name) or not _claim(path, is_file):
-            yield {"member": name, "status": "unsafe"}
-        else:
-            yield {"member": name, "path": path, "part": work // bytes_per_part}
-            work += min(info.file_size + _BYTES_PER_FILE, bytes_per_part)
+def _last_for_each_place(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """The archive's files in order, without those that a later one, however spelled, replaces."""
+    last = {}
+    for info in reversed(archive.infolist()):
+        if not info.is_dir():
+            name = info.filename
+            last.setdefault(name if _escapes(name) else _segments(name), info)
+    return list(reversed(last.values()))
 
 
 def _escapes(name: str) -> bool:
     return name.startswith("/") or ".." in name.split("/")
 
 
-def _common_top_folder(names: list[str]) -> str:
+def _common_top_folder(names: Iterable[str]) -> str:
     """The first segment, with its slash, if all names lie under it; else the empty string."""
     tops = {name[: name.find("/") + 1] for name in names}
     return tops.pop() if len(tops) == 1 else ""
 
 
-def _segments(path: str) -> list[str]:
-    return [segment for segment in path.split("/") if segment not in ("", ".")]
-
-
-def _claim(path: str, is_file: dict[str, bool]) -> bool:
-    """Reserve `path` for a file, if a file can be created there.
-
-    `is_file` records which places earlier members have made files and which folders.
-    """
-    segments = _segments(path)
-    if not segments or len(path.encode()) > _MAX_PATH_BYTES:
-        return False
-    if any(len(segment.encode()) > _MAX_NAME_BYTES for segment in segments):
-        return False
-    *folders, place = ("/".join(segments[: depth + 1]) for depth in range(len(segments)))
-    if place in is_file or any(is_file.get(folder) for folder in folders):
-        return False
-    is_file.update(dict.fromkeys(folders, False) | {place: True})
-    return True
+def _segments(path: str) -> tuple[str, ...]:
+    return tuple(segment for segment in path.split("/") if segment not in ("", "."))
 
 
 def _open(source: bytes | str) -> BinaryIO:

@@ -1,19 +1,31 @@
 """Stored tables, addressed as 'layer.name' from Python and from SQL."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from filmstrata.folders import Folder
 from filmstrata.functions.names import quoted
 from filmstrata.operators.counts import table_row_counts
 from filmstrata.scratch import scratch_path
+from filmstrata.sources.changes import DELETES, SERIAL, Part, current_rows_sql
 from filmstrata.sources.versions import FINISHED, Version, VersionedFolder
 
 ROOT_SETTING = "spark.filmstrata.warehouse.root"
 PREFIX_SETTING = "spark.filmstrata.warehouse.prefix"
+FORMAT_SETTING = "spark.filmstrata.warehouse.format"
+
+FORMATS = ("parquet", "orc")
+
+# Change sets are folded into their table once they are this share of its size, or this many.
+FOLD_SHARE = 0.25
+MAX_CHANGE_SETS = 256
+
+_KEYS_FILE = "_keys.json"
+_VIEW_COMMENT = "Kept current by filmstrata"
 
 
 class SchemaChangeError(ValueError):
@@ -39,6 +51,11 @@ class Warehouse:
     A write goes to a new folder, and the catalog is pointed at it once it is complete. Readers
     never see a half-written table, a failed write leaves the earlier rows in place, and a table
     can be rebuilt from itself. Earlier folders are kept; `folder(table).superseded()` lists them.
+
+    Rewriting a large table for a few rows would cost far more than those rows. So `append` and
+    `upsert` store change sets, which every reader, in Python or SQL, finds laid over the table.
+
+    Tables are written in `file_format`, and read in whichever of `FORMATS` they were written.
     """
 
     def __init__(
@@ -48,18 +65,20 @@ class Warehouse:
         self.root = Folder(spark, root).path
         self.file_format = file_format
         self._prefix = prefix
-        self._schemas: dict[Version, StructType] = {}
+        self._parts: dict[Version, Part] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, file_format: str = "parquet") -> "Warehouse":
         """A new, empty warehouse in the shared folder, whose names collide with no other."""
-        return cls(spark, scratch_path(spark, "warehouse"), prefix=f"run_{uuid4().hex[:12]}_")
+        return cls(spark, scratch_path(spark, "warehouse"), f"run_{uuid4().hex[:12]}_", file_format)
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> "Warehouse":
         """The warehouse that the session's settings name, or else a scratch one."""
-        root = spark.conf.get(ROOT_SETTING, None)
-        return cls(spark, root, spark.conf.get(PREFIX_SETTING, "")) if root else cls.scratch(spark)
+        file_format = spark.conf.get(FORMAT_SETTING, "parquet")
+        if root := spark.conf.get(ROOT_SETTING, None):
+            return cls(spark, root, spark.conf.get(PREFIX_SETTING, ""), file_format)
+        return cls.scratch(spark, file_format)
 
     def sql_name(self, table: str) -> str:
         """The name under which SQL finds the table."""
@@ -83,27 +102,52 @@ class Warehouse:
         """Whether a write of the table has finished."""
         return self.folder(table).latest() is not None
 
+    def last_write(self, table: str) -> Version:
+        """The table's newest change set, or else its latest version."""
+        base = self._latest(table)
+        return self._changes(table, base).latest() or base
+
+    def label(self, table: str) -> str:
+        """The label of the last write; the empty string if there is no such table."""
+        return self.last_write(table).label if self.exists(table) else ""
+
+    def stored_format(self, table: str) -> str:
+        """The format of the files of the table's latest version."""
+        return self._format_of(self._latest(table))
+
     def read(self, table: str) -> DataFrame:
-        """Scan the table's latest complete version, also if another session wrote it."""
-        version = self._latest(table)
-        return self.spark.read.load(version.path, self.file_format, self._schemas.get(version))
+        """Scan the table as of its last finished write, also if another session made that."""
+        base = self._latest(table)
+        statement = self._overlay(table, base)
+        return self.spark.sql(statement) if statement else self.spark.read.load(*self._part(base))
 
     def replace(self, df: DataFrame, table: str, label: str = "") -> DataFrame:
         """Replace the table's rows and schema, and return the stored table."""
-        self._schemas[self.folder(table).write(df, label)] = df.schema
+        self._write(self.folder(table), df, label)
         return self.publish(table)
 
     def overwrite(self, df: DataFrame, table: str, label: str = "") -> DataFrame:
         """Replace the table's rows, but refuse to change its column names or types."""
-        if self.exists(table):
-            stored = self.read(table)
-            if sorted(stored.dtypes) != sorted(df.dtypes):
-                raise SchemaChangeError(
-                    f"{table} would lose {sorted(set(stored.dtypes) - set(df.dtypes))} "
-                    f"and gain {sorted(set(df.dtypes) - set(stored.dtypes))}."
-                )
-            df = df.select(*map(quoted, stored.columns))
-        return self.replace(df, table, label)
+        return self.replace(self._conformed(df, table) if self.exists(table) else df, table, label)
+
+    def append(self, df: DataFrame, table: str, label: str = "") -> None:
+        """Add rows to an existing table. Columns that either side lacks are null there."""
+        self._change(df.unionByName(self.read(table).limit(0), True), table, [], label, "true")
+
+    def upsert(
+        self, df: DataFrame, table: str, keys: Sequence[str], label: str = "", live: str = "true"
+    ) -> None:
+        """In an existing table, replace all rows of the keys that `df` holds by its own.
+
+        `keys` are SQL expressions, and nulls are equal. A row that fails the SQL condition `live`
+        only deletes its key.
+        """
+        self._change(self._conformed(df, table), table, list(keys), label, live)
+
+    def fold(self, table: str) -> DataFrame:
+        """Write the table and its change sets, if it has any, as one version. Returns the table."""
+        last, rows = self.last_write(table), self.read(table)
+        return rows if last == self._latest(table) else self.replace(rows, table, last.label)
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """Count the stored tables: (table_name, row_count)."""
@@ -115,21 +159,96 @@ class Warehouse:
         self.spark.sql(statement, {"path": f"{self.root}/{layer}"})
 
     def publish(self, table: str) -> DataFrame:
-        """Point the catalog at the table's latest version, as every write does, and return it."""
-        path, rows = self._latest(table).path, self.read(table)
-        name, catalog, schema = self.sql_name(table), self.spark.catalog, rows.schema
+        """Point the catalog at the table's current rows, as every write does, and return them."""
+        base = self._latest(table)
+        if statement := self._overlay(table, base):
+            self.publish_view(table, statement)
+            return self.spark.sql(statement)
+        part, name, kind = self._part(base), self.sql_name(table), self._catalog_kind(table)
+        if kind == "TABLE" and self._is_described_like(name, part):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": part.path})
+        else:
+            if kind:
+                self.spark.sql(f"DROP {kind} {name}")
+            self.spark.catalog.createTable(name, *part)
+        return self.spark.read.load(*part)
+
+    def publish_view(self, table: str, statement: str) -> None:
+        """Let the table's name in SQL stand for the result of `statement`."""
+        name = self.sql_name(table)
+        if self._catalog_kind(table) == "TABLE":
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_VIEW_COMMENT}' AS {statement}")
+
+    def _catalog_kind(self, table: str) -> str | None:
+        """Create the table's layer, and tell whether its name is a 'TABLE', a 'VIEW' or free."""
+        name, catalog = self.sql_name(table), self.spark.catalog
         self.create_layer(table.split(".")[0])
         if not catalog.tableExists(name):
-            catalog.createTable(name, path, self.file_format, schema)
-        elif catalog.getTable(name).tableType != "EXTERNAL":
+            return None
+        entry = catalog.getTable(name)
+        if entry.tableType != "EXTERNAL" and entry.description != _VIEW_COMMENT:
             # Dropping a managed table would delete files that the warehouse did not write.
             raise ValueError(f"The catalog has another table named {name}; choose a prefix.")
-        elif self.spark.table(name).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+        return "TABLE" if entry.tableType == "EXTERNAL" else "VIEW"
+
+    def _is_described_like(self, name: str, part: Part) -> bool:
+        [(description,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()
+        same_schema = self.spark.table(name).schema.simpleString() == part.schema.simpleString()
+        return same_schema and json.loads(description)["provider"] == part.file_format
+
+    def _conformed(self, df: DataFrame, table: str) -> DataFrame:
+        stored = self.read(table)
+        if sorted(stored.dtypes) != sorted(df.dtypes):
+            raise SchemaChangeError(
+                f"{table} would lose {sorted(set(stored.dtypes) - set(df.dtypes))} "
+                f"and gain {sorted(set(df.dtypes) - set(stored.dtypes))}."
+            )
+        return df.select(*map(quoted, stored.columns))
+
+    def _change(self, df: DataFrame, table: str, keys: list[str], label: str, live: str) -> None:
+        changes = self._changes(table, self._latest(table))
+        if changes.latest() and self._keys(changes) != keys:
+            self.fold(table)
+        base = self._latest(table)
+        changes = self._changes(table, base)
+        folder, previous = Folder(self.spark, changes.path), changes.latest()
+        if not previous:
+            folder.write_text(_KEYS_FILE, json.dumps(keys))
+        marks = {SERIAL: F.lit(previous.number if previous else 0), DELETES: ~F.expr(live)}
+        count = self._write(changes, df.withColumns(marks), label).number
+        allowance = FOLD_SHARE * Folder(self.spark, base.path).size_in_bytes()
+        if count >= MAX_CHANGE_SETS or folder.size_in_bytes() >= allowance:
+            self.fold(table)
         else:
-            self.spark.sql(f"DROP TABLE {name}")
-            catalog.createTable(name, path, self.file_format, schema)
-        return rows
+            self.publish(table)
+
+    def _changes(self, table: str, base: Version) -> VersionedFolder:
+        path = f"{self.path(table)}/changes-after-{base.number}"
+        return VersionedFolder(self.spark, path, self.file_format)
+
+    def _keys(self, changes: VersionedFolder) -> list[str]:
+        return json.loads(Folder(self.spark, changes.path).read_text(_KEYS_FILE))
+
+    def _overlay(self, table: str, base: Version) -> str | None:
+        changes = self._changes(table, base)
+        parts = [self._part(version) for version in changes.versions()]
+        return current_rows_sql(self._part(base), parts, self._keys(changes)) if parts else None
+
+    def _write(self, folder: VersionedFolder, df: DataFrame, label: str) -> Version:
+        version = folder.write(df, label)
+        self._parts[version] = Part(version.path, self.file_format, df.schema.toNullable())
+        return version
+
+    def _part(self, version: Version) -> Part:
+        if version not in self._parts:
+            file_format = self._format_of(version)
+            schema = self.spark.read.load(version.path, file_format).schema
+            self._parts[version] = Part(version.path, file_format, schema)
+        return self._parts[version]
+
+    def _format_of(self, version: Version) -> str:
+        return Folder(self.spark, version.path).last_match("part-*").rpartition(".")[2]
 
     def _latest(self, table: str) -> Version:
         version = self.folder(table).latest()

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmstrata.functions.aggregates import row_count
-from filmstrata.functions.text import match_key
 from filmstrata.operators.cleaning import filter_not_null
 from filmstrata.operators.dedup import first_per_group, first_sightings
 from filmstrata.operators.joins import fallback_targets
 from filmstrata.operators.schema import add_lineage, conform_columns, union_drifting
-from filmstrata.plans import silver
-from filmstrata.plans.gold import GOLD_TABLE, gold_movies
+from filmstrata.plans import maintenance, silver
+from filmstrata.plans.gold import FACT_KEY, GOLD_TABLE, gold_movies
 from filmstrata.plans.layout import LAYOUT, FileFamily, Layout, files_of
 from filmstrata.plans.silver import MOVIE_KEY, MOVIE_LINK
 from filmstrata.scratch import staged
@@ -43,7 +42,7 @@ class StreamingJob(NamedTuple):
                 stream.awaitTermination()
         finally:
             self.stop()
-        return self.table.read()
+        return self.table.settle()
 
     def stop(self) -> None:
         """Stop the streams. A batch that is cut short is repeated by the next start."""
@@ -53,7 +52,8 @@ class StreamingJob(NamedTuple):
 
 def catalog_file_rejections(warehouse: Warehouse, family: FileFamily) -> AppendTable:
     """The files that `ingest_catalog_files` refused: (fileName, clashingHeaders)."""
-    return AppendTable(warehouse, f"audit.rejected_{family.name}_files")
+    name, columns = f"audit.rejected_{family.name}_files", ["fileName", "clashingHeaders"]
+    return AppendTable(warehouse, name, f"{family.table}_arrivals", "rejections", columns)
 
 
 def ingest_catalog_files(
@@ -64,21 +64,32 @@ def ingest_catalog_files(
     The table is named like the batch load's, plus '_stream'. A stream's schema is fixed, so
     columns beyond the usual ones go into the map `furtherColumns`.
     """
-    headed = csv_files.with_header(files_of(files, [family]))
-    rejected = conform_columns(
-        headed.where(csv_files.has_clash()),
-        {"fileName": "path", "clashingHeaders": F.to_json(csv_files.clashing_headers())},
+    headed, clash = csv_files.with_header(files_of(files, [family])), csv_files.has_clash()
+    # A rejected file goes on as one row without a record, so that one stream serves both tables.
+    judged = csv_files.with_indexes(headed, family.columns).withColumns(
+        {
+            "content": F.when(~clash, F.col("content")).otherwise(""),
+            "clashingHeaders": F.when(clash, F.to_json(csv_files.clashing_headers())),
+            "part": F.when(clash, "rejections").otherwise("records"),
+        }
     )
-    pieces = compact_files(csv_files.in_pieces(headed.where(~csv_files.has_clash())))
-    rows = conform_columns(
-        add_lineage(csv_files.with_fields(pieces, family.columns), family.source, F.col("path")),
+    fields = csv_files.with_fields(compact_files(csv_files.in_pieces(judged)), keep_empty=True)
+    arrived = fields.where("record IS NOT NULL OR part = 'rejections'")
+    columns = (
         csv_files.field_values(family.columns)
         | {"furtherColumns": csv_files.further_values()}
-        | {name: name for name in ("ingestionDate", "source", "fileName")},
+        | {name: name for name in ("ingestionDate", "source", "fileName")}
+    )
+    rows = conform_columns(
+        add_lineage(arrived, family.source, F.col("path")),
+        columns | {name: name for name in ("clashingHeaders", "part")},
     )
-    table = AppendTable(warehouse, f"{family.table}_stream")
-    report = catalog_file_rejections(warehouse, family)
-    return StreamingJob(table, [table.follow(rows, interval), report.follow(rejected, interval)])
+    names = f"{family.table}_stream", f"{family.table}_arrivals"
+    table = AppendTable(warehouse, *names, "records", list(columns))
+    stream = table.follow(rows, interval)
+    table.publish()
+    catalog_file_rejections(warehouse, family).publish()
+    return StreamingJob(table, [stream])
 
 
 def track_deliveries(
@@ -116,10 +127,21 @@ def track_load_activity(
 def maintain_ratings(
     warehouse: Warehouse, merged: DataFrame, interval: str | None = None
 ) -> StreamingJob:
-    """Keep the clean ratings table at the best row seen so far for each title and year."""
-    best = first_per_group(silver.ratings_candidates(merged), MOVIE_KEY, silver.BEST_RATING)
+    """Keep the clean ratings table at the best row seen so far for each title and year.
+
+    The table itself is the state, so the job builds on whatever other jobs have stored there.
+    """
     table = UpsertTable(warehouse, silver.RATINGS_TABLE, MOVIE_KEY)
-    return StreamingJob(table, [table.follow(best, interval)])
+
+    def merge(batch: DataFrame, _: int) -> None:
+        best = silver.silver_ratings(batch)
+        if not warehouse.exists(silver.RATINGS_TABLE):
+            warehouse.replace(best, silver.RATINGS_TABLE)
+            return
+        with staged(best, warehouse.spark) as candidates:
+            maintenance.merge_ratings(warehouse, candidates)
+
+    return StreamingJob(table, [table.follow(merged, interval, merge)])
 
 
 def maintain_facts(
@@ -136,7 +158,7 @@ def maintain_facts(
     """
     candidates = silver.catalog_candidates(titles).drop("description")
     best = first_per_group(candidates, MOVIE_KEY, silver.best_listing(silver.FACT_DETAILS))
-    table = UpsertTable(warehouse, GOLD_TABLE, [match_key("title"), "releaseYear"])
+    table = UpsertTable(warehouse, GOLD_TABLE, FACT_KEY)
 
     def relink(batch: DataFrame, batch_id: int) -> None:
         # The stream's own session has adaptive execution off, and the joins need it.

@@ -6,14 +6,10 @@ stream runs until it is stopped; without, it takes in what has arrived and ends.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from filmstrata.folders import Folder
-from filmstrata.operators.joins import null_safe_join
-from filmstrata.operators.schema import union_drifting
-from filmstrata.sources.versions import Version, VersionedFolder
+from filmstrata.functions.names import quoted
 from filmstrata.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -21,10 +17,6 @@ BatchHandler = Callable[[DataFrame, int], None]
 _BATCH = "batch."
 
 
-def _label(batch_id: int) -> str:
-    return f"{_BATCH}{batch_id}"
-
-
 def _writer(stream: DataFrame, table_folder: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{table_folder}/checkpoint")
     if interval is None:
@@ -33,61 +25,59 @@ def _writer(stream: DataFrame, table_folder: str, interval: str | None) -> DataS
 
 
 class AppendTable:
-    """A table that a stream only adds rows to."""
+    """A table that a stream only adds rows to.
+
+    Several tables can be fed by one stream, and so commit together: each is then a `part` of the
+    stored table `shared`, with its own `columns`.
+    """
 
-    def __init__(self, warehouse: Warehouse, table: str):
+    def __init__(
+        self, warehouse: Warehouse, table: str, shared: str, part: str, columns: Sequence[str]
+    ):
         self._warehouse = warehouse
         self._table = table
+        self._shared = shared
+        source, listed = warehouse.sql_name(shared), ", ".join(map(quoted, columns))
+        self._statement = f"SELECT {listed} FROM {source} WHERE part = '{part}'"
 
     def follow(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start appending the stream `rows`."""
-        warehouse, folder = self._warehouse, self._warehouse.path(self._table)
-        warehouse.create_layer(self._table.split(".")[0])
-        return _writer(rows, folder, interval).toTable(
-            warehouse.sql_name(self._table), warehouse.file_format, path=f"{folder}/rows"
-        )
+        """Start appending the stream `rows`, whose column `part` says where each belongs."""
+        warehouse, folder = self._warehouse, self._warehouse.path(self._shared)
+        warehouse.create_layer(self._shared.split(".")[0])
+        writer, name = _writer(rows, folder, interval), warehouse.sql_name(self._shared)
+        return writer.toTable(name, warehouse.file_format, path=f"{folder}/rows")
+
+    def publish(self) -> None:
+        """Give the table its name in SQL, once the stream has started."""
+        self._warehouse.publish_view(self._table, self._statement)
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        warehouse = self._warehouse
-        path = f"{warehouse.path(self._table)}/rows"
-        return warehouse.spark.read.load(path, warehouse.file_format)
+        self._warehouse.spark.catalog.refreshTable(self._warehouse.sql_name(self._shared))
+        return self._warehouse.spark.sql(self._statement)
+
+    def settle(self) -> DataFrame:
+        """The rows at the stream's end."""
+        return self.read()
 
 
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys that it holds.
 
-    Rewriting a large table for every batch would cost far more than the batch. So a batch is
-    stored as a change set, which `read` lays over the warehouse table. The two are folded into a
-    new version of that table once the changes reach `fold_share` of its size or `max_pending`
-    batches. SQL readers see the table as of its last fold.
-
-    Null keys are equal. A row that fails the SQL condition `live` deletes its key.
+    `keys` and `live` are as in `Warehouse.upsert`. A committed batch shows at once to all who read
+    the table by its name.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        table: str,
-        keys: Sequence[Column | str],
-        live: str = "true",
-        fold_share: float = 0.25,
-        max_pending: int = 32,
-    ):
+    def __init__(self, warehouse: Warehouse, table: str, keys: Sequence[str], live: str = "true"):
         self._warehouse = warehouse
         self._table = table
-        self._keys = {
-            f"_key{nth}": F.col(key) if isinstance(key, str) else key
-            for nth, key in enumerate(keys)
-        }
+        self._keys = keys
         self._live = live
-        self._fold_share = fold_share
-        self._max_pending = max_pending
 
     def follow(
         self, updates: DataFrame, interval: str | None = None, handler: BatchHandler | None = None
     ) -> StreamingQuery:
-        """Start passing the changed rows of a streaming aggregate to `handler`, or to `upsert`."""
+        """Start passing the changed rows of a stream to `handler`, or to `upsert`."""
         writer = _writer(updates, self._warehouse.path(self._table), interval)
         return writer.outputMode("update").foreachBatch(handler or self.upsert).start()
 
@@ -96,46 +86,21 @@ class UpsertTable:
 
         Batch 0 starts the table afresh, just as it starts the stream's state.
         """
+        label = f"{_BATCH}{batch_id}"
         if batch_id == 0:
-            self._warehouse.overwrite(rows.where(self._live), self._table, _label(batch_id))
-            return
-        spark, base = self._warehouse.spark, self._base()
-        changes = self._changes(base)
-        pending = changes.write(rows, _label(batch_id)).number
-        allowance = self._fold_share * Folder(spark, base.path).size_in_bytes()
-        if pending >= self._max_pending or Folder(spark, changes.path).size_in_bytes() >= allowance:
-            self.fold()
-
-    def fold(self) -> None:
-        """Write the current rows as a new version of the warehouse table."""
-        self._warehouse.overwrite(self.read(), self._table, _label(self.last_batch()))
+            self._warehouse.overwrite(rows.where(self._live), self._table, label)
+        else:
+            self._warehouse.upsert(rows, self._table, self._keys, label, self._live)
 
     def last_batch(self) -> int:
         """The id of the batch that was applied last; -1 before the first."""
-        base = self._base()
-        label = (self._changes(base).latest() or base).label if base else ""
+        label = self._warehouse.label(self._table)
         return int(label.removeprefix(_BATCH)) if label.startswith(_BATCH) else -1
 
     def read(self) -> DataFrame:
         """The current rows."""
-        stored, pending = self._warehouse.read(self._table), self._changes(self._base())
-        change_sets = [
-            pending.read([version], stored.schema).withColumn("_version", F.lit(version.number))
-            for version in pending.versions()
-        ]
-        if not change_sets:
-            return stored
-        keys = list(self._keys)
-        changes = union_drifting(change_sets).withColumns(self._keys)
-        newest = changes.groupBy(keys).agg(F.max("_version").alias("_version"))
-        kept = null_safe_join(stored.withColumns(self._keys), newest, keys, "left_anti")
-        current = null_safe_join(changes, newest, [*keys, "_version"], "left_semi")
-        return union_drifting([kept, current.where(self._live)]).select(*stored.columns)
-
-    def _base(self) -> Version | None:
-        return self._warehouse.folder(self._table).latest()
-
-    def _changes(self, base: Version) -> VersionedFolder:
-        warehouse = self._warehouse
-        path = f"{warehouse.path(self._table)}/changes-after-{base.number}"
-        return VersionedFolder(warehouse.spark, path, warehouse.file_format)
+        return self._warehouse.read(self._table)
+
+    def settle(self) -> DataFrame:
+        """The rows at the stream's end, folded into one version."""
+        return self._warehouse.fold(self._table)

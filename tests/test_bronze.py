@@ -1,7 +1,5 @@
 from collections import Counter
 
-import pytest
-
 from filmstrata.plans import bronze
 from filmstrata.plans.layout import delivery_layout
 from tests.support import bag, files_frame, tuples, write_files
@@ -52,21 +50,24 @@ def test_one_bad_file_rejects_its_family_in_its_delivery_only(spark, warehouse):
     assert [count for _, count in tuples(bronze.row_counts(warehouse))] == [1, 0, 1, 0, 0]
 
 
-def test_an_absurd_number_of_columns_stops_the_load(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(bronze, "MAX_COLUMNS", 2)
-    files = files_frame(spark, {"a/catalog/credits.csv": "1,tm1,Ada,ACTOR\n"})
-    with pytest.raises(ValueError, match="over 2 columns"):
-        bronze.load_deliveries(warehouse, files, [LAYOUT.credits])
-    assert warehouse.tables() == []
+def test_a_delivery_with_absurdly_many_columns_stops_no_other(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(bronze, "MAX_COLUMNS", 5)
+    files = {"junk/catalog/credits.csv": "1,2,3,4,5,id\n", "b/catalog/credits.csv": "id,fee\ntm1,5"}
+    rejections = bronze.load_deliveries(warehouse, files_frame(spark, files), [LAYOUT.credits])
+    assert tuples(rejections.select("delivery", "reason")) == [("junk", "too_many_columns")]
+    stored = warehouse.read(LAYOUT.credits.table).drop("ingestionDate", "source", "fileName")
+    assert tuples(stored) == [(None, "tm1", None, None, "5")]
 
 
 def test_a_single_delivery_keeps_its_own_spelling_of_columns(spark, warehouse, tmp_path):
-    files = {"catalog/titles.csv": "ID\ntm1\n", "catalog/credits.csv": "personId,Fee\n7,5\n"}
+    files = {"catalog/titles.csv": "ID\ntm1\n", "catalog/credits.csv": "personId,source\n7,5\n"}
     files |= dict.fromkeys(LAYOUT.merged.files, "Title\nFerry\n")
     write_files(tmp_path, files)
     bronze.load_folder(warehouse, str(tmp_path), [*LAYOUT.catalog, LAYOUT.merged])
 
     lineage = warehouse.read(LAYOUT.merged.table).select("fileName", "fileYear")
-    assert dict(tuples(lineage)) == {f"{tmp_path}/{p}": y for p, y in LAYOUT.merged.files.items()}
-    assert warehouse.read(LAYOUT.credits.table).columns[:2] == ["personId", "Fee"]
-    assert bronze.raw_tables(warehouse, LAYOUT).credits.first().asDict() == {"person_id": "7"}
+    expected = {f"{tmp_path.name}/{path}": year for path, year in LAYOUT.merged.files.items()}
+    assert dict(tuples(lineage)) == expected
+    credits = warehouse.read(LAYOUT.credits.table).select("personId", "file__source", "source")
+    assert tuples(credits) == [("7", "5", "catalog_credits_csv")]
+    assert tuples(bronze.raw_tables(warehouse, LAYOUT).credits) == [("7", None, None, None)]

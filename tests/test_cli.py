@@ -2,10 +2,11 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from filmstrata.cli import main, named_queries
-from filmstrata.sources.warehouse import PREFIX_SETTING, ROOT_SETTING
+from filmstrata.plans.bronze import UnusableDeliveryError
+from filmstrata.plans.reconciliation import DELIVERIES_TABLE
+from filmstrata.sources.warehouse import PREFIX_SETTING, ROOT_SETTING, Warehouse
 from tests.support import sample_dir, settings, tuples, write_files, zip_bytes
 
 DELIVERY = {
@@ -44,11 +45,31 @@ def test_refresh_and_then_ask_in_sql(spark, tmp_path, capsys, source):
 
 def test_a_missing_year_stops_a_single_delivery_before_any_write(spark, tmp_path):
     options = ["--delivery", write_delivery(tmp_path / "in"), *LAYOUT, "--last-year", "2020"]
-    with pytest.raises(AnalysisException, match="top_2020.csv"):
+    with pytest.raises(UnusableDeliveryError, match="top_2020.csv"):
         main(["refresh", str(tmp_path / "warehouse"), *options])
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_delivery_with_gaps_is_reconciled_reported_on_and_copied(spark, tmp_path, capsys):
+    root, copy, answers = (str(tmp_path / name) for name in ("warehouse", "copy", "answers"))
+    options = ["--delivery", write_delivery(tmp_path / "in"), *LAYOUT, "--last-year", "2020"]
+    main(["refresh", root, "--prefix", "gaps_", "--lenient", "--format", "orc", *options])
+    assert sorted(tuples(Warehouse(spark, root).read(DELIVERIES_TABLE))) == [
+        ("in", "credits", 1, 1, 1, 0, "loaded"),
+        ("in", "details", 1, 0, 0, 0, "incomplete"),
+        ("in", "listing", 1, 1, 0, 1, "incomplete"),
+        ("in", "merged", 1, 1, 0, 1, "incomplete"),
+        ("in", "titles", 1, 1, 1, 0, "loaded"),
+    ]
+
+    main(["copy", copy, "--source", root, "--prefix", "gaps_"])
+    assert len(re.findall(r"gold.movies +\|(orc|parquet) +\|1 +\|0", capsys.readouterr().out)) == 2
+    assert spark.table("gaps_gold.movies").first().director == "Ada"
+    main(["report", copy, "--output", answers])
+    assert tuples(spark.read.parquet(f"{answers}/top_directors")) == [("Ada", 1, 5.0)]
+    assert spark.read.parquet(f"{answers}/preview").count() == 1
+
+
 def test_queries_are_listed_and_run_by_name(spark, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.csv_text import data_records, header_fields, record_fields
 from filmstrata.operators.schema import ColumnClashError
+from filmstrata.plans.layout import delivery_layout
+from filmstrata.quality import files as audits
 from filmstrata.sources.csv_files import csv_scan, csv_scan_by_year, read_csv_folder
-from filmstrata.sources.sections import cut_sections
+from filmstrata.sources.sections import find_sections
 from tests import support
 from tests.support import bag, files_frame, tuples, write_files
 
@@ -57,7 +59,8 @@ def test_a_folder_is_read_with_relative_paths(spark, tmp_path):
     (root / "drop 1+%/catalog").mkdir(parents=True)
     (root / "drop 1+%/catalog/é.csv").write_bytes(b"a\n\xff")
     (root / "notes.txt").write_text("not read")
-    assert tuples(read_csv_folder(spark, str(root))) == [("drop 1+%/catalog/é.csv", "a\n\ufffd")]
+    files = tuples(read_csv_folder(spark, str(root)))
+    assert files == [("drop 1+%/catalog/é.csv", 0, "a\n\ufffd")]
 
 
 @settings(max_examples=200)
@@ -66,7 +69,10 @@ def test_sections_hold_the_header_and_every_record_once(records, size):
     written = io.StringIO()
     csv.writer(written).writerows([["a\nb"], *records])
     content = f"\ufeff\n{written.getvalue()}".encode()
-    sections = [text.decode("utf-8-sig") for text in cut_sections(io.BytesIO(content), size)]
+    sections = [
+        (content[:header] + content[start:end]).decode("utf-8-sig")
+        for header, start, end in find_sections(io.BytesIO(content), size)
+    ]
     parsed = [list(csv.reader(io.StringIO(text, newline=""))) for text in sections]
     assert all(rows[:2] == [[], ["a\nb"]] for rows in parsed)
     assert [row for rows in parsed for row in rows[2:]] == records
@@ -76,7 +82,7 @@ def test_a_large_file_is_read_in_sections(spark, tmp_path):
     write_files(tmp_path, {"é 1%/big.csv": "h\n" + '"a\nb"\n' * 100 + "end", "small.csv": "h\nx"})
     files = read_csv_folder(spark, str(tmp_path), max_whole_bytes=400)
     with support.settings(spark, {"spark.sql.sources.binaryFile.maxLength": 400}):
-        assert max(len(content) for _, content in tuples(files)) < 60
+        assert max(len(content) for *_, content in tuples(files)) < 60
     assert bag(files.select("path", F.explode(data_records("content")))) == {
         ("é 1%/big.csv", '"a\nb"'): 100,
         ("é 1%/big.csv", "end"): 1,
@@ -84,6 +90,28 @@ def test_a_large_file_is_read_in_sections(spark, tmp_path):
     }
 
 
+def test_a_quote_that_never_closes_does_not_swallow_the_file():
+    content = b'h\n"open\n' + b"record\n" * 1000
+    sections = list(find_sections(io.BytesIO(content), 50, max_record_bytes=200))
+    assert max(end - start for _, start, end in sections) <= 300
+    assert b"".join(content[start:end] for _, start, end in sections) == content[2:]
+
+
+def test_audits_do_not_depend_on_how_files_are_cut(spark, tmp_path):
+    records = '1,"a\nb"\nshort\n1,2,3\n' * 40
+    headers = {2010: "a,b\n", 2011: "b,B\n"}
+    for year, header in headers.items():
+        write_files(tmp_path, {f"d/ratings/{year}/movies_{year}.csv": header + records})
+    layout = delivery_layout(years=list(headers))
+
+    def audited(max_whole_bytes):
+        files = read_csv_folder(spark, str(tmp_path), max_whole_bytes)
+        reports = audits.csv_record_audit(files), audits.header_names(files)
+        return [*map(bag, reports), bag(audits.header_drift(files, layout))]
+
+    assert audited(100) == audited(10**6)
+
+
 def test_scanning_a_file_pads_and_cuts_records(spark, tmp_path):
     (tmp_path / "f.csv").write_text('Movie Link,2nd\n"a,""b""\nc", x \nshort\n"",2,3\n')
     scanned = csv_scan(spark, str(tmp_path / "f.csv"))

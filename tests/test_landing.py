@@ -39,12 +39,15 @@ def test_only_sound_members_land_and_nothing_else_is_left(spark, tmp_path, bytes
     mixed = [("top/", ""), ("top/a", "old"), ("top/a", "new")]
     mixed += [("top/x/bad", "GOOD"), ("top/0.gz", "")]
     hostile = [("../up", "!"), ("/etc/up", "!"), ("top/../../up", "!")]
+    deep = "folder---/" * 310 + "file"
+    places = [("x/y", "0"), ("x//y", "1"), ("x", "2"), ("z", "GOOD"), ("z/in", "3")]
     contents = [
         zip_bytes(mixed + hostile).replace(b"GOOD", b"EVIL"),
         zip_bytes([("one/a", "1"), ("two/a", "2")]),
-        zip_bytes([("a", "1"), ("a/b", "2"), ("./a", "3"), ("n" * 300, "4")]),
+        zip_bytes([("./a", "0"), ("a", "1"), ("a/b", "2"), ("n" * 300, "4"), (deep, "5")]),
         zip_bytes([("folder/", "")]),
         b"not an archive",
+        zip_bytes(places).replace(b"GOOD", b"EVIL"),
     ]
     manifest = archive_extract(archives(spark, *contents), str(tmp_path / "in box"), bytes_per_task)
 
@@ -57,12 +60,18 @@ def test_only_sound_members_land_and_nothing_else_is_left(spark, tmp_path, bytes
             landed(2, "one/a", "one/a", b"1"),
             landed(2, "two/a", "two/a", b"2"),
             landed(3, "a", "a", b"1"),
-            *(refused(3, name, "unsafe") for name in ("a/b", "./a", "n" * 300)),
+            *(refused(3, name, "unsafe") for name in ("a/b", "n" * 300)),
+            landed(3, deep, deep, b"5"),
             refused(4, None, "empty"),
             refused(5, None, "unreadable"),
+            landed(6, "x//y", "x//y", b"1"),
+            refused(6, "x", "unsafe"),
+            refused(6, "z", "corrupt"),
+            landed(6, "z/in", "z/in", b"3"),
         ]
     )
     expected = {"1/a": b"new", "1/0.gz": b"", "2/one/a": b"1", "2/two/a": b"2", "3/a": b"1"}
+    expected |= {f"3/{deep}": b"5", "6/x/y": b"1", "6/z/in": b"3"}
     assert files_under(tmp_path) == {f"in box/{path}": data for path, data in expected.items()}
 
 
@@ -138,7 +147,7 @@ def test_a_restart_skips_done_archives_and_discards_half_finished_ones(spark, tm
         (4, 0, 2, 2, 1, "loaded"),
     ]
     fresh = {"2/a.csv": "id", "2/none.csv": "", "4/a.csv": "id", "4/none.csv": ""}
-    assert dict(tuples(area.files())) == {"1/left.csv": "earlier"} | fresh
+    assert dict(tuples(area.files().drop("section"))) == {"1/left.csv": "earlier"} | fresh
     assert not (tmp_path / "3").exists()
     assert tuples(area.land_pending(delivered, log)) == [(3, 1, 0, 0, 0, "failed")]
 

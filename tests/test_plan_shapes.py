@@ -5,8 +5,12 @@ import re
 import pytest
 
 from filmstrata.operators import joins
-from filmstrata.plans import queries, views
+from filmstrata.plans import bronze, queries, views
+from filmstrata.plans.gold import GOLD_TABLE
+from filmstrata.plans.layout import LAYOUT
 from filmstrata.quality.queries import csv_record_audit
+from filmstrata.sources.tables import read_table
+from filmstrata.sources.warehouse import ROOT_SETTING
 from tests.support import plan_of, sample_dir, settings
 
 # Under these settings a few thousand rows behave like a large table.
@@ -42,12 +46,29 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark):
     assert not re.search("catalog_credits|description|genres|tmdb", "".join(scans))
 
 
-def test_auditing_files_needs_neither_a_shuffle_nor_python(spark):
+def test_reports_scan_only_the_stored_fact_table_if_there_is_one(spark, warehouse):
+    warehouse.replace(views.gold_view(spark, sample_dir("sf0.001")), GOLD_TABLE)
+    names = ("titles_per_year", "top_directors", "certification_counts", "gold_preview")
+    with settings(spark, {ROOT_SETTING: warehouse.root}):
+        for name in names:
+            [scan] = re.findall("FileScan.*", plan_of(getattr(queries, name)(spark, "/nowhere")))
+            assert warehouse.path(GOLD_TABLE) in scan
+
+
+def test_auditing_files_spreads_their_records_without_python(spark):
     plan = plan_of(csv_record_audit(spark, sample_dir("sf0.001")))
-    assert not re.search("Exchange|Python|Arrow", plan)
+    assert not re.search("Python|Arrow", plan)
+    assert "REBALANCE" in plan
     assert "StringEndsWith(path,.csv)" in plan
 
 
+def test_a_load_parses_its_own_files_straight_from_the_input(spark):
+    files = read_table(spark, sample_dir("sf0.001"), "landing_files")
+    plan = plan_of(bronze.take_in(files, [LAYOUT.titles]).rows[LAYOUT.titles])
+    assert re.search(r"landing_files.*PushedFilters.*Contains\(path,catalog/titles.csv\)", plan)
+    assert len(re.findall(r"\bExchange", plan)) == 1
+
+
 @pytest.mark.parametrize("join", [joins.splittable_join, joins.null_safe_join])
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, join):
     rows = a_third_under_one_key(spark)

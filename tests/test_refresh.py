@@ -5,13 +5,13 @@ from pathlib import Path
 import pytest
 
 from filmstrata.operators.schema import BadNumberError
-from filmstrata.plans import bronze, maintenance, refresh
+from filmstrata.plans import bronze, maintenance, queries, refresh
 from filmstrata.plans.gold import GOLD_TABLE
-from filmstrata.plans.layout import delivery_layout
+from filmstrata.plans.layout import LAYOUT, delivery_layout
 from filmstrata.plans.silver import CATALOG_TABLE, MOVIES_TABLE, RATINGS_TABLE
 from filmstrata.plans.views import raw_view
 from filmstrata.sources.tables import read_table
-from filmstrata.sources.warehouse import Warehouse
+from filmstrata.sources.warehouse import PREFIX_SETTING, ROOT_SETTING, Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     add_input_file,
@@ -20,6 +20,7 @@ from tests.support import (
     csv_text,
     failing,
     files_frame,
+    settings,
     tuples,
     write_files,
 )
@@ -94,6 +95,44 @@ def test_a_restart_keeps_finished_tables_and_distrusts_the_rest(spark, warehouse
     assert_matches_sql(reopened.read(GOLD_TABLE), awkward_dir, "FROM ${gold_movies}")
 
 
+def one_movie(spark, title):
+    return files_frame(spark, {"a/catalog/titles.csv": f"title,type\n{title},MOVIE"})
+
+
+def test_a_resume_does_not_finish_a_refresh_whose_inputs_are_gone(spark, warehouse):
+    bronze.load_deliveries(warehouse, one_movie(spark, "Old"))
+    refresh.build_models(warehouse, bronze.raw_tables(warehouse), last_stage="sources")
+    bronze.load_deliveries(warehouse, one_movie(spark, "New"))
+    refresh.refresh_models(warehouse, resume=True)
+    assert tuples(warehouse.read(GOLD_TABLE).select("title")) == [("New",)]
+
+
+def test_a_resume_notices_a_load_that_stopped_midway(spark, warehouse, monkeypatch):
+    bronze.load_deliveries(warehouse, one_movie(spark, "Old"))
+    replace = warehouse.replace
+
+    def all_but_credits(rows, table, label):
+        if table == LAYOUT.credits.table:
+            raise RuntimeError("made-up failure")
+        return replace(rows, table, label)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(warehouse, "replace", all_but_credits)
+        bronze.load_deliveries(warehouse, one_movie(spark, "New"))
+    with pytest.raises(bronze.UnfinishedLoadError, match="catalog_titles_raw"):
+        refresh.refresh_models(warehouse, resume=True)
+    bronze.load_deliveries(warehouse, one_movie(spark, "New"))
+    assert bronze.unfinished_tables(warehouse) == []
+
+
+def test_compacting_leaves_the_raw_tables_alone(spark, warehouse, awkward_dir):
+    bronze.load_deliveries(warehouse, one_movie(spark, "Any"), [LAYOUT.credits])
+    before = warehouse.last_write(LAYOUT.credits.table)
+    with settings(spark, {ROOT_SETTING: warehouse.root, PREFIX_SETTING: "compacted_"}):
+        assert queries.compact_table(spark, awkward_dir).count() > 0
+    assert warehouse.last_write(LAYOUT.credits.table) == before
+
+
 def test_a_merge_is_stored_survives_failure_and_can_be_repeated(spark, warehouse, awkward_dir):
     earlier, newest = maintenance.split_newest_folder(raw_view(spark, awkward_dir).ratings)
     before = bag(refresh.store_ratings(warehouse, earlier))

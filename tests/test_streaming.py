@@ -6,47 +6,87 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmstrata import crosscheck
-from filmstrata.plans import silver
+from filmstrata.plans import maintenance, silver
+from filmstrata.plans.gold import GOLD_TABLE
 from filmstrata.plans.layout import LAYOUT
 from filmstrata.plans.views import raw_view
 from filmstrata.scratch import materialize
+from filmstrata.sources import warehouse as storage
 from filmstrata.sources.tables import stream_table
 from filmstrata.streaming import jobs
 from filmstrata.streaming.sinks import UpsertTable
 from tests.awkward_tables import awkward_tables
-from tests.support import add_input_file, assert_matches_sql, bag, frame, settings, tuples
+from tests.support import (
+    add_input_file,
+    assert_matches_sql,
+    bag,
+    frame,
+    input_rows,
+    settings,
+    tuples,
+)
+
+
+@pytest.fixture(autouse=True)
+def as_if_tables_were_large(monkeypatch):
+    """No batch is large enough to be folded into its table at once."""
+    monkeypatch.setattr(storage, "FOLD_SHARE", 1000)
+
+
+def by_name(warehouse, table):
+    """The table's rows, which must be the same from another warehouse object and from SQL."""
+    rows = bag(storage.Warehouse(warehouse.spark, warehouse.root).read(table))
+    assert bag(warehouse.spark.table(warehouse.sql_name(table))) == rows
+    return rows
 
 
 def ingest_titles(warehouse, files):
     return jobs.ingest_catalog_files(warehouse, files, LAYOUT.titles)
 
 
-def run_in_pieces(spark, warehouse, inbox, table, start):
-    """Feed a table in three batches, with a restart after the first, and return the result."""
-    rows = awkward_tables()[table]
-    for parts in ([0], [1, 2]):
-        for part in parts:
-            add_input_file(inbox, table, rows[part::3])
+def run_in_pieces(spark, warehouse, inbox, table, start, stored):
+    """Feed a table in three batches, the last of one row, with a restart, and return the result."""
+    *rows, last_row = awkward_tables()[table]
+    for batches in ([rows[::2]], [rows[1::2], [last_row]]):
+        for batch in batches:
+            add_input_file(inbox, table, batch)
         job = start(warehouse, stream_table(spark, str(inbox), table, max_bytes_per_batch=1))
-        result = job.result()
-    assert job.streams[0].lastProgress.batchId == 2
+        [stream] = job.streams
+        stream.awaitTermination()
+    assert stream.lastProgress.batchId == 2
+    visible = stored and by_name(warehouse, stored)
+    result = job.result()
+    assert not stored or visible == bag(result) == by_name(warehouse, stored)
     return result
 
 
-@pytest.mark.parametrize(
-    ("statement", "table", "start"),
-    [
-        ("bronze_titles", "landing_files", ingest_titles),
-        ("stream_delivery_readiness", "landing_files", jobs.track_deliveries),
-        ("stream_load_activity", "load_log", jobs.track_load_activity),
-        ("silver_ratings", "ratings_merged", jobs.maintain_ratings),
-        ("stream_titles_per_year", "catalog_titles", jobs.count_titles_per_year),
-        ("stream_director_counts", "catalog_credits", jobs.count_director_titles),
-    ],
-)
-def test_job(spark, warehouse, tmp_path, awkward_dir, statement, table, start):
+# By statement: the input table, the job, and the table that it upserts into.
+JOBS = {
+    "bronze_titles": ("landing_files", ingest_titles, None),
+    "stream_delivery_readiness": (
+        "landing_files",
+        jobs.track_deliveries,
+        "audit.delivery_readiness",
+    ),
+    "stream_load_activity": ("load_log", jobs.track_load_activity, "audit.load_activity"),
+    "silver_ratings": ("ratings_merged", jobs.maintain_ratings, silver.RATINGS_TABLE),
+    "stream_titles_per_year": (
+        "catalog_titles",
+        jobs.count_titles_per_year,
+        "reports.listings_per_year",
+    ),
+    "stream_director_counts": (
+        "catalog_credits",
+        jobs.count_director_titles,
+        "reports.director_counts",
+    ),
+}
+
+
+@pytest.mark.parametrize("statement", JOBS)
+def test_job(spark, warehouse, tmp_path, awkward_dir, statement):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        result = run_in_pieces(spark, warehouse, tmp_path, table, start)
+        result = run_in_pieces(spark, warehouse, tmp_path, *JOBS[statement])
     compared = result.drop("furtherColumns", "ingestionDate")
     assert_matches_sql(compared, awkward_dir, crosscheck.statement(statement))
 
@@ -59,7 +99,7 @@ def test_facts_follow_the_best_title(spark, warehouse, tmp_path, awkward_dir):
     def start(warehouse, titles):
         return jobs.maintain_facts(warehouse, titles, directors, ratings)
 
-    result = run_in_pieces(spark, warehouse, tmp_path, "catalog_titles", start)
+    result = run_in_pieces(spark, warehouse, tmp_path, "catalog_titles", start, GOLD_TABLE)
     assert_matches_sql(result, awkward_dir, crosscheck.statement("gold_movies"))
 
 
@@ -69,8 +109,11 @@ def test_ingestion_keeps_further_columns_and_reports_clashes(spark, warehouse, t
         {"path": "b/catalog/titles.csv", "content": "id,ID\ntm2,tm2\n"},
     ]
     add_input_file(tmp_path, "landing_files", rows)
-    stored = ingest_titles(warehouse, stream_table(spark, str(tmp_path), "landing_files")).result()
+    job = ingest_titles(warehouse, stream_table(spark, str(tmp_path), "landing_files"))
+    stored = job.result()
 
+    assert [stream.lastProgress.numInputRows for stream in job.streams] == [len(rows)]
+    assert spark.table(warehouse.sql_name("bronze.catalog_titles_raw_stream")).count() == 1
     found = stored.selectExpr("id", "furtherColumns", "ingestionDate IS NOT NULL")
     assert tuples(found) == [("tm1", {"Fee_": "5"}, True)]
     rejections = jobs.catalog_file_rejections(warehouse, LAYOUT.titles).read()
@@ -104,9 +147,27 @@ def test_a_replayed_batch_is_counted_once(spark, warehouse, tmp_path, monkeypatc
     assert run() == {"P1": 2, "P5": 1}
 
 
-def test_small_batches_are_laid_over_the_table_until_they_are_folded(spark, warehouse):
+def test_a_merge_between_two_runs_of_a_stream_loses_no_row(spark, warehouse, tmp_path):
+    def rated(**ratings):
+        return [{"title": title, "rating": r, "file_year": 2020} for title, r in ratings.items()]
+
+    def stream(rows):
+        add_input_file(tmp_path, "ratings_merged", rows)
+        job = jobs.maintain_ratings(warehouse, stream_table(spark, str(tmp_path), "ratings_merged"))
+        job.streams[0].awaitTermination()
+
+    stream(rated(A="1", B="1"))
+    stream(rated(C="2"))
+    maintenance.upsert_ratings(warehouse, input_rows(spark, "ratings_merged", rated(A="9", D="3")))
+    stream(rated(A="5", B="5"))
+    stored = {row[0]: row[4] for row in by_name(warehouse, silver.RATINGS_TABLE)}
+    assert stored == {"A": 9, "B": 5, "C": 2, "D": 3}
+
+
+def test_small_batches_show_at_once_and_are_folded_later(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_CHANGE_SETS", 3)
     name = "silver.things"
-    table = UpsertTable(warehouse, name, ["key"], live="value > 0", fold_share=100, max_pending=3)
+    table = UpsertTable(warehouse, name, ["key"], live="value > 0")
     batches = [
         [("a", 1), ("a", 1), ("b", 1), (None, 1), ("c", 1)],
         [("a", 2), (None, 2), ("d", 2)],
@@ -115,9 +176,10 @@ def test_small_batches_are_laid_over_the_table_until_they_are_folded(spark, ware
     for batch_id, rows in enumerate(batches):
         table.upsert(frame(spark, "key string, value int", rows), batch_id)
     current = Counter([("a", 3), ("a", 3), ("b", 1), (None, 2), ("d", 2)])
-    assert bag(table.read()) == current
-    assert bag(warehouse.read(name)) == Counter(batches[0])
+    assert by_name(warehouse, name) == current
+    assert len(warehouse.folder(name).versions()) == 1
 
     table.upsert(frame(spark, "key string, value int", batches[2]), 2)
-    assert bag(table.read()) == bag(warehouse.read(name)) == current
+    assert by_name(warehouse, name) == current
+    assert len(warehouse.folder(name).versions()) == 2
     assert table.last_batch() == 2
