@@ -14,14 +14,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from filmstrata.llm import arrays, bins
+from filmstrata.llm.encoder import Encoder
 from filmstrata.llm.frames import texts_of
-from filmstrata.llm.words import BATCH_BYTES, WordCache
+from filmstrata.llm.words import BATCH_BYTES
 from filmstrata.operators.schema import union_drifting
 from filmstrata.scratch import materialize_counting
 
@@ -31,8 +31,6 @@ GROUP_SIZE = 4096
 _REOPENED_SHARE = 1 / 64
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PLACED = f"{_PIECES}, sequence_id bigint, offset bigint"
-_PROBE = "The  cat's 12 HATS,\tnaïve\n\ncafé... in (old) boxes. qzxjv"
-_WORDS_PER_CALL = 2048
 
 
 def pack_documents(
@@ -68,45 +66,6 @@ def cut_pieces(
     return texts_of(docs).mapInArrow(cut, f"{_PIECES}, ids array<int>" if with_ids else _PIECES)
 
 
-class Encoder:
-    """A tokenizer's ids for whole texts, with the shortcuts that a trial text shows it allows.
-
-    One that drops white space can encode each distinct word once. If it also passes plain words
-    to its model unchanged, those can go there directly.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._plain_is_direct = False
-        words = pa.array(_PROBE.split())
-        expected = self._whole(pa.array([_PROBE])).flatten()
-        by_words = self._words(words).flatten() == expected
-        self._plain_is_direct = by_words
-        self._plain_is_direct = by_words and self._words(words).flatten() == expected
-        self._cache = WordCache(self._words) if by_words else None
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without special tokens added."""
-        if self._cache is None:
-            return self._whole(texts)
-        return self._cache.joined(pc.ascii_split_whitespace(texts))
-
-    def _whole(self, texts: pa.Array) -> pa.ListArray:
-        ids = []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts.slice(first, _WORDS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def _words(self, words: pa.Array) -> pa.ListArray:
-        plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(False) & self._plain_is_direct
-        tokenize = self._tokenizer.model.tokenize
-        direct = [[token.id for token in tokenize(w)] for w in words.filter(plain).to_pylist()]
-        both = [self._whole(words.filter(~plain)), pa.array(direct, pa.list_(pa.int32()))]
-        return pa.concat_arrays(both).take(arrays.stable_order(arrays.stable_order(plain)))
-
-
 def _pieces(doc_ids: pa.Array, tokens: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
     offsets = arrays.list_offsets(tokens)
     ids = np.insert(tokens.flatten().to_numpy(), offsets[1:], end_id).astype("<i4", copy=False)

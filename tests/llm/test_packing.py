@@ -40,7 +40,7 @@ def fills(placed, capacity):
 
 def test_odd_rows_are_cut_and_placed(spark):
     rng = random.Random(10)
-    parts = [*"aZ'É 7.\t\n\x1c\x85\xa0Σ😀\0", "é", "'s", "<|endoftext|>", "word"]
+    parts = [*"aZ'É 7.\t\n\x1c\x85\xa0Σ😀\0", "é", "'s", "<|endoftext|>", "word", *"ßàÿ,? "]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
     texts += [None, "", " ", "a " * 15, "a " * 16, prose(rng, 5000)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
