@@ -1,15 +1,18 @@
-"""Predicting a movie's genre or age certification from its description, with naive Bayes."""
+"""Predicting a movie's genre or age certification from its description, with naive Bayes.
+
+The model is a table of the words and labels that occur together, and it is applied by a join. So
+it holds every word and label, however many there are.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.building import constant
+from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.text import list_items, words
 from filmstrata.learning.splits import rows_to_predict, training_rows, with_split
 from filmstrata.operators.cleaning import filter_not_null
+from filmstrata.operators.dedup import Preference, best_per_key
+from filmstrata.operators.joins import splittable_join
 from filmstrata.operators.ordering import top_k
 from filmstrata.plans.silver import MOVIE_KEY, NOT_RATED
 from filmstrata.scratch import materialize
@@ -17,10 +20,7 @@ from filmstrata.scratch import materialize
 # The certifications which say that a movie has none.
 UNRATED = (NOT_RATED, "NOTRATED", "UNRATED")
 
-# The model holds a weight per label and word and goes to every executor: at most 64 MiB.
-MODEL_LABELS = 128
-MODEL_WORDS = 2**16
-
+_LIKELIEST = Preference(highest=("score",), lowest=("label",))
 _SMOOTHING = 2.0
 
 
@@ -39,22 +39,41 @@ def predict_certifications(catalog: DataFrame) -> DataFrame:
 
 
 def _predict(movies: DataFrame, kept: list[str], output: str) -> DataFrame:
-    """Learn `labels` from `description`; a movie with several labels is an example of each."""
-    # The empty word, which every movie has, keeps the vocabulary from ever being empty.
-    tokens = F.array_append(F.array_distinct(words("description")), "").alias("tokens")
-    movies = materialize(movies.select(*kept, "labels", tokens))
-    examples = training_rows(movies).select("tokens", F.explode("labels").alias("name"))
-    commonest = top_k(examples.groupBy("name").count(), [F.desc("count"), "name"], MODEL_LABELS)
-    names = [row["name"] for row in commonest.collect()]
-    if not names:
-        return rows_to_predict(movies).select(*kept, F.lit(None).cast("string").alias(output))
-
-    known = constant(names, "array<string>")
-    numbered = examples.withColumn("label", F.array_position(known, F.col("name")) - 1)
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MODEL_WORDS),
-        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
-    ]
-    model = Pipeline(stages=stages).fit(numbered.where("label >= 0"))
-    predicted = F.get(known, F.col("prediction").cast("int")).alias(output)
-    return model.transform(rows_to_predict(movies)).select(*kept, predicted)
+    """Learn `labels` from `description`; a movie with several labels is an example of each.
+
+    A movie gets the likeliest label that was seen with any of its words, or else the commonest.
+    """
+    tokens = F.array_distinct(words("description")).alias("tokens")
+    row = F.monotonically_increasing_id().alias("row")
+    movies = materialize(movies.select(row, *kept, "labels", tokens))
+    # The empty word, which every example is given, counts the examples of a label.
+    counts = materialize(
+        training_rows(movies)
+        .withColumn("label", F.explode("labels"))
+        .withColumn("word", F.explode(F.array_append("tokens", "")))
+        .groupBy("word", "label")
+        .agg(row_count("n"))
+    )
+    vocabulary = counts.select("word").distinct().count()
+    per_label = counts.groupBy("label").agg(
+        F.expr("ln(max(n)) AS prior"),
+        F.expr(f"-ln(sum(n) / {_SMOOTHING}D + {vocabulary}) AS unseenWord"),
+    )
+    commonest = top_k(per_label, [F.desc("prior"), "label"], 1).select("label").scalar()
+
+    asked = rows_to_predict(movies)
+    mentions = asked.select("row", F.explode("tokens").alias("word"))
+    known = splittable_join(mentions, counts.select("word").distinct(), ["word"], "left_semi")
+    weights = counts.selectExpr("word", "label", f"log1p(n / {_SMOOTHING}D) AS weight")
+    evidence = (
+        splittable_join(mentions, weights, ["word"])
+        .groupBy("row", "label")
+        .agg(F.sum("weight").alias("evidence"))
+        .join(known.groupBy("row").agg(row_count("knownWords")), "row")
+    )
+    # Rounding keeps the order of summation from deciding a tie.
+    score = F.expr("round(prior + knownWords * unseenWord + evidence, 9)")
+    scored = splittable_join(evidence, per_label, ["label"]).withColumn("score", score)
+    best = best_per_key(scored, ["row"], _LIKELIEST).select("row", "label")
+    predicted = F.coalesce("label", commonest).alias(output)
+    return asked.join(best, "row", "left").select(*kept, predicted)

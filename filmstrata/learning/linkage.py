@@ -38,9 +38,9 @@ _DIFFERENCES = {
     "votes": ("abs(log1p(imdbVotes) - log1p(offer.imdbVotes))", (0.25, 0.75, 1.5)),
 }
 
-_BEST_SPELLING = Preference(highest=("identified", "imdbVotes"), lowest=("titleNorm",))
 _BEST_PROPOSAL = Preference(
-    highest=("identified", "logOdds"), lowest=("editDistance", "matchedTitleNorm", "matchedYear")
+    highest=("identified", "logOdds", "matchedVotes"),
+    lowest=("editDistance", "matchedTitleNorm", "matchedYear"),
 )
 
 
@@ -106,9 +106,8 @@ def _with_bare_title(records: DataFrame, editions: DataFrame) -> DataFrame:
 
 
 def _offers(rated: DataFrame) -> DataFrame:
-    """One ratings row for all the spellings of a bare title in a year."""
-    spellings = rated.withColumn("identified", F.expr("int(imdbId IS NOT NULL)"))
-    return best_per_key(spellings, ["bareTitle", "releaseYear"], _BEST_SPELLING).selectExpr(
+    """Every ratings row, under its bare title and year."""
+    return rated.withColumn("identified", F.expr("int(imdbId IS NOT NULL)")).selectExpr(
         "bareTitle AS matchedTitle", "releaseYear AS matchedYear", "struct(*) AS offer"
     )
 
@@ -121,7 +120,8 @@ def _compare(seekers: DataFrame, offers: DataFrame) -> DataFrame:
         ["matchedTitle"],
     )
     own_key, offer_key = ["bareTitle", "releaseYear"], ["matchedTitle", "matchedYear"]
-    near = near_titles(seekers.select(own_key), offers.select(offer_key), MAX_EDITS, MAX_YEAR_GAP)
+    keys = seekers.select(own_key).distinct(), offers.select(offer_key).distinct()
+    near = near_titles(*keys, MAX_EDITS, MAX_YEAR_GAP)
     near = near.where("editDistance > 0").toDF(*own_key, *offer_key, "editDistance")
     similar = splittable_join(splittable_join(seekers, near, own_key), offers, offer_key)
     return equal.unionByName(similar).selectExpr(
@@ -131,6 +131,7 @@ def _compare(seekers: DataFrame, offers: DataFrame) -> DataFrame:
         "offer.titleNorm AS matchedTitleNorm",
         "matchedYear",
         "offer.identified",
+        "offer.imdbVotes AS matchedVotes",
         "editDistance",
         "imdbId = offer.imdbId AS isMatch",
         *(f"{_level(*difference)} AS {name}Level" for name, difference in _DIFFERENCES.items()),

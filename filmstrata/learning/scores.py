@@ -1,7 +1,7 @@
 """Predicting a movie's score with ridge regression on its other figures, genres and director."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from filmstrata.functions.text import list_items
 from filmstrata.learning.splits import IS_TRAINING, rows_to_predict, training_rows, with_split
 from filmstrata.operators.joins import left_enrich
 from filmstrata.plans.silver import MOVIE_KEY
-from filmstrata.scratch import materialize_counting
+from filmstrata.scratch import materialize, materialize_counting
 
 LOWEST_SCORE, HIGHEST_SCORE = 0.0, 10.0
 
@@ -22,10 +22,10 @@ _MEASURES = {
     "logRuntime": "log1p(runtimeMinutes)",
 }
 
-_GENRE_BUCKETS = 64
 _RIDGE_PENALTY = 0.01
 
-# A director's mean score is blended with the overall mean as if that had this many movies.
+# The mean score of a director or a genre is blended with the overall mean, as if that had this
+# many movies.
 _PRIOR_MOVIES = 2
 
 
@@ -40,9 +40,10 @@ def predict_scores(catalog: DataFrame, directors: DataFrame) -> DataFrame:
     movies, examples = materialize_counting(
         credited.select(
             *kept,
-            "personId",
+            F.monotonically_increasing_id().alias("row"),
+            F.array_compact(F.array("personId")).alias("directors"),
             F.expr(f"if({IS_TRAINING}, imdbScore, NULL) AS label"),
-            list_items("genres").alias("genreList"),
+            list_items("genres").alias("genres"),
             *(F.expr(f"{sql} AS {name}") for name, sql in _MEASURES.items()),
         ),
         F.count("label"),
@@ -51,11 +52,15 @@ def predict_scores(catalog: DataFrame, directors: DataFrame) -> DataFrame:
         middle = F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2)
         return rows_to_predict(movies).select(*kept, middle.alias("predictedScore"))
 
-    numbers = _measure_features() | _director_features()
-    featured = _with_director_record(movies).withColumns(numbers)
+    numbers = _measure_features()
+    featured, inputs = movies.withColumns(numbers), list(numbers)
+    for group in ("directors", "genres"):
+        records = _track_records(movies, group)
+        featured = featured.join(records, "row", "left").fillna(0.0, records.columns[1:])
+        inputs += records.columns[1:]
+    featured = materialize(featured)
     stages = [
-        HashingTF(inputCol="genreList", outputCol="genreVector", numFeatures=_GENRE_BUCKETS),
-        VectorAssembler(inputCols=[*numbers, "genreVector"], outputCol="features"),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(regParam=_RIDGE_PENALTY),
     ]
     model = Pipeline(stages=stages).fit(training_rows(featured))
@@ -68,22 +73,17 @@ def _measure_features() -> dict[str, Column]:
     return values | {f"{name}Unknown": F.isnull(name) for name in _MEASURES}
 
 
-def _with_director_record(movies: DataFrame) -> DataFrame:
-    """Add the number and score total of the director's training movies, the movie itself aside."""
-    records = movies.groupBy("personId").agg(
-        F.count("label").alias("directed"), F.sum("label").alias("scored")
+def _track_records(movies: DataFrame, group: str) -> DataFrame:
+    """Per `row`, how the other training movies of the items in its list `group` scored."""
+    members = movies.select("row", "label", F.explode(group).alias("item"))
+    records = members.groupBy("item").agg(F.expr("count(label) AS n"), F.expr("sum(label) AS sum"))
+    others, their_sum = "(n - nvl2(label, 1, 0))", "(zeroifnull(sum) - zeroifnull(label))"
+    # The regression supplies the overall mean, as the coefficient of the record's weight.
+    return (
+        left_enrich(members, records, ["item"])
+        .groupBy("row")
+        .agg(
+            F.expr(f"avg({their_sum} / ({others} + {_PRIOR_MOVIES})) AS {group}Score"),
+            F.expr(f"avg({others} / ({others} + {_PRIOR_MOVIES})) AS {group}Weight"),
+        )
     )
-    return left_enrich(movies, records, ["personId"]).withColumns(
-        {
-            "directed": F.expr("coalesce(directed - int(label IS NOT NULL), 0)"),
-            "scored": F.expr("coalesce(scored - coalesce(label, 0), 0)"),
-        }
-    )
-
-
-def _director_features() -> dict[str, Column]:
-    # The regression supplies the overall mean, as the coefficient of the prior's weight.
-    return {
-        "directorScore": F.expr(f"scored / (directed + {_PRIOR_MOVIES})"),
-        "priorWeight": F.expr(f"{_PRIOR_MOVIES} / (directed + {_PRIOR_MOVIES})"),
-    }

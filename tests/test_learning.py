@@ -14,7 +14,16 @@ from filmstrata.plans.views import catalog_view, credits_view, ratings_view, raw
 from filmstrata.scratch import materialize
 from tests.awkward_tables import awkward_tables
 from tests.learnable_tables import learnable_tables
-from tests.support import add_input_file, assert_same_rows, bag, duck, sample_dir, tuples
+from tests.support import (
+    add_input_file,
+    assert_same_rows,
+    bag,
+    duck,
+    frame,
+    input_rows,
+    sample_dir,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "made up"])
@@ -90,6 +99,32 @@ def test_genres(spark, sample, catalog):
     assert bag(labels.predict_genres(misled).drop("genres")) == bag(predictions.drop("genres"))
 
 
+def test_any_number_of_genres_and_words_is_learned(spark):
+    def movie(year, genre):
+        description = " ".join(f"w{genre}x{word}" for word in range(120 if year % 5 else 2))
+        return f"m{genre}", year, f"['g{genre}']", f"the {description}"
+
+    rows = [movie(year, genre) for year in (2000, 2001) for genre in range(600)]
+    schema = "titleNorm string, releaseYear int, genres string, description string"
+    predictions = held_out(labels.predict_genres(frame(spark, schema, rows)))
+    assert [row.genres for row in predictions] == [f"['{r.predictedGenre}']" for r in predictions]
+
+
+def test_of_two_movies_with_one_bare_title_the_runtime_picks_the_less_voted(spark):
+    titles, ratings = [], []
+    for number in range(20):
+        name = chr(ord("a") + number) * 9
+        listing = {"title": name, "type": "MOVIE", "release_year": "2001", "runtime": "90"}
+        titles.append(listing | {"imdb_id": f"tt{number}1" if number else None})
+        for mark, minutes, votes in (("!", "90", "1"), ("?", "150", "900")):
+            rating = {"title": name + mark, "year": "2001", "duration": minutes, "votes": votes}
+            ratings.append(rating | {"movie_link": f"tt{number}{votes}", "file_year": 2020})
+    catalog = silver.catalog_movies(input_rows(spark, "catalog_titles", titles))
+    rated = silver.silver_ratings(input_rows(spark, "ratings_merged", ratings))
+    [proposal] = linkage.propose_links(catalog, rated).collect()
+    assert proposal.matchedTitleNorm == "aaaaaaaaa!"
+
+
 def test_links(spark, sample, catalog):
     ratings = ratings_view(spark, sample)
     proposals = queries.learned_movie_links(spark, sample)
@@ -147,14 +182,17 @@ def test_recommendations_come_close_to_an_exhaustive_search(spark, sample, catal
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -1)
-    tenth_best = np.sort(cosines)[:, -10]
+    fifth_best = np.sort(cosines)[:, -5]
 
-    rows = tuples(queries.similar_movies(spark, sample))
+    # The smallest blocks make this catalog behave like one of a hundred ordinary blocks.
+    assert len(keys) >= 100 * 12
+    found = recommendations.similar_movies(catalog, credits_view(spark, sample), 5, block_size=12)
+    rows = tuples(found)
     index = {key: position for position, key in enumerate(keys)}
     own, other = [index[row[:2]] for row in rows], [index[row[3:5]] for row in rows]
-    assert len(set(zip(own, other, strict=True))) == len(rows) == 10 * len(keys)
+    assert len(set(zip(own, other, strict=True))) == len(rows) == 5 * len(keys)
     np.testing.assert_allclose([row[5] for row in rows], cosines[own, other], atol=1e-4)
-    assert np.mean(cosines[own, other] >= tenth_best[own]) >= 0.9
+    assert np.mean(cosines[own, other] >= fifth_best[own]) >= 0.9
 
 
 def test_odd_movies_get_ten_recommendations_too(spark, awkward_dir):
