@@ -7,6 +7,7 @@ its result is the one path on which every two neighbours, encoded on their own,
 reached its start, and the ids are exactly those of SentencePiece.
 """
 
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ SPACE_MARK = "▁"
 
 _NO_PIECE = -1
 _KEY_SYMBOLS = 7
+_SIDE_BY_SIDE_BYTES = 64
 _PROBES = ("Hello,  worłd!\tnaïve 123\n", "  unbelievably ﬁne Ａ \U0001fae0 internationalise ")
 
 
@@ -122,8 +124,8 @@ class PieceModel:
     ) -> tuple[np.ndarray, ...]:
         """For each position, the last piece of the path to it and where that starts.
 
-        No edge crosses a border, so the stretches between borders are relaxed side by side. A
-        position that no edge reaches is reached by a single byte.
+        No edge crosses a border, so the stretches between borders are relaxed side by side, all but
+        the ends of the few long ones. A position that no edge reaches is reached by a single byte.
         """
         opened = np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
         borders, positions = np.cumsum(opened) == 0, np.arange(size + 1)
@@ -131,10 +133,15 @@ class PieceModel:
         by_depth = arrays.stable_order(depths)
         starts, ends, pieces = starts[by_depth], ends[by_depth], pieces[by_depth]
         last_piece, came_from = np.full(size + 1, _NO_PIECE), positions - 1
-        for first, last in pairwise([*arrays.run_starts(depths[by_depth]), len(starts)]):
+        shallow = np.count_nonzero(depths < _SIDE_BY_SIDE_BYTES)
+        for first, last in pairwise([*arrays.run_starts(depths[by_depth[:shallow]]), shallow]):
             before = last_piece[starts[first:last]]
             taken = first + np.flatnonzero(self._may_follow(before, pieces[first:last]))
             last_piece[ends[taken]], came_from[ends[taken]] = pieces[taken], starts[taken]
+        may_follow = cache(lambda a, b: self._may_follow(np.array([a]), np.array([b]))[0])
+        for start, end, piece in zip(starts[shallow:], ends[shallow:], pieces[shallow:]):
+            if may_follow(last_piece[start], piece):
+                last_piece[end], came_from[end] = piece, start
         return last_piece, came_from, borders
 
     def _may_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:

@@ -24,10 +24,9 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     A null or empty text has no ids. Every row is encoded on its own, also if it repeats or has no
     doc_id. Other columns are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(PieceModel(model_path)))
+    model = PieceModel(model_path)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _restored(shared.value)
         cache = WordCache(model.encode_words)
         for batch in arrays.small_batches(batches, "text"):
             ids = cache.joined(split_words(batch["text"]))
@@ -44,10 +43,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     A null list is empty. Null, special and unknown ids give nothing, and bytes that form no
     character give U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vars(PieceModel(model_path)))
+    model = PieceModel(model_path)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _restored(shared.value)
         for batch in arrays.small_batches(batches, "ids"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": model.decode(batch["ids"])})
 
@@ -55,13 +53,6 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     return rows.mapInArrow(decode_batches, "doc_id bigint, text string")
 
 
-def _restored(tables: dict) -> PieceModel:
-    """A model from its broadcast arrays, which executors can load without this package."""
-    model = object.__new__(PieceModel)
-    vars(model).update(tables)
-    return model
-
-
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Each text cut at the first space of every run of them. Further spaces stay in their word."""
     data, offsets = arrays.flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))

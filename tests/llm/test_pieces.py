@@ -21,7 +21,8 @@ def test_odd_rows_get_the_ids_of_the_library_and_decode_again(spark, library):
     names = [library.id_to_piece(i).replace("▁", " ") for i in range(library.get_piece_size())]
     alphabets = [names, names[:600], [" ", "  ", "a", "-", "=", "é", "𐍈", "\n", "\0"]]
     texts = ["".join(rng.choices(rng.choice(alphabets), k=15)) for _ in range(2000)]
-    texts += [None, "", " ", " " * 70, "a" * 3000, prose(rng, 50_000)]
+    texts += [None, "", " ", " " * 70, "a" * 50_000, prose(rng, 50_000)]
+    texts += ["".join(rng.choices("aer", k=2000))]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
 
     encoded = pieces.encode(documents(spark, rows), MODEL)
