@@ -73,7 +73,7 @@ def similar_vectors(
         "coalesce(links, 0) + weight - 1 AS n_links",
         "coalesce(component, id) AS component_id",
     )
-    loners = rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id")
+    loners = rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id AS component_id")
     return answered.union(loners).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
