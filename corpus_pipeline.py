@@ -12,16 +12,17 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.llm import exact_dedup, jaccard, packing, secrets, toxicity
-from filmstrata.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, training_labels
-from filmstrata.llm.tables import read_table
+from filmstrata.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
+from filmstrata.llm.tables import read_table, training_labels
 from filmstrata.llm.words import tokenizer_file
 from filmstrata.scratch import materialize
 from filmstrata.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model, fitted to the labelled ones among them, rejects."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, training_labels(spark, sf_dir)))
+    """Drop the rows that a model of the folder's labelled documents rejects."""
+    examples = read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(*examples))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

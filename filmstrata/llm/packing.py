@@ -2,7 +2,7 @@
 
 Pieces are dealt at random into groups of bounded size, so each group has the corpus's mix of
 lengths, and `bins.pack` packs each. The emptiest sequences of all groups are then opened, pooled
-and packed again, until one group holds them all. Only lengths are shuffled, never tokens.
+and packed again, until one group holds them all. Placing shuffles only lengths, never tokens.
 """
 
 import os
@@ -22,8 +22,9 @@ from filmstrata.llm import arrays, bins
 from filmstrata.llm.encoder import Encoder
 from filmstrata.llm.frames import texts_of
 from filmstrata.llm.words import BATCH_BYTES
+from filmstrata.operators.joins import null_safe_join
 from filmstrata.operators.schema import union_drifting
-from filmstrata.scratch import materialize_counting
+from filmstrata.scratch import materialize, materialize_counting
 
 CAPACITY = 4096
 GROUP_SIZE = 4096
@@ -48,6 +49,21 @@ def pack_documents(
     return pack_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity), capacity)
 
 
+def training_sequences(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
+) -> DataFrame:
+    """The sequences of `pack_documents` themselves: (sequence_id, ids, offsets of the pieces)."""
+    pieces = materialize(cut_pieces(docs, tokenizer_path, end_id, capacity, with_ids=True))
+    key = ["doc_id", "piece", "length", "ids_crc32"]
+    contents = pieces.select(*key, "ids").dropDuplicates(key)
+    return (
+        null_safe_join(pack_pieces(pieces, capacity), contents, key, "inner")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+        .selectExpr("sequence_id", "flatten(parts.ids) AS ids", "parts.offset AS offsets")
+    )
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, with_ids: bool = False
 ) -> DataFrame:

@@ -42,13 +42,13 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
         ordered = with_position(sketches, ["host", "path", "sketch"], "position")
         reach = f"sequence(position - {_PARTNERS}, position + {_PARTNERS})"
         blocks = F.expr(f"explode(array_distinct(transform({reach}, p -> p div {block_pages})))")
-        verdicts = (
+        decisions = (
             ordered.withColumn("block", blocks)
             .withColumn("at_home", F.expr(f"position div {block_pages} = block"))
             .groupBy("block")
             .applyInArrow(_judge_block, "sketch binary, kept array<int>, n_shared_lines bigint")
         )
-        judged = join_lookup(parsed, verdicts, ["sketch"], "left")
+        judged = join_lookup(parsed, decisions, ["sketch"], "left")
     text = F.array_join(F.transform("kept", lambda line: F.col("lines")[line]), "\n")
     return judged.select("page_id", "url", text.alias("text"), "n_shared_lines")
 

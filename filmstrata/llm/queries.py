@@ -19,16 +19,13 @@ from filmstrata.llm import (
 )
 from filmstrata.llm.pii_labelers import BASE_KINDS
 from filmstrata.llm.spans import listed
-from filmstrata.llm.tables import read_table
+from filmstrata.llm.tables import HELD_OUT, read_table, training_labels
 from filmstrata.llm.words import tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
-# A quarter of the documents, whose labels are kept back for measuring the toxicity model.
-_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
-
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens, and how many of the basic kinds."""
@@ -65,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
-        F.expr(_HELD_OUT).alias("held_out"),
+        F.expr(HELD_OUT).alias("held_out"),
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
@@ -99,11 +96,6 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that models may learn from: all but the held-out ones."""
-    return read_table(spark, data_dir, "labels").where(~F.expr(_HELD_OUT))
-
-
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -11,7 +11,15 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# A quarter of the documents, whose labels are kept back for measuring models.
+HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the corpus tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but the held-out ones."""
+    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")

@@ -49,11 +49,12 @@ def test_odd_rows_are_cut_and_placed(spark):
     fills(placed, 16)
 
 
-def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
+def test_sequences_hold_the_ids_also_of_a_tokenizer_that_keeps_white_space(spark):
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  Spaces\n"
-    docs = documents(spark, [(1, text)])
-    [piece] = packing.cut_pieces(docs, path, 1, 99, with_ids=True).collect()
-    assert piece.ids == [*Tokenizer.from_file(path).encode(text).ids, 1]
+    docs = documents(spark, [(1, text), (1, text), (None, None)])
+    [sequence] = packing.training_sequences(docs, path, 1, capacity=99).collect()
+    ids = [*Tokenizer.from_file(path).encode(text).ids, 1]
+    assert (sequence.ids, sequence.offsets) == ([*ids, *ids, 1], [0, len(ids), 2 * len(ids)])
 
 
 def test_the_query_needs_no_more_sequences_than_the_tokens_do(spark):

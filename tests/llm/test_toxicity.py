@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from filmstrata.llm import queries, toxicity
+from filmstrata.llm import queries, tables, toxicity
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import frame, sample_dir, tuples
 
@@ -23,7 +23,7 @@ def test_held_out_sample_documents_are_classified_well(spark):
     assert hits >= 0.8 * (hits + held_out.count((1, 0)))
     assert hits >= 0.8 * (hits + held_out.count((0, 1)))
 
-    seen = {row.doc_id for row in queries.training_labels(spark, sample_dir("sf0.01")).collect()}
+    seen = {row.doc_id for row in tables.training_labels(spark, sample_dir("sf0.01")).collect()}
     assert not any(row.held_out and row.doc_id in seen for row in rows)
 
 
