@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
-from filmstrata.functions.text import words
+from filmstrata.functions.text import bare_letters, words
 from filmstrata.operators.dedup import Preference, best_per_key
 from filmstrata.operators.edit_join import edit_distance_join
 from filmstrata.operators.joins import LINK, fallback_matches, fallback_misses, left_enrich
@@ -104,27 +104,33 @@ def source_disagreement(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def doubtful_id_links(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The links that probably give a movie another movie's rating, because an id is wrong.
+def doubtful_id_links(catalog: DataFrame, ratings: DataFrame, max_typos: int = 2) -> DataFrame:
+    """The movies that probably get another movie's rating, because an id is wrong.
 
-    Such a pair's titles differ and share no word of four letters or more, and its runtimes differ
-    or its years are more than one apart.
+    A link conflicts if the titles share no word of four letters or more, their bare letters are
+    over `max_typos` edits apart, and the runtimes differ or the years are more than one apart.
+    One row per movie, with its numbers of `links` and `conflicts` and the first conflicting title.
     """
-    shared_words = F.array_intersect(words("titleNorm"), words("matched_titleNorm"))
+    titles = "titleNorm", "matched_titleNorm"
+    shared_words = F.array_intersect(*map(words, titles))
+    unrelated = (
+        F.expr(
+            "titleNorm <> matched_titleNorm AND (runtimeMinutes <> matched_runtimeMinutes "
+            "OR abs(bigint(releaseYear) - matched_releaseYear) > 1)"
+        )
+        & ~F.exists(shared_words, lambda word: F.length(word) >= 4)
+        & (F.levenshtein(*map(bare_letters, titles), max_typos) < 0)
+    )
     return (
         fallback_matches(catalog, ratings, MOVIE_LINK)
-        .where("titleNorm <> matched_titleNorm")
-        .where(
-            "runtimeMinutes <> matched_runtimeMinutes "
-            "OR abs(bigint(releaseYear) - matched_releaseYear) > 1"
-        )
-        .where(~F.exists(shared_words, lambda word: F.length(word) >= 4))
-        .selectExpr(
-            *MOVIE_KEY,
-            "imdbId",
-            "matched_titleNorm AS matchedTitleNorm",
-            "matched_releaseYear AS matchedYear",
+        .withColumn("conflict", F.when(unrelated, F.col("matched_titleNorm")))
+        .groupBy(*MOVIE_KEY, "imdbId")
+        .agg(
+            row_count("links"),
+            F.count("conflict").alias("conflicts"),
+            F.min("conflict").alias("firstConflict"),
         )
+        .where("conflicts > 0")
     )
 
 
