@@ -5,15 +5,19 @@ algorithms on it go through the groups and never pair up a group's members. They
 repeatedly, so it should be a stored one.
 """
 
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
 from filmstrata.operators.joins import left_enrich, splittable_join
 from filmstrata.operators.schema import union_drifting
-from filmstrata.scratch import materialize_counting
+from filmstrata.scratch import Pile, materialize_counting
+
+TAIL_ROWS = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,27 +76,59 @@ def membership_pagerank(memberships: DataFrame, iterations: int, damping: float)
     return scores.withColumn("score", F.try_divide("score", nodes))
 
 
-def membership_distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+def membership_distances(
+    memberships: DataFrame, origins: DataFrame, tail_rows: int = TAIL_ROWS
+) -> DataFrame:
     """Each member's least number of shared groups away from any of `origins`: (member, distance).
 
-    A breadth-first search that goes on until it reaches nobody new. The rest get null.
+    A breadth-first search that goes on until it reaches nobody new. The rest get null. After 4, 8,
+    16 and so on steps, the rows of the settled members are dropped from the table that it scans.
+    What a network has left by then is long thin chains, which would cost a job for every step. So
+    once no more than `tail_rows` remain, one task walks them to their ends.
     """
-    frontier, size = materialize_counting(origins.select("member").distinct(), F.count("member"))
-    levels: list[DataFrame] = []
-    for distance in count():
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
+    start = origins.select("member").distinct().withColumn("distance", F.lit(0))
+    levels = Pile(memberships.sparkSession, start.schema)
+    frontier, size = levels.add(start)
+    edges, previous = memberships, frontier
+    for distance in count(1):
         if not size:
             break
-        groups = _neighbours(memberships, frontier, "member", "group")
-        reached = _neighbours(memberships, groups, "group", "member")
+        reached = _neighbours(edges, _neighbours(edges, frontier, "member"), "group")
         # A step can only lead back into the last two levels.
-        recent = union_drifting(levels[-2:])
-        frontier, size = materialize_counting(
-            reached.join(recent, "member", "left_anti"), F.count("member")
-        )
-    everyone = union_drifting([memberships.select("member"), *levels])
+        new = reached.join(previous.union(frontier), "member", "left_anti")
+        previous = frontier
+        frontier, size = levels.add(new.withColumn("distance", F.lit(distance)))
+        if size and distance >= 4 and distance.bit_count() == 1:
+            settled = levels.read().where(f"distance < {distance}")
+            unsettled = splittable_join(edges, settled, ["member"], "left_anti")
+            edges, rows = materialize_counting(unsettled, F.count("member"))
+            if rows <= tail_rows:
+                levels.add(_walked_to_the_end(edges, frontier))
+                break
+    everyone = union_drifting([memberships.select("member"), levels.read()])
     return everyone.groupBy("member").agg(F.min("distance").alias("distance"))
 
 
-def _neighbours(memberships: DataFrame, nodes: DataFrame, side: str, other: str) -> DataFrame:
+def _neighbours(memberships: DataFrame, nodes: DataFrame, side: str) -> DataFrame:
+    other = "group" if side == "member" else "member"
     return splittable_join(memberships, nodes, [side], "left_semi").select(other).distinct()
+
+
+def _walked_to_the_end(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    def walk(rows: pa.Table) -> pa.Table:
+        groups, members, distances = defaultdict(list), defaultdict(list), {}
+        for row in rows.to_pylist():
+            groups[row["member"]].append(row["group"])
+            members[row["group"]].append(row["member"])
+            if row["distance"] is not None:
+                distances[row["member"]] = row["distance"]
+        queue = list(distances)
+        for member in queue:
+            for other in (other for group in groups[member] for other in members.pop(group, ())):
+                if other not in distances:
+                    distances[other] = distances[member] + 1
+                    queue.append(other)
+        schema = rows.select(["member", "distance"]).schema
+        return pa.table([queue, list(distances.values())], schema=schema)
+
+    return edges.join(frontier, "member", "left").groupBy().applyInArrow(walk, frontier.schema)

@@ -7,6 +7,8 @@ from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmstrata.folders import Folder
 
@@ -51,6 +53,24 @@ def materialize_counting(df: DataFrame, counter: Column) -> tuple[DataFrame, int
     return stored, observation.get["counter"] or 0
 
 
+class Pile:
+    """An intermediate table that grows in parts, and is scanned as one."""
+
+    def __init__(self, spark: SparkSession, schema: StructType):
+        self._path = f"{_results(spark, shared_folder(spark))}/{uuid4().hex}"
+        self._reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+
+    def add(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Store one more part, and return a scan of it and its number of rows."""
+        path, observation = f"{self._path}/{uuid4().hex}", Observation()
+        df.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+        return self._reader.parquet(path), observation.get["rows"]
+
+    def read(self) -> DataFrame:
+        """All parts so far."""
+        return self._reader.parquet(self._path)
+
+
 @contextmanager
 def staged(
     df: DataFrame, spark: SparkSession, partition_by: str | None = None

@@ -4,7 +4,8 @@ from itertools import pairwise
 import pytest
 
 from filmstrata.operators import graph
-from tests.support import frame, tuples
+from filmstrata.scratch import materialize_counting
+from tests.support import frame, plan_of, tuples
 
 MEMBERSHIPS = "member bigint, group string"
 
@@ -33,8 +34,21 @@ def test_pagerank_equals_the_plain_iteration_over_all_nodes(spark, iterations):
     assert sorted(tuples(found)) == expected
 
 
-def test_distances_have_no_limit_and_leave_strangers_null(spark):
-    chain = [(member + step, f"g{member}") for member in range(12) for step in (0, 1)]
-    memberships = frame(spark, MEMBERSHIPS, [*chain, (50, "g3"), (99, "apart")])
-    found = graph.membership_distances(memberships, frame(spark, "member bigint", [(0,)]))
-    assert dict(tuples(found)) == {member: member for member in range(13)} | {50: 4, 99: None}
+@pytest.mark.parametrize(
+    ("steps", "tail_rows", "left"), [(200, 380, [394, 386, 370]), (9, 0, [12, 4])]
+)
+def test_distances_have_no_limit_and_the_edges_shrink(spark, monkeypatch, steps, tail_rows, left):
+    chain = [(member + step, f"g{member}") for member in range(steps) for step in (0, 1)]
+    memberships = frame(spark, MEMBERSHIPS, [*chain, (500, "g1"), (999, "apart")])
+    origin, sizes = frame(spark, "member bigint", [(0,)]), []
+
+    def remember(edges, counter):
+        stored, rows = materialize_counting(edges, counter)
+        sizes.append(rows)
+        return stored, rows
+
+    monkeypatch.setattr(graph, "materialize_counting", remember)
+    found = graph.membership_distances(memberships, origin, tail_rows)
+    assert dict(tuples(found)) == {n: n for n in range(steps + 1)} | {500: 2, 999: None}
+    assert sizes == left
+    assert plan_of(found).count("FileScan") == 1
