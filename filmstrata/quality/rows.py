@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
-from filmstrata.functions.text import is_category, trimmed_or_null
+from filmstrata.functions.dates import year_with_fallback
+from filmstrata.functions.text import (
+    is_category,
+    is_junk,
+    match_key,
+    strip_rank_prefix,
+    trimmed_or_null,
+)
 from filmstrata.operators.cleaning import filter_not_null
 from filmstrata.operators.counts import heavy_hitters
-from filmstrata.operators.schema import union_drifting, union_labelled
+from filmstrata.operators.schema import cast_columns, union_labelled
 from filmstrata.plans import silver
 from filmstrata.plans.silver import MOVIE_KEY
 from filmstrata.session import run_together
@@ -16,27 +23,25 @@ from filmstrata.session import run_together
 def silver_row_funnel(titles: DataFrame, merged: DataFrame) -> DataFrame:
     """Per source, the raw rows lost to each cleaning rule in turn, and those kept."""
 
-    def tallies(raw: DataFrame, is_movie: Column, candidates: DataFrame) -> DataFrame:
-        rows = raw.agg(row_count("raw"), F.count_if(is_movie).alias("movies"))
-        keys = candidates.groupBy(*MOVIE_KEY).agg(row_count("candidates"))
-        return union_drifting([rows, keys])
+    def funnel(rows: DataFrame, is_movie: Column, year: Column) -> DataFrame:
+        title = strip_rank_prefix("title")
+        key = F.when(is_movie & ~is_junk(title), F.struct(match_key(title), year))
+        tallies = rows.groupBy(is_movie.alias("isMovie"), key.alias("key")).agg(row_count("n"))
+        return tallies.agg(
+            F.expr("sum(n) AS rawRows"),
+            F.expr("sum(if(isMovie, 0, n)) AS notMovie"),
+            F.expr("sum(if(isMovie AND key IS NULL, n, 0)) AS junkTitle"),
+            F.expr("sum(nvl2(key, n - 1, 0)) AS duplicates"),
+            F.expr("count(key) AS kept"),
+        )
 
-    is_movie = is_category("type", "MOVIE")
+    listings = cast_columns(silver.tidy(titles), silver.TITLE_NUMBERS)
+    ratings = cast_columns(silver.tidy(merged), {"year": "int"})
     sources = {
-        "catalog": tallies(silver.tidy(titles), is_movie, silver.catalog_candidates(titles)),
-        "ratings": tallies(merged, F.lit(True), silver.ratings_candidates(merged)),
+        "catalog": funnel(listings, is_category("type", "MOVIE"), F.col("releaseYear")),
+        "ratings": funnel(ratings, F.lit(True), year_with_fallback("releaseDate", "year")),
     }
-    return (
-        union_labelled(sources, "source")
-        .groupBy("source")
-        .agg(
-            F.expr("sum(raw) AS rawRows"),
-            F.expr("sum(raw - movies) AS notMovie"),
-            F.expr("sum(movies) - coalesce(sum(candidates), 0) AS junkTitle"),
-            F.expr("coalesce(sum(candidates - 1), 0) AS duplicates"),
-            F.expr("count(candidates) AS kept"),
-        )
-    )
+    return union_labelled(sources, "source").fillna(0)
 
 
 def duplicate_groups(titles: DataFrame, merged: DataFrame) -> DataFrame:
