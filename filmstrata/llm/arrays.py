@@ -20,6 +20,13 @@ def small_batches(
         starts = offsets_of(measure(batch[column]).fill_null(0).to_numpy())[:-1]
         for first, last in pairwise([*run_starts(starts // max_size), len(batch)]):
             yield batch.slice(first, last - first)
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy each hoard theirs, in workers that outlive tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

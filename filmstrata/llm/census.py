@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.arrays import binary_rows, changes, flat_bytes, stable_order
+from filmstrata.llm.arrays import binary_rows, changes, flat_bytes, release_memory, stable_order
 
 _HASHES_PER_CHUNK = 2**19
 _HASHES_PER_SHARD = 2**20
@@ -107,6 +107,7 @@ def census(
     shards = max(least, ceil(size * hashes_per_byte / _HASHES_PER_SHARD))
 
     def ask(key: tuple, chunk: pa.Table) -> pa.Table:
+        release_memory()
         hashes, marks = extract(chunk)
         tally, _ = Tally(_keys(hashes, shards), np.ones(len(hashes), np.uint8), marks).merged()
         return tally.to_blocks(np.full(len(tally.keys), key[0].as_py()))
@@ -118,6 +119,7 @@ def census(
         return totals[places[repeats]].to_blocks(askers[repeats])
 
     def conclude(chunk: pa.Table, blocks: pa.Table) -> pa.Table:
+        release_memory()
         return finish(chunk, Answers(Tally.from_blocks(blocks)[0], shards))
 
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64(*rows.columns), chunks)).groupBy("chunk")

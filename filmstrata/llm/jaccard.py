@@ -198,7 +198,7 @@ def _verify(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         values = lists.flatten().to_numpy()
         return (values[first:last] for first, last in pairwise(arrays.list_offsets(lists)))
 
-    for batch in batches:
+    for batch in arrays.small_batches(batches, "tokens_a"):
         sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
         needed = (sizes * p + p + q - 1) // (p + q)
         linked = map(has_overlap, rows(batch["tokens_a"]), rows(batch["tokens_b"]), needed.tolist())

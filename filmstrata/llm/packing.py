@@ -21,7 +21,6 @@ from tokenizers import Tokenizer
 from filmstrata.llm import arrays, bins
 from filmstrata.llm.encoder import Encoder
 from filmstrata.llm.frames import texts_of
-from filmstrata.llm.words import BATCH_BYTES
 from filmstrata.operators.joins import null_safe_join
 from filmstrata.operators.schema import union_drifting
 from filmstrata.scratch import materialize, materialize_counting
@@ -75,7 +74,7 @@ def cut_pieces(
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(Tokenizer.from_str(shared.value))
-        for batch in arrays.small_batches(batches, "text", BATCH_BYTES):
+        for batch in arrays.small_batches(batches, "text"):
             pieces = _pieces(batch["doc_id"], encoder.encode(batch["text"]), end_id, capacity)
             yield pieces if with_ids else pieces.drop_columns("ids")
 
@@ -126,6 +125,7 @@ def _pack_groups(dealt: DataFrame, capacity: int, reopen: bool) -> DataFrame:
     """Pack each group. A sequence is named by its first piece's serial, unless it is reopened."""
 
     def pack_group(group: pa.Table) -> pa.Table:
+        arrays.release_memory()
         group = group.sort_by("serial")
         lengths = group["length"].to_numpy()
         packing = bins.pack(lengths.tolist(), capacity)

@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 
 from filmstrata.llm import arrays
 
-BATCH_BYTES = 4 * 2**20
-
 _MAX_CACHE_BYTES = 32 * 2**20
 
 
