@@ -4,10 +4,9 @@ import re
 from collections import Counter
 from html import unescape
 
-# What is known about a line: its markup names it as page furniture, it is inside the marked
-# article, or it is running text rather than a link or a bare label.
-FURNITURE, ARTICLE, PROSE = 1, 2, 4
-_LINK = 8
+# What is known about a line: its markup names it as page furniture, it is inside an article
+# element, it is inside the page's main part, it is running text, or it is nothing but links.
+FURNITURE, ARTICLE, MAIN, PROSE, LINK = 1, 2, 4, 8, 16
 
 # HTML elements by their role.
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption".split())
@@ -31,13 +30,14 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 
-# Words by which class names, ids and roles commonly mark page furniture.
+# Words by which class names, ids and roles commonly mark page furniture, and the main part.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation
     menu breadcrumb breadcrumbs header masthead footer contentinfo sidebar complementary widget
     related share social cookie cookies consent notice newsletter subscribe popup modal comment
     comments reply replies""".split()
 )
+_MAIN_WORDS = frozenset("main content article post entry story".split())
 _MODIFIERS = frozenset("has with no without".split())
 
 
@@ -57,15 +57,21 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
     return page.lines, page.flags
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    """An article's own header holds its headline, so that one does not count."""
-    names = {tag} & _FURNITURE_TAGS
-    if attributes and tag not in ("html", "body", "main"):
-        for name in " ".join(_NAMING.findall(attributes)).lower().split():
-            words = re.findall("[a-z]+", name)
-            if len(words) <= 3 and _MODIFIERS.isdisjoint(words):
-                names |= _FURNITURE_WORDS.intersection(words)
-    return bool(names - {"header"} if in_article else names)
+def _flags_inside(tag: str, attributes: str, outside: int) -> int:
+    """An article's own header holds its headline, and nothing around `main` can be furniture."""
+    if tag in ("html", "body", "main"):
+        return MAIN * (tag == "main")
+    words = set()
+    for name in " ".join(_NAMING.findall(attributes)).lower().split() if attributes else ():
+        parts = re.findall("[a-z]+", name)
+        if len(parts) <= 3 and _MODIFIERS.isdisjoint(parts):
+            words.update(parts)
+    furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+    if outside & ARTICLE:
+        furniture -= {"header"}
+    named = FURNITURE * bool(furniture) | MAIN * bool(words & _MAIN_WORDS and tag in _BLOCK_TAGS)
+    own = ARTICLE * (tag == "article") | PROSE * (tag in _PROSE_TAGS) | LINK * (tag == "a")
+    return outside | named | own
 
 
 class _Page:
@@ -86,10 +92,7 @@ class _Page:
                 self._pop(tag)
         if tag in _VOID_TAGS:
             return
-        flags = self._stack[-1][1]
-        flags |= FURNITURE * _is_furniture(tag, attributes, bool(flags & ARTICLE))
-        flags |= ARTICLE * (tag in ("article", "main")) | PROSE * (tag in _PROSE_TAGS)
-        self._stack.append((tag, flags | _LINK * (tag == "a")))
+        self._stack.append((tag, _flags_inside(tag, attributes, self._stack[-1][1])))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -104,13 +107,13 @@ class _Page:
         """A line has the flags that all its text has. Furniture within other text is left out."""
         if not self._pieces:
             return
-        common = FURNITURE | ARTICLE | PROSE | _LINK
+        common = FURNITURE | ARTICLE | MAIN | PROSE | LINK
         for text, flags in self._pieces:
             common &= flags if text.strip() else common
         own = "".join(text for text, flags in self._pieces if not flags & ~common & FURNITURE)
         if line := " ".join(own.split()):
             self.lines.append(line)
-            self.flags.append(common & ~(_LINK | PROSE) if common & _LINK else common)
+            self.flags.append(common & ~PROSE if common & LINK else common)
         self._pieces = []
 
     def _pop(self, tag: str) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.frames import join_lookup, or_empty, releasing_shuffles
-from filmstrata.llm.html_lines import ARTICLE, FURNITURE, PROSE, text_lines
+from filmstrata.llm.html_lines import ARTICLE, FURNITURE, LINK, MAIN, PROSE, text_lines
 from filmstrata.operators.ordering import with_position
 
 BLOCK_PAGES = 256
@@ -112,17 +112,21 @@ def template_lines(lines: list[int], flags: list[int], partners: list[list[int]]
     content = {i for i in content if flags[i] & PROSE} or content
     alignments = [set(common_subsequence(lines, partner)) for partner in partners]
     alignments = [shared for shared in alignments if not content <= shared]
-    return {
-        i
-        for i in set().union(*alignments)
-        if flags[i] != PROSE | ARTICLE
-        and (flags[i] != PROSE or all(i in shared for shared in alignments))
-    }
+
+    def is_template(line: int) -> bool:
+        if flags[line] & (FURNITURE | PROSE) != PROSE:
+            return True
+        return not flags[line] & (ARTICLE | MAIN) and all(line in each for each in alignments)
+
+    return set(filter(is_template, set().union(*alignments)))
 
 
 def _article_lines(flags: list[int], shared: set[int]) -> list[int]:
+    """The page's own lines, narrowed to a marked article, or to a main part with most of them."""
     own = [i for i, flag in enumerate(flags) if i not in shared and not flag & FURNITURE]
-    return [i for i in own if flags[i] & ARTICLE] or own
+    text = [i for i in own if not flags[i] & LINK]
+    main = [i for i in text if flags[i] & MAIN]
+    return [i for i in own if flags[i] & ARTICLE] or (main if 2 * len(main) >= len(text) else text)
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:

@@ -39,6 +39,8 @@ def test_templates_are_found_by_differencing_across_blocks(spark):
         ((41, "http://alone.example", "<nav>Menu</nav><p>Only<div id='ad'>Buy</div>"), "Only"),
         ((None, None, "<p>" + long_text.replace("\n", "<p>")), long_text),
         ((42, "http://c.example/", None), ""),
+        ((43, None, "<form><main><p>Teaser</p><article><p>Story</article></main></form>"), "Story"),
+        ((44, None, "<div>Slogan</div><div id=content><p>Story<p><a>Next</a></div>"), "Story"),
     ]
     found = page_diff.extract_main_text(pages(spark, [row for row, _ in cases]), block_pages=3)
     assert bag(found.drop("n_shared_lines")) == Counter((*row[:2], text) for row, text in cases)
