@@ -2,9 +2,16 @@
 
 import math
 import re
+import struct
+import zlib
+from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations, groupby
 
+from tokenizers import Tokenizer
+
+from filmstrata.llm import secrets
+
 
 def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
@@ -73,3 +80,26 @@ def similar_vectors(rows: list[tuple], threshold: float) -> list[tuple]:
         for end in link:
             degrees[end] += 1
     return [(i, degrees[i], smallest[i], smallest[i] == i) for i, _, _ in rows]
+
+
+def secret_spans(text: str | None) -> tuple:
+    """Every rule tried on the whole text; the lengths of access keys and hex are tested last."""
+    loose = {"access": ("AKIA[A-Z0-9]+", 18), "hex": ("[0-9a-f]+", 16)}
+    spans = []
+    for rule in secrets.RULES:
+        pattern, least = loose.get(rule.kind, (rule.pattern, rule.min_length))
+        matches = re.finditer(pattern, text or "", re.ASCII)
+        spans += [(rule.kind, *m.span()) for m in matches if len(m[rule.group]) >= least]
+    return tuple(sorted(spans, key=lambda span: span[1]))
+
+
+def pieces(rows: Iterable[tuple], path: str, capacity: int) -> Counter:
+    """(doc_id, piece, start, length, checksum), each text tokenised whole."""
+    tokenizer, found = Tokenizer.from_file(path), Counter()
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for number, start in enumerate(range(0, len(ids), capacity)):
+            part = ids[start : start + capacity]
+            checksum = zlib.crc32(struct.pack(f"<{len(part)}I", *part))
+            found[doc_id, number, start, len(part), checksum] += 1
+    return found

@@ -1,7 +1,5 @@
 import math
 import random
-import struct
-import zlib
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -10,23 +8,13 @@ from tokenizers import Tokenizer
 
 from filmstrata.llm import bins, packing, queries
 from filmstrata.llm.words import tokenizer_file
+from tests.llm import brute_force
 from tests.llm.support import documents, prose, sample_rows
 from tests.support import frame, sample_dir
 
 TOKENIZER = tokenizer_file(queries.PACKING_TOKENIZER)
 
 
-def plain_pieces(rows, capacity):
-    tokenizer, found = Tokenizer.from_file(TOKENIZER), Counter()
-    for doc_id, text in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        for number, start in enumerate(range(0, len(ids), capacity)):
-            part = ids[start : start + capacity]
-            checksum = zlib.crc32(struct.pack(f"<{len(part)}I", *part))
-            found[doc_id, number, start, len(part), checksum] += 1
-    return found
-
-
 def fills(placed, capacity):
     """The length of each sequence, whose pieces must lie without gaps and fit."""
     totals, ordered = [], sorted(placed, key=lambda row: (row.sequence_id, row.offset))
@@ -45,7 +33,7 @@ def test_odd_rows_are_cut_and_placed(spark):
     texts += [None, "", " ", "a " * 15, "a " * 16, prose(rng, 5000)]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     placed = packing.pack_documents(documents(spark, rows), TOKENIZER, 1, capacity=16).collect()
-    assert Counter(row[:5] for row in placed) == plain_pieces(rows, 16)
+    assert Counter(row[:5] for row in placed) == brute_force.pieces(rows, TOKENIZER, 16)
     fills(placed, 16)
 
 
@@ -60,7 +48,7 @@ def test_sequences_hold_the_ids_also_of_a_tokenizer_that_keeps_white_space(spark
 def test_the_query_needs_no_more_sequences_than_the_tokens_do(spark):
     placed = queries.packed_sequences(spark, sample_dir("sf0.01")).collect()
     rows = sample_rows("documents", "doc_id", "text")
-    assert Counter(row[:5] for row in placed) == plain_pieces(rows, 4096)
+    assert Counter(row[:5] for row in placed) == brute_force.pieces(rows, TOKENIZER, 4096)
     totals = fills(placed, 4096)
     assert len(totals) == math.ceil(sum(totals) / 4096)
 

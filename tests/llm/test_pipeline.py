@@ -3,12 +3,13 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from filmstrata.llm.queries import PACKING_TOKENIZER
 from filmstrata.llm.tables import read_table
+from filmstrata.llm.words import tokenizer_file
 from filmstrata.scratch import materialize
 from tests.llm import brute_force
+from tests.llm.brute_force import secret_spans
 from tests.llm.support import documents, sample_rows
-from tests.llm.test_packing import plain_pieces
-from tests.llm.test_secrets import plain_spans
 from tests.support import bag, sample_dir, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -33,9 +34,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch):
     assert unique == {i: polite[i] for i in last.values()}
     groups = brute_force.near_duplicates(list(unique.items()), 5, 80)
     assert distinct == {first: unique[first] for _, _, first in groups}
-    assert masked.keys() == distinct.keys() and not any(map(plain_spans, masked.values()))
-    assert all((masked[i] != text) == bool(plain_spans(text)) for i, text in distinct.items())
-    assert Counter(row[:5] for row in placed) == plain_pieces(masked.items(), 4096)
+    assert masked.keys() == distinct.keys() and not any(map(secret_spans, masked.values()))
+    assert all((masked[i] != text) == bool(secret_spans(text)) for i, text in distinct.items())
+    pieces = brute_force.pieces(masked.items(), tokenizer_file(PACKING_TOKENIZER), 4096)
+    assert Counter(row[:5] for row in placed) == pieces
 
 
 @pytest.mark.parametrize("name", STAGES)

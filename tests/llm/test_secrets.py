@@ -12,6 +12,7 @@ from filmstrata.llm import queries, secrets, trigrams
 from filmstrata.llm.frames import BROADCAST_SETTING
 from filmstrata.scratch import materialize
 from tests import support
+from tests.llm.brute_force import secret_spans
 from tests.llm.support import documents, sample_rows
 from tests.support import sample_dir, tuples
 
@@ -21,17 +22,6 @@ FRAGMENTS = [
 ]
 
 
-def plain_spans(text):
-    """Every rule tried on the whole text; the lengths of access keys and hex are tested last."""
-    loose = {"access": ("AKIA[A-Z0-9]+", 18), "hex": ("[0-9a-f]+", 16)}
-    spans = []
-    for rule in secrets.RULES:
-        pattern, least = loose.get(rule.kind, (rule.pattern, rule.min_length))
-        matches = re.finditer(pattern, text or "", re.ASCII)
-        spans += [(rule.kind, *m.span()) for m in matches if len(m[rule.group]) >= least]
-    return tuple(sorted(spans, key=lambda span: span[1]))
-
-
 def satisfies(query, text):
     if isinstance(query, str):
         return query in text.lower()
@@ -48,13 +38,13 @@ def test_odd_rows_match_a_full_scan_through_a_stored_index(spark):
     with support.settings(spark, {BROADCAST_SETTING: 0}):
         found = secrets.find_secrets(docs, index=materialize(trigrams.trigram_index(docs)))
     answers = Counter((doc_id, tuple(map(tuple, spans))) for doc_id, spans in found.collect())
-    assert answers == Counter((doc_id, plain_spans(text)) for doc_id, text in rows)
+    assert answers == Counter((doc_id, secret_spans(text)) for doc_id, text in rows)
 
 
 def test_the_query_reports_on_every_sample_document(spark):
     expected = []
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
-        spans = plain_spans(text)
+        spans = secret_spans(text)
         listed, kinds = ",".join("%s:%d:%d" % span for span in spans), Counter(s[0] for s in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, listed))
