@@ -1,8 +1,7 @@
 """Reading CSV files, each by its own header.
 
 A table of (path, content) rows suits any number of files: the functions from `with_header` on read
-them all in one scan, and all loads go that way. `csv_scan` is for a look at a single file, through
-Spark's CSV reader.
+them all in one scan, and all loads go that way. `csv_scan` does the same for a single file.
 """
 
 from collections.abc import Iterable, Sequence
@@ -25,17 +24,17 @@ from filmstrata.sources import sections
 
 cloudpickle.register_pickle_by_value(sections)
 
-# The CSV dialect of deliveries, as options of Spark's reader.
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "mode": "PERMISSIVE"}
-
 _MAX_WHOLE_BYTES = 64 * 2**20
 _RECORDS_PER_PIECE = 64
 _SECTIONS_PER_TASK = 4
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file as text columns under identifier-safe names."""
-    return sanitize_names(spark.read.csv(path, **_DIALECT))
+    """Read a '.csv' file as text columns under identifier-safe names, a large one in parallel."""
+    file = read_csv_folder(spark, path)
+    [header] = first_sections(file).select(header_fields("content")).first() or [[]]
+    values = (F.expr(f"nullif(get(fields, {at}), '')").alias(n) for at, n in enumerate(header))
+    return sanitize_names(with_fields(in_pieces(file)).select(*values))
 
 
 def csv_scan_by_year(spark: SparkSession, pattern: str, years: Iterable[int]) -> DataFrame:
