@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.aggregates import row_count
 from filmstrata.operators.cleaning import filter_not_null
 from filmstrata.operators.graph import connected_components
-from filmstrata.operators.joins import left_enrich
+from filmstrata.operators.joins import left_enrich, splittable_join
 from filmstrata.operators.schema import union_drifting
 from filmstrata.operators.set_join import jaccard_pairs
 from filmstrata.plans import silver
@@ -34,7 +34,8 @@ def identity_clusters(titles: DataFrame, merged: DataFrame) -> DataFrame:
     clustered = nodes.selectExpr("node", "keys", "coalesce(component, node) AS clusterId")
     sizes = clustered.groupBy("clusterId").agg(F.sum("keys").alias("clusterSize"))
     return (
-        left_enrich(keys, left_enrich(clustered, sizes, ["clusterId"]), ["node"])
+        splittable_join(keys, left_enrich(clustered, sizes, ["clusterId"]), ["node"])
+        .unionByName(keys.where(F.isnull("node")), allowMissingColumns=True)
         .select(*MOVIE_KEY, "clusterId", "clusterSize")
         .fillna({"clusterSize": 1})
     )

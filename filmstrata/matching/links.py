@@ -19,8 +19,11 @@ _CLOSEST = Preference(lowest=("editDistance", "yearGap", "matchedTitleNorm", "ma
 def _try_both_routes(movies: DataFrame, findings: DataFrame) -> DataFrame:
     """Look each movie up in (`LINK`, finding) by its id (`viaId`) and its title (`viaTitle`)."""
     routes = {"viaId": MOVIE_LINK.by_identifier(), "viaTitle": MOVIE_LINK.by_fallback()}
+    # A missing link becomes a value that matches nothing, so that they do not all share a task.
+    no_link = F.hash(*MOVIE_KEY).cast("string")
     for name, link in routes.items():
-        movies = left_enrich(movies.withColumn(LINK, link), findings.toDF(LINK, name), [LINK])
+        seekers = movies.withColumn(LINK, F.coalesce(link, no_link))
+        movies = left_enrich(seekers, findings.toDF(LINK, name), [LINK])
     return movies.drop(LINK)
 
 
