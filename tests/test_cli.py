@@ -43,6 +43,17 @@ def test_refresh_and_then_ask_in_sql(spark, tmp_path, capsys, source):
     assert tuples(spark.read.parquet(answer)) == [("Ferry", 2010, "Ada", 8.5)]
 
 
+def test_a_later_archive_is_added(spark, tmp_path):
+    root, inbox = str(tmp_path / "warehouse"), write_delivery(tmp_path / "in")
+    command = ["refresh", root, "--prefix", "add_", "--add", inbox, *LAYOUT, "--last-year", "2019"]
+    main(command)
+    later = [("raw/shop/credits.csv", "person_id,id,name,role\n1,tm1,Bo,DIRECTOR\n")]
+    (tmp_path / "in/later.zip").write_bytes(zip_bytes(later))
+    main(command)
+    assert tuples(spark.table("add_reports.top_directors")) == [("Bo", 1, 8.5)]
+    assert spark.table("add_bronze.catalog_credits_raw").count() == 2
+
+
 def test_a_missing_year_stops_a_single_delivery_before_any_write(spark, tmp_path):
     options = ["--delivery", write_delivery(tmp_path / "in"), *LAYOUT, "--last-year", "2020"]
     with pytest.raises(UnusableDeliveryError, match="top_2020.csv"):

@@ -182,17 +182,17 @@ def test_recommendations_come_close_to_an_exhaustive_search(spark, sample, catal
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -1)
-    fifth_best = np.sort(cosines)[:, -5]
+    index = {key: position for position, key in enumerate(keys)}
 
     # The smallest blocks make this catalog behave like one of a hundred ordinary blocks.
     assert len(keys) >= 100 * 12
-    found = recommendations.similar_movies(catalog, credits_view(spark, sample), 5, block_size=12)
-    rows = tuples(found)
-    index = {key: position for position, key in enumerate(keys)}
-    own, other = [index[row[:2]] for row in rows], [index[row[3:5]] for row in rows]
-    assert len(set(zip(own, other, strict=True))) == len(rows) == 5 * len(keys)
-    np.testing.assert_allclose([row[5] for row in rows], cosines[own, other], atol=1e-4)
-    assert np.mean(cosines[own, other] >= fifth_best[own]) >= 0.9
+    as_if_large = recommendations.similar_movies(catalog, credits_view(spark, sample), 5, 12)
+    for count, found in {10: queries.similar_movies(spark, sample), 5: as_if_large}.items():
+        rows = tuples(found)
+        own, other = [index[row[:2]] for row in rows], [index[row[3:5]] for row in rows]
+        assert len(set(zip(own, other, strict=True))) == len(rows) == count * len(keys)
+        np.testing.assert_allclose([row[5] for row in rows], cosines[own, other], atol=1e-4)
+        assert np.mean(cosines[own, other] >= np.sort(cosines)[own, -count]) >= 0.9
 
 
 def test_odd_movies_get_ten_recommendations_too(spark, awkward_dir):
