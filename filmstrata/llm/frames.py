@@ -1,7 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from filmstrata.scratch import materialize_counting
 
 BROADCAST_SETTING = "spark.filmstrata.corpus.maxBroadcastValues"
 _MAX_BROADCAST_VALUES = 1_000_000
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def or_empty(column: str) -> Column:
@@ -54,12 +53,21 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_lookup(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark frees a job's shuffle files as soon as its result is stored."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def sending_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, rows reach Python a few MB at a time, which both sides must buffer."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+        spark.conf.set(key, before)

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from filmstrata.llm import arrays, bins
 from filmstrata.llm.encoder import Encoder
-from filmstrata.llm.frames import texts_of
+from filmstrata.llm.frames import sending_small_batches, texts_of
 from filmstrata.operators.joins import null_safe_join
 from filmstrata.operators.schema import union_drifting
 from filmstrata.scratch import materialize, materialize_counting
@@ -45,7 +45,8 @@ def pack_documents(
     A null text is empty, and so one token long. Every row is packed, also if it repeats or has no
     doc_id. Other columns are ignored, and an empty table gives an empty result.
     """
-    return pack_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity), capacity)
+    with sending_small_batches(docs.sparkSession):
+        return pack_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity), capacity)
 
 
 def training_sequences(
