@@ -16,6 +16,7 @@ class Folder:
         given = self._to_path(path)
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(given)
+        self._latest_child: JavaObject | None = None
 
     @property
     def path(self) -> str:
@@ -61,6 +62,15 @@ class Folder:
         finally:
             self._file_system.delete(child, True)
 
+    @contextmanager
+    def succeeding_child(self) -> Iterator[str]:
+        """Yield a new path inside this folder. Once it is filled, remove the one yielded before."""
+        child = self._to_path(self._path, uuid4().hex)
+        yield child.toString()
+        if self._latest_child is not None:
+            self._file_system.delete(self._latest_child, True)
+        self._latest_child = child
+
     def child_until_exit(self) -> str:
         """Create a new folder inside this one that is removed when the application ends."""
         child = self._to_path(self._path, uuid4().hex)

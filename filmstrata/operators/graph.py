@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.aggregates import row_count
 from filmstrata.operators.joins import left_enrich, splittable_join
 from filmstrata.operators.schema import union_drifting
-from filmstrata.scratch import Pile, materialize_counting
+from filmstrata.scratch import Pile, Slate, materialize_counting
 
 TAIL_ROWS = 100_000
 
@@ -28,9 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     around its smallest node; a chain of n nodes takes in the order of log n iterations.
     """
     ordered = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
-    links, changes = materialize_counting(ordered.where("node > lower").distinct(), F.count("node"))
+    slate = Slate(edges.sparkSession)
+    links, changes = slate.rewrite(ordered.where("node > lower").distinct(), F.count("node"))
     while changes:
-        links, changes = materialize_counting(_small_star(_large_star(links)), F.count_if("moved"))
+        links, changes = slate.rewrite(_small_star(_large_star(links)), F.count_if("moved"))
     return links.selectExpr("node", "lower AS component")
 
 

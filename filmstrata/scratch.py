@@ -53,6 +53,20 @@ def materialize_counting(df: DataFrame, counter: Column) -> tuple[DataFrame, int
     return stored, observation.get["counter"] or 0
 
 
+class Slate:
+    """An intermediate table that a loop rewrites. Only its latest version takes up room."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, _results(spark, shared_folder(spark)))
+
+    def rewrite(self, df: DataFrame, counter: Column) -> tuple[DataFrame, int]:
+        """Like `materialize_counting`. `df` may read the last version, which is gone afterwards."""
+        observation = Observation()
+        with self._folder.succeeding_child() as path:
+            df.observe(observation, counter.alias("counter")).write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path), observation.get["counter"] or 0
+
+
 class Pile:
     """An intermediate table that grows in parts, and is scanned as one."""
 
