@@ -7,10 +7,11 @@ Candidates pass a length, a positional and a suffix filter, and each pair is ver
 A group of near copies must not cost all its pairs. So equal sets take part only once, and the
 join runs in two steps: first every set meets the leaders of its prefix shingles, which connects
 most of each group, and then all pairs meet that are not connected yet. No link that could change
-a component is missed.
+a component is missed. `find_links` is for those who need the links themselves, and pays for each.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -32,12 +33,36 @@ from filmstrata.scratch import materialize, materialize_counting
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+TILE_SETS = 512
 
 _WORDS_PER_BYTE = 1 / 6
 _HASH_BITS = 52
 _SUFFIX_FILTER_DEPTH = 2
 
 
+@dataclass(frozen=True)
+class Links:
+    """All links of a corpus. Equal sets form one class, which is named by its smallest doc_id.
+
+    `members` has (doc_id, n_shingles, class_id) for every document, and `pairs` has (a, b), with
+    a below b, for every two classes that link.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def per_document(self) -> DataFrame:
+        """`members` with `n_links`: the other rows of its class, and all of the linked classes."""
+        sizes = self.members.where("n_shingles > 0").groupBy("class_id").agg(row_count("rows"))
+        ends = self.pairs.selectExpr("stack(2, a, b, b, a) AS (class_id, other)")
+        outside = splittable_join(ends, sizes.toDF("other", "rows"), ["other"]).drop("other")
+        reached = outside.unionByName(sizes.withColumn("rows", F.col("rows") - 1))
+        totals = reached.groupBy("class_id").agg(F.sum("rows").alias("n_links"))
+        return left_enrich(self.members, totals, ["class_id"]).select(
+            *self.members.columns, F.zeroifnull("n_links").alias("n_links")
+        )
+
+
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -50,15 +75,9 @@ def near_duplicates(
     component is null. Rows with one doc_id each get their own size, and share their links. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need a word or more, and the threshold must be in (0, 1].")
-    least = Fraction(threshold).limit_denominator(10**6)
+    least = _least_similarity(words, threshold)
     with releasing_shuffles(docs.sparkSession):
-        documents = materialize(_ordered_sets(texts_of(docs), words, least))
-        hopeful = documents.where("size(tokens) > 0 AND doc_id IS NOT NULL")
-        one_of_each = F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")
-        sets = materialize(hopeful.groupBy("digest", "size").agg(*one_of_each))
-        copies = splittable_join(hopeful, sets, ["digest"]).select("doc_id", "id")
+        documents, sets, copies = _classes(docs, words, least)
         components = _components(sets, copies, least)
     return left_enrich(documents, components.toDF("doc_id", "component"), ["doc_id"]).selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
@@ -73,6 +92,45 @@ def drop_near_duplicates(
     return without_documents(docs, later)
 
 
+def find_links(
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tile_sets: int = TILE_SETS,
+) -> Links:
+    """Every link that `near_duplicates` defines, with the same rules for odd rows.
+
+    Copies cost nothing, but n different texts that all link are n(n-1)/2 pairs. The sets under one
+    shingle meet in tiles of about `tile_sets` a side, which spreads them and changes no result.
+    """
+    least = _least_similarity(words, threshold)
+    with releasing_shuffles(docs.sparkSession):
+        documents, sets, copies = _classes(docs, words, least)
+        candidates = _tiled_pairs(_prefix_postings(sets, least), least, tile_sets)
+        linked = _verified(candidates, sets, least).where("linked")
+        pairs = materialize(linked.select("a", "b").distinct())
+    classes = copies.groupBy("doc_id").agg(F.min("id").alias("id"))
+    members = left_enrich(documents, classes, ["doc_id"]).selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(id, doc_id) AS class_id"
+    )
+    return Links(members, pairs)
+
+
+def _least_similarity(words: int, threshold: float) -> Fraction:
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need a word or more, and the threshold must be in (0, 1].")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _classes(docs: DataFrame, words: int, least: Fraction) -> tuple[DataFrame, ...]:
+    """Every document's set, the different sets that might link, and (doc_id, id) between them."""
+    documents = materialize(_ordered_sets(texts_of(docs), words, least))
+    hopeful = documents.where("size(tokens) > 0 AND doc_id IS NOT NULL")
+    one_of_each = F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")
+    sets = materialize(hopeful.groupBy("digest", "size").agg(*one_of_each))
+    return documents, sets, splittable_join(hopeful, sets, ["digest"]).select("doc_id", "id")
+
+
 def _ordered_sets(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
     """Each set's size and digest, and as ascending `tokens` its shingles that others have too.
 
@@ -145,6 +203,20 @@ def _distinct_pairs(meetings: DataFrame, least: Fraction) -> DataFrame:
     return passed.selectExpr("least(id, other.id) AS a", "greatest(id, other.id) AS b").distinct()
 
 
+def _tiled_pairs(postings: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
+    """All candidates. A token's sets are dealt into bands, and every two bands make a tile."""
+    sizes = postings.groupBy("token").agg(row_count("sets")).where("sets > 1")
+    bands = F.ceil(F.col("sets") / tile_sets)
+    own, every = F.pmod(F.xxhash64("id"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
+    shared = materialize(splittable_join(postings, sizes, ["token"]))
+    probes = shared.withColumn("down", own).withColumn("across", every)
+    index = shared.where("indexed").select(
+        "token", every.alias("down"), own.alias("across"), F.expr("struct(id, size, rest) AS other")
+    )
+    meetings = splittable_join(probes, index, ["token", "down", "across"])
+    return _distinct_pairs(meetings.where("(size, id) > (other.size, other.id)"), least)
+
+
 def _pairs_with_leaders(postings: DataFrame, least: Fraction) -> DataFrame:
     """A token has two leaders: the set with the least of its own in front, and a random one."""
     central = F.expr("min(struct(-rest / size AS rank, id, size, rest)) AS central")

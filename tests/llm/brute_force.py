@@ -27,8 +27,8 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
     return {node: min(group) for node, group in groups.items()}
 
 
-def near_duplicates(docs: list[tuple], width: int, percent: int) -> list[tuple]:
-    """(doc_id, number of shingles, component)."""
+def shingle_links(docs: list[tuple], width: int, percent: int) -> tuple[dict, list[tuple]]:
+    """Each document's shingles, and all linked pairs of documents."""
     sets = {}
     for doc_id, text in docs:
         words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
@@ -40,6 +40,12 @@ def near_duplicates(docs: list[tuple], width: int, percent: int) -> list[tuple]:
         if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) > 0
         and 100 * (common := len(x & y)) >= percent * (len(x) + len(y) - common)
     ]
+    return sets, links
+
+
+def near_duplicates(docs: list[tuple], width: int, percent: int) -> list[tuple]:
+    """(doc_id, number of shingles, component)."""
+    sets, links = shingle_links(docs, width, percent)
     smallest = components(sets, links)
     return [(doc_id, len(sets[doc_id]), smallest[doc_id]) for doc_id, _ in docs]
 

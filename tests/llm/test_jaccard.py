@@ -36,6 +36,32 @@ def test_odd_rows_match_all_pairs(spark, words, percent):
     assert bag(found) == Counter([*expected, (None, 1, None)])
 
 
+def test_all_links_and_their_numbers_match_all_pairs(spark):
+    rng = random.Random(7)
+    long = prose(rng, 30_000)
+    texts = [None, "", " ", "a", "A", long, long + " end", *drifting_copies(rng, 300)]
+    rows = list(enumerate(texts))
+    rows += [rows[1], rows[-1]]
+    found = jaccard.find_links(documents(spark, [*rows, (None, "a")]), 2, 0.8, tile_sets=4)
+
+    sets, links = brute_force.shingle_links(rows, 2, 80)
+    named = {i: min(j for j in sets if sets[j] == sets[i]) if sets[i] else i for i in sets}
+    between = {tuple(sorted((named[a], named[b]))) for a, b in links if named[a] != named[b]}
+    assert len(between) > 100 and bag(found.pairs) == Counter(between)
+
+    repeats = Counter(doc_id for doc_id, _ in rows)
+    degrees = Counter({i: repeats[i] - 1 for i in sets if sets[i]})
+    for a, b in links:
+        degrees.update({a: repeats[b], b: repeats[a]})
+    expected = [(i, len(sets[i]), named[i], degrees[i]) for i, _ in rows]
+    assert bag(found.per_document()) == Counter([*expected, (None, 1, None, 0)])
+
+
+def test_no_documents_have_no_links(spark):
+    found = jaccard.find_links(documents(spark, []))
+    assert found.pairs.count() == found.per_document().count() == 0
+
+
 def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     text, verify, verified = prose(random.Random(5), 100), jaccard._verified, []
 
