@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.aggregates import row_count
 from filmstrata.operators.joins import left_enrich, splittable_join
 from filmstrata.operators.schema import union_drifting
-from filmstrata.scratch import Pile, Slate, materialize_counting
+from filmstrata.scratch import Pile, Slate
 
 TAIL_ROWS = 100_000
 
@@ -88,7 +88,7 @@ def membership_distances(
     once no more than `tail_rows` remain, one task walks them to their ends.
     """
     start = origins.select("member").distinct().withColumn("distance", F.lit(0))
-    levels = Pile(memberships.sparkSession, start.schema)
+    levels, slate = Pile(memberships.sparkSession, start.schema), Slate(memberships.sparkSession)
     frontier, size = levels.add(start)
     edges, previous = memberships, frontier
     for distance in count(1):
@@ -102,7 +102,7 @@ def membership_distances(
         if size and distance >= 4 and distance.bit_count() == 1:
             settled = levels.read().where(f"distance < {distance}")
             unsettled = splittable_join(edges, settled, ["member"], "left_anti")
-            edges, rows = materialize_counting(unsettled, F.count("member"))
+            edges, rows = slate.rewrite(unsettled, F.count("member"))
             if rows <= tail_rows:
                 levels.add(_walked_to_the_end(edges, frontier))
                 break

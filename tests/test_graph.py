@@ -4,7 +4,7 @@ from itertools import pairwise
 import pytest
 
 from filmstrata.operators import graph
-from filmstrata.scratch import materialize_counting
+from filmstrata.scratch import Slate
 from tests.support import frame, plan_of, tuples
 
 MEMBERSHIPS = "member bigint, group string"
@@ -40,14 +40,14 @@ def test_pagerank_equals_the_plain_iteration_over_all_nodes(spark, iterations):
 def test_distances_have_no_limit_and_the_edges_shrink(spark, monkeypatch, steps, tail_rows, left):
     chain = [(member + step, f"g{member}") for member in range(steps) for step in (0, 1)]
     memberships = frame(spark, MEMBERSHIPS, [*chain, (500, "g1"), (999, "apart")])
-    origin, sizes = frame(spark, "member bigint", [(0,)]), []
+    origin, sizes, rewrite = frame(spark, "member bigint", [(0,)]), [], Slate.rewrite
 
-    def remember(edges, counter):
-        stored, rows = materialize_counting(edges, counter)
+    def remember(slate, edges, counter):
+        stored, rows = rewrite(slate, edges, counter)
         sizes.append(rows)
         return stored, rows
 
-    monkeypatch.setattr(graph, "materialize_counting", remember)
+    monkeypatch.setattr(Slate, "rewrite", remember)
     found = graph.membership_distances(memberships, origin, tail_rows)
     assert dict(tuples(found)) == {n: n for n in range(steps + 1)} | {500: 2, 999: None}
     assert sizes == left
