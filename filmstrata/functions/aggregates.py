@@ -13,11 +13,12 @@ def mean_in_hundredths(value: Column) -> Column:
     """The mean of the non-null values, each taken to six places, rounded half up to two.
 
     A floating-point mean on a rounding boundary depends on the order of summation. Decimal sums
-    and integer division give the same answer for every partitioning. Groups with values too
-    large for that fall back to floating point.
+    and integer division give the same answer for every partitioning. That covers every bigint;
+    only groups with a double that is not finite, or of 10^19 or more, use floating point.
     """
-    decimal = value.try_cast("decimal(21, 6)")
+    decimal = value.try_cast("decimal(25, 6)")
     total, values = F.sum(decimal), F.count(value)
-    hundredths = F.call_function("div", F.abs(total) * 200 + values, F.nullifzero(values) * 2)
-    exact = (F.signum(total).cast("bigint") * hundredths) / 100
+    dividend, divisor = F.abs(total) * 200 + values, F.nullifzero(values) * 2
+    hundredths = (dividend - dividend % divisor) / divisor
+    exact = (F.signum(total).cast("int") * hundredths / 100).cast("double")
     return F.when(F.count(decimal) == values, exact).otherwise(F.round(F.avg(value), 2))
