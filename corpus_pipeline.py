@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the rows with the largest doc_id. Rows without an id stay."""
+    """Of equal texts, repeated rows among them, keep one row: that with the largest doc_id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 

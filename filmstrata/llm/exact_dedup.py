@@ -11,11 +11,11 @@ executors.
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.aggregates import row_count
-from filmstrata.llm.frames import join_lookup, texts_of, without_documents
+from filmstrata.llm.frames import boxed, join_lookup, or_empty, texts_of
 from filmstrata.llm.spans import let
 from filmstrata.operators.joins import splittable_join
 from filmstrata.scratch import materialize, materialize_counting
@@ -92,11 +92,24 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all columns, except those whose text a larger doc_id has too.
+    """Exactly one row of `docs`, with all columns, for each text: that with the largest doc_id.
 
-    Rows are dropped by their id, so those without one stay, as do all repeats of a staying row.
+    A null doc_id is the smallest. Of rows that tie, such as repeated ones, the first as JSON stays.
+    Rows with one doc_id and different texts do not affect each other. One decision per group goes
+    back to the texts, however many copies it has.
     """
-    return without_documents(docs, exact_duplicates(docs).where("NOT kept"))
+    winners = exact_duplicates(docs).where("group_size > 1 AND doc_id <=> keep_id")
+    groups = winners.groupBy("text_sha256", "keep_id").agg(F.expr("count(*) > 1 AS tied"))
+    rows = boxed(docs).withColumn("text_sha256", F.sha2(_normalised(or_empty("row.text")), 256))
+    groups, ties = materialize_counting(groups, F.count_if("tied"))
+    staying = join_lookup(rows, groups, ["text_sha256"], "left").where(
+        "tied IS NULL OR bigint(row.doc_id) <=> keep_id"
+    )
+    if not ties:
+        return staying.select("row.*")
+    first = F.min_by("row", F.to_json("row")).alias("row")
+    settled = staying.where("tied").groupBy("text_sha256").agg(first)
+    return staying.where("tied IS NOT TRUE").select("row.*").union(settled.select("row.*"))
 
 
 def grow_directory(keys: DataFrame, total_load: int, bucket_bytes: int, key_bits: int) -> Directory:
@@ -120,15 +133,19 @@ def grow_directory(keys: DataFrame, total_load: int, bucket_bytes: int, key_bits
 
 
 def _keyed(docs: DataFrame, key_bits: int) -> DataFrame:
-    """(doc_id, normalised text, key). `lower` is faster, but right only for ASCII."""
-    normalised = let(
-        F.col("text"),
+    """(doc_id, normalised text, key)."""
+    key = F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits)
+    return texts_of(docs).withColumn("text", _normalised(F.col("text"))).withColumn("key", key)
+
+
+def _normalised(original: Column) -> Column:
+    """A-Z in lower case. `lower` is faster, but right only for ASCII."""
+    return let(
+        original,
         lambda text: F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
             F.translate(text, ascii_uppercase, ascii_lowercase)
         ),
     )
-    key = F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits)
-    return texts_of(docs).withColumn("text", normalised).withColumn("key", key)
 
 
 def _write_buckets(records: DataFrame, directory: Directory) -> DataFrame:

@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
 from filmstrata.llm import exact_dedup, queries, statements
 from filmstrata.llm.frames import BROADCAST_SETTING
 from tests.llm.brute_force import ascii_lower
@@ -25,6 +27,15 @@ def test_odd_rows_are_told_apart_even_when_most_keys_collide(spark):
     assert bag(found) == expected
 
 
+@pytest.mark.parametrize("broadcast_values", [0, 1000])
+def test_dropping_leaves_exactly_one_row_of_each_text(spark, broadcast_values):
+    staying = [(2, "a"), (1, "shares an id"), (3, "twice"), (4, "TIE"), (None, "lone"), (6, None)]
+    going = [(1, "A"), (None, "a"), (3, "twice"), (4, "tie"), (None, "lone"), (5, "")]
+    with settings(spark, {BROADCAST_SETTING: broadcast_values}):
+        kept = exact_dedup.drop_exact_duplicates(documents(spark, going + staying))
+    assert bag(kept) == bag(documents(spark, staying))
+
+
 def test_the_query_matches_its_statement(spark):
     found = sorted(tuples(queries.exact_duplicates(spark, sample_dir("sf0.01"))))
     assert found == stated_rows(statements.EXACT_DUPLICATES, sample_dir("sf0.01"))

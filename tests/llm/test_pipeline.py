@@ -47,11 +47,11 @@ def test_no_documents(spark, name):
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("toxicity", []), ("exact_dedup", [-4, -2]), ("near_dedup", [-3]), ("secret_scan", [])],
+    [("toxicity", []), ("exact_dedup", [1, 3, 4, 6]), ("near_dedup", [2]), ("secret_scan", [])],
 )
 def test_odd_documents_keep_their_columns(spark, name, dropped):
     rows = [(-1, None), (-2, ""), (-3, "same"), (-4, "SAME"), (None, "same")]
     docs = documents(spark, rows + [(-5, "x " * 9999)] * 2)
     kept = STAGES[name](spark, docs, sample_dir("sf0.001"))
     assert kept.dtypes == docs.dtypes
-    assert bag(kept) == Counter(row for row in tuples(docs) if row[0] not in dropped)
+    assert bag(kept) == Counter(row for at, row in enumerate(tuples(docs)) if at not in dropped)
