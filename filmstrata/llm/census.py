@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.arrays import binary_rows, changes, flat_bytes, release_memory, stable_order
+from filmstrata.llm.frames import join_lookup
+from filmstrata.scratch import materialize
 
 _HASHES_PER_CHUNK = 2**19
 _HASHES_PER_SHARD = 2**20
@@ -97,12 +99,11 @@ def census(
     """Count what `extract` finds in all `rows`, then let `finish` turn each chunk into results.
 
     `rows` has a column `text` without nulls. `extract` returns a chunk's 64-bit hashes, about
-    `hashes_per_byte` of them, and a 32-bit mark for each. Chunks follow from the rows' content,
-    so a task that is run again sees the same ones.
+    `hashes_per_byte` of them, and a 32-bit mark for each.
     """
-    size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     least = rows.sparkSession.sparkContext.defaultParallelism
     chunk_bytes = min(_BYTES_PER_CHUNK, _HASHES_PER_CHUNK / hashes_per_byte)
+    ticketed, size = _with_tickets(rows, chunk_bytes)
     chunks = max(least, ceil(size / chunk_bytes))
     shards = max(least, ceil(size * hashes_per_byte / _HASHES_PER_SHARD))
 
@@ -122,6 +123,25 @@ def census(
         release_memory()
         return finish(chunk, Answers(Tally.from_blocks(blocks)[0], shards))
 
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64(*rows.columns), chunks)).groupBy("chunk")
+    dealt = ticketed.select(*rows.columns, F.pmod("ticket", chunks).alias("chunk")).groupBy("chunk")
     answers = dealt.applyInArrow(ask, _BLOCKS).groupBy("shard").applyInArrow(answer, _BLOCKS)
     return dealt.cogroup(answers.groupBy("chunk")).applyInArrow(conclude, schema)
+
+
+def _with_tickets(rows: DataFrame, chunk_bytes: float) -> tuple[DataFrame, int]:
+    """The rows with an evenly spread `ticket` that a repeated task draws again, and their bytes.
+
+    The ticket is a row's hash. A row that repeats often enough to fill a chunk would crowd that
+    chunk, so such rows are stored with a ticket each.
+    """
+    hashed = rows.withColumn("ticket", F.xxhash64(*rows.columns))
+    load = F.sum(F.octet_length("text") + _BYTES_PER_ROW)
+    crowds = (F.count("ticket") > 1) & (load > chunk_bytes)
+    loads = hashed.groupBy("ticket").agg(load.alias("load"), crowds.alias("crowds"))
+    size, found = loads.agg(F.zeroifnull(F.sum("load")), F.count_if("crowds")).first()
+    if not found:
+        return hashed, size
+    marked = join_lookup(hashed, loads.where("crowds").drop("load"), ["ticket"], "left")
+    own_ticket = F.xxhash64(F.monotonically_increasing_id())
+    redrawn = materialize(marked.where("crowds").withColumn("ticket", own_ticket))
+    return marked.where("crowds IS NULL").union(redrawn), size
