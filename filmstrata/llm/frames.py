@@ -28,11 +28,25 @@ def boxed(df: DataFrame) -> DataFrame:
     return df.select(F.struct("*").alias("row"))
 
 
+def with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """Boxed documents, unboxed with a new `text`.
+
+    All other columns stay as they are, but `n_chars`, if present, follows a changed text.
+    """
+    row = F.col("row").withField("text", F.col("edited"))
+    fields = rows.schema["row"].dataType
+    if "n_chars" in fields.names:
+        length = F.length("edited").cast(fields["n_chars"].dataType)
+        changed = F.col("edited") != F.col("row.text")
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
+    return rows.withColumn("edited", text).select(row.alias("row")).select("row.*")
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join a table of texts to a `lookup` of numbers and flat arrays, moving the texts if need be.
+    """Join a table of texts to a `lookup` of numbers, digests and flat arrays.
 
     The lookup is stored and its values are counted. Up to the number in `BROADCAST_SETTING` it
-    is broadcast; beyond that both sides are shuffled, and hot keys are split.
+    is broadcast; beyond that the texts are shuffled too, and hot keys are split.
     """
     sizes = [
         F.coalesce(F.array_size(name), F.lit(0)) + 1 if kind.startswith("array") else F.lit(1)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm import arrays
 from filmstrata.llm.census import Answers, census
-from filmstrata.llm.frames import join_lookup, releasing_shuffles, texts_of
+from filmstrata.llm.frames import boxed, join_lookup, or_empty, releasing_shuffles, with_text
 from filmstrata.llm.spans import let
 from filmstrata.llm.suffixes import first_occurrences
 from filmstrata.scratch import materialize_counting
@@ -52,11 +52,34 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = C
     a doc_id come last, and different texts with one doc_id are ordered by their hash. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    return _with_spans(docs, min_length, crowd).select(
+        F.col("row.doc_id").cast("bigint").alias("doc_id"),
+        F.length("text").cast("bigint").alias("n_bytes"),
+        "spans",
+        _kept(F.col("text"), F.col("spans")).alias("kept"),
+    )
+
+
+def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROWD) -> DataFrame:
+    """All rows and columns of `docs`, their texts without what `remove_repeats` finds.
+
+    A character that lies only partly in a span stays whole, so texts remain valid UTF-8. A text
+    that is nothing but repeats becomes empty, and a null text stays null.
+    """
+    text, spans = F.col("text"), F.col("spans")
+    rest = _kept(text, _whole_characters(text, spans)).cast("string")
+    edited = F.when(F.size(spans) > 0, rest).otherwise(F.col("row.text"))
+    return with_text(_with_spans(docs, min_length, crowd), edited)
+
+
+def _with_spans(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
+    """The boxed documents, with their `text` as bytes and the `spans` to remove from it."""
     if min_length < 1:
         raise ValueError("A window needs at least one byte.")
-    texts = texts_of(docs).selectExpr(
-        "doc_id",
-        f"coalesce(doc_id, {2**63 - 1}) AS doc",
+    rows = boxed(docs).withColumn("text", or_empty("row.text"))
+    texts = rows.selectExpr(
+        "row",
+        f"coalesce(bigint(row.doc_id), {2**63 - 1}) AS doc",
         "hash(text) AS twin",
         "binary(text) AS text",
     )
@@ -64,9 +87,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = C
         stretches, size = _doubtful_stretches(_sections(texts, min_length), min_length, crowd)
         edges = _repeat_edges(stretches, size // _SHARD_BYTES + 1, min_length)
         marked = join_lookup(texts, edges, ["doc", "twin"], "left")
-    cut = marked.withColumn("spans", _removed_spans(F.coalesce("edges", F.array()), min_length))
-    kept = _kept(F.col("text"), F.col("spans")).alias("kept")
-    return cut.select("doc_id", F.length("text").cast("bigint").alias("n_bytes"), "spans", kept)
+    return marked.withColumn("spans", _removed_spans(F.coalesce("edges", F.array()), min_length))
 
 
 def _sections(texts: DataFrame, window: int) -> DataFrame:
@@ -229,6 +250,27 @@ def _removed_spans(edges: Column, window: int) -> Column:
     return let(edges, merged)
 
 
+def _whole_characters(text: Column, spans: Column) -> Column:
+    """The spans narrowed to the characters that they cover entirely."""
+
+    def narrowed(data: Column) -> Column:
+        def border(at: Column, step: int) -> Column:
+            places = F.sequence(at, at + 3 * step)
+            return F.filter(places, lambda place: ~_continues_character(data, place))[0]
+
+        def inner(span: Column) -> Column:
+            start, end = border(span["start"], 1), border(span["end"], -1)
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        return F.filter(F.transform(spans, inner), lambda span: span["start"] < span["end"])
+
+    return let(text, narrowed)
+
+
+def _continues_character(data: Column, place: Column) -> Column:
+    return F.substr(data, place.cast("int") + 1, F.lit(1)).between(b"\x80", b"\xbf")
+
+
 def _kept(text: Column, spans: Column) -> Column:
     def between(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans["end"].cast("array<int>"))

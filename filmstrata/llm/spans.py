@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.llm.frames import with_text
+
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -84,15 +86,5 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_documents(rows: DataFrame) -> DataFrame:
-    """From boxed documents with their `spans`, the documents with those spans masked.
-
-    All other columns stay as they are, but `n_chars`, if present, follows a changed text.
-    """
-    edited = rows.withColumn("text", masked(F.col("row.text"), F.col("spans")))
-    row = F.col("row").withField("text", F.col("text"))
-    fields = rows.schema["row"].dataType
-    if "n_chars" in fields.names:
-        length = F.length("text").cast(fields["n_chars"].dataType)
-        changed = F.col("text") != F.col("row.text")
-        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return edited.select(row.alias("row")).select("row.*")
+    """From boxed documents with their `spans`, the documents with those spans masked."""
+    return with_text(rows, masked(F.col("row.text"), F.col("spans")))

@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies
 from filmstrata.llm import queries, repeats, suffixes
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, sample_rows
-from tests.support import sample_dir, tuples
+from tests.support import bag, sample_dir, tuples
 
 FEW_BYTES = strategies.sampled_from([0, 1, 255])
 
@@ -60,3 +60,20 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(values, li
     assert heads == sorted(heads)
     expected = [0, *(len(os.path.commonprefix(heads[i - 1 : i + 1])) for i in range(1, len(heads)))]
     assert suffixes.common_prefixes(symbols[order - 1], limit).tolist() == expected
+
+
+def test_cut_texts_keep_their_columns_and_whole_characters(spark):
+    # In UTF-8, the two letters before the passage end alike, and the two after it begin alike.
+    cases = [
+        (1, "é passage ä", "é passage ä"),
+        (2, "© passage ö", "©ö"),
+        (3, "é passage ä", ""),
+        (4, None, None),
+        (None, "my passage", "my"),
+    ]
+
+    def table(rows):
+        return documents(spark, rows).selectExpr("*", "length(text) AS n_chars")
+
+    cut = repeats.cut_repeats(table([(i, text) for i, text, _ in cases]), min_length=6)
+    assert bag(cut) == bag(table([(i, rest) for i, _, rest in cases]))
