@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.aggregates import row_count
 from filmstrata.functions.building import constant
 from filmstrata.operators.joins import null_safe_join
-from filmstrata.scratch import freeze_partitions, materialize
+from filmstrata.scratch import freeze_partitions, staged
 
 # `monotonically_increasing_id` keeps a row's index within its partition in the low 33 bits.
 _ROW_INDEX_MASK = 2**33 - 1
@@ -33,13 +33,18 @@ def preview(df: DataFrame, rows: int = 100) -> DataFrame:
     return df.limit(rows)
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(
+    df: DataFrame, order: Sequence[Column | str], name: str, recompute: bool = False
+) -> DataFrame:
     """Sort globally and number the rows from 1 in a new first column.
 
     Every partition of the sorted table numbers its own rows, starting after the row counts of
     the partitions before it. The result keeps these partitions, so it is written in order.
+
+    A sort reads its input twice, first for a sample, so `df` is stored while it is sorted.
+    `recompute` spares that copy, which pays where little work follows the last shuffle.
     """
-    rows = _sorted_partitions(df, order)
+    rows = _sorted_partitions(df, order, recompute)
     position = _total_of_earlier_partitions(rows, F.lit(1)) + F.col("_index") + 1
     return rows.select(position.alias(name), *df.columns)
 
@@ -54,12 +59,21 @@ def with_running_total(
     return rows.select(*df.columns, total.alias(name))
 
 
-def _sorted_partitions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted_partitions(
+    df: DataFrame, order: Sequence[Column | str], recompute: bool = False
+) -> DataFrame:
     """The sorted rows, each fixed to its partition (`_part`) and its place there (`_index`)."""
-    # A stored tie-breaker lets a long run of equal rows span partitions.
-    rows = materialize(df.withColumn("_tie", F.monotonically_increasing_id()))
+    # A tie-breaker lets a long run of equal rows span partitions. A task that is run again may
+    # get its rows in another order, so unstored rows go by their partition alone.
     keys = [*order, "_tie"]
-    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_PARTITIONS:
+    if recompute:
+        return _frozen_in_order(df.withColumn("_tie", F.spark_partition_id()), keys)
+    with staged(df.withColumn("_tie", F.monotonically_increasing_id()), df.sparkSession) as rows:
+        return _frozen_in_order(rows, keys)
+
+
+def _frozen_in_order(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_PARTITIONS:
         rows = rows.repartitionByRange(_MAX_ORDERED_PARTITIONS, *keys).sortWithinPartitions(*keys)
     else:
         rows = sort_rows(rows, keys)

@@ -98,6 +98,6 @@ def export_movie_list(gold: DataFrame, path: str) -> DataFrame:
     """
     movies = gold.select("releaseYear", "imdbRating", "imdbVotes", "title", "catalogId")
     order = ["releaseYear", F.desc("imdbRating"), F.desc("imdbVotes"), "title", "catalogId"]
-    numbered = with_position(movies, order, "position")
+    numbered = with_position(movies, order, "position", recompute=True)
     numbered.write.parquet(path)
     return gold.sparkSession.read.schema(numbered.schema).parquet(path)

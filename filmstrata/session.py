@@ -23,6 +23,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops checkpoint in every pass; let Spark free the checkpoints that nothing refers to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Layers, iterations and stream batches repeat the same stages; let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

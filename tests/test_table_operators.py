@@ -3,11 +3,13 @@ import statistics
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
+from filmstrata import scratch
 from filmstrata.operators import cleaning, counts, dedup, joins, ordering, schema
 from tests import support
 from tests.support import bag, frame, tuples
@@ -90,6 +92,20 @@ def test_positions_run_on_through_partitions_and_equal_rows(spark):
     assert len(bag(numbered.where("value = 7").select(F.spark_partition_id()))) > 1
 
 
+@pytest.mark.parametrize("recompute", [False, True])
+def test_numbering_spreads_equal_rows_and_leaves_no_unsorted_copy(spark, recompute):
+    def stored_files():
+        return set(Path(scratch.shared_folder(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before, table = stored_files(), spark.range(0, 400, 1, 4).selectExpr("id", "7 AS value")
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = ordering.with_position(table, ["value"], "position", recompute)
+    positions, ids, _ = zip(*tuples(numbered))
+    assert (list(positions), sorted(ids)) == (list(range(1, 401)), list(range(400)))
+    assert len(bag(numbered.select(F.spark_partition_id()))) > 1
+    assert stored_files() == before
+
+
 def test_medians_are_exact_for_large_and_tiny_groups(spark):
     rng = random.Random(1)
     sizes = {"large": 120_000, "odd": 1001, None: 2, "one": 1}
