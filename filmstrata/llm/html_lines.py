@@ -8,10 +8,13 @@ from html import unescape
 # element, it is inside the page's main part, it is running text, or it is nothing but links.
 FURNITURE, ARTICLE, MAIN, PROSE, LINK = 1, 2, 4, 8, 16
 
+# A form or a name such as "sidebar-left" may wrap a whole page. All other furniture is certain.
+CERTAIN = 32
+
 # HTML elements by their role.
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption".split())
 _FURNITURE_BLOCKS = frozenset("nav header footer aside form menu dialog".split())
-_FURNITURE_TAGS = _FURNITURE_BLOCKS | {"button", "select", "label"}
+_FURNITURE_TAGS = _FURNITURE_BLOCKS.union("button select label svg canvas audio video".split())
 _BLOCK_TAGS = _PROSE_TAGS.union(
     _FURNITURE_BLOCKS,
     "html body main article section div ul ol dl table caption tr figure hr br".split(),
@@ -29,6 +32,13 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDDEN = re.compile(
+    r"""(?:[^"']|"[^"]*+"|'[^']*+')*?\s(?:hidden(?![\w-])|style=["'][^"']*?display:\s*none)""",
+    re.IGNORECASE,
+)
+# Eight digits are beyond all characters already, and thousands would make `unescape` fail.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # Words by which class names, ids and roles commonly mark page furniture, and the main part.
 _FURNITURE_WORDS = frozenset(
@@ -58,20 +68,36 @@ def text_lines(html: str) -> tuple[list[str], list[int]]:
 
 
 def _flags_inside(tag: str, attributes: str, outside: int) -> int:
-    """An article's own header holds its headline, and nothing around `main` can be furniture."""
+    """Nothing around `main` can be furniture.
+
+    An article's own header holds its headline, and an article within it is a comment or a teaser.
+    """
     if tag in ("html", "body", "main"):
         return MAIN * (tag == "main")
-    words = set()
-    for name in " ".join(_NAMING.findall(attributes)).lower().split() if attributes else ():
-        parts = re.findall("[a-z]+", name)
-        if len(parts) <= 3 and _MODIFIERS.isdisjoint(parts):
-            words.update(parts)
+    words, whole_names = _naming_words(attributes)
     furniture = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     if outside & ARTICLE:
-        furniture -= {"header"}
-    named = FURNITURE * bool(furniture) | MAIN * bool(words & _MAIN_WORDS and tag in _BLOCK_TAGS)
-    own = ARTICLE * (tag == "article") | PROSE * (tag in _PROSE_TAGS) | LINK * (tag == "a")
-    return outside | named | own
+        certain = furniture - {"header"}
+        furniture = {tag} & {"article"}
+    else:
+        certain = furniture & (whole_names | {tag} - {"form"})
+    flags = ARTICLE * (tag == "article") | PROSE * (tag in _PROSE_TAGS) | LINK * (tag == "a")
+    flags |= FURNITURE * bool(furniture) | MAIN * bool(words & _MAIN_WORDS and tag in _BLOCK_TAGS)
+    if certain or _HIDDEN.match(attributes):
+        flags |= FURNITURE | CERTAIN
+    return outside | flags
+
+
+def _naming_words(attributes: str) -> tuple[set[str], set[str]]:
+    """The words in an element's short class names, id and role, and those that stand alone."""
+    words, whole_names = set(), set()
+    for name in " ".join(_NAMING.findall(attributes)).split() if attributes else ():
+        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+        if len(parts) <= 3 and _MODIFIERS.isdisjoint(parts):
+            words.update(parts)
+        if len(parts) == 1:
+            whole_names.update(parts)
+    return words, whole_names
 
 
 class _Page:
@@ -90,7 +116,7 @@ class _Page:
                 self._pop("p")
             if tag in _SELF_ENDING_TAGS and self._stack[-1][0] == tag:
                 self._pop(tag)
-        if tag in _VOID_TAGS:
+        if tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         self._stack.append((tag, _flags_inside(tag, attributes, self._stack[-1][1])))
         self._open[tag] += 1
@@ -101,16 +127,19 @@ class _Page:
         self._pop(tag)
 
     def add_text(self, text: str) -> None:
-        self._pieces.append((unescape(text), self._stack[-1][1]))
+        if "&" in text:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+        self._pieces.append((text, self._stack[-1][1]))
 
     def end_line(self) -> None:
         """A line has the flags that all its text has. Furniture within other text is left out."""
         if not self._pieces:
             return
-        common = FURNITURE | ARTICLE | MAIN | PROSE | LINK
+        common = FURNITURE | CERTAIN | ARTICLE | MAIN | PROSE | LINK
         for text, flags in self._pieces:
             common &= flags if text.strip() else common
-        own = "".join(text for text, flags in self._pieces if not flags & ~common & FURNITURE)
+        foreign = (FURNITURE | CERTAIN) & ~common
+        own = "".join(text for text, flags in self._pieces if not flags & foreign)
         if line := " ".join(own.split()):
             self.lines.append(line)
             self.flags.append(common & ~PROSE if common & LINK else common)

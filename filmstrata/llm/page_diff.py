@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.frames import join_lookup, or_empty, releasing_shuffles
-from filmstrata.llm.html_lines import ARTICLE, FURNITURE, LINK, MAIN, PROSE, text_lines
+from filmstrata.llm.html_lines import ARTICLE, CERTAIN, FURNITURE, LINK, MAIN, PROSE, text_lines
 from filmstrata.operators.ordering import with_position
 
 BLOCK_PAGES = 256
@@ -122,11 +122,19 @@ def template_lines(lines: list[int], flags: list[int], partners: list[list[int]]
 
 
 def _article_lines(flags: list[int], shared: set[int]) -> list[int]:
-    """The page's own lines, narrowed to a marked article, or to a main part with most of them."""
-    own = [i for i, flag in enumerate(flags) if i not in shared and not flag & FURNITURE]
+    """The page's own lines, narrowed to a marked article, or to a main part with most of them.
+
+    If that leaves nothing, what looked like furniture around an article was only its wrapper.
+    """
+    unshared = [i for i in range(len(flags)) if i not in shared]
+    own = [i for i in unshared if not flags[i] & FURNITURE]
     text = [i for i in own if not flags[i] & LINK]
     main = [i for i in text if flags[i] & MAIN]
-    return [i for i in own if flags[i] & ARTICLE] or (main if 2 * len(main) >= len(text) else text)
+    return (
+        [i for i in own if flags[i] & ARTICLE]
+        or (main if 2 * len(main) >= len(text) else text)
+        or [i for i in unshared if flags[i] & (ARTICLE | CERTAIN) == ARTICLE]
+    )
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:

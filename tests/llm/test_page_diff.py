@@ -46,6 +46,27 @@ def test_templates_are_found_by_differencing_across_blocks(spark):
     assert bag(found.drop("n_shared_lines")) == Counter((*row[:2], text) for row, text in cases)
 
 
+def test_wrappers_keep_their_article_and_what_hides_in_it_goes(spark):
+    wrapped = [
+        "<form><nav>Menu</nav><article><p>Story<span class=ad>Buy</span></article></form>",
+        "<div class='page sidebar-left'><article>Story</article><p class=sidebar>More</div>",
+        "<article class='post comments-open'>Story<form>Reply</form></article>",
+        "<article><article>Story</article></article>",
+    ]
+    additions = [
+        "<p hidden>Unseen</p><div style='color: red; display: none'>Unseen</div>",
+        "<svg><text>Icon</text></svg><video>Cannot be played</video>",
+        "<section><article><p>Nice post!</article></section>",
+        "<div class=readerComments>First</div><div id=cookieBanner>Agree</div>",
+    ]
+    stories = wrapped + [f"<article>Story{addition}</article>" for addition in additions]
+    stories += ["<article><p title='a hidden gem' data-hidden=1>Sto<svg/>ry</article>"]
+    without = ["<aside><article>Teaser</article></aside>", "<article class=comment>First</article>"]
+    rows = [(n, None, page) for n, page in enumerate(stories + without)]
+    found = page_diff.extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    assert [row.text for row in found] == ["Story"] * len(stories) + [""] * len(without)
+
+
 def test_no_pages(spark):
     assert page_diff.extract_main_text(pages(spark, [])).count() == 0
 
@@ -68,8 +89,9 @@ def test_the_query_returns_the_articles_of_the_sample(spark):
         ("<a title='x > y' href=/>link</a></div><li>one<li>two<a href=", ["link", "one", "two"]),
         ("<p>text <span class=ad>buy</span>more", ["text more"]),
         ("<b>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=["hidden", "references", "broken", "inline advert", "deep"],
+    ids=["hidden", "references", "broken", "inline advert", "deep", "overlong numbers"],
 )
 def test_lines(page, lines):
     assert text_lines(page)[0] == lines
