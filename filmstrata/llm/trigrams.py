@@ -4,6 +4,7 @@ A text can match a pattern only if it holds certain trigrams (Cox, 2012). The in
 case, and a posting is a bitmap of 64 neighbouring doc_ids, so AND and OR are bit operations.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,10 @@ _MAX_SPELLINGS = 32
 _MAX_CLASS_SIZE = 8
 _SECTION_BYTES = 4096
 
+# What Python accepts but reads otherwise than Java: unions and intersections of character classes,
+# vertical white space, octal codes, and the flags for Unicode case and for comments.
+_READ_OTHERWISE = re.compile(r"\[\^?\]?(?:[^\]\\]|\\.)*(?:\[|&&)|\\[v0]|\(\?[a-z]*[ux]")
+
 
 @dataclass(frozen=True)
 class Query:
@@ -39,9 +44,15 @@ class Query:
 def trigram_query(pattern: str) -> Query | None:
     """What every text with a match of `pattern` satisfies; None if no trigram is mandatory.
 
-    The pattern must be in the syntax that Java and Python share.
+    Spark runs the pattern as Java's, but it is read here as Python's. One that goes beyond their
+    common syntax gets no query, and so misses no text.
     """
-    return _sequence_query(syntax.parse(pattern))
+    if _READ_OTHERWISE.search(pattern):
+        return None
+    try:
+        return _sequence_query(syntax.parse(pattern))
+    except re.error:
+        return None
 
 
 def _sequence_query(nodes: Iterable[tuple]) -> Query | None:
@@ -60,10 +71,10 @@ def _sequence_query(nodes: Iterable[tuple]) -> Query | None:
 
 def _node_query(node: tuple) -> Query | None:
     match node:
-        case syntax.SUBPATTERN, (_, _, _, inner):
-            return _sequence_query(inner)
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT, (least, _, inner) if least:
+        case (syntax.SUBPATTERN, (_, _, _, inner)) | (syntax.ATOMIC_GROUP, inner):
             return _sequence_query(inner)
+        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT, (least, _, inner):
+            return _sequence_query(inner) if least else None
         case syntax.BRANCH, (_, branches):
             options = tuple(map(_sequence_query, branches))
             return Query(False, options) if all(options) else None

@@ -81,3 +81,18 @@ def test_no_match_escapes_its_trigram_query(data):
     text = data.draw(strategies.from_regex(re.compile(pattern, re.ASCII), fullmatch=True))
     query = trigrams.trigram_query(pattern)
     assert query is None or satisfies(query, text)
+
+
+def test_rules_in_syntax_that_only_java_has_miss_nothing(spark):
+    matches = {
+        r"\p{Lu}key": "Akey",
+        r"[a-c&&[^b]]xyz": "cxyz",
+        r"[a[0-3]]pin": "2pin",
+        r"end\vnext": "end\nnext",
+        r"\0101bcd": "Abcd",
+        r"(?>code)(?:word)++": "codeword",
+    }
+    rules = [secrets.Rule(str(n), pattern) for n, pattern in enumerate(matches)]
+    found = secrets.find_secrets(documents(spark, enumerate(matches.values())), rules)
+    expected = {n: [(str(n), 0, len(text))] for n, text in enumerate(matches.values())}
+    assert dict(tuples(found)) == expected
