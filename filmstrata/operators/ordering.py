@@ -50,18 +50,19 @@ def with_position(
 
 
 def with_running_total(
-    df: DataFrame, order: Sequence[Column | str], amount: str, name: str
+    df: DataFrame, order: Sequence[Column | str], amount: str, name: str, recompute: bool = False
 ) -> DataFrame:
-    """Append the sum of the integer column `amount` over each row and all before it in `order`."""
-    rows = _sorted_partitions(df, order)
+    """Append the sum of the integer column `amount` over each row and all before it in `order`.
+
+    `recompute` is as in `with_position`.
+    """
+    rows = _sorted_partitions(df, order, recompute)
     within = F.sum(amount).over(Window.partitionBy("_part").orderBy("_index"))
     total = _total_of_earlier_partitions(rows, amount) + within
     return rows.select(*df.columns, total.alias(name))
 
 
-def _sorted_partitions(
-    df: DataFrame, order: Sequence[Column | str], recompute: bool = False
-) -> DataFrame:
+def _sorted_partitions(df: DataFrame, order: Sequence[Column | str], recompute: bool) -> DataFrame:
     """The sorted rows, each fixed to its partition (`_part`) and its place there (`_index`)."""
     # A tie-breaker lets a long run of equal rows span partitions. A task that is run again may
     # get its rows in another order, so unstored rows go by their partition alone.
@@ -95,7 +96,7 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     number of rows up to and including the group.
     """
     counts = df.groupBy(*keys, value).agg(row_count("rows"))
-    ranked = with_running_total(counts, [*keys, value], "rows", "upTo")
+    ranked = with_running_total(counts, [*keys, value], "rows", "upTo", recompute=True)
     known = F.sum(F.when(F.isnotnull(value), F.col("rows")))
     # Nulls sort first, so the known values end the group. Their middle may lie between two.
     middles = ranked.groupBy(*keys).agg((2 * F.max("upTo") - known + 1).alias("twiceMiddle"))

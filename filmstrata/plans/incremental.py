@@ -116,7 +116,8 @@ def _overlaid(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 def earlier_half(files: DataFrame) -> DataFrame:
     """The files that arrived no later than the lower median of `modified_at`."""
-    times = with_position(files.selectExpr("unix_micros(modified_at) AS at"), ["at"], "position")
+    arrivals = files.selectExpr("unix_micros(modified_at) AS at")
+    times = with_position(arrivals, ["at"], "position", recompute=True)
     median = [row.at for row in times.where(f"position = {(times.count() + 1) // 2}").collect()]
     return files.where(F.unix_micros("modified_at") <= F.get(constant(median, "array<bigint>"), 0))
 
