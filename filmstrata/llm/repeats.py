@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm import arrays
 from filmstrata.llm.census import Answers, census
-from filmstrata.llm.frames import boxed, join_lookup, or_empty, releasing_shuffles, with_text
+from filmstrata.llm.frames import (
+    boxed,
+    join_lookup,
+    or_empty,
+    releasing_shuffles,
+    texts_of,
+    with_text,
+)
 from filmstrata.llm.spans import let
 from filmstrata.llm.suffixes import first_occurrences
 from filmstrata.scratch import materialize_counting
@@ -52,12 +59,10 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = C
     a doc_id come last, and different texts with one doc_id are ordered by their hash. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    return _with_spans(docs, min_length, crowd).select(
-        F.col("row.doc_id").cast("bigint").alias("doc_id"),
-        F.length("text").cast("bigint").alias("n_bytes"),
-        "spans",
-        _kept(F.col("text"), F.col("spans")).alias("kept"),
-    )
+    text = F.col("text").cast("binary")
+    cut = _with_spans(texts_of(docs), F.col("doc_id"), text, min_length, crowd)
+    kept = _kept(text, F.col("spans")).alias("kept")
+    return cut.select("doc_id", F.length(text).cast("bigint").alias("n_bytes"), "spans", kept)
 
 
 def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROWD) -> DataFrame:
@@ -66,27 +71,24 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROW
     A character that lies only partly in a span stays whole, so texts remain valid UTF-8. A text
     that is nothing but repeats becomes empty, and a null text stays null.
     """
-    text, spans = F.col("text"), F.col("spans")
+    text, spans = or_empty("row.text").cast("binary"), F.col("spans")
+    cut = _with_spans(boxed(docs), F.col("row.doc_id").cast("bigint"), text, min_length, crowd)
     rest = _kept(text, _whole_characters(text, spans)).cast("string")
-    edited = F.when(F.size(spans) > 0, rest).otherwise(F.col("row.text"))
-    return with_text(_with_spans(docs, min_length, crowd), edited)
+    return with_text(cut, F.when(F.size(spans) > 0, rest).otherwise(F.col("row.text")))
 
 
-def _with_spans(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
-    """The boxed documents, with their `text` as bytes and the `spans` to remove from it."""
+def _with_spans(
+    rows: DataFrame, doc_id: Column, text: Column, min_length: int, crowd: int
+) -> DataFrame:
+    """Add the `spans` to remove from each row's binary `text`."""
     if min_length < 1:
         raise ValueError("A window needs at least one byte.")
-    rows = boxed(docs).withColumn("text", or_empty("row.text"))
-    texts = rows.selectExpr(
-        "row",
-        f"coalesce(bigint(row.doc_id), {2**63 - 1}) AS doc",
-        "hash(text) AS twin",
-        "binary(text) AS text",
-    )
-    with releasing_shuffles(docs.sparkSession):
+    named = rows.withColumns({"doc": F.coalesce(doc_id, F.lit(2**63 - 1)), "twin": F.hash(text)})
+    texts = named.select("doc", "twin", text.alias("text"))
+    with releasing_shuffles(rows.sparkSession):
         stretches, size = _doubtful_stretches(_sections(texts, min_length), min_length, crowd)
         edges = _repeat_edges(stretches, size // _SHARD_BYTES + 1, min_length)
-        marked = join_lookup(texts, edges, ["doc", "twin"], "left")
+        marked = join_lookup(named, edges, ["doc", "twin"], "left")
     return marked.withColumn("spans", _removed_spans(F.coalesce("edges", F.array()), min_length))
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies
 from filmstrata.llm import queries, repeats, suffixes
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, sample_rows
-from tests.support import bag, sample_dir, tuples
+from tests.support import bag, plan_of, sample_dir, tuples
 
 FEW_BYTES = strategies.sampled_from([0, 1, 255])
 
@@ -77,3 +77,8 @@ def test_cut_texts_keep_their_columns_and_whole_characters(spark):
 
     cut = repeats.cut_repeats(table([(i, text) for i, text, _ in cases]), min_length=6)
     assert bag(cut) == bag(table([(i, rest) for i, _, rest in cases]))
+
+
+def test_the_query_reads_only_ids_and_texts(spark):
+    plan = plan_of(queries.repeated_passages(spark, sample_dir("sf0.001")))
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
