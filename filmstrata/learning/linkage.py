@@ -60,11 +60,12 @@ def propose_links(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     editions = materialize(_edition_endings(movies, rated))
     sides = [_with_bare_title(movies, editions), _offers(_with_bare_title(rated, editions))]
     seekers, offers = run_together(spark, [partial(materialize, side) for side in sides])
-    pairs = materialize(_compare(seekers, offers))
 
     # A movie whose id is unknown to the ratings source teaches nothing about wrong pairs.
-    examples = splittable_join(pairs, rated.select("imdbId").distinct(), ["imdbId"], "left_semi")
-    likely = rows_to_predict(pairs).withColumn("logOdds", _learn_log_odds(examples))
+    known = splittable_join(seekers, rated.select("imdbId").distinct(), ["imdbId"], "left_semi")
+    # Pairs outgrow the tables, so they are counted or ranked as they arise, and never stored.
+    log_odds = _learn_log_odds(_compare(materialize(known), offers.where("offer.identified = 1")))
+    likely = _compare(rows_to_predict(seekers), offers).withColumn("logOdds", log_odds)
     proposals = best_per_key(likely.where("logOdds >= 0"), MOVIE_KEY, _BEST_PROPOSAL)
     return null_safe_join(
         rows_to_predict(movies).select(*MOVIE_KEY, "split"),
@@ -119,11 +120,9 @@ def _compare(seekers: DataFrame, offers: DataFrame) -> DataFrame:
         offers,
         ["matchedTitle"],
     )
-    own_key, offer_key = ["bareTitle", "releaseYear"], ["matchedTitle", "matchedYear"]
-    keys = seekers.select(own_key).distinct(), offers.select(offer_key).distinct()
-    near = near_titles(*keys, MAX_EDITS, MAX_YEAR_GAP)
-    near = near.where("editDistance > 0").toDF(*own_key, *offer_key, "editDistance")
-    similar = splittable_join(splittable_join(seekers, near, own_key), offers, offer_key)
+    key = ["bareTitle", "releaseYear"]
+    keyed = seekers.select(*key, *seekers.drop(*key).columns)
+    similar = near_titles(keyed, offers, MAX_EDITS, MAX_YEAR_GAP).where("editDistance > 0")
     return equal.unionByName(similar).selectExpr(
         *MOVIE_KEY,
         "split",

@@ -138,17 +138,25 @@ def doubtful_id_links(catalog: DataFrame, ratings: DataFrame, max_typos: int = 2
 
 
 def near_titles(left: DataFrame, right: DataFrame, max_edits: int, max_year_gap: int) -> DataFrame:
-    """All pairs of (title, year) rows, one from each side, that are close in both.
+    """All pairs of (title, year, ...) rows, one from each side, that are close in both.
 
-    The result is (title, year, matchedTitle, matchedYear, editDistance).
+    The result has the columns of `left`, those of `right`, and `editDistance`. The pairs can be
+    far more than the rows, so pass along whatever is needed of them rather than joining it later.
     """
-    near_years = f"sequence(bigint(tag) - {max_year_gap}, bigint(tag) + {max_year_gap})"
-    pairs = edit_distance_join(
-        left.toDF("text", "tag").selectExpr("*", "bigint(tag) AS block"),
-        right.toDF("text", "tag").selectExpr("*", f"explode({near_years}) AS block"),
-        max_edits,
+
+    def tagged(df: DataFrame) -> DataFrame:
+        year = df[1].cast("bigint").alias("block")
+        return df.select(df[0].alias("text"), year, F.struct(df.columns[1:]).alias("tag"))
+
+    near_years = F.expr(f"explode(sequence(block - {max_year_gap}, block + {max_year_gap}))")
+    offers = tagged(right).withColumn("block", near_years)
+    return edit_distance_join(tagged(left), offers, max_edits, distinct=False).select(
+        F.col("leftText").alias(left.columns[0]),
+        "leftTag.*",
+        F.col("rightText").alias(right.columns[0]),
+        "rightTag.*",
+        "editDistance",
     )
-    return pairs.toDF("title", "year", "matchedTitle", "matchedYear", "editDistance")
 
 
 def fuzzy_title_links(
@@ -157,8 +165,9 @@ def fuzzy_title_links(
     """For unlinked movies, the closest ratings row by title and year, and how many come close."""
     rated = materialize(ratings.select(*MOVIE_KEY, "imdbId"))
     unlinked = fallback_misses(catalog, rated, MOVIE_LINK).select(*MOVIE_KEY)
+    keys = materialize(unlinked.distinct()), rated.select(*MOVIE_KEY).distinct()
     pairs = (
-        near_titles(unlinked, rated.select(*MOVIE_KEY), max_edits, max_year_gap)
+        near_titles(*keys, max_edits, max_year_gap)
         .toDF(*MOVIE_KEY, "matchedTitleNorm", "matchedYear", "editDistance")
         .withColumn("yearGap", F.expr("abs(releaseYear - matchedYear)"))
     )

@@ -1,130 +1,74 @@
-"""An exact join on edit distance whose work follows the number of near matches.
+"""An exact join on edit distance that shuffles its texts, and never their pairs.
 
-Cut a text into k + 1 segments, and k edits leave one of them intact, close to its old position
-(Li et al., "Pass-Join", 2011). So texts need comparing only if they share a segment. Stock phrases
-would still put a great many texts into one bucket. But what remains of two texts without their
-shared segment is again within k edits, so a crowded bucket is divided the same way, by the
-remainders, until it is cheap to compare or nothing is left to tell its texts apart.
+Close texts have close lengths. So a right text goes to the cell of its block and length, and a left
+text to the few cells where it can have a partner. A cell too large for one task is cut into tiles,
+one for each left part and right part. Two rows thus meet in at most one tile, where shared segments
+lead to the close ones (`edit_kernels`), and their pair flows straight on to the caller's next step.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.building import constant
-from filmstrata.operators.joins import splittable_join
-from filmstrata.operators.schema import union_drifting
-from filmstrata.scratch import materialize_counting
+from filmstrata.operators import edit_kernels
+
+cloudpickle.register_pickle_by_value(edit_kernels)
+
+# The size of a tile's side, in letters. Besides its text, a row counts as so many more.
+_LETTERS_PER_PART = 2**24
+_LETTERS_PER_ROW = 32
 
-_CUTS_TYPE = "array<struct<segment: int, shift: int, longer: int>>"
+_CELL = ["block", "length"]
 
 
 def edit_distance_join(
-    left: DataFrame, right: DataFrame, max_edits: int, comparisons_per_text: int = 64
+    left: DataFrame,
+    right: DataFrame,
+    max_edits: int,
+    comparisons_per_text: int = 64,
+    distinct: bool = True,
 ) -> DataFrame:
     """All pairs of texts in the same block that are at most `max_edits` edits apart.
 
     Both inputs have the columns `block` and `text`, and a `tag` that is carried along. The result
-    is the distinct rows (leftText, leftTag, rightText, rightTag, editDistance).
+    is the distinct rows (leftText, leftTag, rightText, rightTag, editDistance). Without `distinct`
+    it has one row for each pair of input rows, which spares a shuffle of the pairs.
     `comparisons_per_text` says when a bucket is divided further; it never changes the result.
     """
-    sides = [
-        side.select("block", "text", "tag", F.lit(is_left).alias("isLeft"))
-        for side, is_left in ((left, True), (right, False))
-    ]
-    texts = union_drifting(sides).dropna(subset=["block", "text"]).distinct()
-    crowded = texts.selectExpr("*", "xxhash64(block) AS bucket", "text AS rest")
-    settled = []
-    while True:
-        entries, crowded_entries = materialize_counting(
-            _judge_buckets(_divide(crowded, max_edits), max_edits, comparisons_per_text),
-            F.count_if("crowded"),
-        )
-        settled.append(entries.where("NOT crowded"))
-        if not crowded_entries:
-            return _compare(union_drifting(settled), max_edits)
-        crowded = _without_common_ends(entries.where("crowded").distinct())
-
-
-def _divide(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Put each entry into one smaller bucket for every segment that it could share.
-
-    A right text has its own segments. A left text tries every length that a partner can have,
-    and every shift that the edits before a segment can cause, given those needed after it.
-    """
-    parts = max_edits + 1
-    own = [{"segment": segment, "shift": 0, "longer": 0} for segment in range(parts)]
-    tried = [
-        {"segment": segment, "shift": shift, "longer": shift + after}
-        for segment in range(parts)
-        for shift in range(-segment, segment + 1)
-        for after in range(segment - max_edits, max_edits - segment + 1)
-    ]
-    cuts = F.when(F.col("isLeft"), constant(tried, _CUTS_TYPE)).otherwise(constant(own, _CUTS_TYPE))
-    return (
-        entries.withColumn("ownLength", F.length("rest"))
-        .select("*", F.inline(cuts))
-        .withColumn("rightLength", F.expr("ownLength - longer"))
-        .withColumn("start", F.expr(f"int(rightLength * segment DIV {parts}) + shift"))
-        .withColumn("stop", F.expr(f"int(rightLength * (segment + 1) DIV {parts}) + shift"))
-        .where("rightLength >= 0 AND start >= 0 AND stop <= ownLength")
-        .selectExpr(
-            "block",
-            "text",
-            "tag",
-            "isLeft",
-            "xxhash64(bucket, rightLength, segment, substr(rest, start + 1, stop - start)) bucket",
-            "concat(left(rest, start), substr(rest, stop + 1)) rest",
-        )
-    )
-
-
-def _judge_buckets(entries: DataFrame, max_edits: int, comparisons_per_text: int) -> DataFrame:
-    """Drop the buckets that lack a side, and mark those with too many pairs as `crowded`."""
-    buckets = entries.groupBy("bucket").agg(
-        F.expr("double(count_if(isLeft)) AS lefts"),
-        F.expr("double(count_if(NOT isLeft)) AS rights"),
-        F.expr("max(length(rest)) FILTER (WHERE NOT isLeft) AS undecided"),
-    )
-    crowded = F.expr(
-        f"lefts * rights > {comparisons_per_text} * (lefts + rights) AND undecided > {max_edits}"
-    )
-    useful = buckets.where("lefts > 0 AND rights > 0").select("bucket", crowded.alias("crowded"))
-    # Spark underestimates the size of exploded rows, and must not be tempted to broadcast them.
-    return splittable_join(entries.hint("merge"), useful, ["bucket"])
-
-
-def _without_common_ends(entries: DataFrame) -> DataFrame:
-    """Remove the start and the end that all remainders of a bucket share.
-
-    That raises no edit distance, and a long stock phrase goes at once instead of piece by piece.
-    """
 
-    def shared_length(text: str) -> str:
-        low, high = f"min({text})", f"max({text})"
-        agreeing = f"filter(sequence(0, length({low})), n -> left({low}, n) = left({high}, n))"
-        return f"size({agreeing}) - 1"
-
-    ends = entries.groupBy("bucket").agg(
-        F.expr(shared_length("rest")).alias("head"),
-        F.expr(shared_length("reverse(rest)")).alias("tail"),
-    )
-    middle = F.expr("substr(rest, head + 1, greatest(length(rest) - head - tail, 0))")
-    return splittable_join(entries, ends, ["bucket"]).withColumn("rest", middle)
-
-
-def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Pair the two sides of each bucket. Whole texts are compared only if their remainders pass."""
-
-    def side(condition: str, name: str) -> DataFrame:
-        own = (f"{column} AS {name}{column.title()}" for column in ("text", "tag", "rest"))
-        return entries.where(condition).selectExpr("bucket", "block", *own)
-
-    pairs = (
-        splittable_join(side("isLeft", "left"), side("NOT isLeft", "right"), ["bucket", "block"])
-        .where(F.levenshtein("leftRest", "rightRest", max_edits) >= 0)
-        .select("leftText", "leftTag", "rightText", "rightTag")
-        .distinct()
-    )
-    # A filter on the distance would be pushed down, and computed anew for every copy of a pair.
-    if_close = F.array_remove(F.array(F.levenshtein("leftText", "rightText", max_edits)), -1)
-    return pairs.withColumn("editDistance", F.explode(if_close))
+    def side(df: DataFrame, name: str, reach: int) -> DataFrame:
+        own = f"text AS {name}Text", f"tag AS {name}Tag", "length(text) AS ownLength"
+        lengths = f"sequence(greatest(ownLength - {reach}, 0), ownLength + {reach})"
+        known = df.dropna(subset=["block", "text"]).selectExpr("block", *own)
+        return known.selectExpr("*", f"explode({lengths}) AS length")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        yield from edit_kernels.close_pairs(tile, max_edits, comparisons_per_text)
+
+    lefts, rights = side(left, "left", max_edits), side(right, "right", 0)
+    rows = lefts.unionByName(rights, allowMissingColumns=True)
+    pair = rows.selectExpr("leftText", "leftTag", "rightText", "rightTag", "int(NULL) editDistance")
+    tiles = _in_tiles(rows).groupBy(*_CELL, "leftPart", "rightPart")
+    pairs = tiles.applyInArrow(compare, pair.schema)
+    return pairs.distinct() if distinct else pairs
+
+
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    """Put each row into one part of its own side, and repeat it for every part of the other."""
+
+    def parts(name: str) -> str:
+        letters = f"sum(ownLength + {_LETTERS_PER_ROW}) FILTER (WHERE {name}Text IS NOT NULL)"
+        return f"ceil({letters} / {_LETTERS_PER_PART}) AS {name}Parts"
+
+    cells = rows.groupBy(*_CELL).agg(F.expr(parts("left")), F.expr(parts("right")))
+    rows = rows.join(F.broadcast(cells.where("greatest(leftParts, rightParts) > 1")), _CELL, "left")
+    for name in ("left", "right"):
+        count = f"coalesce({name}Parts, 1)"
+        own = f"array(pmod(xxhash64({name}Text, {name}Tag), {count}))"
+        chosen = F.expr(f"if({name}Text IS NULL, sequence(0, {count} - 1), {own})")
+        rows = rows.withColumn(f"{name}Part", F.explode(chosen)).drop(f"{name}Parts")
+    return rows

@@ -125,6 +125,27 @@ def test_of_two_movies_with_one_bare_title_the_runtime_picks_the_less_voted(spar
     assert proposal.matchedTitleNorm == "aaaaaaaaa!"
 
 
+def test_linking_many_alike_titles_stores_no_pairs(spark, monkeypatch):
+    stored = []
+
+    def recorded(df):
+        stored.append(result := materialize(df))
+        return result
+
+    monkeypatch.setattr(linkage, "materialize", recorded)
+    titles, ratings = [], []
+    for number in range(80):
+        name, link = f"Saga {number:02}", f"tt{number}1"
+        listing = {"id": f"tm{number}", "title": name, "type": "MOVIE", "release_year": "2001"}
+        titles.append(listing | {"imdb_id": link if number else None})
+        ratings.append({"title": name, "year": "2001", "movie_link": link, "file_year": 2020})
+    catalog = silver.catalog_movies(input_rows(spark, "catalog_titles", titles))
+    rated = silver.silver_ratings(input_rows(spark, "ratings_merged", ratings))
+    [proposal] = linkage.propose_links(catalog, rated).collect()
+    assert proposal.matchedTitleNorm == "saga 00"
+    assert max(table.count() for table in stored) == 80
+
+
 def test_links(spark, sample, catalog):
     ratings = ratings_view(spark, sample)
     proposals = queries.learned_movie_links(spark, sample)

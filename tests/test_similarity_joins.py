@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.matching import queries
+from filmstrata.matching.links import near_titles
+from filmstrata.operators import edit_join
 from filmstrata.operators.edit_join import edit_distance_join
 from filmstrata.operators.set_join import jaccard_pairs
 from tests.support import assert_same_rows, bag, duck, frame, tuples
@@ -43,6 +45,32 @@ def test_edit_distance_join(spark, template, longest, max_edits, comparisons):
     assert bag(edit_distance_join(left, right, max_edits, comparisons)) == Counter(expected)
 
 
+@pytest.mark.parametrize(("template", "max_edits"), [("{}", 3), ("{0}" + "long " * 60 + "{0}", 2)])
+def test_cells_cut_into_tiles_give_each_pair_once(spark, monkeypatch, template, max_edits):
+    monkeypatch.setattr(edit_join, "_LETTERS_PER_PART", 8 * (len(template) + 32))
+    rng = random.Random(1)
+
+    def make_text():
+        return template.format("".join(rng.choices("ab🎬", k=rng.randint(0, 5))))
+
+    left, right = texts(spark, rng, make_text), texts(spark, rng, make_text)
+    distance = F.levenshtein(left.text, right.text)
+    close = left.join(right, "block").where(distance <= max_edits)
+    expected = bag(close.select(left.text, left.tag, right.text, right.tag, distance))
+    assert expected
+    assert bag(edit_distance_join(left, right, max_edits, 1, distinct=False)) == expected
+
+
+def test_near_titles_carry_their_columns_and_are_not_shuffled_as_pairs(spark):
+    rows = [(f"saga {number:02}", 2000 + number % 2, number) for number in range(60)]
+    left = frame(spark, "title string, year int, own int", rows)
+    pairs = near_titles(left, left.toDF("matchedTitle", "matchedYear", "other"), 2, 1)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("FlatMapGroupsInArrow")[0]
+    expected = Counter((own, other) for own in range(60) for other in range(60))
+    assert bag(pairs.select("own", "other")) == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
 def test_jaccard_pairs(spark, threshold):
     rng = random.Random(2)
